@@ -45,13 +45,14 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """All fields of a line as written, quotes included."""
+def split_fields(line: Column, separator: str, needed: int | None = None) -> Column:
+    """The fields of a line as written, quotes included. Any beyond ``needed`` may stay joined."""
+    limit = -1 if needed is None else needed + 1
     mark = _escaped(separator)
     quoted = F.regexp_extract_all(
         F.concat(F.lit(separator), line), F.lit(f"{mark}({_field_pattern(mark)})"), 1
     )
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, mark))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, mark, limit))
 
 
 def unquote(field: Column) -> Column:

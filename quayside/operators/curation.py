@@ -81,22 +81,20 @@ def rejected_rows(validated: DataFrame, layout: Layout) -> DataFrame:
 
 def invalid_rows(raw: DataFrame, layout: Layout) -> DataFrame:
     """The distinct invalid rows, as ``validate`` gives them. Valid rows are never shuffled."""
-    invalid = validate(raw.select(*layout.columns), layout).where(~is_valid(layout))
-    return validate(invalid.select("rejected_text.*").distinct(), layout)
+    _, invalid = split_raw(raw, layout)
+    return validate(invalid.distinct(), layout)
 
 
-def accept(raw: DataFrame, layout: Layout, fill: float | None = 0) -> DataFrame:
-    """The valid rows, typed and filled. Repeats are kept.
+def split_raw(raw: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The raw rows with a valid date and id, and those without, both as they are."""
+    typed = type_rows(raw.withColumn("text", F.struct(*layout.columns)), layout)
+    judged = _parsed_once(typed.select("text", is_valid(layout).alias("valid")))
+    return judged.where("valid").select("text.*"), judged.where("NOT valid").select("text.*")
 
-    The counts go to any query listener. Observing them also stops the optimizer from moving the
-    validity filter below the typing, where it would parse every date and id a second time.
-    """
-    typed = type_rows(raw, layout).observe(
-        f"{layout.source_name}_{uuid4().hex}",
-        F.count("*").alias("rows"),
-        F.count_if(is_valid(layout)).alias("valid_rows"),
-    )
-    return valid_rows(typed, layout, fill)
+
+def accept(raw: DataFrame, layout: Layout, fill: float | None = 0) -> DataFrame:
+    """The valid rows, typed and filled. Repeats are kept."""
+    return valid_rows(_parsed_once(type_rows(raw, layout)), layout, fill)
 
 
 def curate(
@@ -147,5 +145,14 @@ def _typed_columns(layout: Layout) -> dict[str, Column]:
     }
 
 
+def _parsed_once(typed: DataFrame) -> DataFrame:
+    """Count the typed rows for any query listener.
+
+    The optimizer moves no filter past an observation. It would otherwise push filters on typed
+    values down to the scan, with a copy of the parsing in each, which doubles the cost of a row.
+    """
+    return typed.observe(f"typed_rows_{uuid4().hex}", F.count("*").alias("rows"))
+
+
 def _clock_reading(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

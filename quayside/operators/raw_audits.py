@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from quayside.functions.parsing import text_shape, trim_padding
 from quayside.layouts import EXPORTS, Layout
 from quayside.operators import quality
-from quayside.operators.curation import accept, distinct_rows, type_rows
+from quayside.operators.curation import accept, distinct_rows, invalid_rows, type_rows
+from quayside.operators.joins import lookup_join
+from quayside.sources.scratch import stage
 
 _NO_TEXT = "(empty)"
 
 
 def duplicate_rows(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Each raw row that came more than once, with how often and when."""
-    deliveries = distinct_rows(raw, layout, ["received_at"])
+    """Each raw row that came more than once, with how often and when.
+
+    A first pass shuffles only hashes. Just the rows whose hash repeats are then compared in full.
+    """
+    hashed = raw.withColumn("row_hash", F.xxhash64(*layout.columns))
+    repeated = stage(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
+    suspects = lookup_join(hashed, repeated, ["row_hash"], "left_semi")
+    deliveries = distinct_rows(suspects, layout, ["received_at"])
     rows = deliveries.groupBy(*layout.columns).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("deliveries"),
@@ -61,15 +69,13 @@ def zero_fills(raw: DataFrame, layout: Layout) -> DataFrame:
 
 def fault_patterns(raw: DataFrame, layout: Layout) -> DataFrame:
     """The invalid dates and ids of the distinct rows, counted by the shape of their text."""
-    keys = [layout.date_column, layout.id_column]
-    texts = {f"{name}_text": F.col(name) for name in keys}
-    typed = type_rows(distinct_rows(raw, layout).withColumns(texts), layout)
 
     def if_invalid(name: str) -> Column:
-        text = F.nullif(trim_padding(f"{name}_text"), F.lit(""))
-        return F.when(F.isnull(name), F.struct(F.lit(name).alias("column_name"), text.alias("text")))
+        text = F.nullif(trim_padding(F.col("rejected_text")[name]), F.lit("")).alias("text")
+        return F.when(F.isnull(name), F.struct(F.lit(name).alias("column_name"), text))
 
-    faults = typed.select(F.inline(F.array(*map(if_invalid, keys)))).dropna(subset="column_name")
+    both = F.array(if_invalid(layout.date_column), if_invalid(layout.id_column))
+    faults = invalid_rows(raw, layout).select(F.inline(F.array_compact(both)))
     return faults.groupBy(
         F.lit(layout.source_name).alias("source_name"),
         "column_name",

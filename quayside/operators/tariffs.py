@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import tariff_chapter
@@ -15,6 +15,9 @@ from quayside.sources.scratch import stage
 # Differences of logarithms below this size are rounding noise.
 _NOISE = 1e-9
 
+_CELL = ("month", "codigoarancel")
+_ROLLUP_FIGURES = ("item_rows", "declarations", "exporters", "total_fob", "total_weight")
+
 
 def priced_rows(facts: DataFrame) -> DataFrame:
     """The rows that tell something about a code's price: a known code and a value above 0."""
@@ -22,22 +25,35 @@ def priced_rows(facts: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(facts: DataFrame) -> DataFrame:
-    """Totals and exact distinct counts by month and code, chapter, month, year and overall."""
+    """Totals and exact distinct counts by month and code, chapter, month, year and overall.
+
+    A plain rollup with two distinct counts would shuffle fifteen copies of every row. Here every
+    figure is first made additive per month and code, and only that small table is rolled up.
+    """
     rows = facts.withColumn("month", F.trunc("fechaacept", "month"))
-    sums = {"item_rows": F.lit(1), "total_fob": "fobunitario", "total_weight": "pesobrutoitem"}
-    cells = rows.groupBy("month", "codigoarancel").agg(
-        *(F.sum(value).alias(name) for name, value in sums.items())
+    cells = rows.groupBy(*_CELL).agg(
+        F.count("*").alias("item_rows"),
+        F.sum("fobunitario").alias("total_fob"),
+        F.sum("pesobrutoitem").alias("total_weight"),
     )
-    parts = [_rolled_up(cells, *(F.sum(name).alias(name) for name in sums))]
-    # Separate rollups repeat a narrow, deduplicated row five times; a joint one would repeat
-    # every full row fifteen times.
-    for name, column in {"declarations": "numeroident", "exporters": "nro_exportador"}.items():
-        members = rows.select("month", "codigoarancel", column).distinct()
-        parts.append(_rolled_up(members, F.count_distinct(column).alias(name)))
-
-    keys = ["grain", "period", "tariff"]
-    return reduce(lambda left, right: left.join(right, keys), parts).select(
-        *keys, "item_rows", "declarations", "exporters", "total_fob", "total_weight"
+    for name, member in {"declarations": "numeroident", "exporters": "nro_exportador"}.items():
+        newcomers = _first_appearances(rows, member).withColumnRenamed("count", name)
+        cells = cells.unionByName(newcomers, allowMissingColumns=True)
+
+    labels = """
+        inline(array(
+            (0, 'code', date_format(month, 'yyyy-MM'), string(codigoarancel)),
+            (1, 'chapter', date_format(month, 'yyyy-MM'), string(chapter)),
+            (2, 'month', date_format(month, 'yyyy-MM'), 'all'),
+            (3, 'year', date_format(month, 'yyyy'), 'all'),
+            (4, 'total', 'all', 'all')
+        )) AS (level, grain, period, tariff)"""
+    return (
+        cells.withColumn("chapter", tariff_chapter())
+        .selectExpr("*", labels)
+        .where("first_up_to IS NULL OR level <= first_up_to")
+        .groupBy("grain", "period", "tariff")
+        .agg(*(F.sum(name).alias(name) for name in _ROLLUP_FIGURES))
     )
 
 
@@ -140,20 +156,19 @@ def _describe_kept(kept: DataFrame) -> DataFrame:
     )
 
 
-def _rolled_up(rows: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregate at all five grains, labelling each row with its grain, period and tariff."""
-    levels = ["year", "month", "chapter", "codigoarancel"]
-    rows = rows.withColumns({"year": F.year("month"), "chapter": tariff_chapter()})
-    grain = """
-        CASE WHEN codigoarancel IS NOT NULL THEN 'code'
-             WHEN chapter IS NOT NULL THEN 'chapter'
-             WHEN month IS NOT NULL THEN 'month'
-             WHEN year IS NOT NULL THEN 'year'
-             ELSE 'total' END"""
-    labels = {
-        "grain": grain,
-        "period": "coalesce(date_format(month, 'yyyy-MM'), lpad(string(year), 4, '0'), 'all')",
-        "tariff": "coalesce(string(codigoarancel), string(chapter), 'all')",
-    }
-    groups = rows.rollup(*levels).agg(*figures)
-    return groups.withColumns({name: F.expr(label) for name, label in labels.items()}).drop(*levels)
+def _first_appearances(rows: DataFrame, member: str) -> DataFrame:
+    """Count each cell's distinct members by the widest level at which it is their first cell.
+
+    A member has at most one row per month and code here, which bounds its window.
+    """
+    in_order = Window.partitionBy(member).orderBy(*_CELL)
+    month, previous = F.col("month"), F.lag("month").over(in_order)
+    widest_level = (
+        F.when(previous.isNull(), 4)
+        .when(F.year(previous) != F.year(month), 3)
+        .when(previous != month, 2)
+        .when(F.lag(tariff_chapter()).over(in_order) != tariff_chapter(), 1)
+        .otherwise(0)
+    )
+    cells = rows.select(member, *_CELL).distinct().withColumn("first_up_to", widest_level)
+    return cells.groupBy(*_CELL, "first_up_to").count()

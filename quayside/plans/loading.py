@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_concurrently
 from quayside.layouts import EXPORTS, PACKAGES, Layout
 from quayside.operators import curation
+from quayside.operators.joins import lookup_join
 from quayside.operators.repair import with_package_dates
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.reports import report_frame
-from quayside.sources.scratch import stage, staging
-from quayside.sources.tables import Table
+from quayside.sources.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +33,6 @@ class RowCounts:
     rejected_rows: int
 
 
-@dataclass(frozen=True)
-class Curated:
-    """The valid rows of a load, with the columns of a curated table."""
-
-    rows: DataFrame
-    counts: RowCounts
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """The outcome of replacing one source's table."""
@@ -54,38 +46,67 @@ class LoadReport:
         return self.layout.source_name
 
 
-@contextmanager
-def curating(
-    raw: DataFrame,
-    layout: Layout,
-    quarantine: Quarantine,
-    within: Sequence[str] = (),
-    fill: float | None = 0,
-) -> Iterator[Curated]:
-    """Quarantine the rejects among raw rows, and offer the valid ones until the block ends.
+@dataclass(frozen=True)
+class CuratedSource:
+    """A source's rows, split and ready to store. ``with`` frees their scratch space afterwards."""
 
-    The input is read, deduplicated and parsed once, and counted in the same pass.
-    """
+    layout: Layout
+    valid: DataFrame
+    rejected: DataFrame
+    counts: RowCounts
+    staged: Staged
+
+    def __enter__(self) -> CuratedSource:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.staged.release()
+
+    def set_rejects_aside(self, quarantine: Quarantine) -> None:
+        if self.counts.rejected_rows:
+            quarantine.append(self.rejected)
+
+    def store(self, warehouse: Warehouse) -> LoadReport:
+        """Quarantine the rejects and replace the source's table, unless no row is valid."""
+        run_concurrently(
+            warehouse.spark,
+            lambda: self._replace_table(warehouse),
+            lambda: self.set_rejects_aside(warehouse.quarantine),
+        )
+        return LoadReport(self.layout, self.counts, replaced=self.counts.valid_rows > 0)
+
+    def _replace_table(self, warehouse: Warehouse) -> None:
+        table = warehouse.table(self.layout)
+        if self.counts.valid_rows:
+            table.replace(self.valid)
+            return
+        log.warning("no valid rows for %s; the table is left as it was", table.path)
+        if not table.exists():
+            table.clear(self.valid.schema)
+
+
+def curate_source(
+    raw: DataFrame, layout: Layout, within: Sequence[str] = (), fill: float | None = 0
+) -> CuratedSource:
+    """Deduplicate, type and split raw rows. The input is read once and counted in that pass."""
     read_at = datetime.now()
-    validated = curation.validate(curation.distinct_rows(raw, layout, within), layout)
-    figures = {"read": F.sum("copies"), "valid": F.count_if(curation.is_valid(layout))}
-    with staging(validated, **figures) as staged:
-        read, valid = staged.figures["read"] or 0, staged.figures["valid"]
-        counts = RowCounts(read, read - staged.count, valid, staged.count - valid)
-        log.info("%s: %s", layout.source_name, counts)
-        if counts.rejected_rows:
-            quarantine.append(curation.rejected_rows(staged.rows, layout))
-        rows = curation.valid_rows(staged.rows, layout, fill).select(*layout.columns, *within)
-        yield Curated(curation.with_load_columns(rows, layout, read_at), counts)
-
-
-def load_source(
-    warehouse: Warehouse, raw: DataFrame, layout: Layout, fill: float | None = 0
-) -> LoadReport:
-    """Replace a source's table with its valid rows, unless there are none."""
-    with curating(raw, layout, warehouse.quarantine, fill=fill) as curated:
-        replaced = _replace_unless_empty(warehouse.table(layout), curated)
-    return LoadReport(layout, curated.counts, replaced)
+    staged = stage(
+        curation.validate(curation.distinct_rows(raw, layout, within), layout),
+        read=F.zeroifnull(F.sum("copies")),
+        valid=F.count_if(curation.is_valid(layout)),
+    )
+    read, valid = staged.figures["read"], staged.figures["valid"]
+    counts = RowCounts(read, read - staged.count, valid, staged.count - valid)
+    log.info("%s: %s", layout.source_name, counts)
+    rows = curation.valid_rows(staged.rows, layout, fill).select(*layout.columns, *within)
+    rows = curation.with_load_columns(rows, layout, read_at)
+    return CuratedSource(layout, rows, curation.rejected_rows(staged.rows, layout), counts, staged)
+
+
+def load_source(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> LoadReport:
+    """Curate a source's raw rows and store them."""
+    with curate_source(raw, layout) as curated:
+        return curated.store(warehouse)
 
 
 def load_narrowed(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> DataFrame:
@@ -93,12 +114,11 @@ def load_narrowed(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> DataF
 
     Codes are not rounded here. Returns the type chosen for each column, and why.
     """
-    with curating(raw, layout.with_unrounded_codes(), warehouse.quarantine) as curated:
-        choices = curation.narrowest_types(curated.rows, layout.number_columns).collect()
-        casts = {each.column_name: F.col(each.column_name).cast(each.stored_type) for each in choices}
-        narrowed = Curated(curated.rows.withColumns(casts), curated.counts)
-        _replace_unless_empty(warehouse.table(layout), narrowed)
-    return report_frame(warehouse.spark, (each.asDict() for each in choices))
+    with curate_source(raw, layout.with_unrounded_codes()) as curated:
+        choices = curation.narrowest_types(curated.valid, layout.number_columns).collect()
+        casts = {row.column_name: F.col(row.column_name).cast(row.stored_type) for row in choices}
+        replace(curated, valid=curated.valid.withColumns(casts)).store(warehouse)
+    return report_frame(warehouse.spark, (row.asDict() for row in choices))
 
 
 def recover_dates(
@@ -108,17 +128,10 @@ def recover_dates(
 
     All other invalid export rows go to the quarantine, unchanged.
     """
-    invalid = curation.invalid_rows(raw_exports, EXPORTS)
-    dated = stage(with_package_dates(invalid, curation.accept(raw_packages, PACKAGES))).rows
+    invalid = stage(curation.invalid_rows(raw_exports, EXPORTS)).rows
+    wanted = stage(invalid.select("numeroident").distinct())
+    packages = curation.accept(raw_packages, PACKAGES)
+    packages = lookup_join(packages, wanted, ["numeroident"], "left_semi")
+    dated = stage(with_package_dates(invalid, packages)).rows
     quarantine.append(curation.rejected_rows(dated, EXPORTS))
     return curation.valid_rows(dated, EXPORTS)
-
-
-def _replace_unless_empty(table: Table, curated: Curated) -> bool:
-    if curated.counts.valid_rows:
-        table.replace(curated.rows)
-        return True
-    log.warning("no valid rows for %s; the table is left as it was", table.path)
-    if not table.exists():
-        table.clear(curated.rows.schema)
-    return False

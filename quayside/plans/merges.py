@@ -22,9 +22,9 @@ from quayside.operators import rankings
 from quayside.operators.curation import MONTH_COLUMNS, with_month
 from quayside.operators.facts import fact_rows
 from quayside.operators.joins import lookup_join
-from quayside.plans.loading import curating
+from quayside.plans.loading import curate_source
 from quayside.plans.warehouse import Warehouse
-from quayside.sources.scratch import Staged, staging
+from quayside.sources.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -46,24 +46,18 @@ def upsert_declarations(warehouse: Warehouse, raw_exports: DataFrame) -> list[Mo
     rows keep their ``received_at``, so an older delivery can never undo a newer one.
     """
     table = warehouse.table(EXPORTS)
-    with curating(raw_exports, EXPORTS, warehouse.quarantine, ["received_at"]) as curated:
-        delivered = curated.rows.withColumn("origin", F.lit("delivery"))
-        latest = delivered.groupBy("numeroident").agg(F.max("received_at").alias("latest"))
-        with (
-            staging(latest) as latest,
-            staging(
-                _newer_versions(with_provenance(table.read()), delivered, latest),
-                days=F.collect_set("fechaacept"),
-            ) as winners,
-        ):
-            added = lookup_join(delivered, winners, ["numeroident", "received_at"], "left_semi")
+    with curate_source(raw_exports, EXPORTS, within=["received_at"]) as curated:
+        curated.set_rejects_aside(warehouse.quarantine)
+        delivered = curated.valid.withColumn("origin", F.lit("delivery"))
+        with _newer_versions(with_provenance(table.read()), delivered) as newer:
+            added = lookup_join(delivered, newer, ["numeroident", "received_at"], "left_semi")
 
             def merged(months: Collection[Month]) -> DataFrame:
                 stored = with_provenance(table.read(months))
-                kept = lookup_join(stored, winners, ["numeroident"], "left_anti")
+                kept = lookup_join(stored, newer, ["numeroident"], "left_anti")
                 return kept.unionByName(added).select(*stored.columns)
 
-            return _change_exports(warehouse, winners.figures["days"], merged)
+            return _change_exports(warehouse, newer.figures["days"], merged)
 
 
 def upsert_by_month(warehouse: Warehouse, raw_exports: DataFrame) -> None:
@@ -78,13 +72,13 @@ def upsert_by_month(warehouse: Warehouse, raw_exports: DataFrame) -> None:
 def append_new_packages(warehouse: Warehouse, raw_packages: DataFrame) -> int:
     """Add, once each, the typed package rows that the table lacks; return how many."""
     table, keys = warehouse.table(PACKAGES), PACKAGES.columns
-    with (
-        curating(raw_packages, PACKAGES, warehouse.quarantine) as curated,
-        staging(curated.rows.distinct(), months=F.collect_set(F.array(*MONTH_COLUMNS))) as offered,
-    ):
+    with curate_source(raw_packages, PACKAGES) as curated:
+        curated.set_rejects_aside(warehouse.quarantine)
+        offered = stage(curated.valid.distinct(), months=F.collect_set(F.array(*MONTH_COLUMNS)))
+    with offered:
         stored = table.read(offered.figures["months"]).select(*keys)
         known = lookup_join(stored, offered, keys, "left_semi").distinct()
-        with staging(offered.rows.join(known, keys, "left_anti")) as new:
+        with stage(offered.rows.join(known, keys, "left_anti")) as new:
             if new.count:
                 table.append(new.rows.withColumn("origin", F.lit("delivery")))
     log.info("%d of %d distinct package rows were new", new.count, offered.count)
@@ -96,14 +90,15 @@ def reload_months(
 ) -> ReloadReport:
     """Replace each ``(year, month)`` of the export table for which the input has valid rows."""
     table = warehouse.table(EXPORTS)
-    with curating(raw_exports, EXPORTS, warehouse.quarantine) as curated:
+    with curate_source(raw_exports, EXPORTS) as curated:
+        curated.set_rejects_aside(warehouse.quarantine)
         report = ReloadReport({}, {})
-        for year, month, rows in curated.rows.groupBy(*MONTH_COLUMNS).count().collect():
+        for year, month, rows in curated.valid.groupBy(*MONTH_COLUMNS).count().collect():
             (report.reloaded if (year, month) in months else report.left_out)[year, month] = rows
         if report.left_out:
             log.warning("valid rows of other months were not loaded: %s", report.left_out)
         first_days = [date(year, month, 1) for year, month in report.reloaded]
-        added = curated.rows.where(F.trunc("fechaacept", "month").isin(first_days))
+        added = curated.valid.where(F.trunc("fechaacept", "month").isin(first_days))
 
         def reloaded(wanted: Collection[Month]) -> DataFrame:
             kept = table.read(set(wanted) - set(report.reloaded))
@@ -127,23 +122,25 @@ def with_provenance(rows: DataFrame) -> DataFrame:
     return rows.fillna({"origin": "stored"})
 
 
-def _newer_versions(stored: DataFrame, delivered: DataFrame, latest: Staged) -> DataFrame:
-    """The latest versions that the table lacks, once for each day that they add or take rows."""
+def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
+    """The latest versions that the table lacks, with all ``days`` that gain or lose rows by them."""
     columns = ["numeroident", "fechaacept", "received_at"]
     both = stored.select(*columns, F.lit(True).alias("is_stored")).union(
         delivered.select(*columns, F.lit(False))
     )
-    days = (
-        lookup_join(both, latest, ["numeroident"])
-        .where("is_stored OR received_at = latest")
-        .groupBy("numeroident", "latest", "fechaacept")
-        .agg(F.expr("max(received_at) FILTER (WHERE is_stored)").alias("held"))
-    )
-    return (
-        days.withColumn("held", F.max("held").over(Window.partitionBy("numeroident")))
-        .where("held IS NULL OR held < latest")
-        .selectExpr("numeroident", "latest AS received_at", "fechaacept")
-    )
+    with stage(delivered.groupBy("numeroident").agg(F.max("received_at").alias("latest"))) as latest:
+        days = (
+            lookup_join(both, latest, ["numeroident"])
+            .where("is_stored OR received_at = latest")
+            .groupBy("numeroident", "latest", "fechaacept")
+            .agg(F.expr("max(received_at) FILTER (WHERE is_stored)").alias("held"))
+        )
+        newer = (
+            days.withColumn("held", F.max("held").over(Window.partitionBy("numeroident")))
+            .where("held IS NULL OR held < latest")
+            .selectExpr("numeroident", "latest AS received_at", "fechaacept")
+        )
+        return stage(newer, days=F.collect_set("fechaacept"))
 
 
 def _change_exports(
@@ -162,8 +159,10 @@ def _change_exports(
     if warehouse.ranking.exists():
         weeks = sorted({week_number_of(day) for day in days})
         around = _months_of(edge for day in days for edge in whole_weeks(day, day))
-        totals = rankings.weekly_totals(new_rows(around).where(week_number("fechaacept").isin(weeks)))
-        warehouse.ranking.replace_partitions(rankings.rank_weeks(totals), [[week] for week in weeks])
+        affected = new_rows(around).where(week_number("fechaacept").isin(weeks))
+        with stage(rankings.weekly_totals(affected)) as totals:
+            ranked = rankings.rank_weeks(totals.rows)
+            warehouse.ranking.replace_partitions(ranked, [[week] for week in weeks])
     rows = new_rows(months)
     if warehouse.facts.exists():
         warehouse.facts.replace_partitions(with_month(fact_rows(rows)), months)

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.concurrency import map_concurrently
 from quayside.layouts import EXPORTS, LAYOUTS, Layout
 from quayside.operators import quality
-from quayside.plans.loading import LoadReport, load_source
+from quayside.plans.loading import LoadReport, curate_source
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.files import FileCheck, check_files, read_records
 from quayside.sources.reports import report_frame
@@ -86,7 +88,7 @@ def find_files(
     """Check the named files in a source's input folder, or all that are there."""
     folder = f"{input_dir}/{layout.source_name}"
     if names is None:
-        names = [entry.name for entry in Storage(spark).entries(folder)]
+        names = Storage(spark).names(folder)
     return check_files(spark, [f"{folder}/{name}" for name in names], layout)
 
 
@@ -95,13 +97,19 @@ def replace_sources(
     sources: Mapping[Layout, DataFrame],
     on_loaded: Callable[[LoadReport], None] | None = None,
 ) -> list[LoadReport]:
-    """Discard the previous rejects, then load the raw rows of each source in turn."""
-    warehouse.quarantine.reset()
+    """Curate all sources; only then discard the previous rejects and store each source in turn."""
+    curated_sources = map_concurrently(
+        warehouse.spark, lambda layout: curate_source(sources[layout], layout), sources
+    )
     loads = []
-    for layout, raw in sources.items():
-        loads.append(load_source(warehouse, raw, layout))
-        if on_loaded:
-            on_loaded(loads[-1])
+    with ExitStack() as scratch_space:
+        for curated in curated_sources:
+            scratch_space.enter_context(curated)
+        warehouse.quarantine.reset()
+        for curated in curated_sources:
+            loads.append(curated.store(warehouse))
+            if on_loaded:
+                on_loaded(loads[-1])
     return loads
 
 

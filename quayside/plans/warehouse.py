@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import map_concurrently
 from quayside.layouts import EXPORTS, LAYOUTS, PACKAGES, Layout
 from quayside.operators import rankings, trends, weights
 from quayside.operators.curation import MONTH_COLUMNS, with_load_columns, with_month
@@ -31,7 +32,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.facts = self._monthly_table(FACTS)
-        self.ranking = Table(spark, f"{self.folder}/ranking_semanal", ["week_no"], sort_by=["rank"])
+        self.ranking = Table(spark, f"{self.folder}/ranking_semanal", ["week_no"])
         self.quarantine = Quarantine(spark, f"{self.folder}/rejects")
         self._curated = {each.table_name: self._monthly_table(each.table_name) for each in LAYOUTS}
 
@@ -44,10 +45,15 @@ class Warehouse:
         """A source's curated table."""
         return self._curated[layout.table_name]
 
-    def adopt(self, rows: DataFrame, layout: Layout) -> None:
-        """Make rows that are already typed, say from another system, a source's curated table."""
-        loaded = with_load_columns(rows.select(*layout.columns), layout, datetime.now())
-        self.table(layout).replace(loaded)
+    def adopt(self, tables: Mapping[Layout, DataFrame]) -> None:
+        """Make rows that are already typed, say from another system, the curated tables."""
+        read_at = datetime.now()
+
+        def replace_table(layout: Layout) -> None:
+            rows = tables[layout].select(*layout.columns)
+            self.table(layout).replace(with_load_columns(rows, layout, read_at))
+
+        map_concurrently(self.spark, replace_table, tables)
 
     def report(self, name: str) -> Table:
         """A table of derived rows, such as ``quality_profile``."""
@@ -128,4 +134,4 @@ class Warehouse:
             ) from None
 
     def _monthly_table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", MONTH_COLUMNS, sort_by=["fechaacept"])
+        return Table(self.spark, f"{self.folder}/{name}", MONTH_COLUMNS)

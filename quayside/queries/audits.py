@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.layouts import EXPORTS
+from quayside.layouts import EXPORTS, Layout
 from quayside.operators import declarations, quality, raw_audits, tariffs
 from quayside.plans.warehouse import Warehouse
-from quayside.sources.dataset import (
-    for_both_sources,
-    read_raw,
-    read_stored,
-    read_table,
-    stored_tables,
-)
+from quayside.queries.shared import for_both_sources
+from quayside.sources.dataset import read_raw, read_stored, read_table, stored_tables
 
 
 def quality_profile(
@@ -31,9 +28,7 @@ def quality_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_before_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of both raw sources, before rejection and zero fill hide their gaps."""
-    return for_both_sources(
-        lambda layout: raw_audits.profile_before_fill(read_raw(spark, data_dir, layout), layout)
-    )
+    return _audit_raw_sources(spark, data_dir, raw_audits.profile_before_fill)
 
 
 def monthly_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +49,12 @@ def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per number column, its real zeros apart from missing and unreadable values."""
-    return for_both_sources(
-        lambda layout: raw_audits.zero_fills(read_raw(spark, data_dir, layout), layout)
-    )
+    return _audit_raw_sources(spark, data_dir, raw_audits.zero_fills)
 
 
 def reject_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected dates and ids by the shape of their text, to find the faults worth fixing."""
-    return for_both_sources(
-        lambda layout: raw_audits.fault_patterns(read_raw(spark, data_dir, layout), layout)
-    )
+    return _audit_raw_sources(spark, data_dir, raw_audits.fault_patterns)
 
 
 def late_delivery_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +91,9 @@ def unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one percent sample of each month's declarations, for checking by hand."""
     return declarations.monthly_sample(read_stored(spark, data_dir, EXPORTS))
+
+
+def _audit_raw_sources(
+    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Layout], DataFrame]
+) -> DataFrame:
+    return for_both_sources(spark, lambda layout: audit(read_raw(spark, data_dir, layout), layout))

@@ -8,8 +8,8 @@ from quayside.layouts import EXPORTS, LAYOUTS, PACKAGES, Layout
 from quayside.operators import curation, rankings, versions
 from quayside.plans import loading, merges
 from quayside.plans.warehouse import Warehouse
-from quayside.sources.dataset import for_both_sources, read_raw, read_stored
-from quayside.sources.scratch import stage
+from quayside.queries.shared import for_both_sources, stocked_warehouse
+from quayside.sources.dataset import read_raw, read_stored
 
 
 def curate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +24,25 @@ def curate_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set both sources' rows with a bad date or id aside; return them as read back."""
+
+    def rejects(layout: Layout) -> DataFrame:
+        invalid = curation.invalid_rows(read_raw(spark, data_dir, layout), layout)
+        return curation.rejected_rows(invalid, layout)
+
     quarantine = Warehouse.temporary(spark).quarantine
     quarantine.reset()
-    for layout in LAYOUTS:
-        invalid = curation.invalid_rows(read_raw(spark, data_dir, layout), layout)
-        quarantine.append(curation.rejected_rows(invalid, layout))
+    quarantine.append(for_both_sources(spark, rejects))
     return quarantine.read()
 
 
 def integer_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both tables with integer columns wherever all values are whole; report the types."""
     warehouse = Warehouse.temporary(spark)
-    return for_both_sources(
-        lambda layout: loading.load_narrowed(warehouse, read_raw(spark, data_dir, layout), layout)
-    )
+
+    def load(layout: Layout) -> DataFrame:
+        return loading.load_narrowed(warehouse, read_raw(spark, data_dir, layout), layout)
+
+    return for_both_sources(spark, load)
 
 
 def recover_rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +53,21 @@ def recover_rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export table after each declaration's latest delivery has replaced its stored rows."""
-    warehouse = _holding_stored(spark, data_dir, EXPORTS)
+    warehouse = stocked_warehouse(spark, data_dir, EXPORTS)
     merges.upsert_declarations(warehouse, read_raw(spark, data_dir, EXPORTS))
     return _with_origin(warehouse, EXPORTS)
 
 
 def append_new_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package table after the delivered rows that it lacked have been added."""
-    warehouse = _holding_stored(spark, data_dir, PACKAGES)
+    warehouse = stocked_warehouse(spark, data_dir, PACKAGES)
     merges.append_new_packages(warehouse, read_raw(spark, data_dir, PACKAGES))
     return _with_origin(warehouse, PACKAGES)
 
 
 def incremental_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly ranking after being kept current through each month's deliveries."""
-    warehouse = _holding_stored(spark, data_dir, EXPORTS)
+    warehouse = stocked_warehouse(spark, data_dir, EXPORTS)
     warehouse.store_ranking()
     merges.upsert_by_month(warehouse, read_raw(spark, data_dir, EXPORTS))
     return rankings.labelled(warehouse.ranking.read())
@@ -70,8 +75,8 @@ def incremental_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the merge: which delivered declarations are new, changed or unchanged."""
-    latest = versions.latest_versions(stage(_deliveries(spark, data_dir)).rows)
-    return versions.compare_with_stored(read_stored(spark, data_dir, EXPORTS), latest)
+    stored = read_stored(spark, data_dir, EXPORTS)
+    return versions.compare_with_stored(stored, _deliveries(spark, data_dir))
 
 
 def declaration_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +91,6 @@ def _curated(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return warehouse.table(layout).read()
 
 
-def _holding_stored(spark: SparkSession, data_dir: str, layout: Layout) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    warehouse.adopt(read_stored(spark, data_dir, layout), layout)
-    return warehouse
-
-
 def _with_origin(warehouse: Warehouse, layout: Layout) -> DataFrame:
     return merges.with_provenance(warehouse.table(layout).read()).select(*layout.columns, "origin")
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import map_concurrently
 from quayside.layouts import EXPORTS, LAYOUTS, PACKAGES, Layout
 from quayside.operators import file_audits, quality, repair
 from quayside.operators.curation import MONTH_COLUMNS
@@ -15,8 +16,9 @@ from quayside.plans import merges
 from quayside.plans.refresh import refresh, replace_sources, report_quality
 from quayside.plans.warehouse import Warehouse
 from quayside.queries.reports import END, START
+from quayside.queries.shared import for_both_sources, restore_files, stocked_warehouse
 from quayside.sources.archive import archived_name
-from quayside.sources.dataset import for_both_sources, read_archive, read_stored, restore_files
+from quayside.sources.dataset import read_archive
 from quayside.sources.files import extract
 from quayside.sources.multiline import extract_multiline
 from quayside.sources.scratch import scratch_folder
@@ -92,8 +94,7 @@ def reload_months(
     spark: SparkSession, data_dir: str, months: Collection[merges.Month] = ((2025, 3), (2025, 4))
 ) -> DataFrame:
     """Reload some months of the stored exports from the files; summarise the table by month."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.adopt(read_stored(spark, data_dir, EXPORTS), EXPORTS)
+    warehouse = stocked_warehouse(spark, data_dir, EXPORTS)
     report = merges.reload_months(warehouse, _extract(spark, data_dir, EXPORTS), months)
     first_days = [date(year, month, 1) for year, month in report.reloaded]
     return (
@@ -116,7 +117,7 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         archive = read_archive(spark, data_dir, layout)
         return file_audits.audit_files(archive.catalog, archive.lines, layout)
 
-    return for_both_sources(audit)
+    return for_both_sources(spark, audit)
 
 
 def field_position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def repair_shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     def repaired(layout: Layout) -> DataFrame:
         return repair.repair_records(read_archive(spark, data_dir, layout).readable_lines(), layout)
 
-    return for_both_sources(repaired)
+    return for_both_sources(spark, repaired)
 
 
 def _extract(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -142,5 +143,6 @@ def _extract(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 def _loaded(spark: SparkSession, data_dir: str, *layouts: Layout) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    replace_sources(warehouse, {layout: _extract(spark, data_dir, layout) for layout in layouts})
+    raw = map_concurrently(spark, lambda layout: _extract(spark, data_dir, layout), layouts)
+    replace_sources(warehouse, dict(zip(layouts, raw)))
     return warehouse

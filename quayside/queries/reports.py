@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.layouts import EXPORTS, LAYOUTS
 from quayside.operators import exporters, rankings, tariffs, trends, weights
 from quayside.plans import warehouse as models
+from quayside.queries.shared import stocked_warehouse
 from quayside.sources.dataset import read_stored, stored_tables
 
 START = date(2025, 4, 1)
@@ -55,10 +56,7 @@ def daily_weight_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_analytical_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table and the three views, then query each by name for its size and sum."""
-    warehouse = models.Warehouse.temporary(spark)
-    for layout in LAYOUTS:
-        warehouse.adopt(read_stored(spark, data_dir, layout), layout)
-    warehouse.build_models()
+    stocked_warehouse(spark, data_dir, *LAYOUTS).build_models()
     return spark.sql(
         " UNION ALL ".join(
             f"SELECT '{name}' AS model_name, count(*) AS row_count, sum({amount}) AS amount "

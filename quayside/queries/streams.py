@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.layouts import EXPORTS, LAYOUTS, Layout
+from quayside.queries.shared import for_both_sources
 from quayside.sources.archive import archived_name
-from quayside.sources.dataset import for_both_sources, read_archive, read_raw
+from quayside.sources.dataset import read_archive, read_raw
 from quayside.sources.scratch import scratch_folder
 from quayside.streaming.alerts import CompletenessAlerts, MissingPackages
 from quayside.streaming.declarations import LatestDeclarations
@@ -27,7 +28,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, waves: int = WAVES)
         replay_files(job, read_archive(spark, data_dir, layout), waves)
         return job.result()
 
-    return for_both_sources(ledger).withColumn("file_name", archived_name("file_name"))
+    return for_both_sources(spark, ledger).withColumn("file_name", archived_name("file_name"))
 
 
 def stream_curate_exports(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:

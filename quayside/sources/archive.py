@@ -34,16 +34,21 @@ class LineArchive:
         A file that has no lines stays missing, and one that could not be opened comes back as an
         entry that cannot be read. Line order costs a sort, so it is kept only on request.
         """
+        spark = self.lines.sparkSession
+        cores = spark.sparkContext.defaultParallelism
         lines = self.readable_lines().withColumn("file", _encoded(F.col("file_name")))
         if keep_order:
             lines = lines.orderBy("file", "line_id")
+        elif self.lines.rdd.getNumPartitions() < cores:
+            # So small an archive would be written by a few tasks, one file after the other.
+            lines = lines.repartition(cores, "file")
         # The text sink writes a string's bytes as they are.
         content = F.encode("line_text", self.layout.encoding).cast("string")
         lines.select("file", content.alias("value")).write.partitionBy("file").text(folder)
 
         entry = F.concat(F.lit("file="), _encoded(F.col("file_name")))
         listed = sorted(self._listed().select("due_at", entry.alias("name"), "readable").collect())
-        storage = Storage(self.lines.sparkSession)
+        storage = Storage(spark)
         for file in listed:
             if not file.readable:
                 storage.make_folder(f"{folder}/{file.name}")

@@ -8,11 +8,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import map_concurrently
 from quayside.functions.delimited import is_blank, split_fields, unquote, without_null_words
 from quayside.layouts import Layout
 from quayside.sources.storage import Storage
@@ -45,10 +47,10 @@ def check_files(spark: SparkSession, paths: Iterable[str], layout: Layout) -> Fi
     Files are tried before the read, rather than read with ``ignoreCorruptFiles``, because that
     option also hides a failure in the middle of a file and would load only a part of it.
     """
-    storage = Storage(spark)
+    paths = list(paths)
+    states = map_concurrently(spark, partial(_file_state, Storage(spark)), paths)
     check = FileCheck()
-    for path in paths:
-        state = _file_state(storage, path)
+    for path, state in zip(paths, states):
         getattr(check, state).append(path)
         if state != "readable":
             log.warning("%s: skipping %s file %s", layout.source_name, state, path)
@@ -96,7 +98,7 @@ def records_from_text(text: DataFrame, layout: Layout, keep: Sequence[str] = ())
 
 def pick_fields(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """The layout's fields of each ``line_text``. Absent fields are null; extra ones are ignored."""
-    fields = split_fields(F.col("line_text"), layout.separator)
+    fields = split_fields(F.col("line_text"), layout.separator, layout.fields_needed)
     return named_fields(lines.withColumn("fields", fields), layout, keep)
 
 
@@ -113,13 +115,13 @@ def field_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _file_state(storage: Storage, path: str) -> str:
+    """The first part with content decides. If a later one fails, so does the load."""
     try:
-        parts = storage.entries(path)
-        if not parts:
-            return "unreadable" if storage.exists(path) else "missing"
+        has_parts = False
+        for part in storage.entries(path):
+            if part.size or part.is_folder:
+                return "readable" if storage.can_read(part.path) else "unreadable"
+            has_parts = True
+        return "missing" if has_parts or not storage.exists(path) else "unreadable"
     except Py4JJavaError:
         return "unreadable"
-    filled = [part for part in parts if part.size or part.is_folder]
-    if not filled:
-        return "missing"
-    return "readable" if all(storage.can_read(part.path) for part in filled) else "unreadable"

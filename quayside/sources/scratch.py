@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -28,7 +26,8 @@ _application_folders: dict[tuple[str, str], str] = {}
 class Staged:
     """Rows in scratch space, with what was measured while writing them.
 
-    ``size`` is their uncompressed size in bytes; it is infinite if they have nested columns.
+    ``size`` is their uncompressed size in bytes; it is infinite if they have nested columns. They
+    last until the application ends, or until the end of a ``with`` block over this object.
     """
 
     rows: DataFrame
@@ -37,6 +36,16 @@ class Staged:
     figures: dict[str, Any]
     folder: OwnFolder
 
+    def __enter__(self) -> Staged:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Free the space. Nothing that reads the rows may run afterwards."""
+        self.folder.remove()
+
     def where(self, condition: Column | str) -> Staged:
         """Some of the rows. ``count`` and ``size`` stay as they are, as upper bounds."""
         return replace(self, rows=self.rows.where(condition))
@@ -65,16 +74,6 @@ def stage(rows: DataFrame, **figures: Column) -> Staged:
     return Staged(stored, count, size, observed, folder)
 
 
-@contextmanager
-def staging(rows: DataFrame, **figures: Column) -> Iterator[Staged]:
-    """Like ``stage``, but free the space at the end of the block."""
-    staged = stage(rows, **figures)
-    try:
-        yield staged
-    finally:
-        staged.folder.remove()
-
-
 def _uncompressed_size(rows: DataFrame) -> Column:
     if any(kind.startswith(("array", "map", "struct")) for _, kind in rows.dtypes):
         return F.lit(float("inf"))

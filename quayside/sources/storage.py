@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -17,10 +19,6 @@ class Entry:
     is_folder: bool
     size: int
 
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
-
 
 class Storage:
     """The file systems of one Spark session."""
@@ -38,17 +36,17 @@ class Storage:
         system, target = self._resolve(path)
         return system.makeQualified(target).depth()
 
-    def entries(self, path: str) -> list[Entry]:
-        """A folder's visible entries by name, a file's own entry, or nothing for an absent path."""
-        system, target = self._resolve(path)
-        if not system.exists(target):
-            return []
-        found = (
-            Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
-            for status in system.listStatus(target)
-        )
-        visible = (entry for entry in found if not entry.name.startswith(("_", ".")))
-        return sorted(visible, key=lambda entry: entry.name)
+    def entries(self, path: str) -> Iterator[Entry]:
+        """A folder's visible entries, a file's own entry, or nothing for an absent path."""
+        for status in self._statuses(path):
+            entry = Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+            if _is_visible(entry.path.rsplit("/", 1)[-1]):
+                yield entry
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of a folder's visible entries."""
+        found = (status.getPath().getName() for status in self._statuses(folder))
+        return sorted(filter(_is_visible, found))
 
     def can_read(self, path: str) -> bool:
         """Whether a file opens and yields its first byte."""
@@ -93,7 +91,11 @@ class Storage:
         if not system.rename(self._path_class(source), target):
             raise OSError(f"cannot move {source} to {destination}")
 
-    def _resolve(self, path: str):
+    def _statuses(self, path: str) -> Iterable[JavaObject]:
+        system, target = self._resolve(path)
+        return system.listStatus(target) if system.exists(target) else []
+
+    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         target = self._path_class(path)
         return target.getFileSystem(self._settings), target
 
@@ -113,3 +115,8 @@ class OwnFolder:
         """Create the folder now, and remove it when the Spark application ends."""
         self._system.mkdirs(self._target)
         self._system.deleteOnExit(self._target)
+
+
+def _is_visible(name: str) -> bool:
+    """Spark does not read files whose names start with an underscore or a dot."""
+    return not name.startswith(("_", "."))

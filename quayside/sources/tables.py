@@ -4,18 +4,20 @@ Spark's overwrite mode deletes a table before it writes the new rows, so a job t
 loses the table, and a job cannot read the table that it replaces. Here each write goes to a new
 folder, and a small version file written last names the folders that make up the table::
 
-    exportaciones/load=000001-<id>/anio=2025/mes=3/part-....parquet
-    exportaciones/load=000002-<id>/anio=2025/mes=4/part-....parquet
+    exportaciones/load=<time>-<id>/anio=2025/mes=3/part-....parquet
+    exportaciones/load=<time>-<id>/anio=2025/mes=4/part-....parquet
     exportaciones/_versions/0000000002.json
 
-A table has one writer at a time.
+Only one ``Table`` object may write to a table at a time, though it may do so from several threads.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +56,16 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         *,
-        sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
-        self._sort_by = tuple(sort_by)
         self._format = file_format
         self._options = dict(options or {})
         self._storage = Storage(spark)
+        self._publishing = Lock()
         self._last_needed_by: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
@@ -80,7 +81,9 @@ class Table:
         if not version.number:
             raise MissingTableError(f"no table has been written to {self.path} yet")
         schema = StructType.fromJson(version.schema)
-        folders = version.folders if partitions is None else self._holding(version, partitions)
+        folders = version.folders
+        if partitions is not None:
+            folders = list(filter(self._belongs_to(partitions), folders))
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls)
@@ -90,24 +93,24 @@ class Table:
 
     def replace(self, rows: DataFrame, **marks: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._current(), rows, [], marks)
+        self._write(rows, lambda folder: True, marks)
 
     def append(self, rows: DataFrame, **marks: int) -> None:
         """Add ``rows``. They may bring new columns, which are null in the older rows."""
-        version = self._current()
-        self._write(version, rows, version.folders, marks)
+        self._require_stored_columns(rows)
+        self._write(rows, lambda folder: False, marks)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], **marks: int
     ) -> None:
         """Swap ``partitions`` for ``rows``, leaving the files of all other partitions alone."""
-        version = self._current()
-        kept = sorted(set(version.folders) - set(self._holding(version, partitions)))
-        self._write(version, rows, kept, marks)
+        self._require_stored_columns(rows)
+        self._write(rows, self._belongs_to(partitions), marks)
 
     def clear(self, schema: StructType) -> None:
         """Make the table empty, creating it if need be."""
-        self._publish(self._current(), schema, [], {})
+        with self._publishing:
+            self._publish(self._current(), schema, [], {})
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention job to expire.
@@ -115,50 +118,49 @@ class Table:
         While a write is under way, its folder is among them.
         """
         used = _loads(self._current().folders)
-        return [entry.path for entry in self._storage.entries(self.path) if entry.name not in used]
+        return [f"{self.path}/{name}" for name in self._storage.names(self.path) if name not in used]
 
     def _current(self) -> _Version:
-        versions = self._storage.entries(f"{self.path}/_versions")
-        if not versions:
+        folder = f"{self.path}/_versions"
+        names = self._storage.names(folder)
+        if not names:
             return _Version()
-        return _Version(**json.loads(self._storage.read_text(versions[-1].path)))
+        return _Version(**json.loads(self._storage.read_text(f"{folder}/{names[-1]}")))
 
-    def _holding(self, version: _Version, partitions: Iterable[Partition]) -> list[str]:
+    def _belongs_to(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
         wanted = {
             "/".join(f"{name}={value}" for name, value in zip(self.partition_by, key, strict=True))
             for key in partitions
         }
-        return [folder for folder in version.folders if folder.partition("/")[2] in wanted]
+        return lambda folder: folder.partition("/")[2] in wanted
+
+    def _require_stored_columns(self, rows: DataFrame) -> None:
+        version = self._current()
+        stored = StructType.fromJson(version.schema) if version.folders else []
+        lacking = {(each.name, each.dataType.simpleString()) for each in stored} - set(rows.dtypes)
+        if lacking:
+            raise ValueError(f"new rows of {self.path} lack the stored columns {sorted(lacking)}")
 
     def _write(
-        self, version: _Version, rows: DataFrame, kept: list[str], marks: Mapping[str, int]
+        self, rows: DataFrame, supersedes: Callable[[str], bool], marks: Mapping[str, int]
     ) -> None:
-        if kept:
-            self._require_stored_columns(version, rows)
         if self.partition_by:
             # Rebalancing merges small partitions and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
-        load = OwnFolder(self._storage, self.path, f"load={version.number + 1:06d}")
+        load = OwnFolder(self._storage, self.path, f"load={datetime.now():%Y%m%dT%H%M%S}")
         rows.write.partitionBy(*self.partition_by).save(load.path, self._format, **self._options)
-        self._last_needed_by[load] = version.number + 1
-        self._publish(version, rows.schema, kept + self._partition_folders(load.name), marks)
-
-    def _require_stored_columns(self, version: _Version, rows: DataFrame) -> None:
-        stored = StructType.fromJson(version.schema)
-        lacking = {(c.name, c.dataType.simpleString()) for c in stored} - set(rows.dtypes)
-        if lacking:
-            raise ValueError(f"new rows of {self.path} lack the stored columns {sorted(lacking)}")
-
-    def _partition_folders(self, load: str) -> list[str]:
-        folders = [load]
+        written = [load.name]
         for _ in self.partition_by:
-            folders = [
-                f"{folder}/{entry.name}"
-                for folder in folders
-                for entry in self._storage.entries(f"{self.path}/{folder}")
+            written = [
+                f"{folder}/{name}"
+                for folder in written
+                for name in self._storage.names(f"{self.path}/{folder}")
             ]
-        return folders
+        with self._publishing:
+            version = self._current()
+            kept = [folder for folder in version.folders if not supersedes(folder)]
+            self._last_needed_by[load] = version.number + 1
+            self._publish(version, rows.schema, kept + written, marks)
 
     def _publish(
         self, previous: _Version, schema: StructType, folders: list[str], marks: Mapping[str, int]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.sources.quarantine import Quarantine
-from quayside.sources.scratch import Staged, staging
+from quayside.sources.scratch import Staged, stage
 from quayside.sources.tables import Table
 
 # State that remembers every row for good has to live on disk rather than on the heap.
@@ -21,8 +22,12 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies its settings when it starts, so jobs of one session start one at a time.
+_starting = Lock()
+
 # Changing either number makes the tables of existing jobs unusable.
 _ID_BLOCK_BITS = 16
 _ID_BUCKETS = 256
@@ -75,7 +80,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        with _session_defaults(self.spark, _STATE_SETTINGS):
+        with _starting, _session_defaults(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def open_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
@@ -95,7 +100,7 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs the stateful operators exactly once. The rows are read back in the job's
         # own session, because the stream's session has adaptive execution switched off.
-        with staging(self.reduce(batch), **self.figures()) as staged:
+        with stage(self.reduce(batch), **self.figures()) as staged:
             if staged.count:
                 self.apply(staged.in_session(self.spark), batch_id)
 

@@ -53,7 +53,7 @@ def replay_files(job: FileIngest, archive: LineArchive, waves: int = DEFAULT_WAV
     storage = Storage(job.spark)
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
     names = archive.restore(waiting)
-    present = {entry.name for entry in storage.entries(waiting)}
+    present = set(storage.names(waiting))
     storage.make_folder(inbox)
     records = arriving_records(job.spark, inbox, archive.layout)
     for wave in range(waves):

@@ -1,7 +1,12 @@
-"""Every query that SQL can state gives the same rows as that SQL."""
+"""Every query that SQL can state gives the same rows as that SQL.
+
+Each runs on the sample tables, on small tables full of odd rows, and on empty tables.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayside.queries import (
@@ -85,9 +90,37 @@ EQUIVALENT_SQL = {
 # Run times and the wording of advice are tested with their operators.
 NOT_IN_SQL = ("hora_lectura_archivo", "hora_procesamiento", "message")
 
-each_query = pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
+# These fail by design if there is no file to read.
+NEED_FILES = {
+    query
+    for query in EQUIVALENT_SQL
+    if query.__module__ == files.__name__
+    and query not in (files.source_file_audit, files.field_position_profile)
+}
+
+CASES = [
+    pytest.param(tables, query, id=f"{tables}-{query.__name__}")
+    for tables in ("sample", "odd", "empty")
+    for query in EQUIVALENT_SQL
+    if not (tables == "empty" and query in NEED_FILES)
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+    """Run the selected cases side by side: each is too small to keep more than one core busy."""
+    folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(tables, query):
+        result = query(spark.newSession(), folders[tables]).drop(*NOT_IN_SQL)
+        assert_matches_sql(result, EQUIVALENT_SQL[query], folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["query"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir).drop(*NOT_IN_SQL), EQUIVALENT_SQL[query], data_dir)
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_query_matches_its_sql(comparisons, tables, query):
+    comparisons[tables, query].result()
