@@ -60,4 +60,7 @@ def whole_weeks(start: date | str, end: date | str) -> tuple[date, date]:
 
 def clock_micros(timestamp: Column | str) -> Column:
     """A timestamp without zone as microseconds since 1970, whatever the session's time zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), timestamp)
+    # timestamp_diff would go through the session's zone and shift the hour that clocks skip.
+    timestamp = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    seconds = (timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")

@@ -37,7 +37,7 @@ NULL_WORDS = (
 )
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
-_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def is_blank(line: Column) -> Column:
@@ -57,8 +57,10 @@ def split_fields(line: Column, separator: str, needed: int | None = None) -> Col
 
 def unquote(field: Column) -> Column:
     """Remove a field's enclosing quotes and undouble the ones inside."""
-    inner = F.regexp_replace(field, '^"|"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inside = F.regexp_extract(field, f'^"({_QUOTED_TEXT})', 1)
+    after = F.regexp_replace(field, f'^"{_QUOTED_TEXT}"?', "")
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def without_null_words(column: str) -> Column:
@@ -70,11 +72,12 @@ def without_null_words(column: str) -> Column:
 def ends_inside_quotes(line: Column, separator: str) -> Column:
     """Whether the line's last field opens a quote that it does not close."""
     mark = _escaped(separator)
-    return line.contains('"') & line.rlike(rf"^(?:{_field_pattern(mark)}{mark})*+{_OPEN_QUOTE}\z")
+    open_at_end = rf'^(?:{_field_pattern(mark)}{mark})*+"{_QUOTED_TEXT}\z'
+    return line.contains('"') & line.rlike(open_at_end)
 
 
 def _field_pattern(mark: str) -> str:
-    return f'(?:{_OPEN_QUOTE}"?+)?+[^{mark}]*+'
+    return f'(?:"{_QUOTED_TEXT}"?+)?+[^{mark}]*+'
 
 
 def _escaped(separator: str) -> str:

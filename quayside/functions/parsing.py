@@ -61,7 +61,8 @@ def parse_code(text: Column, decimal_mark: str = ".") -> Column:
     rounded = F.bround(number.try_cast("decimal(38,19)")).try_cast("long")
     # The decimal cast would spell out all the zeros of a number like 1e-999999999.
     rounded = F.when(F.abs(number.try_cast("double")) < 0.25, 0).otherwise(rounded)
-    return F.when(text.rlike(_SMALL_INTEGER), text.cast("long")).when(number.rlike(_NUMBER), rounded)
+    plain = F.when(text.rlike(_SMALL_INTEGER), text.cast("long"))
+    return plain.when(number.rlike(_NUMBER), rounded)
 
 
 def text_shape(text: Column) -> Column:

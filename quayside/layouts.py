@@ -83,7 +83,7 @@ class Layout:
         return replace(self, decimal_mark=mark)
 
     def with_ascending_positions(self) -> Layout:
-        """Bind the names, in order, to the sorted positions, as older loaders did."""
+        """Bind the names, in order, to the sorted positions."""
         positions = sorted(field.position for field in self.fields)
         fields = (replace(field, position=at) for field, at in zip(self.fields, positions))
         return replace(self, fields=tuple(fields))
@@ -133,3 +133,7 @@ PACKAGES = Layout(
 )
 
 LAYOUTS = (EXPORTS, PACKAGES)
+
+# How the old loader read the export files: it swapped four columns and took every number with a
+# decimal comma for unreadable. Use it only to compare results during a migration.
+LEGACY_EXPORTS = EXPORTS.with_ascending_positions().with_decimal_mark(".")

@@ -30,7 +30,7 @@ def shipments(facts: DataFrame, packages: DataFrame, *extras: Column) -> DataFra
     return (
         items.withColumns({name: F.col("heaviest")[name] for name in PAIR})
         .drop("heaviest")
-        .join(counts.selectExpr("numeroident", "packages AS actual_packages"), "numeroident", "left")
+        .join(counts, "numeroident", "left")
     )
 
 

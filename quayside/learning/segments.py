@@ -73,7 +73,7 @@ def _fill_empty_segments(points: DataFrame, centres: list[Point], segments: int)
 
 
 def _nearest(centres: list[Point]) -> Column:
-    """The squared ``distance`` from ``point`` to the nearest centre, and that centre's ``segment``."""
+    """The squared ``distance`` from ``point`` to the nearest centre, and its ``segment``."""
 
     def candidate(segment: int, centre: Point) -> str:
         squares = (f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))

@@ -50,6 +50,15 @@ def type_rows(raw: DataFrame, layout: Layout) -> DataFrame:
     return trim_columns(raw, layout.columns).withColumns(_typed_columns(layout))
 
 
+def parsed_once(typed: DataFrame) -> DataFrame:
+    """Keep later filters from parsing the rows again, and count the rows for query listeners.
+
+    The optimizer moves no filter past an observation. It would otherwise push filters on typed
+    values down to the scan, with a copy of the parsing in each, which doubles the cost of a row.
+    """
+    return typed.observe(f"typed_rows_{uuid4().hex}", F.count("*").alias("rows"))
+
+
 def validate(raw: DataFrame, layout: Layout) -> DataFrame:
     """Like ``type_rows``, but keep each invalid row's original text in ``rejected_text``."""
     typed = type_rows(raw.withColumn("rejected_text", F.struct(*layout.columns)), layout)
@@ -88,13 +97,13 @@ def invalid_rows(raw: DataFrame, layout: Layout) -> DataFrame:
 def split_raw(raw: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """The raw rows with a valid date and id, and those without, both as they are."""
     typed = type_rows(raw.withColumn("text", F.struct(*layout.columns)), layout)
-    judged = _parsed_once(typed.select("text", is_valid(layout).alias("valid")))
+    judged = parsed_once(typed.select("text", is_valid(layout).alias("valid")))
     return judged.where("valid").select("text.*"), judged.where("NOT valid").select("text.*")
 
 
 def accept(raw: DataFrame, layout: Layout, fill: float | None = 0) -> DataFrame:
     """The valid rows, typed and filled. Repeats are kept."""
-    return valid_rows(_parsed_once(type_rows(raw, layout)), layout, fill)
+    return valid_rows(parsed_once(type_rows(raw, layout)), layout, fill)
 
 
 def curate(
@@ -145,14 +154,5 @@ def _typed_columns(layout: Layout) -> dict[str, Column]:
     }
 
 
-def _parsed_once(typed: DataFrame) -> DataFrame:
-    """Count the typed rows for any query listener.
-
-    The optimizer moves no filter past an observation. It would otherwise push filters on typed
-    values down to the scan, with a copy of the parsing in each, which doubles the cost of a row.
-    """
-    return typed.observe(f"typed_rows_{uuid4().hex}", F.count("*").alias("rows"))
-
-
 def _clock_reading(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

@@ -66,7 +66,8 @@ def covering_spans(ranges: DataFrame) -> DataFrame:
     At each length, the spans inside the range pair up into longer ones, except for an odd one
     at either end. Those are the ones needed. A reversed range has none.
     """
-    levels = ranges.withColumns({"_from": _day_number("start_date"), "_to": _day_number("end_date")})
+    bounds = {"_from": _day_number("start_date"), "_to": _day_number("end_date")}
+    levels = ranges.withColumns(bounds)
     levels = levels.withColumn("_level", F.expr(f"explode(sequence(0, {_SPAN_LEVELS - 1}))"))
     inside = levels.withColumns(
         {

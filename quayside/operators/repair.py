@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.delimited import ends_inside_quotes, is_blank, split_fields, unquote
 from quayside.functions.parsing import parse_amount, trim_padding
 from quayside.layouts import Layout
-from quayside.operators.curation import is_valid, type_rows
+from quayside.operators.curation import is_valid, parsed_once, type_rows
 from quayside.operators.joins import lookup_join, spread_join
 from quayside.operators.ordering import with_preceding
 from quayside.sources.files import named_fields
@@ -26,7 +26,7 @@ def repair_records(lines: DataFrame, layout: Layout) -> DataFrame:
     ``intact``
         The line has the layout's number of fields.
     ``rejoined``
-        The line was incomplete, and the next one completed it exactly.
+        The line was incomplete, and the next one made it a full record with a valid date and id.
     ``realigned``
         Unquoted separators in the description had pushed the later fields to the right.
     ``short``, ``long``
@@ -75,43 +75,55 @@ def with_package_dates(exports: DataFrame, packages: DataFrame) -> DataFrame:
 
 def _line_breaks(lines: DataFrame, layout: Layout) -> DataFrame:
     """Both lines of each broken record, as ``part`` head or tail; the head has the whole text."""
-    line, separator = F.col("line_text"), layout.separator
-    lines = lines.withColumn("fields", split_fields(line, separator))
-    incomplete = (F.size("fields") < layout.width) | ends_inside_quotes(line, separator)
-    keep = ["file_name", "line_id", "line_text", "incomplete"]
-    typed = type_rows(named_fields(lines.withColumn("incomplete", incomplete), layout, keep), layout)
-    # Only an incomplete line can be a head, and only one without its own date and id a tail.
-    # All other lines go through the window without their text.
-    candidates = typed.select(
-        "file_name",
-        "line_id",
-        F.when(F.col("incomplete"), line).alias("head"),
-        F.when(~is_valid(layout), line).alias("tail"),
-    )
     neighbours = with_preceding(
-        stage(candidates).rows,
+        stage(_possible_halves(lines, layout)).rows,
         ["file_name"],
         F.col("line_id"),
         F.shiftright("line_id", _LINE_BLOCK_BITS),
         latest={"previous": F.struct("line_id", "head")},
     )
-
-    whole = F.concat("previous.head", F.lit("\n"), "tail")
-    complete = F.size(split_fields(whole, separator)) == layout.width
-    # A line break outside quotes was never part of the record; one inside them is text.
-    mended = F.when(ends_inside_quotes(F.col("previous.head"), separator), whole)
-    pairs = neighbours.where(complete & ~ends_inside_quotes(whole, separator)).select(
+    # A line break inside quotes is text; one outside them was never part of the record.
+    head = F.col("previous.head")
+    line_break = F.when(ends_inside_quotes(head, layout.separator), "\n").otherwise("")
+    joined = neighbours.select(
         F.col("previous.line_id").alias("head_id"),
         F.col("line_id").alias("tail_id"),
-        mended.otherwise(F.concat("previous.head", "tail")).alias("whole_text"),
+        F.concat(head, line_break, "tail").alias("line_text"),
     )
-    pairs = stage(pairs).rows
+    pairs = _judged(stage(joined.dropna()).rows, layout)
+    pairs = pairs.where("surplus = 0 AND closed AND has_keys")
     unambiguous = pairs.join(pairs.selectExpr("tail_id AS head_id"), "head_id", "left_anti")
     return unambiguous.selectExpr(
-        "stack(2, head_id, 'head', whole_text, tail_id, 'tail', NULL) AS (line_id, part, whole_text)"
+        "stack(2, head_id, 'head', line_text, tail_id, 'tail', NULL) AS (line_id, part, whole_text)"
+    )
+
+
+def _possible_halves(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each line's text as ``head`` if it is incomplete, and as ``tail`` if it has no keys.
+
+    Nearly all lines are neither, and go on to the shuffle without their text.
+    """
+    return _judged(lines, layout).selectExpr(
+        "file_name",
+        "line_id",
+        "if(surplus < 0 OR NOT closed, line_text, NULL) AS head",
+        "if(has_keys, NULL, line_text) AS tail",
     )
 
 
+def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add a line's ``surplus`` of fields, and whether it is ``closed`` and ``has_keys``."""
+    line = F.col("line_text")
+    shape = {
+        "surplus": F.size("fields") - layout.width,
+        "closed": ~ends_inside_quotes(line, layout.separator),
+    }
+    split = lines.withColumn("fields", split_fields(line, layout.separator)).withColumns(shape)
+    keep = [*lines.columns, *shape]
+    typed = type_rows(named_fields(split, layout, keep), layout)
+    return parsed_once(typed.select(*keep, is_valid(layout).alias("has_keys")))
+
+
 def _spilled_from_description(layout: Layout, surplus: Column) -> Column:
     """Whether a long line has words where numbers should follow the description, then numbers."""
 

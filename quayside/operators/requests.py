@@ -44,7 +44,8 @@ def answer_rankings(requests: DataFrame, facts: DataFrame, places: int = 10) ->
         F.sum("fobunitario").alias("total_fob")
     )
     leaders = rankings.leaders(totals, ["first_day"], places)
-    leaders = rankings.labelled(leaders.withColumn("week_no", week_number("first_day")), "first_day")
+    leaders = leaders.withColumn("week_no", week_number("first_day"))
+    leaders = rankings.labelled(leaders, "first_day")
     weeks = requests.withColumns({name: week_start(name) for name in RANGE_COLUMNS})
     answers = join_days_in_range(weeks, leaders, "first_day")
     return answers.select("request_id", "week", "rank", "nro_exportador", "total_fob")

@@ -21,6 +21,8 @@ TREND_COLUMNS = ("period", "average_fob", "change_from_previous")
 # A percent change below this size is rounding noise between two equal means.
 _NEGLIGIBLE_CHANGE = 1e-7
 
+_USUAL_GAP_DAYS = 31
+
 
 def daily_totals(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and ``total_fob`` per day. Totals of separate batches can be added up."""
@@ -50,12 +52,16 @@ def daily_trend(facts: DataFrame) -> DataFrame:
 def daily_trend_between(facts: DataFrame, start: date | str, end: date | str) -> DataFrame:
     """The rows of ``daily_trend`` from ``start`` to ``end`` inclusive.
 
-    The first change needs the last day with rows before the range. Only the date column of the
-    history is read to find it.
+    The first change needs the last day with rows before the range. Older history is searched for
+    it only if the month before the range is empty.
     """
-    day, first = F.col("fechaacept"), date_literal(as_date(start))
-    earlier = accepted_between(facts, date.min, first - 1)
-    lead_in = earlier.select(F.coalesce(F.max(day), first)).scalar()
+    day, start = F.col("fechaacept"), as_date(start)
+    first = date_literal(start)
+
+    def last_day_since(earliest: date | Column) -> date | None:
+        return accepted_between(facts, earliest, first - 1).select(F.max(day)).first()[0]
+
+    lead_in = last_day_since(first - _USUAL_GAP_DAYS) or last_day_since(date.min) or start
     trend = with_trend(daily_totals(accepted_between(facts, lead_in, as_date(end))))
     return trend.where(day >= first).select(*TREND_COLUMNS)
 

@@ -62,27 +62,24 @@ class CuratedSource:
     def __exit__(self, *error: object) -> None:
         self.staged.release()
 
-    def set_rejects_aside(self, quarantine: Quarantine) -> None:
+    def merge_rejects_into(self, quarantine: Quarantine) -> None:
+        """Add the rejects that the quarantine does not hold yet."""
         if self.counts.rejected_rows:
-            quarantine.append(self.rejected)
+            quarantine.append_missing(self.rejected)
 
     def store(self, warehouse: Warehouse) -> LoadReport:
         """Quarantine the rejects and replace the source's table, unless no row is valid."""
-        run_concurrently(
-            warehouse.spark,
-            lambda: self._replace_table(warehouse),
-            lambda: self.set_rejects_aside(warehouse.quarantine),
-        )
-        return LoadReport(self.layout, self.counts, replaced=self.counts.valid_rows > 0)
-
-    def _replace_table(self, warehouse: Warehouse) -> None:
-        table = warehouse.table(self.layout)
+        table, writes = warehouse.table(self.layout), []
+        if self.counts.rejected_rows:
+            writes.append(lambda: warehouse.quarantine.append(self.rejected))
         if self.counts.valid_rows:
-            table.replace(self.valid)
-            return
-        log.warning("no valid rows for %s; the table is left as it was", table.path)
-        if not table.exists():
-            table.clear(self.valid.schema)
+            writes.append(lambda: table.replace(self.valid))
+        else:
+            log.warning("no valid rows for %s; the table is left as it was", table.path)
+            if not table.exists():
+                table.clear(self.valid.schema)
+        run_concurrently(warehouse.spark, *writes)
+        return LoadReport(self.layout, self.counts, replaced=self.counts.valid_rows > 0)
 
 
 def curate_source(

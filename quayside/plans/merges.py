@@ -1,8 +1,7 @@
 """Change a part of the warehouse, rewriting only the partitions that are affected.
 
 Each table changes in one step, and the same input applied again changes no table, so a job that
-stopped can simply be repeated. Rejects are added to the quarantine; reset it first to keep only
-those of one run.
+stopped can simply be repeated. Rejects join those in the quarantine until the next refresh.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ def upsert_declarations(warehouse: Warehouse, raw_exports: DataFrame) -> list[Mo
     """
     table = warehouse.table(EXPORTS)
     with curate_source(raw_exports, EXPORTS, within=["received_at"]) as curated:
-        curated.set_rejects_aside(warehouse.quarantine)
+        curated.merge_rejects_into(warehouse.quarantine)
         delivered = curated.valid.withColumn("origin", F.lit("delivery"))
         with _newer_versions(with_provenance(table.read()), delivered) as newer:
             added = lookup_join(delivered, newer, ["numeroident", "received_at"], "left_semi")
@@ -73,7 +72,7 @@ def append_new_packages(warehouse: Warehouse, raw_packages: DataFrame) -> int:
     """Add, once each, the typed package rows that the table lacks; return how many."""
     table, keys = warehouse.table(PACKAGES), PACKAGES.columns
     with curate_source(raw_packages, PACKAGES) as curated:
-        curated.set_rejects_aside(warehouse.quarantine)
+        curated.merge_rejects_into(warehouse.quarantine)
         offered = stage(curated.valid.distinct(), months=F.collect_set(F.array(*MONTH_COLUMNS)))
     with offered:
         stored = table.read(offered.figures["months"]).select(*keys)
@@ -91,7 +90,7 @@ def reload_months(
     """Replace each ``(year, month)`` of the export table for which the input has valid rows."""
     table = warehouse.table(EXPORTS)
     with curate_source(raw_exports, EXPORTS) as curated:
-        curated.set_rejects_aside(warehouse.quarantine)
+        curated.merge_rejects_into(warehouse.quarantine)
         report = ReloadReport({}, {})
         for year, month, rows in curated.valid.groupBy(*MONTH_COLUMNS).count().collect():
             (report.reloaded if (year, month) in months else report.left_out)[year, month] = rows
@@ -123,12 +122,13 @@ def with_provenance(rows: DataFrame) -> DataFrame:
 
 
 def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
-    """The latest versions that the table lacks, with all ``days`` that gain or lose rows by them."""
+    """The latest versions that the table lacks, with all ``days`` that gain or lose rows."""
     columns = ["numeroident", "fechaacept", "received_at"]
     both = stored.select(*columns, F.lit(True).alias("is_stored")).union(
         delivered.select(*columns, F.lit(False))
     )
-    with stage(delivered.groupBy("numeroident").agg(F.max("received_at").alias("latest"))) as latest:
+    last_arrivals = delivered.groupBy("numeroident").agg(F.max("received_at").alias("latest"))
+    with stage(last_arrivals) as latest:
         days = (
             lookup_join(both, latest, ["numeroident"])
             .where("is_stored OR received_at = latest")

@@ -54,7 +54,7 @@ def refresh(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    file_names: Mapping[str, Sequence[str]] | None = None,
+    file_names: Mapping[str, Sequence[str] | None] | None = None,
     *,
     layouts: Sequence[Layout] = LAYOUTS,
     expected_year: int = quality.EXPECTED_YEAR,
@@ -67,9 +67,12 @@ def refresh(
     """
     files = {}
     for layout in layouts:
-        names = None if file_names is None else file_names[layout.source_name]
+        names = (file_names or {}).get(layout.source_name)
         files[layout.source_name] = find_files(spark, input_dir, layout, names)
-    sources = {each: read_records(spark, files[each.source_name].readable, each) for each in layouts}
+    sources = {
+        layout: read_records(spark, files[layout.source_name].readable, layout)
+        for layout in layouts
+    }
 
     warehouse = Warehouse(spark, output_dir)
     try:

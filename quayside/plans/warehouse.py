@@ -22,7 +22,6 @@ FACTS = "datos_idty"
 DAILY_TREND = "v_tendencias_diarias"
 WEEKLY_RANKING = "v_ranking_semanal"
 DAILY_WEIGHT = "v_peso_promedio_bulto"
-MODELS = (FACTS, DAILY_TREND, WEEKLY_RANKING, DAILY_WEIGHT)
 
 
 class Warehouse:
@@ -95,22 +94,23 @@ class Warehouse:
         self.register_models()
 
     def register_models(self) -> None:
-        """Make the models, as they are now, available to this session's SQL under their names."""
-        for name in MODELS:
-            if name != DAILY_WEIGHT or self.table(PACKAGES).exists():
-                self.model(name).createOrReplaceTempView(name)
-
-    def model(self, name: str) -> DataFrame:
-        """One of ``MODELS``, over all dates."""
-        definitions = {
-            FACTS: lambda facts: facts.drop(*MONTH_COLUMNS),
-            DAILY_TREND: trends.daily_trend,
-            WEEKLY_RANKING: rankings.weekly_ranking,
-            DAILY_WEIGHT: lambda facts: weights.daily_weight(facts, self.table(PACKAGES).read()),
+        """Let this session's SQL use the ``models``, as they are now, by name."""
+        for name, rows in self.models().items():
+            rows.createOrReplaceTempView(name)
+
+    def models(self) -> dict[str, DataFrame]:
+        """The curated tables, the fact table and the three views over all dates, by name."""
+        facts = self._built_facts()
+        models = {
+            EXPORTS.table_name: self.table(EXPORTS).read(),
+            FACTS: facts.drop(*MONTH_COLUMNS),
+            DAILY_TREND: trends.daily_trend(facts),
+            WEEKLY_RANKING: rankings.weekly_ranking(facts),
         }
-        if name.lower() not in definitions:
-            raise ValueError(f"unknown model {name!r}; choose from {', '.join(MODELS)}")
-        return definitions[name.lower()](self._built_facts())
+        if self.table(PACKAGES).exists():
+            packages = models[PACKAGES.table_name] = self.table(PACKAGES).read()
+            models[DAILY_WEIGHT] = weights.daily_weight(facts, packages)
+        return models
 
     def daily_trend(self, start: date | str, end: date | str) -> DataFrame:
         """Each day's mean unit FOB value and its percent change."""

@@ -67,7 +67,8 @@ ZERO_FILLS = sql.union_all(
 FAULT_PATTERNS = sql.union_all(
     f"""
     SELECT '{source}' AS source_name, '{name}' AS column_name,
-        coalesce(regexp_replace(translate(written, '012345678', '999999999'), '[A-Za-z]+', 'A', 'g'),
+        coalesce(
+            regexp_replace(translate(written, '012345678', '999999999'), '[A-Za-z]+', 'A', 'g'),
             '(empty)') AS pattern,
         count(*) AS rejected_rows, min(written) AS example
     FROM (SELECT *, nullif({sql.trimmed(f"raw.{name}")}, '') AS written FROM ({typed}))

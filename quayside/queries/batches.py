@@ -30,6 +30,7 @@ def batch_weight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valid_requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     """An endpoint's requests, after those with a missing or invalid date have been set aside."""
-    valid, invalid = requests.split_requests(read_table(spark, data_dir, "range_requests"), endpoint)
+    asked = read_table(spark, data_dir, "range_requests")
+    valid, invalid = requests.split_requests(asked, endpoint)
     Warehouse.temporary(spark).publish(f"invalid_{endpoint}_requests", invalid)
     return valid

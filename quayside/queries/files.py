@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.concurrency import map_concurrently
-from quayside.layouts import EXPORTS, LAYOUTS, PACKAGES, Layout
+from quayside.layouts import EXPORTS, LAYOUTS, LEGACY_EXPORTS, PACKAGES, Layout
 from quayside.operators import file_audits, quality, repair
 from quayside.operators.curation import MONTH_COLUMNS
 from quayside.plans import merges
@@ -86,8 +86,8 @@ def legacy_parity_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Comparing it with such a loader's table verifies a migration before the faults are fixed.
     """
-    legacy = EXPORTS.with_ascending_positions().with_decimal_mark(".")
-    return _loaded(spark, data_dir, legacy).table(legacy).read().select(*legacy.columns)
+    warehouse = _loaded(spark, data_dir, LEGACY_EXPORTS)
+    return warehouse.table(EXPORTS).read().select(*EXPORTS.columns)
 
 
 def reload_months(

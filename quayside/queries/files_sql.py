@@ -26,7 +26,8 @@ def _picked(values: str, columns: tuple[str, ...], positions: tuple[int, ...]) -
 
 def _row_account(table: str, source: str, extracted: str, typed: str) -> str:
     return f"""
-        SELECT '{source}' AS source_name, files_read, listed - files_read AS files_skipped, rows_read,
+        SELECT '{source}' AS source_name, files_read, listed - files_read AS files_skipped,
+            rows_read,
             rows_read - kept AS duplicate_rows, valid_rows, kept - valid_rows AS rejected_rows
         FROM (
             SELECT count(*) AS kept, count(*) FILTER ({sql.VALID}) AS valid_rows,
@@ -51,7 +52,8 @@ def _file_states(table: str, source: str, needed: int) -> str:
             FROM counts FULL JOIN (FROM source_files WHERE source_name = '{source}')
             USING (file_name))
         SELECT '{source}' AS source_name, states.*, counts.* EXCLUDE (file_name)
-        FROM states LEFT JOIN counts ON states.file_name = counts.file_name AND file_state = 'read'"""
+        FROM states LEFT JOIN counts
+        ON states.file_name = counts.file_name AND file_state = 'read'"""
 
 
 _ITEM_VALUES = _values("export_lines", "exportaciones")

@@ -46,7 +46,7 @@ def as_date(text: str) -> str:
 def as_amount(text: str, mark: str = ",") -> str:
     number = f"replace({trimmed(text)}, '{mark}', '.')"
     value = f"TRY_CAST({number} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({number}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({number}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 def as_code(text: str) -> str:
@@ -97,7 +97,8 @@ def percentage(part: str, whole: str) -> str:
 def trend(items: str) -> str:
     return f"""
         SELECT period, average_fob,
-            if(previous > 0, 100 * (average_fob - previous) / previous, NULL) AS change_from_previous
+            if(previous > 0, 100 * (average_fob - previous) / previous, NULL)
+                AS change_from_previous
         FROM (
             SELECT strftime(fechaacept, '%Y-%m-%d') AS period, avg(fobunitario) AS average_fob,
                 lag(avg(fobunitario)) OVER (ORDER BY fechaacept) AS previous

@@ -14,6 +14,7 @@ from quayside.sources.tables import Table
 _LOSSLESS_CSV = {
     "sep": ";",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "emptyValue": "",
@@ -40,8 +41,17 @@ class Quarantine(Table):
 
     def append(self, rows: DataFrame, **marks: int) -> None:
         """Add rejected rows of any source."""
+        # Rejects are spread thinly over many tasks; rebalancing avoids one tiny file for each.
+        super().append(self._in_all_columns(rows).hint("rebalance"), **marks)
+
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those rejected rows that are not there yet, so that a repeated job adds none."""
+        if self.exists():
+            rows = self._in_all_columns(rows).replace("", None).subtract(self.read())
+        self.append(rows)
+
+    def _in_all_columns(self, rows: DataFrame) -> DataFrame:
         unknown = set(rows.columns) - set(self._schema.names)
         if unknown:
             raise ValueError(f"the quarantine has no columns {sorted(unknown)}")
-        # Rejects are spread thinly over many tasks; rebalancing avoids one tiny file for each.
-        super().append(rows.to(self._schema).hint("rebalance"), **marks)
+        return rows.to(self._schema)

@@ -118,7 +118,8 @@ class Table:
         While a write is under way, its folder is among them.
         """
         used = _loads(self._current().folders)
-        return [f"{self.path}/{name}" for name in self._storage.names(self.path) if name not in used]
+        unused = (name for name in self._storage.names(self.path) if name not in used)
+        return [f"{self.path}/{name}" for name in unused]
 
     def _current(self) -> _Version:
         folder = f"{self.path}/_versions"
@@ -172,7 +173,7 @@ class Table:
         self._remove_own_superseded(version)
 
     def _remove_own_superseded(self, version: _Version) -> None:
-        """Keep a long-running job from filling the disk. Earlier runs' folders are never removed."""
+        """Keep a long-running job from filling the disk. Earlier runs' folders are left alone."""
         used = _loads(version.folders)
         for load, last_needed_by in list(self._last_needed_by.items()):
             if load.name in used:

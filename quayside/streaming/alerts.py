@@ -82,7 +82,8 @@ class MissingPackages(StreamJob):
     def transform(self, raw_exports: DataFrame, raw_packages: DataFrame) -> DataFrame:
         times = ["received_at AS earliest", "received_at AS latest"]
         items = accept(raw_exports, EXPORTS).selectExpr("numeroident", "true AS is_item", *times)
-        return items.union(accept(raw_packages, PACKAGES).selectExpr("numeroident", "false", *times))
+        packages = accept(raw_packages, PACKAGES).selectExpr("numeroident", "false", *times)
+        return items.union(packages)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _condensed(batch)
@@ -133,7 +134,7 @@ def _condensed(times: DataFrame) -> DataFrame:
 
 
 def _unmatched(arrivals: DataFrame, packages: DataFrame) -> DataFrame:
-    """A day's packages cover that whole day, the start of the next and the end of the one before."""
+    """A day's packages cover all that day, the start of the next and the end of the one before."""
     reach = (
         packages.withColumn("shift", F.expr("explode(array(-1, 0, 1))"))
         .groupBy("numeroident", F.expr("CAST(latest AS DATE) + shift").alias("day"))

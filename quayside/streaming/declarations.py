@@ -60,7 +60,8 @@ class LatestDeclarations(StreamJob):
             self.version_parts.append(batch.rows, batch=batch_id)
         if lacks_batch(self.declarations, batch_id):
             buckets = [[bucket] for bucket in batch.figures["buckets"]]
-            parts = lookup_join(self.version_parts.read(buckets), batch, ["numeroident"], "left_semi")
+            parts = self.version_parts.read(buckets)
+            parts = lookup_join(parts, batch, ["numeroident"], "left_semi")
             kept = lookup_join(self.declarations.read(buckets), batch, ["numeroident"], "left_anti")
             rows = kept.unionByName(_current_state(parts))
             self.declarations.replace_partitions(rows, buckets, batch=batch_id)

@@ -122,7 +122,8 @@ class WeightPerPackage(StreamJob):
         if lacks_batch(self.daily, batch_id):
             earlier = self.totals.read([bucket] for bucket in batch.figures["buckets"])
             earlier = lookup_join(earlier, batch, ["numeroident"], "left_semi")
-            days = _added_up(self.daily.read(), _new_pairs(earlier, batch.rows), ["fecha_aceptacion"])
+            added = _new_pairs(earlier, batch.rows)
+            days = _added_up(self.daily.read(), added, ["fecha_aceptacion"])
             self.daily.replace(days.select("*", weights.weight_ratio()), batch=batch_id)
         if lacks_batch(self.totals, batch_id):
             self.totals.append(batch.rows, batch=batch_id)

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from quayside.plans.warehouse import Warehouse
 from quayside.session import build_session
+from quayside.sources.storage import Storage
+from quayside.sources.tables import Table
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
 
@@ -41,6 +44,37 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    changed = {}
+
+    def change(key: str, value: object) -> None:
+        changed.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crash_once(monkeypatch) -> Callable[[Table], None]:
+    """Make a table's next write fail at the last moment: data written, but not yet published."""
+    publish = Storage.publish_text
+
+    def arrange(table: Table) -> None:
+        def fail(storage: Storage, path: str, text: str) -> None:
+            if path.startswith(f"{table.path}/"):
+                monkeypatch.setattr(Storage, "publish_text", publish)
+                raise OSError("simulated crash")
+            publish(storage, path, text)
+
+        monkeypatch.setattr(Storage, "publish_text", fail)
+
+    return arrange
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -62,7 +62,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return [(line_id, pick(names), text) for line_id, text in zip(ids, texts)]
 
     def request(request_id: int) -> tuple:
-        days = [*DAYS, *DAYS, "0001-01-01", "9999-12-31", None, "2025-02-30", " 2025-04-01", "2025-4-1"]
+        days = [*DAYS, *DAYS, "0001-01-01", "9999-12-31"]
+        days += [None, "2025-02-30", " 2025-04-01", "2025-4-1"]
         endpoint = pick(["daily_trend", "weekly_ranking", "average_weight", "DAILY_TREND"])
         return (request_id, endpoint, pick(days), pick(days))
 
@@ -80,6 +81,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_exports": raw_items,
         "raw_packages": raw_packages,
         "stored_exports": items + items[:30],
-        "stored_packages": [package(rng.randrange(60), pick(AMOUNTS), pick(DAYS)) for _ in range(80)],
+        "stored_packages": [
+            package(rng.randrange(60), pick(AMOUNTS), pick(DAYS)) for _ in range(80)
+        ],
         "range_requests": [request(request_id) for request_id in range(200)],
     }

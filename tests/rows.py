@@ -28,7 +28,7 @@ _ARROW_TYPES = {
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows as a DataFrame. ``schema`` is a list of columns or the name of an input table."""
-    return spark.createDataFrame(_arrow_table(schema, rows))
+    return spark.createDataFrame(_arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_parquet(path: Path, schema: str, rows: Iterable[Sequence]) -> None:

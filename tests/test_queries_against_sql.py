@@ -115,7 +115,9 @@ def comparisons(request, spark, data_dir, odd_dir, empty_dir):
         result = query(spark.newSession(), folders[tables]).drop(*NOT_IN_SQL)
         assert_matches_sql(result, EQUIVALENT_SQL[query], folders[tables])
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [
+        test.callspec.params for test in request.session.items if test.parent is request.node
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["tables"], case["query"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
