@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.calendar import Month
 from quayside.layouts import EXPORTS, LAYOUTS, LEGACY_EXPORTS, PACKAGES
 from quayside.operators import quality
 from quayside.plans import merges
@@ -181,7 +182,7 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _month(text: str) -> merges.Month:
+def _month(text: str) -> Month:
     first_day = date.fromisoformat(f"{text}-01")
     return first_day.year, first_day.month
 

@@ -1,4 +1,4 @@
-"""Day and week labels.
+"""Days, weeks, months and clock times.
 
 Weeks start on Monday and are split at New Year. Days before a year's first Monday form week
 ``00``. These are not ISO weeks, so Spark's ``weekofyear`` does not apply.
@@ -6,13 +6,17 @@ Weeks start on Monday and are split at New Year. Days before a year's first Mond
 
 from __future__ import annotations
 
-from datetime import date
+from calendar import monthrange
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
+Month = tuple[int, int]
+
 
 def as_date(day: date | str) -> date:
     """Accept a date or its ``yyyy-MM-dd`` text. The time of a datetime is dropped."""
@@ -58,6 +62,21 @@ def whole_weeks(start: date | str, end: date | str) -> tuple[date, date]:
     return date.fromordinal(first), date.fromordinal(last)
 
 
+def months_of(days: Iterable[date]) -> list[Month]:
+    """The distinct ``(year, month)`` of some days, in order."""
+    return sorted({(day.year, day.month) for day in days})
+
+
+def days_of(months: Iterable[Month]) -> list[date]:
+    """All the days of some months."""
+    return [date(*month, day + 1) for month in months for day in range(monthrange(*month)[1])]
+
+
+def clock_literal(moment: datetime) -> Column:
+    """A plain clock reading as a timestamp column without zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def clock_micros(timestamp: Column | str) -> Column:
     """A timestamp without zone as microseconds since 1970, whatever the session's time zone."""
     # timestamp_diff would go through the session's zone and shift the hour that clocks skip.

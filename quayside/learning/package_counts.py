@@ -27,6 +27,7 @@ def shipments(facts: DataFrame, packages: DataFrame, *extras: Column) -> DataFra
         *extras,
     )
     counts = package_totals(packages).where("packages > 0")
+    counts = counts.selectExpr("numeroident", "packages AS actual_packages")
     return (
         items.withColumns({name: F.col("heaviest")[name] for name in PAIR})
         .drop("heaviest")

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.calendar import clock_literal
 from quayside.functions.parsing import parse_amount, parse_code, parse_date, parse_id, trim_padding
 from quayside.layouts import Kind, Layout
 
@@ -123,9 +124,9 @@ def with_load_columns(rows: DataFrame, layout: Layout, read_at: datetime) -> Dat
 
     Both times are literals, so retried tasks and repeated actions give the same values.
     """
-    rows = rows.withColumn("hora_lectura_archivo", _clock_reading(read_at))
+    rows = rows.withColumn("hora_lectura_archivo", clock_literal(read_at))
     rows = with_month(rows, layout.date_column)
-    return rows.withColumn("hora_procesamiento", _clock_reading(datetime.now()))
+    return rows.withColumn("hora_procesamiento", clock_literal(datetime.now()))
 
 
 def narrowest_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -152,7 +153,3 @@ def _typed_columns(layout: Layout) -> dict[str, Column]:
         field.name: typed_value(F.col(field.name), field.kind, layout.decimal_mark)
         for field in layout.fields
     }
-
-
-def _clock_reading(moment: datetime) -> Column:
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

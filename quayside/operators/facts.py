@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.calendar import date_literal
+from quayside.functions.calendar import Month, date_literal
 from quayside.operators.curation import MONTH_COLUMNS
 
 
@@ -34,3 +35,8 @@ def accepted_between(facts: DataFrame, first: date | Column, last: date | Column
         month = F.make_date("anio", "mes", F.lit(1))
         inside &= month.between(F.trunc(first, "month"), last)
     return facts.where(inside)
+
+
+def in_months(months: Iterable[Month]) -> Column:
+    """Whether a row's ``anio`` and ``mes`` are among the months."""
+    return (F.col("anio") * 100 + F.col("mes")).isin([year * 100 + month for year, month in months])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import is_blank, split_fields
 from quayside.functions.parsing import parse_amount, parse_date, trim_padding
 from quayside.layouts import Layout
-from quayside.sources.files import field_values
+from quayside.operators.curation import accept
+from quayside.operators.quality import per_column
+from quayside.sources.files import field_values, named_fields
 
 
 def audit_files(catalog: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
@@ -72,3 +74,28 @@ def position_profile(lines: DataFrame, layout: Layout) -> DataFrame:
         numbers,
         F.max(F.length("value")).alias("max_length"),
     )
+
+
+def layout_differences(lines: DataFrame, old: Layout, new: Layout) -> DataFrame:
+    """Per number column, what changes when the same lines are read with another layout.
+
+    Counts the lines that both accept, those whose filled value differs, and each one's zeros.
+    Both layouts must use the same separator and column names.
+    """
+    line = F.col("line_text")
+    split = lines.select(split_fields(line, new.separator).alias("fields"))
+    before = accept(named_fields(split, old, ["fields"]), old)
+    before = before.select("fields", F.struct(*old.columns).alias("old"))
+    both = accept(named_fields(before, new, ["old"]), new)
+
+    def measures(name: str) -> list[Column]:
+        old_value, new_value = F.col("old")[name], F.col(name)
+        return [
+            F.count_if(old_value != new_value).alias("changed_rows"),
+            F.count_if(old_value == 0).alias("old_zero_rows"),
+            F.count_if(new_value == 0).alias("new_zero_rows"),
+        ]
+
+    return per_column(both, new.number_columns, measures).select(
+        "column_name", "total_rows", "changed_rows", "old_zero_rows", "new_zero_rows"
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join, spread_join
-from quayside.sources.scratch import stage
+from quayside.sources.scratch import Staged, stage
 
 # Bands are about 0.4 percent wide, so even the whole range of doubles has under 400,000.
 _BANDS_PER_E_FOLD = 256
@@ -36,7 +36,7 @@ def with_preceding(
 
     ``sums`` are added up, 0 for the first row. ``latest`` take the last value that is not null.
     ``order`` must be unique within a group, ``block`` must never decrease as it rises, and
-    neither they nor the keys may be null.
+    neither they nor the keys may be null. ``rows`` is read twice and must come out the same.
     """
     sums, latest = dict(sums or {}), dict(latest or {})
     rows = rows.withColumns({"_order": order, "_block": block})
@@ -66,12 +66,14 @@ def with_preceding(
     return rows.withColumns(added).drop("_order", "_block", "_carried")
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
+def with_rank(staged: Staged, keys: Sequence[str], score: Column) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows in the group with a greater score.
 
     Only distinct scores are ranked, so even a tie among most of a group's rows is spread out.
+    The ranks are joined back by score, which is why the rows must be staged: a floating-point sum
+    that is computed twice can differ in its last digits, and its row would find no partner.
     """
-    scored = rows.withColumn("_score", score)
+    scored = staged.rows.withColumn("_score", score)
     levels = scored.groupBy(*keys, "_score").agg(F.count("*").alias("_tied"))
     falling = -F.col("_score")
     levels = with_preceding(

@@ -13,7 +13,7 @@ from quayside.functions.measures import TOTAL_DECIMALS, without_nan
 from quayside.operators.curation import with_month
 from quayside.operators.facts import accepted_between
 from quayside.operators.ordering import with_rank
-from quayside.sources.scratch import stage
+from quayside.sources.scratch import Staged, stage
 
 
 def weekly_totals(facts: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def weekly_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def rank_weeks(totals: DataFrame) -> DataFrame:
+def rank_weeks(totals: Staged) -> DataFrame:
     """Add each exporter's ``rank`` within its week to ``weekly_totals``."""
     return with_rank(totals, ["week_no"], _comparable_total())
 
@@ -52,7 +52,7 @@ def labelled(ranked: DataFrame, *more: str | Column) -> DataFrame:
 
 def weekly_ranking(facts: DataFrame) -> DataFrame:
     """All exporters of all weeks."""
-    return labelled(rank_weeks(weekly_totals(facts)))
+    return labelled(rank_weeks(stage(weekly_totals(facts))))
 
 
 def weekly_ranking_between(facts: DataFrame, start: date | str, end: date | str) -> DataFrame:
@@ -62,16 +62,16 @@ def weekly_ranking_between(facts: DataFrame, start: date | str, end: date | str)
 
 def rank_movement(facts: DataFrame) -> DataFrame:
     """The full ranking, with each exporter's rank in the latest earlier week that has any rows."""
-    ranked = stage(rank_weeks(weekly_totals(facts))).rows
-    next_week = F.lead("week_no").over(Window.orderBy("week_no"))
-    weeks = ranked.select("week_no").distinct().withColumn("next_week", next_week)
-    # The calendar bounds this table to 54 rows a year.
-    carried = ranked.join(F.broadcast(weeks), "week_no").select(
-        F.col("next_week").alias("week_no"), "nro_exportador", F.col("rank").alias("previous_rank")
-    )
-    compared = ranked.join(carried, ["week_no", "nro_exportador"], "left")
-    gained = F.col("previous_rank") - F.col("rank")
-    return labelled(compared, "previous_rank", gained.alias("places_gained"))
+    totals = stage(weekly_totals(facts))
+    # The calendar bounds the broadcast table and both windows to 54 rows a year.
+    weeks = totals.rows.select("week_no").distinct()
+    weeks = weeks.withColumn("week_before", F.lag("week_no").over(Window.orderBy("week_no")))
+    ranked = rank_weeks(totals).join(F.broadcast(weeks), "week_no")
+    career = Window.partitionBy("nro_exportador").orderBy("week_no")
+    was_there = F.lag("week_no").over(career) == F.col("week_before")
+    previous = F.when(was_there, F.lag("rank").over(career))
+    gained = previous - F.col("rank")
+    return labelled(ranked, previous.alias("previous_rank"), gained.alias("places_gained"))
 
 
 def tariff_leaders(facts: DataFrame, places: int = 3) -> DataFrame:

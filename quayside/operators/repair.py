@@ -31,6 +31,9 @@ def repair_records(lines: DataFrame, layout: Layout) -> DataFrame:
         Unquoted separators in the description had pushed the later fields to the right.
     ``short``, ``long``
         The line has too few or too many fields for no such reason and is read as it stands.
+
+    A line with a valid date and id of its own is never attached to the one before, even where the
+    two would fit: guessing wrong would corrupt a good record.
     """
     line = F.col("line_text")
     lines = lines.where(~is_blank(line))

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import covering_spans, enclosing_spans, spread_join
+from quayside.operators.joins import covering_spans, enclosing_spans, lookup_join, spread_join
 from quayside.operators.quality import per_column
 from quayside.operators.requests import RANGE_COLUMNS
+from quayside.sources.scratch import stage
 
 # 2**14 HyperLogLog registers take 8 to 16 kB and give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -82,10 +83,13 @@ def range_estimates(requests: DataFrame, summaries: DataFrame) -> DataFrame:
         F.hll_union_agg("exporters").alias("exporters"),
         F.hll_union_agg("declarations").alias("declarations"),
     ]
-    spans = enclosing_spans(summaries, "fechaacept").groupBy("span").agg(*merged)
-    ranges = covering_spans(requests.select(*RANGE_COLUMNS).distinct())
+    spans = stage(enclosing_spans(summaries, "fechaacept").groupBy("span").agg(*merged))
+    # Ranges are tiny rows that each cause much work. Spreading them before the join keeps all
+    # cores busy, and the sketches that they pick up need no shuffle.
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    ranges = requests.select(*RANGE_COLUMNS).distinct().repartition(cores, *RANGE_COLUMNS)
     estimates = (
-        spread_join(ranges, spans, ["span"])
+        lookup_join(covering_spans(ranges), spans, ["span"])
         .groupBy(*RANGE_COLUMNS)
         .agg(*merged)
         .select(

@@ -1,25 +1,22 @@
 """Change a part of the warehouse, rewriting only the partitions that are affected.
 
-Each table changes in one step, and the same input applied again changes no table, so a job that
+Each table changes in one step, and the same input applied again changes no rows, so a job that
 stopped can simply be repeated. Rejects join those in the quarantine until the next refresh.
 """
 
 from __future__ import annotations
 
-import calendar
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.calendar import week_number, week_number_of, whole_weeks
+from quayside.functions.calendar import Month, days_of, months_of
 from quayside.layouts import EXPORTS, PACKAGES
-from quayside.operators import rankings
-from quayside.operators.curation import MONTH_COLUMNS, with_month
-from quayside.operators.facts import fact_rows
+from quayside.operators.curation import MONTH_COLUMNS
+from quayside.operators.facts import in_months
 from quayside.operators.joins import lookup_join
 from quayside.plans.loading import curate_source
 from quayside.plans.warehouse import Warehouse
@@ -27,8 +24,6 @@ from quayside.sources.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
 
-Month = tuple[int, int]
-
 
 @dataclass(frozen=True)
 class ReloadReport:
@@ -49,14 +44,12 @@ def upsert_declarations(warehouse: Warehouse, raw_exports: DataFrame) -> list[Mo
         curated.merge_rejects_into(warehouse.quarantine)
         delivered = curated.valid.withColumn("origin", F.lit("delivery"))
         with _newer_versions(with_provenance(table.read()), delivered) as newer:
+            days = newer.figures["days"]
+            stored = with_provenance(table.read(months_of(days)))
+            kept = lookup_join(stored, newer, ["numeroident"], "left_anti")
             added = lookup_join(delivered, newer, ["numeroident", "received_at"], "left_semi")
-
-            def merged(months: Collection[Month]) -> DataFrame:
-                stored = with_provenance(table.read(months))
-                kept = lookup_join(stored, newer, ["numeroident"], "left_anti")
-                return kept.unionByName(added).select(*stored.columns)
-
-            return _change_exports(warehouse, newer.figures["days"], merged)
+            warehouse.change_exports(kept.unionByName(added).select(*stored.columns), days)
+    return months_of(days)
 
 
 def upsert_by_month(warehouse: Warehouse, raw_exports: DataFrame) -> None:
@@ -88,7 +81,6 @@ def reload_months(
     warehouse: Warehouse, raw_exports: DataFrame, months: Collection[Month]
 ) -> ReloadReport:
     """Replace each ``(year, month)`` of the export table for which the input has valid rows."""
-    table = warehouse.table(EXPORTS)
     with curate_source(raw_exports, EXPORTS) as curated:
         curated.merge_rejects_into(warehouse.quarantine)
         report = ReloadReport({}, {})
@@ -96,19 +88,8 @@ def reload_months(
             (report.reloaded if (year, month) in months else report.left_out)[year, month] = rows
         if report.left_out:
             log.warning("valid rows of other months were not loaded: %s", report.left_out)
-        first_days = [date(year, month, 1) for year, month in report.reloaded]
-        added = curated.valid.where(F.trunc("fechaacept", "month").isin(first_days))
-
-        def reloaded(wanted: Collection[Month]) -> DataFrame:
-            kept = table.read(set(wanted) - set(report.reloaded))
-            return kept.unionByName(added, allowMissingColumns=True)
-
-        days = [
-            date(year, month, day + 1)
-            for year, month in report.reloaded
-            for day in range(calendar.monthrange(year, month)[1])
-        ]
-        _change_exports(warehouse, days, reloaded)
+        reloaded = with_provenance(curated.valid.where(in_months(report.reloaded)))
+        warehouse.change_exports(reloaded, days_of(report.reloaded))
     return report
 
 
@@ -122,7 +103,10 @@ def with_provenance(rows: DataFrame) -> DataFrame:
 
 
 def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
-    """The latest versions that the table lacks, with all ``days`` that gain or lose rows."""
+    """The latest versions that the table lacks, with all ``days`` that gain or lose rows.
+
+    A declaration has one row per such day, so the calendar bounds its window.
+    """
     columns = ["numeroident", "fechaacept", "received_at"]
     both = stored.select(*columns, F.lit(True).alias("is_stored")).union(
         delivered.select(*columns, F.lit(False))
@@ -141,34 +125,3 @@ def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
             .selectExpr("numeroident", "latest AS received_at", "fechaacept")
         )
         return stage(newer, days=F.collect_set("fechaacept"))
-
-
-def _change_exports(
-    warehouse: Warehouse,
-    days: Collection[date],
-    new_rows: Callable[[Collection[Month]], DataFrame],
-) -> list[Month]:
-    """Store a change to some days' exports. ``new_rows`` gives whole months as they should be.
-
-    Derived tables are written first. Until the export table has changed as well, a rerun finds
-    the same days to change and repairs whatever was left half done.
-    """
-    months = _months_of(days)
-    if not months:
-        return months
-    if warehouse.ranking.exists():
-        weeks = sorted({week_number_of(day) for day in days})
-        around = _months_of(edge for day in days for edge in whole_weeks(day, day))
-        affected = new_rows(around).where(week_number("fechaacept").isin(weeks))
-        with stage(rankings.weekly_totals(affected)) as totals:
-            ranked = rankings.rank_weeks(totals.rows)
-            warehouse.ranking.replace_partitions(ranked, [[week] for week in weeks])
-    rows = new_rows(months)
-    if warehouse.facts.exists():
-        warehouse.facts.replace_partitions(with_month(fact_rows(rows)), months)
-    warehouse.table(EXPORTS).replace_partitions(rows, months)
-    return months
-
-
-def _months_of(days: Iterable[date]) -> list[Month]:
-    return sorted({(day.year, day.month) for day in days})

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.concurrency import map_concurrently
+from quayside.concurrency import map_concurrently, run_concurrently
+from quayside.functions.calendar import as_date, months_of, week_number_of, whole_weeks
 from quayside.layouts import EXPORTS, LAYOUTS, PACKAGES, Layout
 from quayside.operators import rankings, trends, weights
 from quayside.operators.curation import MONTH_COLUMNS, with_load_columns, with_month
 from quayside.operators.facts import fact_rows
 from quayside.sources.quarantine import Quarantine
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import scratch_folder, stage
 from quayside.sources.tables import MissingTableError, Table
 
 FACTS = "datos_idty"
@@ -25,7 +26,7 @@ DAILY_WEIGHT = "v_peso_promedio_bulto"
 
 
 class Warehouse:
-    """All the tables under one folder. Row-level tables are divided by month."""
+    """All the tables under one folder: rows divided by month, the exporter ranking by week."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -81,18 +82,30 @@ class Warehouse:
         """Rebuild the fact table from the export table."""
         self.facts.replace(with_month(fact_rows(self.table(EXPORTS).read())))
 
-    def store_ranking(self) -> None:
-        """Store the ranking of all weeks. From then on, refreshes and merges keep it current."""
-        totals = rankings.weekly_totals(fact_rows(self.table(EXPORTS).read()))
-        self.ranking.replace(rankings.rank_weeks(totals))
+    def build_ranking(self) -> None:
+        """Rebuild the stored ranking of all weeks from the export table."""
+        with stage(rankings.weekly_totals(fact_rows(self.table(EXPORTS).read()))) as totals:
+            self.ranking.replace(rankings.rank_weeks(totals))
 
     def build_models(self) -> None:
-        """Rebuild what is derived from the curated tables, and define the views."""
-        self.build_facts()
-        if self.ranking.exists():
-            self.store_ranking()
+        """Rebuild the fact table and the stored ranking, and define the views over them."""
+        run_concurrently(self.spark, self.build_facts, self.build_ranking)
         self.register_models()
 
+    def change_exports(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Store a change to some days' exports. ``rows`` are those days' whole months after it.
+
+        The fact table and the stored ranking follow, if they exist. The days are saved with the
+        export table, so if a job stops before the others have followed, the next change finishes.
+        """
+        self._follow_last_change()
+        if days:
+            exports = self.table(EXPORTS)
+            number = exports.marks().get("change", 0) + 1
+            labels = sorted(day.isoformat() for day in days)
+            exports.replace_partitions(rows, months_of(days), change=number, changed_days=labels)
+            self._follow_last_change()
+
     def register_models(self) -> None:
         """Let this session's SQL use the ``models``, as they are now, by name."""
         for name, rows in self.models().items():
@@ -100,12 +113,12 @@ class Warehouse:
 
     def models(self) -> dict[str, DataFrame]:
         """The curated tables, the fact table and the three views over all dates, by name."""
-        facts = self._built_facts()
+        facts = self._built(self.facts)
         models = {
             EXPORTS.table_name: self.table(EXPORTS).read(),
             FACTS: facts.drop(*MONTH_COLUMNS),
             DAILY_TREND: trends.daily_trend(facts),
-            WEEKLY_RANKING: rankings.weekly_ranking(facts),
+            WEEKLY_RANKING: rankings.labelled(self._built(self.ranking)),
         }
         if self.table(PACKAGES).exists():
             packages = models[PACKAGES.table_name] = self.table(PACKAGES).read()
@@ -114,20 +127,39 @@ class Warehouse:
 
     def daily_trend(self, start: date | str, end: date | str) -> DataFrame:
         """Each day's mean unit FOB value and its percent change."""
-        return trends.daily_trend_between(self._built_facts(), start, end)
+        return trends.daily_trend_between(self._built(self.facts), start, end)
 
     def weekly_ranking(self, start: date | str, end: date | str) -> DataFrame:
         """All exporters, ranked within each week that the range touches."""
-        return rankings.weekly_ranking_between(self._built_facts(), start, end)
+        touched = F.col("week_no").between(*(week_number_of(as_date(day)) for day in (start, end)))
+        return rankings.labelled(self._built(self.ranking).where(touched))
 
     def average_weight(self, start: date | str, end: date | str, fanout: bool = True) -> DataFrame:
         """The mean of the range's daily weights per package."""
-        facts, packages = self._built_facts(), self.table(PACKAGES).read()
+        facts, packages = self._built(self.facts), self.table(PACKAGES).read()
         return weights.average_weight_between(facts, packages, start, end, fanout)
 
-    def _built_facts(self) -> DataFrame:
+    def _follow_last_change(self) -> None:
+        exports = self.table(EXPORTS)
+        marks = exports.marks()
+        change, days = marks.get("change", 0), list(map(as_date, marks.get("changed_days", [])))
+
+        def is_behind(table: Table) -> bool:
+            return table.exists() and table.marks().get("change", 0) < change
+
+        if is_behind(self.facts):
+            rows = with_month(fact_rows(exports.read(months_of(days))))
+            self.facts.replace_partitions(rows, months_of(days), change=change)
+        if is_behind(self.ranking):
+            weeks = sorted(set(map(week_number_of, days)))
+            around = exports.read(months_of(edge for day in days for edge in whole_weeks(day, day)))
+            totals = rankings.weekly_totals(fact_rows(around)).where(F.col("week_no").isin(weeks))
+            with stage(totals) as staged:
+                self.ranking.replace_partitions(rankings.rank_weeks(staged), weeks, change=change)
+
+    def _built(self, model: Table) -> DataFrame:
         try:
-            return self.facts.read()
+            return model.read()
         except MissingTableError:
             raise MissingTableError(
                 f"the models in {self.folder} have not been built yet; run a refresh first"

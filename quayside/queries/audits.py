@@ -26,6 +26,11 @@ def quality_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.recommendations(quality_profile(spark, data_dir))
 
 
+def quality_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality profile and findings for people to read, with percentages like ``12.50%``."""
+    return quality.as_text(quality.with_findings(quality_profile(spark, data_dir)))
+
+
 def quality_before_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of both raw sources, before rejection and zero fill hide their gaps."""
     return _audit_raw_sources(spark, data_dir, raw_audits.profile_before_fill)

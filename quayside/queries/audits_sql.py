@@ -24,6 +24,11 @@ QUALITY_FINDINGS = f"""
     UNION ALL
     SELECT '*', 'all_clear', NULL WHERE EXISTS (FROM measured) AND NOT EXISTS (FROM findings)"""
 
+QUALITY_REPORT_TEXT = f"""
+    SELECT * REPLACE (printf('%.2f%%', completeness) AS completeness,
+        printf('%.2f%%', uniqueness) AS uniqueness, printf('%.2f%%', validity) AS validity)
+    FROM ({sql.with_findings(QUALITY_PROFILE)})"""
+
 PROFILE_BEFORE_FILL = sql.union_all(
     f"""
     SELECT '{source}' AS source_name, *, completeness < 98 AS low_completeness

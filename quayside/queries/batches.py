@@ -28,6 +28,12 @@ def batch_weight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_weights(valid, *stored_tables(spark, data_dir))
 
 
+def invalid_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that cannot be answered, unchanged and with the first date that is at fault."""
+    _, invalid = requests.split_requests(read_table(spark, data_dir, "range_requests"))
+    return invalid
+
+
 def _valid_requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     """An endpoint's requests, after those with a missing or invalid date have been set aside."""
     asked = read_table(spark, data_dir, "range_requests")

@@ -29,3 +29,8 @@ WEIGHT_ANSWERS = f"""
     FROM ({VALID_REQUESTS}) LEFT JOIN ({DAILY_WEIGHT})
     ON fecha_aceptacion BETWEEN first_day AND last_day
     WHERE endpoint = 'average_weight' GROUP BY ALL"""
+
+INVALID_REQUESTS = f"""
+    SELECT *, if(TRY_CAST(start_date AS DATE)::VARCHAR = start_date AND length(start_date) = 10,
+        'bad_end_date', 'bad_start_date') AS reason
+    FROM range_requests ANTI JOIN ({VALID_REQUESTS}) USING (request_id)"""

@@ -68,7 +68,7 @@ def append_new_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly ranking after being kept current through each month's deliveries."""
     warehouse = stocked_warehouse(spark, data_dir, EXPORTS)
-    warehouse.store_ranking()
+    warehouse.build_ranking()
     merges.upsert_by_month(warehouse, read_raw(spark, data_dir, EXPORTS))
     return rankings.labelled(warehouse.ranking.read())
 

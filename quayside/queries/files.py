@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.concurrency import map_concurrently
+from quayside.functions.calendar import Month
 from quayside.layouts import EXPORTS, LAYOUTS, LEGACY_EXPORTS, PACKAGES, Layout
 from quayside.operators import file_audits, quality, repair
 from quayside.operators.curation import MONTH_COLUMNS
+from quayside.operators.facts import in_months
 from quayside.plans import merges
 from quayside.plans.refresh import refresh, replace_sources, report_quality
 from quayside.plans.warehouse import Warehouse
@@ -21,32 +23,33 @@ from quayside.sources.archive import archived_name
 from quayside.sources.dataset import read_archive
 from quayside.sources.files import extract
 from quayside.sources.multiline import extract_multiline
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import scratch_folder, scratch_space
 
 
 def extract_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named fields of every line of the export files, as untrimmed text."""
-    return _extract(spark, data_dir, EXPORTS)
+    return _extract(spark, data_dir, EXPORTS, scratch_folder(spark, "input"))
 
 
 def extract_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named fields of every line of the package files, as untrimmed text."""
-    return _extract(spark, data_dir, PACKAGES)
+    return _extract(spark, data_dir, PACKAGES, scratch_folder(spark, "input"))
 
 
 def extract_multiline_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the export files, where a quoted field may run over several lines."""
-    folder = scratch_folder(spark, "input")
-    names = read_archive(spark, data_dir, EXPORTS).restore(folder, keep_order=True)
-    records = extract_multiline(spark, folder, names, EXPORTS)
+    with scratch_space(spark, "input") as folder:
+        names = read_archive(spark, data_dir, EXPORTS).restore(folder, keep_order=True)
+        records = extract_multiline(spark, folder, names, EXPORTS)
     return records.withColumn("file_name", archived_name("file_name"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh an empty warehouse from both sources' files, and account for every row."""
-    input_dir = scratch_folder(spark, "input")
-    file_names = restore_files(spark, data_dir, input_dir)
-    return refresh(spark, input_dir, scratch_folder(spark, "warehouse"), file_names).row_accounts()
+    with scratch_space(spark, "input") as input_dir:
+        file_names = restore_files(spark, data_dir, input_dir)
+        report = refresh(spark, input_dir, scratch_folder(spark, "warehouse"), file_names)
+    return report.row_accounts()
 
 
 def files_to_daily_trend(
@@ -63,7 +66,7 @@ def files_to_weekly_ranking(
 ) -> DataFrame:
     """Load the export files, then answer the weekly exporter ranking from the new warehouse."""
     warehouse = _loaded(spark, data_dir, EXPORTS)
-    warehouse.build_facts()
+    warehouse.build_models()
     return warehouse.weekly_ranking(start, end)
 
 
@@ -82,27 +85,31 @@ def files_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_parity_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export table as a loader would write it that sorts positions and ignores the comma.
-
-    Comparing it with such a loader's table verifies a migration before the faults are fixed.
-    """
+    """The export table as the old loader wrote it, with its faults, to verify a migration."""
     warehouse = _loaded(spark, data_dir, LEGACY_EXPORTS)
     return warehouse.table(EXPORTS).read().select(*EXPORTS.columns)
 
 
+def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export column, how many values change on moving from the old loader to this one."""
+    lines = read_archive(spark, data_dir, EXPORTS).readable_lines()
+    return file_audits.layout_differences(lines, LEGACY_EXPORTS, EXPORTS)
+
+
 def reload_months(
-    spark: SparkSession, data_dir: str, months: Collection[merges.Month] = ((2025, 3), (2025, 4))
+    spark: SparkSession, data_dir: str, months: Collection[Month] = ((2025, 3), (2025, 4))
 ) -> DataFrame:
     """Reload some months of the stored exports from the files; summarise the table by month."""
     warehouse = stocked_warehouse(spark, data_dir, EXPORTS)
-    report = merges.reload_months(warehouse, _extract(spark, data_dir, EXPORTS), months)
-    first_days = [date(year, month, 1) for year, month in report.reloaded]
+    with scratch_space(spark, "input") as input_dir:
+        raw = _extract(spark, data_dir, EXPORTS, input_dir)
+        report = merges.reload_months(warehouse, raw, months)
     return (
         warehouse.table(EXPORTS)
         .read()
         .groupBy(*MONTH_COLUMNS)
         .agg(
-            F.make_date(*MONTH_COLUMNS, F.lit(1)).isin(first_days).alias("reloaded"),
+            in_months(report.reloaded).alias("reloaded"),
             F.count("*").alias("row_count"),
             F.count_distinct("numeroident").alias("declarations"),
             F.sum("fobunitario").alias("total_fob"),
@@ -135,14 +142,15 @@ def repair_shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_sources(spark, repaired)
 
 
-def _extract(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    folder = scratch_folder(spark, "input")
+def _extract(spark: SparkSession, data_dir: str, layout: Layout, input_dir: str) -> DataFrame:
+    folder = f"{input_dir}/{layout.source_name}"
     names = read_archive(spark, data_dir, layout).restore(folder)
     return extract(spark, [f"{folder}/{name}" for name in names], layout)
 
 
 def _loaded(spark: SparkSession, data_dir: str, *layouts: Layout) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    raw = map_concurrently(spark, lambda layout: _extract(spark, data_dir, layout), layouts)
-    replace_sources(warehouse, dict(zip(layouts, raw)))
+    with scratch_space(spark, "input") as folder:
+        raw = map_concurrently(spark, lambda each: _extract(spark, data_dir, each, folder), layouts)
+        replace_sources(warehouse, dict(zip(layouts, raw)))
     return warehouse

@@ -27,8 +27,8 @@ def _picked(values: str, columns: tuple[str, ...], positions: tuple[int, ...]) -
 def _row_account(table: str, source: str, extracted: str, typed: str) -> str:
     return f"""
         SELECT '{source}' AS source_name, files_read, listed - files_read AS files_skipped,
-            rows_read,
-            rows_read - kept AS duplicate_rows, valid_rows, kept - valid_rows AS rejected_rows
+            rows_read, rows_read - kept AS duplicate_rows,
+            valid_rows, kept - valid_rows AS rejected_rows
         FROM (
             SELECT count(*) AS kept, count(*) FILTER ({sql.VALID}) AS valid_rows,
                 (SELECT count(*) FROM ({extracted})) AS rows_read,
@@ -82,10 +82,7 @@ WEEKLY_RANKING = f"FROM ({sql.ranking(LOADED_ITEMS)}) WHERE week {sql.APRIL_WEEK
 
 AVERAGE_WEIGHT = sql.april_weight(LOADED_ITEMS, LOADED_PACKAGES)
 
-QUALITY_REPORT = f"""
-    SELECT *, CASE WHEN completeness < 98 THEN 'low_completeness'
-        WHEN column_name = 'numeroident' AND uniqueness < 100 THEN 'id_not_unique' END AS finding
-    FROM ({sql.profile(LOADED_ITEMS, sql.ITEM_COLUMNS)})"""
+QUALITY_REPORT = sql.with_findings(sql.profile(LOADED_ITEMS, sql.ITEM_COLUMNS))
 
 _LEGACY_TEXT = f"""
     SELECT replace(COLUMNS(*), ',', '?') FROM (
@@ -94,6 +91,26 @@ _LEGACY_TEXT = f"""
 
 LEGACY_EXPORTS = sql.accepted(sql.typed_items(_LEGACY_TEXT), sql.ITEM_COLUMNS)
 
+MIGRATION_DIFFERENCES = sql.union_all(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS total_rows,
+        count(*) FILTER (was <> now) AS changed_rows, count(*) FILTER (was = 0) AS old_zero_rows,
+        count(*) FILTER (now = 0) AS new_zero_rows
+    FROM (
+        SELECT coalesce({read(f"replace(fields[{old + 1}], ',', '?')")}, 0) AS was,
+            coalesce({read(f"fields[{new + 1}]")}, 0) AS now
+        FROM ({_ITEM_VALUES})
+        WHERE {sql.as_date("fields[1]")} IS NOT NULL AND {sql.as_id("fields[2]")} IS NOT NULL)
+    HAVING count(*) > 0"""
+    for name, read, old, new in [
+        ("nro_exportador", sql.as_code, 24, 28),
+        ("pesobrutototal", sql.as_amount, 28, 24),
+        ("fobunitario", sql.as_amount, 64, 66),
+        ("pesobrutoitem", sql.as_amount, 65, 65),
+        ("codigoarancel", sql.as_code, 66, 64),
+    ]
+)
+
 RELOADED_MONTHS = f"""
     WITH fresh AS (FROM ({LOADED_ITEMS}) WHERE fechaacept BETWEEN '2025-03-01' AND '2025-04-30')
     SELECT year(fechaacept)::INT AS anio, month(fechaacept)::INT AS mes, reloaded,

@@ -44,6 +44,13 @@ def average_weight_per_package(
     return weights.average_weight_between(*stored_tables(spark, data_dir), start, end)
 
 
+def average_weight_no_fanout(
+    spark: SparkSession, data_dir: str, start: date | str = START, end: date | str = END
+) -> DataFrame:
+    """The mean of a range's daily weights per package, counting each row once."""
+    return weights.average_weight_between(*stored_tables(spark, data_dir), start, end, fanout=False)
+
+
 def daily_weight_per_package(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's weight per package, over all pairs of a declaration's items and packages."""
     return weights.daily_weight(*stored_tables(spark, data_dir))

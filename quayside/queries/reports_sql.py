@@ -28,6 +28,10 @@ DAILY_WEIGHT_NO_FANOUT = """
         FROM (SELECT DISTINCT fechaacept, numeroident FROM stored_exports) item
         JOIN stored_packages USING (numeroident) GROUP BY ALL) USING (fechaacept)"""
 
+AVERAGE_WEIGHT_NO_FANOUT = f"""
+    SELECT avg(average_weight_per_bulto) AS average_weight_per_bulto
+    FROM ({DAILY_WEIGHT_NO_FANOUT}) WHERE fecha_aceptacion {sql.APRIL}"""
+
 MODEL_SIZES = sql.union_all(
     f"SELECT '{name}' AS model_name, count(*) AS row_count, sum({amount}) AS amount FROM ({rows})"
     for name, amount, rows in [

@@ -148,6 +148,14 @@ def profile(rows: str, columns: tuple[str, ...]) -> str:
     return f"WITH profiled AS MATERIALIZED ({rows}) {union_all(map(of_column, columns))}"
 
 
+def with_findings(profiled: str) -> str:
+    return f"""
+        SELECT *, CASE WHEN completeness < 98 THEN 'low_completeness'
+            WHEN column_name = 'numeroident' AND uniqueness < 100 THEN 'id_not_unique'
+            END AS finding
+        FROM ({profiled})"""
+
+
 STORED_ITEMS = "FROM stored_exports"
 STORED_PACKAGES = "FROM stored_packages"
 TYPED_ITEMS = typed_items(f"SELECT DISTINCT {ITEM} FROM raw_exports")

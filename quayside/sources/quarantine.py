@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,7 +40,7 @@ class Quarantine(Table):
         """Discard the rejects of earlier runs."""
         self.clear(self._schema)
 
-    def append(self, rows: DataFrame, **marks: int) -> None:
+    def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add rejected rows of any source."""
         # Rejects are spread thinly over many tasks; rebalancing avoids one tiny file for each.
         super().append(self._in_all_columns(rows).hint("rebalance"), **marks)

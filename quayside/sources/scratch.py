@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -60,6 +62,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but the folder is removed at the end of the block."""
+    folder = _new_folder(spark, label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def stage(rows: DataFrame, **figures: Column) -> Staged:
     """Write rows to scratch space, measuring them and taking any aggregates in the same pass."""
     spark = rows.sparkSession

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from quayside.sources.storage import OwnFolder, Storage
 # A writer keeps its superseded folders for this many further versions, for readers under way.
 GRACE_VERSIONS = 10
 
-Partition = Sequence[int]
+# The values of the partition columns, or the bare value if there is only one.
+Partition = int | Sequence[int]
 
 
 class MissingTableError(LookupError):
@@ -40,13 +42,13 @@ class _Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
     """A table in a folder, optionally divided by integer columns.
 
-    Every write takes keyword ``marks``: integers, such as a stream's batch id, that are saved
+    Every write takes keyword ``marks``: JSON values, such as a stream's batch id, that are saved
     together with the rows so that a restarted job can tell how far it came.
     """
 
@@ -65,15 +67,16 @@ class Table:
         self._format = file_format
         self._options = dict(options or {})
         self._storage = Storage(spark)
+        self._last_seen = _Version()
         self._publishing = Lock()
         self._last_needed_by: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def marks(self) -> dict[str, int]:
+    def marks(self) -> dict[str, Any]:
         """The latest value of every mark."""
-        return self._current().marks
+        return dict(self._current().marks)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
@@ -91,17 +94,17 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.load(paths, self._format).select(*schema.names)
 
-    def replace(self, rows: DataFrame, **marks: int) -> None:
+    def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, lambda folder: True, marks)
 
-    def append(self, rows: DataFrame, **marks: int) -> None:
+    def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add ``rows``. They may bring new columns, which are null in the older rows."""
         self._require_stored_columns(rows)
         self._write(rows, lambda folder: False, marks)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition], **marks: int
+        self, rows: DataFrame, partitions: Iterable[Partition], **marks: Any
     ) -> None:
         """Swap ``partitions`` for ``rows``, leaving the files of all other partitions alone."""
         self._require_stored_columns(rows)
@@ -122,16 +125,26 @@ class Table:
         return [f"{self.path}/{name}" for name in unused]
 
     def _current(self) -> _Version:
-        folder = f"{self.path}/_versions"
-        names = self._storage.names(folder)
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._storage.read_text(f"{folder}/{names[-1]}")))
+        """The versions are listed only once; after that, newer ones are looked for by number."""
+        known = self._last_seen
+        number = known.number
+        if not number and (names := self._storage.names(f"{self.path}/_versions")):
+            number = int(names[-1].removesuffix(".json"))
+        while self._storage.exists(self._version_file(number + 1)):
+            number += 1
+        if number != known.number:
+            known = _Version(**json.loads(self._storage.read_text(self._version_file(number))))
+            self._last_seen = known
+        return known
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
     def _belongs_to(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
+        keys = ([key] if isinstance(key, int) else key for key in partitions)
         wanted = {
             "/".join(f"{name}={value}" for name, value in zip(self.partition_by, key, strict=True))
-            for key in partitions
+            for key in keys
         }
         return lambda folder: folder.partition("/")[2] in wanted
 
@@ -143,7 +156,7 @@ class Table:
             raise ValueError(f"new rows of {self.path} lack the stored columns {sorted(lacking)}")
 
     def _write(
-        self, rows: DataFrame, supersedes: Callable[[str], bool], marks: Mapping[str, int]
+        self, rows: DataFrame, supersedes: Callable[[str], bool], marks: Mapping[str, Any]
     ) -> None:
         if self.partition_by:
             # Rebalancing merges small partitions and splits large ones over many tasks.
@@ -164,12 +177,12 @@ class Table:
             self._publish(version, rows.schema, kept + written, marks)
 
     def _publish(
-        self, previous: _Version, schema: StructType, folders: list[str], marks: Mapping[str, int]
+        self, previous: _Version, schema: StructType, folders: list[str], marks: Mapping[str, Any]
     ) -> None:
         number = previous.number + 1
         version = _Version(number, schema.jsonValue(), folders, {**previous.marks, **marks})
-        path = f"{self.path}/_versions/{number:010d}.json"
-        self._storage.publish_text(path, json.dumps(asdict(version)))
+        self._storage.publish_text(self._version_file(number), json.dumps(asdict(version)))
+        self._last_seen = version
         self._remove_own_superseded(version)
 
     def _remove_own_superseded(self, version: _Version) -> None:

@@ -76,7 +76,8 @@ class MissingPackages(StreamJob):
         self.alerts = self.open_table("alerts", "numeroident bigint, received_at timestamp_ntz")
         self.recent = self.open_table(
             "recent",
-            "numeroident bigint, is_item boolean, earliest timestamp_ntz, latest timestamp_ntz",
+            "numeroident bigint, is_item boolean, earliest timestamp_ntz, latest timestamp_ntz, "
+            "overdue boolean",
         )
 
     def transform(self, raw_exports: DataFrame, raw_packages: DataFrame) -> DataFrame:
@@ -89,39 +90,46 @@ class MissingPackages(StreamJob):
         return _condensed(batch)
 
     def figures(self) -> Mapping[str, Column]:
-        return {
-            "item_clock": clock_micros(F.max(F.expr("if(is_item, latest, NULL)"))),
-            "package_clock": clock_micros(F.max(F.expr("if(is_item, NULL, latest)"))),
-        }
+        def clock(of_stream: Column) -> Column:
+            latest = clock_micros(F.max(F.when(of_stream, F.col("latest"))))
+            return F.coalesce(latest, F.lit(_BEFORE_ALL_TIMES))
+
+        return {"item_clock": clock(F.col("is_item")), "package_clock": clock(~F.col("is_item"))}
 
     def apply(self, batch: Staged, batch_id: int) -> None:
-        if not lacks_batch(self.recent, batch_id):
-            return
-        marks = self.recent.marks()
-        clocks = {name: marks.get(name, _BEFORE_ALL_TIMES) for name in batch.figures}
-        for name, time in batch.figures.items():
-            if time is not None:
-                clocks[name] = max(clocks[name], time)
-
-        known = _condensed(self.recent.read().union(batch.rows))
-        packages = known.where("NOT is_item")
-        unmatched = _unmatched(known.where("is_item"), packages)
-        time = clock_micros("latest")
-        # More rows of the very latest delivery may follow, and must not raise the alert again.
-        decided = time < min(clocks["package_clock"] - MICROS_PER_DAY, clocks["item_clock"])
+        if lacks_batch(self.recent, batch_id):
+            clocks = self._clocks_after(batch)
+            known = _condensed(self._still_open().union(batch.rows))
+            self.recent.replace(_decide(known, **clocks), batch=batch_id, **clocks)
         if lacks_batch(self.alerts, batch_id):
-            self.alerts.append(_as_alerts(unmatched.where(decided)), batch=batch_id)
-        still_useful = packages.where(time >= clocks["item_clock"] - MICROS_PER_DAY)
-        self.recent.replace(unmatched.where(~decided).union(still_useful), batch=batch_id, **clocks)
+            self.alerts.append(_as_alerts(self.recent.read().where("overdue")), batch=batch_id)
 
     def close(self) -> None:
         """Declare that both streams have ended for good: every waiting arrival gets its alert."""
         if not self.alerts.marks().get("closed"):
-            self.alerts.append(_as_alerts(self.recent.read().where("is_item")), closed=1)
+            self.alerts.append(_as_alerts(self._still_open().where("is_item")), closed=True)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _still_open(self) -> DataFrame:
+        return self.recent.read().where("NOT overdue").drop("overdue")
+
+    def _clocks_after(self, batch: Staged) -> dict[str, int]:
+        before = self.recent.marks()
+        return {name: max(time, before.get(name, time)) for name, time in batch.figures.items()}
+
+
+def _decide(known: DataFrame, item_clock: int, package_clock: int) -> DataFrame:
+    """The unmatched arrivals, marked ``overdue`` or not, and the packages that may still match."""
+    time = clock_micros("latest")
+    # More rows of the very latest delivery may follow, and must not raise its alert again.
+    overdue = time < min(package_clock - MICROS_PER_DAY, item_clock)
+    packages = known.where("NOT is_item")
+    arrivals = _unmatched(known.where("is_item"), packages).withColumn("overdue", overdue)
+    useful = packages.where(time >= item_clock - MICROS_PER_DAY)
+    return arrivals.union(useful.withColumn("overdue", F.lit(False)))
+
 
 def _condensed(times: DataFrame) -> DataFrame:
     """One row per arrival of items, and one per declaration and day of packages."""

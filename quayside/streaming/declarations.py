@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.layouts import EXPORTS
 from quayside.operators.curation import accept
 from quayside.operators.joins import lookup_join
-from quayside.sources.scratch import Staged
+from quayside.sources.scratch import Staged, stage
 from quayside.streaming.job import StreamJob, first_sightings, id_bucket, lacks_batch
 
 _TOTALS = ("item_rows", "total_fob", "item_weight")
@@ -58,11 +58,12 @@ class LatestDeclarations(StreamJob):
     def apply(self, batch: Staged, batch_id: int) -> None:
         if lacks_batch(self.version_parts, batch_id):
             self.version_parts.append(batch.rows, batch=batch_id)
-        if lacks_batch(self.declarations, batch_id):
-            buckets = [[bucket] for bucket in batch.figures["buckets"]]
-            parts = self.version_parts.read(buckets)
-            parts = lookup_join(parts, batch, ["numeroident"], "left_semi")
-            kept = lookup_join(self.declarations.read(buckets), batch, ["numeroident"], "left_anti")
+        if not lacks_batch(self.declarations, batch_id):
+            return
+        buckets, key = batch.figures["buckets"], ["numeroident"]
+        with stage(batch.rows.select(*key).distinct()) as changed:
+            parts = lookup_join(self.version_parts.read(buckets), changed, key, "left_semi")
+            kept = lookup_join(self.declarations.read(buckets), changed, key, "left_anti")
             rows = kept.unionByName(_current_state(parts))
             self.declarations.replace_partitions(rows, buckets, batch=batch_id)
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.layouts import Layout
 from quayside.operators import curation
@@ -14,7 +15,12 @@ from quayside.sources.scratch import Staged
 from quayside.streaming.job import StreamJob, first_sightings, lacks_batch
 
 # By default Spark ignores a file that was last modified a week before the newest one it has seen.
-INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+def arriving_rows(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """A stream of the rows of the Parquet files that are moved into a folder."""
+    return spark.readStream.schema(schema).options(**_INBOX_OPTIONS).parquet(inbox)
 
 
 def arriving_records(spark: SparkSession, inbox: str, layout: Layout) -> DataFrame:
@@ -23,7 +29,7 @@ def arriving_records(spark: SparkSession, inbox: str, layout: Layout) -> DataFra
     A batch takes all files that have arrived, so a folder of parts that is moved in with one
     rename is never cut in two.
     """
-    text = spark.readStream.options(**INBOX_OPTIONS).text(inbox)
+    text = spark.readStream.options(**_INBOX_OPTIONS).text(inbox)
     named = text.withColumn("file_name", entry_name(spark, inbox))
     return records_from_text(named, layout, ["file_name"])
 

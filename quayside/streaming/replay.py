@@ -1,4 +1,4 @@
-"""Backfill a streaming job from history.
+"""Run a streaming job over history, to see what it would have stored and reported.
 
 The stored rows or files are moved into an inbox in waves, oldest first. For each wave the job is
 started from its checkpoint and left to catch up, just as a scheduled run would do.
@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.calendar import clock_micros
+from quayside.functions.calendar import clock_literal
 from quayside.sources.archive import LineArchive
+from quayside.sources.scratch import scratch_space
 from quayside.sources.storage import Storage
-from quayside.streaming.ingest import INBOX_OPTIONS, FileIngest, arriving_records
+from quayside.streaming.ingest import FileIngest, arriving_records, arriving_rows
 from quayside.streaming.job import StreamJob
 
 DEFAULT_WAVES = 2
@@ -23,41 +24,39 @@ DEFAULT_WAVES = 2
 
 def replay_rows(job: StreamJob, tables: Sequence[DataFrame], waves: int = DEFAULT_WAVES) -> None:
     """Feed a new job one stream per table, in waves of equal spans of ``received_at``."""
-    spark, storage = job.spark, Storage(job.spark)
-    arrivals = reduce(DataFrame.union, (table.select("received_at") for table in tables))
-    first, last = arrivals.select(
-        clock_micros(F.min("received_at")), clock_micros(F.max("received_at"))
-    ).first()
-    if first is None:
-        return
-    elapsed = (clock_micros("received_at") - first) / (last - first + 1)
-    wave_of_row = F.least(F.floor(elapsed * waves), F.lit(waves - 1))
-
-    inputs = [f"{job.folder}/input_{number}" for number in range(len(tables))]
-    streams = []
-    for table, folder in zip(tables, inputs):
-        table.withColumn("wave", wave_of_row).write.partitionBy("wave").parquet(f"{folder}/waiting")
-        storage.make_folder(f"{folder}/inbox")
-        reader = spark.readStream.schema(table.schema).options(**INBOX_OPTIONS)
-        streams.append(reader.parquet(f"{folder}/inbox"))
-
-    for wave in range(waves):
-        for folder in inputs:
-            if storage.exists(f"{folder}/waiting/wave={wave}"):
-                storage.move(f"{folder}/waiting/wave={wave}", f"{folder}/inbox/{wave}")
-        job.start(*streams).awaitTermination()
+    storage, wave_of_row = Storage(job.spark), _wave_of_row(tables, waves)
+    with scratch_space(job.spark, "replay") as scratch:
+        folders = [f"{scratch}/{number}" for number in range(len(tables))]
+        streams = []
+        for table, folder in zip(tables, folders):
+            table.withColumn("wave", wave_of_row).write.partitionBy("wave").parquet(folder)
+            storage.make_folder(f"{folder}/inbox")
+            streams.append(arriving_rows(job.spark, f"{folder}/inbox", table.schema))
+        for wave in range(waves):
+            for folder in folders:
+                if storage.exists(f"{folder}/wave={wave}"):
+                    storage.move(f"{folder}/wave={wave}", f"{folder}/inbox/{wave}")
+            job.start(*streams).awaitTermination()
 
 
 def replay_files(job: FileIngest, archive: LineArchive, waves: int = DEFAULT_WAVES) -> None:
     """Feed a new job an archive's files in the order they were due, in waves of equal count."""
     storage = Storage(job.spark)
-    waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
-    names = archive.restore(waiting)
-    present = set(storage.names(waiting))
-    storage.make_folder(inbox)
-    records = arriving_records(job.spark, inbox, archive.layout)
-    for wave in range(waves):
-        for name in names[wave * len(names) // waves : (wave + 1) * len(names) // waves]:
-            if name in present:
-                storage.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        job.start(records).awaitTermination()
+    with scratch_space(job.spark, "replay") as scratch:
+        waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
+        names = archive.restore(waiting)
+        present = set(storage.names(waiting))
+        storage.make_folder(inbox)
+        records = arriving_records(job.spark, inbox, archive.layout)
+        for wave in range(waves):
+            for name in names[wave * len(names) // waves : (wave + 1) * len(names) // waves]:
+                if name in present:
+                    storage.move(f"{waiting}/{name}", f"{inbox}/{name}")
+            job.start(records).awaitTermination()
+
+
+def _wave_of_row(tables: Sequence[DataFrame], waves: int) -> Column:
+    arrivals = reduce(DataFrame.union, (table.select("received_at") for table in tables))
+    first, last = arrivals.select(F.min("received_at"), F.max("received_at")).first()
+    cuts = [first + (last - first) * wave / waves for wave in range(1, waves)] if first else []
+    return sum(((F.col("received_at") > clock_literal(cut)).cast("int") for cut in cuts), F.lit(0))

@@ -16,7 +16,7 @@ from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators import rankings, trends, weights
 from quayside.operators.curation import accept
 from quayside.operators.joins import lookup_join, spread_join
-from quayside.sources.scratch import Staged
+from quayside.sources.scratch import Staged, stage
 from quayside.streaming.job import StreamJob, first_sightings, id_bucket, lacks_batch
 
 
@@ -68,9 +68,10 @@ class WeeklyRanking(StreamJob):
 
     def apply(self, batch: Staged, batch_id: int) -> None:
         if lacks_batch(self.ranking, batch_id):
-            weeks = [[week] for week in batch.figures["weeks"]]
+            weeks = batch.figures["weeks"]
             totals = _added_up(self.ranking.read(weeks), batch.rows, ["week_no", "nro_exportador"])
-            self.ranking.replace_partitions(rankings.rank_weeks(totals), weeks, batch=batch_id)
+            with stage(totals) as staged:
+                self.ranking.replace_partitions(rankings.rank_weeks(staged), weeks, batch=batch_id)
 
     def result(self) -> DataFrame:
         return rankings.labelled(self.ranking.read())
@@ -120,7 +121,7 @@ class WeightPerPackage(StreamJob):
     def apply(self, batch: Staged, batch_id: int) -> None:
         # The daily table goes first, because it needs the totals as they were before the batch.
         if lacks_batch(self.daily, batch_id):
-            earlier = self.totals.read([bucket] for bucket in batch.figures["buckets"])
+            earlier = self.totals.read(batch.figures["buckets"])
             earlier = lookup_join(earlier, batch, ["numeroident"], "left_semi")
             added = _new_pairs(earlier, batch.rows)
             days = _added_up(self.daily.read(), added, ["fecha_aceptacion"])

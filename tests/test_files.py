@@ -32,7 +32,7 @@ def test_ragged_quoted_and_blank_lines(spark, tmp_path, ending):
         "short": ("short", None, None),
         '"a;b";"say ""hi""";;3" pipe;Ñÿ': ("a;b", 'say "hi"', "Ñÿ"),
         ' NA ;NA;;;"NULL"': (" NA ", None, None),
-        'back\;"never closed;;;5': ("back\\", "never closed;;;5", None),
+        r'back\;"never closed;;;5': ("back\\", "never closed;;;5", None),
         '#1;"': ("#1", None, None),
         "\xa0": ("\xa0", None, None),
         "\x0c": ("\x0c", None, None),
@@ -81,7 +81,8 @@ def test_restored_files_have_the_archived_bytes_in_order(spark, tmp_path, config
     (name,) = archive.restore(str(tmp_path / "in"), keep_order=True)
     parts = sorted((tmp_path / "in" / name).glob("part-*"))
     assert len(parts) > 1
-    assert b"".join(part.read_bytes() for part in parts) == "\n".join([*texts, ""]).encode("latin-1")
+    content = b"".join(part.read_bytes() for part in parts)
+    assert content == "\n".join([*texts, ""]).encode("latin-1")
 
 
 def test_quoted_fields_run_across_lines_but_not_across_files(spark, tmp_path):

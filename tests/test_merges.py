@@ -19,8 +19,7 @@ def stocked(spark, warehouse):
     rows = [item(1, "2025-01-15"), item(1, "2025-04-01"), item(2, "2025-03-31", exporter=20, fob=3)]
     rows += [item(3, "2024-06-05")] * 2
     warehouse.adopt({EXPORTS: frame(spark, "stored_exports", rows)})
-    warehouse.build_facts()
-    warehouse.store_ranking()
+    warehouse.build_models()
     return warehouse
 
 
@@ -38,17 +37,19 @@ def files_of_june(warehouse):
 
 @pytest.mark.parametrize("crashing", ["ranking", "exports"])
 def test_an_upsert_that_stopped_ends_right_when_repeated(spark, stocked, crash_once, crashing):
-    rows = [raw_item("1", fob="5"), raw_item("1", "05052025", "7", at=LATER), raw_item("4", fob="9")]
+    rows = [raw_item(fob="5"), raw_item(day="05052025", fob="7", at=LATER), raw_item("4", fob="9")]
     raw = frame(spark, "raw_exports", [*rows, raw_item("2", day="?", at=LATER)])
     untouched = files_of_june(stocked)
     crash_once(stocked.ranking if crashing == "ranking" else stocked.table(EXPORTS))
     with pytest.raises(OSError, match="simulated"):
         merges.upsert_declarations(stocked, raw)
 
-    assert merges.upsert_declarations(stocked, raw) == [(2025, 1), (2025, 4), (2025, 5)]
+    still_to_change = [(2025, 1), (2025, 4), (2025, 5)] if crashing == "exports" else []
+    assert merges.upsert_declarations(stocked, raw) == still_to_change
     assert_rows(
         contents(stocked),
-        [(1, 5, 7, "delivery"), (4, 4, 9, "delivery"), (2, 3, 3, "stored"), *[(3, 6, 1, "stored")] * 2],
+        [(1, 5, 7, "delivery"), (4, 4, 9, "delivery"), (2, 3, 3, "stored")]
+        + [(3, 6, 1, "stored")] * 2,
     )
     assert all(untouched) and files_of_june(stocked) == untouched
     assert_rows(stocked.quarantine.read().select("numeroident"), [("2",)])
@@ -74,11 +75,13 @@ def test_a_reload_replaces_only_the_named_months_that_have_rows(spark, stocked):
 
 def test_packages_are_appended_once(spark, warehouse):
     warehouse.adopt({PACKAGES: frame(spark, "stored_packages", [package(1, 0), package(1, 0)])})
-    rows = [raw_package("1", "-0"), raw_package("1", "2"), raw_package("01", "2.0"), raw_package("?")]
+    rows = [raw_package(*row) for row in [("1", "-0"), ("1", "2"), ("01", "2.0"), ("?", "1")]]
     raw = frame(spark, "raw_packages", rows)
     assert [merges.append_new_packages(warehouse, raw) for _ in range(2)] == [1, 0]
     table = merges.with_provenance(warehouse.table(PACKAGES).read())
-    assert_rows(table.select("cantidadbulto", "origin"), [(0, "stored"), (0, "stored"), (2, "delivery")])
+    assert_rows(
+        table.select("cantidadbulto", "origin"), [(0, "stored"), (0, "stored"), (2, "delivery")]
+    )
     assert warehouse.quarantine.read().count() == 1
 
 
@@ -87,11 +90,12 @@ def delivered(spark, rows):
 
 
 def test_a_version_is_unchanged_only_with_the_same_rows_equally_often(spark):
-    stored = [item(ident, fob=fob) for ident in (1, 2) for fob in (1, 1, 2)] + [item(3)]
+    items = [item(ident, fob=fob) for ident in (1, 2) for fob in (1, 1, 2)] + [item(3)]
+    stored = frame(spark, "stored_exports", items)
     rows = [raw_item("1", fob=fob) for fob in ("2", "1", " 1")]
     rows += [raw_item("2", fob=fob) for fob in ("1", "2", " 2")] + [raw_item("4")]
     assert_rows(
-        versions.compare_with_stored(frame(spark, "stored_exports", stored), delivered(spark, rows)),
+        versions.compare_with_stored(stored, delivered(spark, rows)),
         [(1, "unchanged", 3, 3, 4, 4), (2, "changed", 3, 3, 4, 5), (4, "new", 0, 1, None, 1)],
     )
 
@@ -102,5 +106,9 @@ def test_history_drops_repeats_but_keeps_a_return_to_older_content(spark):
     rows = [raw_item(fob=fob, at=time) for time, version in zip(times, values) for fob in version]
     assert_rows(
         versions.version_history(delivered(spark, rows)),
-        [(1, 1, times[0], times[3], 2, 4), (1, 2, times[3], times[4], 2, 4), (1, 3, times[4], None, 2, 4)],
+        [
+            (1, 1, times[0], times[3], 2, 4),
+            (1, 2, times[3], times[4], 2, 4),
+            (1, 3, times[4], None, 2, 4),
+        ],
     )

@@ -28,7 +28,7 @@ def read(request, spark, configure):
 
 
 def test_padding_is_stripped_from_the_ends_only(read):
-    cases = {"\t\x1c\x85\xa0 a \xa0b\x0b\r\n": "a \xa0b", " a": " a", " ": "", None: None}
+    cases = {"\t\x1c\x85\xa0 a \xa0b\x0b\r\n": "a \xa0b", "\u2003a": "\u2003a", " ": "", None: None}
     assert read(parsing.trim_padding, cases) == cases
 
 
@@ -41,7 +41,7 @@ def test_dates(read):
         "11042262": date(2262, 4, 11),
     }
     invalid = ["21091677", "12042262", "29022025", "31042025", "00042025", "01132025", "010420251"]
-    invalid += ["142025", "2025-04-01", "+1042025", "０1042025", "01042025 ", "", None]
+    invalid += ["142025", "2025-04-01", "+1042025", "０1042025", "01042025\u2028", "", None]
     cases |= dict.fromkeys(invalid)
     assert read(parsing.parse_date, cases) == cases
 
@@ -73,7 +73,7 @@ def test_ids_are_exact_and_truncated(read):
         "0e999999999999": 0,
         "1e-999999999999": 0,
     }
-    cases |= dict.fromkeys(["9223372036854775808", "1e19", "1e999999999999", "1,0", "inf", "", None])
+    cases |= dict.fromkeys([str(2**63), "1e19", "1e999999999999", "1,0", "inf", "", None])
     assert read(parsing.parse_id, cases) == cases
 
 

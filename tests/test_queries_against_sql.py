@@ -34,6 +34,7 @@ EQUIVALENT_SQL = {
     files.files_to_average_weight: files_sql.AVERAGE_WEIGHT,
     files.files_to_quality_report: files_sql.QUALITY_REPORT,
     files.legacy_parity_exports: files_sql.LEGACY_EXPORTS,
+    files.migration_differences: files_sql.MIGRATION_DIFFERENCES,
     files.reload_months: files_sql.RELOADED_MONTHS,
     files.source_file_audit: files_sql.FILE_STATES,
     files.field_position_profile: files_sql.POSITION_PROFILE,
@@ -50,6 +51,7 @@ EQUIVALENT_SQL = {
     reports.daily_fob_trend: reports_sql.DAILY_TREND,
     reports.weekly_exporter_ranking: reports_sql.WEEKLY_RANKING,
     reports.average_weight_per_package: reports_sql.AVERAGE_WEIGHT,
+    reports.average_weight_no_fanout: reports_sql.AVERAGE_WEIGHT_NO_FANOUT,
     reports.daily_weight_per_package: reports_sql.DAILY_WEIGHT,
     reports.daily_weight_no_fanout: reports_sql.DAILY_WEIGHT_NO_FANOUT,
     reports.build_analytical_models: reports_sql.MODEL_SIZES,
@@ -63,6 +65,7 @@ EQUIVALENT_SQL = {
     reports.exporter_scorecard: reports_sql.SCORECARD,
     audits.quality_profile: audits_sql.QUALITY_PROFILE,
     audits.quality_recommendations: audits_sql.QUALITY_FINDINGS,
+    audits.quality_report_text: audits_sql.QUALITY_REPORT_TEXT,
     audits.quality_before_zero_fill: audits_sql.PROFILE_BEFORE_FILL,
     audits.monthly_quality_profile: audits_sql.MONTHLY_PROFILE,
     audits.duplicate_raw_rows: audits_sql.DUPLICATE_ROWS,
@@ -74,6 +77,7 @@ EQUIVALENT_SQL = {
     audits.repeated_declaration_ids: audits_sql.REPEATED_IDS,
     audits.declaration_weight_check: audits_sql.WEIGHT_MISMATCHES,
     audits.unit_value_outliers: audits_sql.OUTLIERS,
+    batches.invalid_range_requests: batches_sql.INVALID_REQUESTS,
     batches.batch_trend_requests: batches_sql.TREND_ANSWERS,
     batches.batch_ranking_requests: batches_sql.RANKING_ANSWERS,
     batches.batch_weight_requests: batches_sql.WEIGHT_ANSWERS,
@@ -91,11 +95,10 @@ EQUIVALENT_SQL = {
 NOT_IN_SQL = ("hora_lectura_archivo", "hora_procesamiento", "message")
 
 # These fail by design if there is no file to read.
-NEED_FILES = {
-    query
-    for query in EQUIVALENT_SQL
-    if query.__module__ == files.__name__
-    and query not in (files.source_file_audit, files.field_position_profile)
+NEED_FILES = {query for query in EQUIVALENT_SQL if query.__module__ == files.__name__} - {
+    files.source_file_audit,
+    files.field_position_profile,
+    files.migration_differences,
 }
 
 CASES = [

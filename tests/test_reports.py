@@ -64,13 +64,14 @@ def test_a_range_removes_trend_rows_but_changes_none(facts, start, end):
 
 def test_the_previous_day_may_lie_years_before_the_range(spark):
     facts = frame(spark, "stored_exports", [item(day="2015-03-01", fob=4), item(fob=5)])
-    assert_rows(trends.daily_trend_between(facts, "2025-04-01", "2025-04-30"), [("2025-04-01", 5, 25)])
+    april = trends.daily_trend_between(facts, "2025-04-01", "2025-04-30")
+    assert_rows(april, [("2025-04-01", 5, 25)])
 
 
 def test_a_single_day_selects_its_whole_week_and_ties_leave_a_gap(facts):
     assert_rows(
         rankings.weekly_ranking_between(facts, date(2025, 4, 2), date(2025, 4, 2)),
-        [("2025-13", 1, 20, 50), ("2025-13", 1, 30, 50), ("2025-13", 3, 40, 25), ("2025-13", 4, 10, 0)],
+        [("2025-13", *row) for row in [(1, 20, 50), (1, 30, 50), (3, 40, 25), (4, 10, 0)]],
     )
 
 
@@ -102,9 +103,11 @@ def test_recommendations_name_every_broken_rule(spark):
         [row[:3] for row in advice],
         [("numeroident", "low_completeness", 66.67), ("numeroident", "id_not_unique", 33.33)],
     )
-    assert all(f"{row.percentage}%" in row.message and "numeroident" in row.message for row in advice)
+    for row in advice:
+        assert f"{row.percentage}%" in row.message and "numeroident" in row.message
+    readable = quality.as_text(quality.with_findings(profile))
     assert_rows(
-        quality.as_text(quality.with_findings(profile)).select("completeness", "validity", "finding"),
+        readable.select("completeness", "validity", "finding"),
         [("66.67%", None, "low_completeness"), ("100.00%", None, None)],
     )
 
@@ -117,7 +120,8 @@ def test_one_repeat_in_25000_rows_is_all_clear(spark):
 
 def test_validity_checks_take_the_year_and_let_zero_pass(spark):
     rows = [item(day="2024-01-01", fob=0), item(fob=-1), item(fob=1), item(fob=None)]
-    profile = quality.profile(frame(spark, "stored_exports", rows), ["fechaacept", "fobunitario"], 2024)
+    exports = frame(spark, "stored_exports", rows)
+    profile = quality.profile(exports, ["fechaacept", "fobunitario"], expected_year=2024)
     assert_rows(
         profile.select("validity_check", "validity"),
         [("percentage_in_2024", 25), ("percentage_positive", 50)],
@@ -125,7 +129,7 @@ def test_validity_checks_take_the_year_and_let_zero_pass(spark):
 
 
 def test_a_weight_gap_of_exactly_one_percent_passes(spark):
-    rows = [item(1, weight=7.07, total=7), item(2, weight=7.08, total=7), item(3, weight=5, total=0)]
+    rows = [item(1, weight=7.07, total=7), item(2, weight=7.08, total=7), item(3, total=0)]
     rows += [item(4, weight=1.005, total=3), item(4, weight=1.01, total=2)]
     assert_rows(
         declarations.weight_mismatches(frame(spark, "stored_exports", rows)),

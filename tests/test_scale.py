@@ -12,11 +12,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quayside.functions.calendar import whole_weeks
 from quayside.layouts import EXPORTS
 from quayside.operators import curation, joins, ordering
 from quayside.operators.components import connected_components
+from quayside.operators.facts import accepted_between
+from quayside.operators.rankings import weekly_totals
 from quayside.queries import audits, reports
-from quayside.sources.dataset import read_raw
+from quayside.sources.dataset import read_raw, read_stored
 from quayside.sources.scratch import stage
 from tests.compare import assert_rows, executed_plan
 from tests.rows import frame, item
@@ -61,13 +64,13 @@ def test_a_hot_key_is_split_even_against_a_grouped_side(spark, configure, how):
 
 def test_ranks_equal_those_of_a_plain_window(scores, either_join):
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
-    ranked = ordering.with_rank(scores, ["key"], F.col("value"))
+    ranked = ordering.with_rank(stage(scores), ["key"], F.col("value"))
     assert_rows(ranked.select("key", "id", "rank"), scores.select("key", "id", plain))
 
 
 def test_running_figures_carry_over_between_blocks(scores):
     before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    rare = F.expr("if(id % 97 = 0, value, NULL)")
+    rare, block = F.expr("if(id % 97 = 0, value, NULL)"), F.expr("id div 40")
     blocked = ordering.with_preceding(
         scores, ["key"], F.col("id"), block, sums={"n": F.col("id")}, latest={"v": rare}
     )
@@ -107,7 +110,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 def test_range_questions_open_only_the_months_they_need(spark, warehouse):
     days = ["2024-06-01", "2025-03-31", "2025-04-02", "2025-09-01"]
     warehouse.adopt({EXPORTS: frame(spark, "stored_exports", [item(day=day) for day in days])})
-    warehouse.build_facts()
+    warehouse.build_models()
     # Reading one of these months would now fail.
     for path in warehouse.facts.read([(2024, 6), (2025, 9)]).inputFiles():
         with open(path.removeprefix("file://"), "r+b") as damaged:
@@ -117,10 +120,19 @@ def test_range_questions_open_only_the_months_they_need(spark, warehouse):
     assert_rows(warehouse.daily_trend("2025-04-01", "2025-04-30"), [("2025-04-02", 1.0, 0.0)])
 
 
-def test_the_ranking_scans_three_columns_once_with_dates_pushed_down(spark, data_dir, configure):
+def test_the_trend_scans_two_columns_with_its_dates_pushed_down(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    plan = executed_plan(reports.weekly_exporter_ranking(spark, data_dir))
-    (scan,) = re.findall("FileScan.*", plan)
+    (scan,) = re.findall("FileScan.*", executed_plan(reports.daily_fob_trend(spark, data_dir)))
+    assert "GreaterThanOrEqual(fechaacept,2025-03-" in scan
+    assert "LessThanOrEqual(fechaacept,2025-04-30)" in scan
+    assert "struct<fechaacept:date,fobunitario:double>" in scan
+
+
+def test_weekly_totals_scan_three_columns_with_their_dates_pushed_down(spark, data_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    weeks = whole_weeks("2025-04-01", "2025-04-30")
+    totals = weekly_totals(accepted_between(read_stored(spark, data_dir, EXPORTS), *weeks))
+    (scan,) = re.findall("FileScan.*", executed_plan(totals))
     assert "GreaterThanOrEqual(fechaacept,2025-03-31)" in scan
     assert "LessThanOrEqual(fechaacept,2025-05-04)" in scan
     assert "struct<fechaacept:date,nro_exportador:bigint,fobunitario:double>" in scan

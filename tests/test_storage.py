@@ -75,7 +75,7 @@ def test_the_quarantine_returns_any_text_unchanged(spark, tmp_path):
     # Made-up text with every character that delimited files give a meaning.
     alphabet = ['"', ";", "\n", "\r", "\\", " ", "Ñ", "\0", "#"]
     texts = ["".join(text) for n in (1, 2, 3) for text in itertools.product(alphabet, repeat=n)]
-    texts += [None, "NULL", "﻿€", "\t\xa0", "x" * 100_000]
+    texts += [None, "NULL", "\ufeff€", "\t\xa0", "x" * 100_000]
     rows = [("bultos", "bad_id", text, text) for text in texts]
     columns = ["source_name", "reason", "numeroident", "cantidadbulto"]
     quarantine = Quarantine(spark, str(tmp_path))

@@ -13,7 +13,7 @@ from quayside.queries import deliveries_sql, streams_sql
 from quayside.sources.dataset import SCHEMAS
 from quayside.streaming.alerts import CompletenessAlerts, MissingPackages
 from quayside.streaming.declarations import LatestDeclarations
-from quayside.streaming.ingest import FileIngest, RowCuration, arriving_records
+from quayside.streaming.ingest import FileIngest, RowCuration, arriving_records, arriving_rows
 from quayside.streaming.reports import DailyTrend, WeeklyRanking, WeightPerPackage
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_tables
@@ -35,7 +35,7 @@ class Feed:
         self.streams = []
         for name, inbox in self.inboxes.items():
             inbox.mkdir()
-            self.streams.append(spark.readStream.schema(SCHEMAS[name]).parquet(str(inbox)))
+            self.streams.append(arriving_rows(spark, str(inbox), SCHEMAS[name]))
 
     def add(self, **tables):
         for name, rows in tables.items():
@@ -55,7 +55,7 @@ class Feed:
         (WeightPerPackage, [], BOTH, "totals", streams_sql.DAILY_WEIGHT),
         (CompletenessAlerts, [EXPORTS], ITEMS, "alerts", streams_sql.COMPLETENESS_ALERTS),
         (LatestDeclarations, [], ITEMS, "declarations", streams_sql.LATEST_DECLARATIONS),
-        (MissingPackages, [], BOTH, "recent", streams_sql.MISSING_PACKAGES),
+        (MissingPackages, [], BOTH, "alerts", streams_sql.MISSING_PACKAGES),
     ],
     ids=["curation", "trend", "ranking", "weight", "completeness", "latest", "missing"],
 )
@@ -112,7 +112,7 @@ def test_an_alert_waits_for_the_package_stream_and_old_state_is_dropped(spark, t
     feed.add(raw_packages=[raw_package("2", at=ARRIVAL + day), raw_package("3", at=too_late)])
     feed.run(job)
     assert_rows(job.result(), [(3, ARRIVAL), (4, ARRIVAL)])
-    assert_rows(job.recent.read().select("numeroident"), [(5,)])
+    assert_rows(job.recent.read().where("NOT overdue").select("numeroident"), [(5,)])
 
     job.close()
     job.close()
@@ -133,7 +133,8 @@ def test_each_file_is_loaded_once_however_old_it_is(spark, tmp_path, crash_once)
         job.start(records).awaitTermination()
     job.start(records).awaitTermination()
 
-    assert_rows(job.result(), [("bultos", "first.txt", 3, 1, 1, 1), ("bultos", "año 2.txt", 1, 0, 1, 0)])
+    ledger = [("bultos", "first.txt", 3, 1, 1, 1), ("bultos", "año 2.txt", 1, 0, 1, 0)]
+    assert_rows(job.result(), ledger)
     assert job.curated.read().count() == 2
     assert_rows(job.quarantine.read().select("numeroident"), [("Nº",)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
