@@ -6,7 +6,6 @@ unlike a cache it survives the loss of executors.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import runs_locally
 from quayside.sources.storage import OwnFolder, Storage
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -108,10 +108,9 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
+    if folder := configured or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    if runs_locally(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")

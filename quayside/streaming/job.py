@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quayside.session import runs_locally
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.scratch import Staged, stage
 from quayside.sources.tables import Table
@@ -80,7 +81,12 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        with _starting, _session_defaults(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if runs_locally(self.spark):
+            # Each partition has its own state store; Spark's 200 would swamp a single machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _starting, _session_defaults(self.spark, settings):
             return writer.start()
 
     def open_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
