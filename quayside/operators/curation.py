@@ -17,22 +17,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.calendar import clock_literal
 from quayside.functions.parsing import parse_amount, parse_code, parse_date, parse_id, trim_padding
-from quayside.layouts import Kind, Layout
+from quayside.layouts import Field, Kind, Layout
 
 MONTH_COLUMNS = ("anio", "mes")
 
 
-def typed_value(text: Column, kind: Kind, decimal_mark: str) -> Column:
-    """Read trimmed text as one kind of field; null where it is missing or unreadable."""
-    if kind is Kind.DATE:
-        return parse_date(text)
-    if kind is Kind.ID:
-        return parse_id(text)
-    if kind is Kind.CODE:
-        return parse_code(text, decimal_mark)
-    return parse_amount(text, decimal_mark)
-
-
 def distinct_rows(raw: DataFrame, layout: Layout, within: Sequence[str] = ()) -> DataFrame:
     """Collapse rows with equal text, counting them in ``copies``.
 
@@ -129,27 +118,18 @@ def with_load_columns(rows: DataFrame, layout: Layout, read_at: datetime) -> Dat
     return rows.withColumn("hora_procesamiento", clock_literal(datetime.now()))
 
 
-def narrowest_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each numeric column, ``bigint`` if that would change no value, else ``double``."""
-
-    def verdict(name: str) -> Column:
-        value = F.col(name)
-        fractional = F.count_if(value != F.rint(value))
-        too_large = F.count_if((value < -(2.0**63)) | (value >= 2.0**63))
-        stored_type = F.when(fractional + too_large == 0, "bigint").otherwise("double")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            fractional.alias("fractional_rows"),
-            stored_type.alias("stored_type"),
-        )
-
-    return rows.select(F.inline(F.array(*map(verdict, columns))))
-
-
 @cache
 def _typed_columns(layout: Layout) -> dict[str, Column]:
-    return {
-        field.name: typed_value(F.col(field.name), field.kind, layout.decimal_mark)
-        for field in layout.fields
-    }
+    """Built once per layout: it takes hundreds of calls into the JVM, and every batch needs it."""
+    return {field.name: _typed_value(field, layout.decimal_mark) for field in layout.fields}
+
+
+def _typed_value(field: Field, decimal_mark: str) -> Column:
+    text = F.col(field.name)
+    if field.kind is Kind.DATE:
+        return parse_date(text)
+    if field.kind is Kind.ID:
+        return parse_id(text)
+    if field.kind is Kind.CODE:
+        return parse_code(text, decimal_mark)
+    return parse_amount(text, decimal_mark)

@@ -91,11 +91,10 @@ def layout_differences(lines: DataFrame, old: Layout, new: Layout) -> DataFrame:
     def measures(name: str) -> list[Column]:
         old_value, new_value = F.col("old")[name], F.col(name)
         return [
+            F.count("*").alias("total_rows"),
             F.count_if(old_value != new_value).alias("changed_rows"),
             F.count_if(old_value == 0).alias("old_zero_rows"),
             F.count_if(new_value == 0).alias("new_zero_rows"),
         ]
 
-    return per_column(both, new.number_columns, measures).select(
-        "column_name", "total_rows", "changed_rows", "old_zero_rows", "new_zero_rows"
-    )
+    return per_column(both, new.number_columns, measures).where("total_rows > 0")

@@ -5,7 +5,9 @@ Every profile takes all of its measures in one scan and gives one row per column
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +29,40 @@ _ALL_CLEAR = "Every column is complete enough and the declaration id is unique."
 
 
 def per_column(
-    rows: DataFrame,
-    columns: Sequence[str],
-    measures: Callable[[str], Sequence[Column]],
-    by: Sequence[str] = (),
+    rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Sequence[Column]]
 ) -> DataFrame:
-    """One row per group and column, with ``total_rows`` and that column's named aggregates."""
+    """One row per column with its ``column_name`` and aggregates, even for an empty table."""
     figures = [F.struct(F.lit(name).alias("column_name"), *measures(name)) for name in columns]
-    groups = rows.groupBy(*by).agg(F.count("*").alias("total_rows"), F.array(figures).alias("all"))
-    return groups.where("total_rows > 0").select(*by, "total_rows", F.inline("all"))
+    return rows.select(F.inline(F.array(figures)))
+
+
+def count_values(
+    rows: DataFrame, columns: Sequence[str], tests: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and column: ``total_rows``, ``non_null``, ``distinct_values`` and ``passing``.
+
+    Each test is a condition on one column, and ``passing`` counts the rows that meet it. Equal
+    values are counted first, so a value that fills a third of the table is shuffled once per task.
+    """
+    name = F.coalesce(*(F.when(F.grouping(column) == 0, column.lower()) for column in columns))
+    values = rows.groupingSets([[*by, column] for column in columns], *by, *columns).agg(
+        name.alias("_column"), F.count("*").alias("_copies")
+    )
+
+    # In a value's row all other columns are null, so only its own column's condition can hold.
+    def any_of(conditions: Iterable[Column]) -> Column:
+        return reduce(or_, conditions, F.lit(False))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_copies")).otherwise(0))
+
+    present = any_of(map(F.isnotnull, columns))
+    return values.groupBy(*by, F.col("_column").alias("column_name")).agg(
+        F.sum("_copies").alias("total_rows"),
+        rows_where(present).alias("non_null"),
+        F.count_if(present).alias("distinct_values"),
+        rows_where(any_of(tests)).alias("passing"),
+    )
 
 
 def profile(
@@ -46,29 +73,26 @@ def profile(
     Two columns have a validity check: the acceptance date should lie in ``expected_year`` and
     the unit value should not be negative. A null fails both.
     """
-    checks = {
+    known_checks = {
         "fechaacept": (f"percentage_in_{expected_year}", F.year("fechaacept") == expected_year),
         "fobunitario": ("percentage_positive", F.col("fobunitario") >= 0),
     }
-
-    def measures(name: str) -> list[Column]:
-        check, passes = checks.get(name.lower(), (None, None))
-        return [
-            F.count(name).alias("non_null"),
-            F.count_distinct(name).alias("distinct_values"),
-            F.lit(check).cast("string").alias("validity_check"),
-            (F.count_if(passes) if check else F.lit(None).cast("long")).alias("passing"),
-        ]
-
-    return per_column(rows, columns, measures).select(
-        F.lower("column_name").alias("column_name"),
+    check_name, tests = F.lit(None).cast("string"), []
+    for column in map(str.lower, columns):
+        if column in known_checks:
+            name, test = known_checks[column]
+            check_name = F.when(F.col("column_name") == column, name).otherwise(check_name)
+            tests.append(test)
+
+    return count_values(rows, columns, tests).select(
+        "column_name",
         "total_rows",
         "non_null",
         "distinct_values",
         percentage("non_null", "total_rows").alias("completeness"),
         percentage("distinct_values", "total_rows").alias("uniqueness"),
-        "validity_check",
-        percentage("passing", "total_rows").alias("validity"),
+        check_name.alias("validity_check"),
+        F.when(check_name.isNotNull(), percentage("passing", "total_rows")).alias("validity"),
     )
 
 
@@ -101,24 +125,34 @@ def as_text(profiled: DataFrame) -> DataFrame:
 
 def monthly_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month and numeric column, how varied it is and how often it is 0, the fill value."""
-
-    def measures(name: str) -> list[Column]:
-        return [
-            F.count_distinct(name).alias("distinct_values"),
-            F.count_if(F.col(name) == 0).alias("zero_rows"),
-        ]
-
-    return per_column(with_month(rows), columns, measures, MONTH_COLUMNS).select(
+    is_zero = [F.col(column) == 0 for column in columns]
+    return count_values(with_month(rows), columns, is_zero, MONTH_COLUMNS).select(
         *MONTH_COLUMNS,
         "column_name",
         "total_rows",
         "distinct_values",
-        "zero_rows",
+        F.col("passing").alias("zero_rows"),
         percentage("distinct_values", "total_rows").alias("uniqueness"),
-        percentage("zero_rows", "total_rows").alias("zero_percentage"),
+        percentage("passing", "total_rows").alias("zero_percentage"),
     )
 
 
+def narrowest_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each numeric column, ``bigint`` if that would change no value, else ``double``."""
+
+    def measures(name: str) -> list[Column]:
+        value = F.col(name)
+        fractional = F.count_if(value != F.rint(value))
+        too_large = F.count_if((value < -(2.0**63)) | (value >= 2.0**63))
+        return [
+            F.count("*").alias("row_count"),
+            fractional.alias("fractional_rows"),
+            F.when(fractional + too_large == 0, "bigint").otherwise("double").alias("stored_type"),
+        ]
+
+    return per_column(rows, columns, measures)
+
+
 def _broken_rules() -> Column:
     """The findings of one profile row, as an array in order of importance."""
     column = F.col("column_name")

@@ -53,18 +53,17 @@ def zero_fills(raw: DataFrame, layout: Layout) -> DataFrame:
     }
     valid = accept(distinct_rows(raw, layout).withColumns(had_text), layout, fill=None)
 
-    def counts(name: str) -> Column:
+    def counts(name: str) -> list[Column]:
         value, present = F.col(name), F.col(f"{name}_had_text")
-        return F.struct(
-            F.lit(name).alias("column_name"),
+        return [
             F.count_if(~present).alias("missing_rows"),
             F.count_if(present & value.isNull()).alias("unreadable_rows"),
             F.count_if(value == 0).alias("zero_rows"),
             F.count_if(value < 0).alias("negative_rows"),
             F.count_if(value > 0).alias("positive_rows"),
-        )
+        ]
 
-    return valid.select(F.inline(F.array(*map(counts, layout.number_columns))))
+    return quality.per_column(valid, layout.number_columns, counts)
 
 
 def fault_patterns(raw: DataFrame, layout: Layout) -> DataFrame:

@@ -30,16 +30,15 @@ def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def measures(name: str) -> list[Column]:
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
-        return [F.count(name).alias("non_null"), estimate.alias("estimate")]
-
-    distinct = F.least("estimate", "non_null")
-    return per_column(rows, columns, measures).select(
-        "column_name",
-        "total_rows",
-        "non_null",
-        distinct.alias("distinct_estimate"),
-        (distinct * 100 / F.col("total_rows")).alias("uniqueness_estimate"),
-    )
+        distinct = F.least(estimate, F.count(name))
+        return [
+            F.count("*").alias("total_rows"),
+            F.count(name).alias("non_null"),
+            distinct.alias("distinct_estimate"),
+            F.try_divide(distinct * 100, F.count("*")).alias("uniqueness_estimate"),
+        ]
+
+    return per_column(rows, columns, measures).where("total_rows > 0")
 
 
 def unit_value_bands(facts: DataFrame) -> DataFrame:

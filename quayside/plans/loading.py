@@ -14,6 +14,7 @@ from quayside.concurrency import run_concurrently
 from quayside.layouts import EXPORTS, PACKAGES, Layout
 from quayside.operators import curation
 from quayside.operators.joins import lookup_join
+from quayside.operators.quality import narrowest_types
 from quayside.operators.repair import with_package_dates
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.quarantine import Quarantine
@@ -112,7 +113,7 @@ def load_narrowed(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> DataF
     Codes are not rounded here. Returns the type chosen for each column, and why.
     """
     with curate_source(raw, layout.with_unrounded_codes()) as curated:
-        choices = curation.narrowest_types(curated.valid, layout.number_columns).collect()
+        choices = narrowest_types(curated.valid, layout.number_columns).collect()
         casts = {row.column_name: F.col(row.column_name).cast(row.stored_type) for row in choices}
         replace(curated, valid=curated.valid.withColumns(casts)).store(warehouse)
     return report_frame(warehouse.spark, (row.asDict() for row in choices))

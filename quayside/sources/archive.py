@@ -36,7 +36,8 @@ class LineArchive:
         """
         spark = self.lines.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        lines = self.readable_lines().withColumn("file", _encoded(F.col("file_name")))
+        listed = self._listed().withColumn("file", _encoded(F.col("file_name")))
+        lines = self.lines.join(listed.where("readable"), "file_name")
         if keep_order:
             lines = lines.orderBy("file", "line_id")
         elif self.lines.rdd.getNumPartitions() < cores:
@@ -46,13 +47,12 @@ class LineArchive:
         content = F.encode("line_text", self.layout.encoding).cast("string")
         lines.select("file", content.alias("value")).write.partitionBy("file").text(folder)
 
-        entry = F.concat(F.lit("file="), _encoded(F.col("file_name")))
-        listed = sorted(self._listed().select("due_at", entry.alias("name"), "readable").collect())
-        storage = Storage(spark)
-        for file in listed:
-            if not file.readable:
-                storage.make_folder(f"{folder}/{file.name}")
-        return [file.name for file in listed]
+        storage, names = Storage(spark), []
+        for _, file, readable in sorted(listed.select("due_at", "file", "readable").collect()):
+            names.append(f"file={file}")
+            if not readable:
+                storage.make_folder(f"{folder}/{names[-1]}")
+        return names
 
     def _listed(self) -> DataFrame:
         return self.catalog.where(F.col("source_name") == self.layout.source_name)
