@@ -42,7 +42,8 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only spaces and tabs, and so holds no record."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    # The comparison spares nearly every line the pattern: blank ones sort before "!".
+    return (line < "!") & line.rlike(r"^[ \t]*+\z")
 
 
 def split_fields(line: Column, separator: str, needed: int | None = None) -> Column:

@@ -15,7 +15,7 @@ from quayside.operators.facts import accepted_between
 from quayside.sources.scratch import stage
 
 # A day this much older weighs half as much in a chapter's current level.
-_HALF_LIFE_DAYS = 21
+_HALF_LIFE_DAYS = 14
 
 
 def forecast_declarations(

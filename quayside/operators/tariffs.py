@@ -1,13 +1,13 @@
-"""Totals, outliers, price trends and typical prices per tariff code."""
+"""Outliers, price trends and typical prices per tariff code."""
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.measures import tariff_chapter
 from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import order_statistics
 from quayside.sources.scratch import stage
@@ -15,8 +15,8 @@ from quayside.sources.scratch import stage
 # Differences of logarithms below this size are rounding noise.
 _NOISE = 1e-9
 
-_CELL = ("month", "codigoarancel")
-_ROLLUP_FIGURES = ("item_rows", "declarations", "exporters", "total_fob", "total_weight")
+# Once clipping needs less than this share of the values that it scans, it writes those out anew.
+_REWRITE_BELOW_SHARE = 0.1
 
 
 def priced_rows(facts: DataFrame) -> DataFrame:
@@ -24,39 +24,6 @@ def priced_rows(facts: DataFrame) -> DataFrame:
     return facts.where("fobunitario > 0 AND codigoarancel != 0")
 
 
-def monthly_rollup(facts: DataFrame) -> DataFrame:
-    """Totals and exact distinct counts by month and code, chapter, month, year and overall.
-
-    A plain rollup with two distinct counts would shuffle fifteen copies of every row. Here every
-    figure is first made additive per month and code, and only that small table is rolled up.
-    """
-    rows = facts.withColumn("month", F.trunc("fechaacept", "month"))
-    cells = rows.groupBy(*_CELL).agg(
-        F.count("*").alias("item_rows"),
-        F.sum("fobunitario").alias("total_fob"),
-        F.sum("pesobrutoitem").alias("total_weight"),
-    )
-    for name, member in {"declarations": "numeroident", "exporters": "nro_exportador"}.items():
-        newcomers = _first_appearances(rows, member).withColumnRenamed("count", name)
-        cells = cells.unionByName(newcomers, allowMissingColumns=True)
-
-    labels = """
-        inline(array(
-            (0, 'code', date_format(month, 'yyyy-MM'), string(codigoarancel)),
-            (1, 'chapter', date_format(month, 'yyyy-MM'), string(chapter)),
-            (2, 'month', date_format(month, 'yyyy-MM'), 'all'),
-            (3, 'year', date_format(month, 'yyyy'), 'all'),
-            (4, 'total', 'all', 'all')
-        )) AS (level, grain, period, tariff)"""
-    return (
-        cells.withColumn("chapter", tariff_chapter())
-        .selectExpr("*", labels)
-        .where("first_up_to IS NULL OR level <= first_up_to")
-        .groupBy("grain", "period", "tariff")
-        .agg(*(F.sum(name).alias(name) for name in _ROLLUP_FIGURES))
-    )
-
-
 def outliers(facts: DataFrame, factor: float = 8, min_rows: int = 10) -> DataFrame:
     """The rows whose value is over ``factor`` times above or below their code's exact median.
 
@@ -111,26 +78,30 @@ def clipped_values(facts: DataFrame, deviations: float = 3) -> DataFrame:
     """
     if deviations < 1:
         raise ValueError("clipping at under one deviation could discard every value")
-    values = stage(priced_rows(facts).groupBy("codigoarancel", "fobunitario").count()).rows
     reach = F.col("deviation") * deviations + _NOISE
 
     def survives(value: str) -> Column:
         return F.abs(F.log(value) - F.col("mean")) <= reach
 
     settled = survives("low_fob") & survives("high_fob")
-    start = values.groupBy("codigoarancel").agg(
+    still_kept = F.expr("fobunitario BETWEEN low_fob AND high_fob") & survives("fobunitario")
+    unsettled_values = F.sum(F.when(~settled, F.col("distinct_values")))
+
+    values = stage(priced_rows(facts).groupBy("codigoarancel", "fobunitario").count())
+    start = values.rows.groupBy("codigoarancel").agg(
         F.sum("count").alias("row_count"), F.avg(F.log("fobunitario")).alias("mean")
     )
-    kept = lookup_join(values, stage(start), ["codigoarancel"])
+    kept = lookup_join(values.rows, stage(start), ["codigoarancel"])
     finished = []
-    while True:
-        state = stage(_describe_kept(kept), changing=F.count_if(~settled))
-        finished.append(state.rows.where(settled).withColumn("rounds", F.lit(len(finished))))
-        if not state.figures["changing"]:
+    for rounds in itertools.count():
+        state = stage(_describe_kept(kept), remaining=unsettled_values)
+        finished.append(state.rows.where(settled).withColumn("rounds", F.lit(rounds)))
+        if not state.figures["remaining"]:
             break
-        kept = lookup_join(values, state.where(~settled), ["codigoarancel"]).where(
-            F.expr("fobunitario BETWEEN low_fob AND high_fob") & survives("fobunitario")
-        )
+        changing = state.where(~settled)
+        if state.figures["remaining"] < values.count * _REWRITE_BELOW_SHARE:
+            values = stage(lookup_join(values.rows, changing, ["codigoarancel"], "left_semi"))
+        kept = lookup_join(values.rows, changing, ["codigoarancel"]).where(still_kept)
     return reduce(DataFrame.unionByName, finished).select(
         "codigoarancel",
         "row_count",
@@ -149,26 +120,9 @@ def _describe_kept(kept: DataFrame) -> DataFrame:
     variance = F.sum(offset * offset * count) / F.sum(count) - shift * shift
     return kept.groupBy("codigoarancel", "row_count").agg(
         F.sum(count).alias("kept_rows"),
+        F.count("*").alias("distinct_values"),
         (F.max("mean") + shift).alias("mean"),
         F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
         F.min("fobunitario").alias("low_fob"),
         F.max("fobunitario").alias("high_fob"),
     )
-
-
-def _first_appearances(rows: DataFrame, member: str) -> DataFrame:
-    """Count each cell's distinct members by the widest level at which it is their first cell.
-
-    A member has at most one row per month and code here, which bounds its window.
-    """
-    in_order = Window.partitionBy(member).orderBy(*_CELL)
-    month, previous = F.col("month"), F.lag("month").over(in_order)
-    widest_level = (
-        F.when(previous.isNull(), 4)
-        .when(F.year(previous) != F.year(month), 3)
-        .when(previous != month, 2)
-        .when(F.lag(tariff_chapter()).over(in_order) != tariff_chapter(), 1)
-        .otherwise(0)
-    )
-    cells = rows.select(member, *_CELL).distinct().withColumn("first_up_to", widest_level)
-    return cells.groupBy(*_CELL, "first_up_to").count()

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.layouts import EXPORTS, LAYOUTS
-from quayside.operators import exporters, rankings, tariffs, trends, weights
+from quayside.operators import exporters, rankings, rollup, tariffs, trends, weights
 from quayside.plans import warehouse as models
 from quayside.queries.shared import stocked_warehouse
 from quayside.sources.dataset import read_stored, stored_tables
@@ -100,7 +100,7 @@ def top_exporters_per_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_tariff_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports by month and tariff code, with subtotals by chapter, month and year."""
-    return tariffs.monthly_rollup(read_stored(spark, data_dir, EXPORTS))
+    return rollup.monthly_rollup(read_stored(spark, data_dir, EXPORTS))
 
 
 def tariff_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:

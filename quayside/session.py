@@ -12,8 +12,17 @@ SETTINGS = {
     # Joins and partitioned writes rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a stream's batch uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# On one machine, even small shuffles are worth spreading over the cores, and listing folders
+# directly is faster than starting a job for it.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
@@ -24,7 +33,18 @@ def build_session(
     builder = SparkSession.builder.appName("quayside").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if runs_locally(spark):
+        set_defaults(spark, LOCAL_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session leaves open, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def runs_locally(spark: SparkSession) -> bool:

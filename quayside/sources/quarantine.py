@@ -13,7 +13,6 @@ from quayside.sources.tables import Table
 
 # With these options any value comes back as written, except that empty text becomes null.
 _LOSSLESS_CSV = {
-    "sep": ";",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
@@ -30,8 +29,14 @@ class Quarantine(Table):
     All sources share one set of columns; those that a source lacks are null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layouts: Sequence[Layout] = LAYOUTS) -> None:
-        super().__init__(spark, path, file_format="csv", options=_LOSSLESS_CSV)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layouts: Sequence[Layout] = LAYOUTS,
+        separator: str = ";",
+    ) -> None:
+        super().__init__(spark, path, file_format="csv", options=_LOSSLESS_CSV | {"sep": separator})
         values = dict.fromkeys(column for layout in layouts for column in layout.columns)
         names = ["source_name", "reason", *values]
         self._schema = StructType([StructField(name, StringType()) for name in names])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayside.session import runs_locally
+from quayside.session import runs_locally, set_defaults
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.scratch import Staged, stage
 from quayside.sources.tables import Table
@@ -81,12 +81,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        settings = dict(_STATE_SETTINGS)
-        if runs_locally(self.spark):
-            # Each partition has its own state store; Spark's 200 would swamp a single machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        with _starting, _session_defaults(self.spark, settings):
+        with _state_settings(self.spark):
             return writer.start()
 
     def open_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
@@ -137,13 +132,16 @@ def id_bucket() -> Column:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a stream starts."""
+    settings = dict(_STATE_SETTINGS)
+    if runs_locally(spark):
+        # Each partition has its own state store; Spark's 200 would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        filled_in = set_defaults(spark, settings)
+        try:
+            yield
+        finally:
+            for key in filled_in:
+                spark.conf.unset(key)

@@ -59,6 +59,13 @@ def test_unreadable_numbers_can_be_left_null(spark):
     assert_rows(kept.select("fobunitario", "nro_exportador"), [(None, None)])
 
 
+def test_curated_rows_can_be_used_twice_in_one_query(spark):
+    raw = frame(spark, "raw_exports", [raw_item("1"), raw_item("2")])
+    curated = curation.curate(raw, EXPORTS)
+    assert curated.join(curated.select("numeroident"), "numeroident").count() == 2
+    assert curated.union(curation.curate(raw, EXPORTS)).count() == 4
+
+
 def test_filling_keeps_large_codes_exact(spark):
     raw = frame(spark, "raw_exports", [raw_item(exporter=str(2**53 + 1))])
     assert curation.curate(raw, EXPORTS).first().nro_exportador == 2**53 + 1

@@ -38,7 +38,7 @@ def test_damaged_records_come_back_exactly(spark, layout, make_row):
         # Wide gaps put neighbouring lines into different blocks.
         first, second = len(lines) * 30_000, (len(lines) + 1) * 30_000
         lines += [(line_id, "a.txt", text) for line_id, text in zip((first, second), pieces)]
-        if repair == "rejoined" and layout is PACKAGES and cut < len(values[0]):
+        if layout is PACKAGES and len(pieces[0]) < len(values[0]):
             # A break inside a leading id leaves a second line that passes for a record by itself.
             expected.append((first, "short", values[0][:cut], None, None))
             expected.append((second, "intact", values[0][cut:], *values[1:]))
