@@ -52,16 +52,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.output:
         result.write.save(options.output, options.format, header=True, ignoreNullFields=False)
     else:
-        result.show(options.show, truncate=False)
+        result.orderBy(*result.columns[:2]).show(options.show, truncate=False)
     return 0
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the warehouse from delimited files and account for every row."""
-    names = {EXPORTS.source_name: options.exports, PACKAGES.source_name: options.packages}
-    layouts = (LEGACY_EXPORTS, PACKAGES) if options.legacy else LAYOUTS
     report = refresh(
-        spark, options.input, options.warehouse, names, layouts=layouts, expected_year=options.year
+        spark,
+        options.input,
+        options.warehouse,
+        {EXPORTS.source_name: options.exports, PACKAGES.source_name: options.packages},
+        layouts=(LEGACY_EXPORTS, PACKAGES) if options.legacy else LAYOUTS,
+        multiline=options.multiline,
+        expected_year=options.year,
     )
     return report.row_accounts()
 
@@ -154,6 +158,7 @@ def _parser() -> ArgumentParser:
     refreshing.add_argument("--packages", nargs="+", help="expected package files; default: all")
     refreshing.add_argument("--year", type=int, default=quality.EXPECTED_YEAR, help="expected year")
     refreshing.add_argument("--legacy", action="store_true", help="read exports as old loaders did")
+    refreshing.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
     reloading.add_argument("--months", type=_month, nargs="+", required=True, help="as yyyy-MM")
 
     trend, ranking, weight = command(_trend), command(_ranking), command(_weight)

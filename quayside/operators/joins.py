@@ -34,8 +34,12 @@ def spread_join(
 def lookup_join(
     rows: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a measured lookup table if it is small; else fall back on ``spread_join``."""
-    if lookup.size <= BROADCAST_LIMIT_BYTES:
+    """Broadcast a measured lookup table if it is small; else fall back on ``spread_join``.
+
+    Nothing is broadcast in a session that has switched Spark's own broadcasts off.
+    """
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and lookup.size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     return spread_join(rows, lookup.rows.hint("merge"), keys, how)
 

@@ -18,6 +18,7 @@ from quayside.operators import quality
 from quayside.plans.loading import LoadReport, curate_source
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.files import FileCheck, check_files, read_records
+from quayside.sources.multiline import read_multiline_records
 from quayside.sources.reports import report_frame
 from quayside.sources.storage import Storage
 
@@ -57,22 +58,25 @@ def refresh(
     file_names: Mapping[str, Sequence[str] | None] | None = None,
     *,
     layouts: Sequence[Layout] = LAYOUTS,
+    multiline: bool = False,
     expected_year: int = quality.EXPECTED_YEAR,
     on_loaded: Callable[[LoadReport], None] | None = None,
 ) -> RefreshReport:
     """Rebuild the warehouse in ``output_dir`` from the files in ``input_dir/<source name>``.
 
     ``file_names`` lists the files expected of each source; by default, all that are there. Nothing
-    is written if a source has no readable file. ``on_loaded`` hears of each finished source.
+    is written if a source has no readable file. ``multiline`` lets quoted fields run over line
+    ends, at the cost of another pass. ``on_loaded`` hears of each source once it is stored.
     """
-    files = {}
+    files, sources = {}, {}
     for layout in layouts:
-        names = (file_names or {}).get(layout.source_name)
-        files[layout.source_name] = find_files(spark, input_dir, layout, names)
-    sources = {
-        layout: read_records(spark, files[layout.source_name].readable, layout)
-        for layout in layouts
-    }
+        source = layout.source_name
+        files[source] = find_files(spark, input_dir, layout, (file_names or {}).get(source))
+        paths = files[source].readable
+        if multiline:
+            sources[layout] = read_multiline_records(spark, f"{input_dir}/{source}", paths, layout)
+        else:
+            sources[layout] = read_records(spark, paths, layout)
 
     warehouse = Warehouse(spark, output_dir)
     try:

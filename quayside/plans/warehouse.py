@@ -54,6 +54,8 @@ class Warehouse:
             self.table(layout).replace(with_load_columns(rows, layout, read_at))
 
         map_concurrently(self.spark, replace_table, tables)
+        if not self.quarantine.exists():
+            self.quarantine.reset()
 
     def report(self, name: str) -> Table:
         """A table of derived rows, such as ``quality_profile``."""

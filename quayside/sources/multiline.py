@@ -12,7 +12,7 @@ Spark's own multi-line mode reads each file in a single task. Here files are spl
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,8 +41,15 @@ def extract_multiline(
     The parts of a file are taken in the order of their numbered names.
     """
     check = check_files(spark, [f"{folder}/{name}" for name in names], layout)
+    return read_multiline_records(spark, folder, check.readable, layout)
+
+
+def read_multiline_records(
+    spark: SparkSession, folder: str, paths: Sequence[str], layout: Layout
+) -> DataFrame:
+    """Like ``extract_multiline``, for paths in the folder that have been checked already."""
     part, line = F.col("_metadata.file_name"), F.col("line_text")
-    lines = read_text(spark, check.readable).select(
+    lines = read_text(spark, paths).select(
         entry_name(spark, folder).alias("file_name"),
         part.alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),

@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL.
 
-Each runs on the sample tables, on small tables full of odd rows, and on empty tables.
+Each runs on the sample tables, on small tables full of odd rows, and on empty tables. The odd
+tables are joined without broadcasts, as very large ones would be.
 """
 
 from __future__ import annotations
@@ -115,7 +116,10 @@ def comparisons(request, spark, data_dir, odd_dir, empty_dir):
     folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
 
     def compare(tables, query):
-        result = query(spark.newSession(), folders[tables]).drop(*NOT_IN_SQL)
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = query(session, folders[tables]).drop(*NOT_IN_SQL)
         assert_matches_sql(result, EQUIVALENT_SQL[query], folders[tables])
 
     selected = [

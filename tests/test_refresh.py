@@ -108,6 +108,15 @@ def test_a_refresh_builds_everything_that_questions_need(spark, warehouse, input
     assert len(spark.table("datos_idty").columns) == 6
 
 
+@pytest.mark.parametrize(("multiline", "fob", "rejects"), [(False, 0, 1), (True, 7, 0)])
+def test_line_breaks_in_quotes_are_optional(spark, warehouse, tmp_path, multiline, fob, rejects):
+    broken = line(raw_item(fob="7"), description='"TWO\nLINES"')
+    write_lines(tmp_path / "exportaciones" / "a.txt", [broken])
+    refresh(spark, str(tmp_path), warehouse.folder, layouts=[EXPORTS], multiline=multiline)
+    assert_rows(warehouse.facts.read().select("fobunitario"), [(fob,)])
+    assert warehouse.quarantine.read().count() == rejects
+
+
 def test_a_refresh_that_stopped_can_be_run_again(spark, warehouse, input_dir, crash_once, caplog):
     old_items = frame(spark, "stored_exports", [item(99, "2020-01-01")])
     warehouse.adopt({EXPORTS: old_items, PACKAGES: frame(spark, "stored_packages", [package(99)])})

@@ -43,9 +43,10 @@ def scores(spark):
     return frame(spark, "key int, id int, value double", [*rows, (9, 0, 1.0)])
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, either_join):
-    joined = joins.lookup_join(spark.range(5), stage(spark.range(3, 9)), ["id"])
-    assert ("BroadcastHashJoin" in executed_plan(joined)) == (either_join == "broadcast")
+@pytest.mark.parametrize(("lookup_rows", "broadcast"), [(10, True), (3_000_000, False)])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, lookup_rows, broadcast):
+    joined = joins.lookup_join(spark.range(5), stage(spark.range(3, lookup_rows)), ["id"])
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
     assert_rows(joined, [(3,), (4,)])
 
 
