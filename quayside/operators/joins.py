@@ -34,16 +34,20 @@ def spread_join(
 def lookup_join(
     rows: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a measured lookup table if it is small; else fall back on ``spread_join``.
-
-    Nothing is broadcast in a session that has switched Spark's own broadcasts off.
-    """
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and lookup.size <= BROADCAST_LIMIT_BYTES:
+    """Broadcast a measured lookup table if it is small; else fall back on ``spread_join``."""
+    if _can_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     return spread_join(rows, lookup.rows.hint("merge"), keys, how)
 
 
+def thin_out(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose keys are not wanted if that needs no shuffle; else keep them all.
+
+    Use it to spare a following aggregation the groups that its caller will discard anyway.
+    """
+    return lookup_join(rows, wanted, keys, "left_semi") if _can_broadcast(wanted) else rows
+
+
 def join_days_in_range(ranges: DataFrame, days: DataFrame, day: str) -> DataFrame:
     """Pair each row of ``ranges`` with the ``days`` from its ``start_date`` to its ``end_date``.
 
@@ -86,6 +90,12 @@ def covering_spans(ranges: DataFrame) -> DataFrame:
     return inside.select(*ranges.columns, F.explode(unpaired).alias("span")).dropna(subset="span")
 
 
+def _can_broadcast(lookup: Staged) -> bool:
+    """Nothing is broadcast in a session that has switched Spark's own broadcasts off."""
+    threshold = lookup.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return lookup.size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
+
+
 def _day_number(day: str) -> Column:
     return F.expr(f"datediff(`{day}`, DATE '0001-01-01')")
 

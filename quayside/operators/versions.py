@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.calendar import MICROS_PER_DAY, clock_micros
 from quayside.layouts import EXPORTS
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, thin_out
 from quayside.operators.ordering import with_preceding
 from quayside.sources.scratch import stage
 
@@ -27,14 +27,14 @@ def compare_with_stored(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     delivered = stage(delivered).rows
     newest = stage(delivered.groupBy("numeroident").agg(F.max("received_at").alias("received_at")))
     latest = lookup_join(delivered, newest, ["numeroident", "received_at"], "left_semi")
-    stored = lookup_join(stored, newest, ["numeroident"], "left_semi")
+    stored = thin_out(stored, newest, ["numeroident"])
     both = stored.select(*EXPORTS.columns, F.lit(True).alias("is_stored")).unionByName(
         latest.select(*EXPORTS.columns, F.lit(False).alias("is_stored"))
     )
     contents = both.groupBy(*EXPORTS.columns).agg(
         F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("delivered")
     )
-    return contents.groupBy("numeroident").agg(
+    declarations = contents.groupBy("numeroident").agg(
         F.when(F.sum("stored") == 0, "new")
         .when(F.expr("every(stored = delivered)"), "unchanged")
         .otherwise("changed")
@@ -44,6 +44,7 @@ def compare_with_stored(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         F.expr("sum(fobunitario * nullif(stored, 0))").alias("stored_fob"),
         F.expr("sum(fobunitario * delivered)").alias("delivered_fob"),
     )
+    return declarations.where("delivered_rows > 0")
 
 
 def version_history(delivered: DataFrame) -> DataFrame:

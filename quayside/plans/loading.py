@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.concurrency import run_concurrently
 from quayside.layouts import EXPORTS, PACKAGES, Layout
 from quayside.operators import curation
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import thin_out
 from quayside.operators.quality import narrowest_types
 from quayside.operators.repair import with_package_dates
 from quayside.plans.warehouse import Warehouse
@@ -128,8 +128,7 @@ def recover_dates(
     """
     invalid = stage(curation.invalid_rows(raw_exports, EXPORTS)).rows
     wanted = stage(invalid.select("numeroident").distinct())
-    packages = curation.accept(raw_packages, PACKAGES)
-    packages = lookup_join(packages, wanted, ["numeroident"], "left_semi")
+    packages = thin_out(curation.accept(raw_packages, PACKAGES), wanted, ["numeroident"])
     dated = stage(with_package_dates(invalid, packages)).rows
     quarantine.append(curation.rejected_rows(dated, EXPORTS))
     return curation.valid_rows(dated, EXPORTS)

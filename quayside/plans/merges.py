@@ -17,7 +17,7 @@ from quayside.functions.calendar import Month, days_of, months_of
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators.curation import MONTH_COLUMNS
 from quayside.operators.facts import in_months
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, thin_out
 from quayside.plans.loading import curate_source
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.scratch import Staged, stage
@@ -69,7 +69,7 @@ def append_new_packages(warehouse: Warehouse, raw_packages: DataFrame) -> int:
         offered = stage(curated.valid.distinct(), months=F.collect_set(F.array(*MONTH_COLUMNS)))
     with offered:
         stored = table.read(offered.figures["months"]).select(*keys)
-        known = lookup_join(stored, offered, keys, "left_semi").distinct()
+        known = thin_out(stored, offered, keys).distinct()
         with stage(offered.rows.join(known, keys, "left_anti")) as new:
             if new.count:
                 table.append(new.rows.withColumn("origin", F.lit("delivery")))
@@ -108,20 +108,23 @@ def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
     A declaration has one row per such day, so the calendar bounds its window.
     """
     columns = ["numeroident", "fechaacept", "received_at"]
-    both = stored.select(*columns, F.lit(True).alias("is_stored")).union(
-        delivered.select(*columns, F.lit(False))
-    )
-    last_arrivals = delivered.groupBy("numeroident").agg(F.max("received_at").alias("latest"))
-    with stage(last_arrivals) as latest:
+    declaration = Window.partitionBy("numeroident")
+    with stage(delivered.select("numeroident").distinct()) as delivered_ids:
+        stored = thin_out(stored, delivered_ids, ["numeroident"])
         days = (
-            lookup_join(both, latest, ["numeroident"])
-            .where("is_stored OR received_at = latest")
-            .groupBy("numeroident", "latest", "fechaacept")
-            .agg(F.expr("max(received_at) FILTER (WHERE is_stored)").alias("held"))
+            stored.select(*columns, F.lit(True).alias("is_stored"))
+            .union(delivered.select(*columns, F.lit(False)))
+            .groupBy("numeroident", "fechaacept")
+            .agg(
+                F.expr("any(is_stored)").alias("has_stored_rows"),
+                F.expr("max(received_at) FILTER (WHERE is_stored)").alias("held"),
+                F.expr("max(received_at) FILTER (WHERE NOT is_stored)").alias("offered"),
+            )
         )
         newer = (
-            days.withColumn("held", F.max("held").over(Window.partitionBy("numeroident")))
-            .where("held IS NULL OR held < latest")
-            .selectExpr("numeroident", "latest AS received_at", "fechaacept")
+            days.withColumn("held", F.max("held").over(declaration))
+            .withColumn("received_at", F.max("offered").over(declaration))
+            .where("received_at IS NOT NULL AND (held IS NULL OR held < received_at)")
+            .where("has_stored_rows OR offered = received_at")
         )
-        return stage(newer, days=F.collect_set("fechaacept"))
+        return stage(newer.select(*columns), days=F.collect_set("fechaacept"))

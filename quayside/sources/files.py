@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -32,9 +32,9 @@ class NoReadableFilesError(ValueError):
 class FileCheck:
     """A source's input paths, sorted by whether they can be read. An empty file is missing."""
 
-    readable: list[str] = field(default_factory=list)
-    missing: list[str] = field(default_factory=list)
-    unreadable: list[str] = field(default_factory=list)
+    readable: list[str]
+    missing: list[str]
+    unreadable: list[str]
 
     @property
     def skipped(self) -> list[str]:
@@ -49,11 +49,12 @@ def check_files(spark: SparkSession, paths: Iterable[str], layout: Layout) -> Fi
     """
     paths = list(paths)
     states = map_concurrently(spark, partial(_file_state, Storage(spark)), paths)
-    check = FileCheck()
+    by_state = {"readable": [], "missing": [], "unreadable": []}
     for path, state in zip(paths, states):
-        getattr(check, state).append(path)
+        by_state[state].append(path)
         if state != "readable":
             log.warning("%s: skipping %s file %s", layout.source_name, state, path)
+    check = FileCheck(**by_state)
     if not check.readable:
         raise NoReadableFilesError(
             f"{layout.source_name}: no file could be read "
@@ -120,8 +121,10 @@ def _file_state(storage: Storage, path: str) -> str:
         has_parts = False
         for part in storage.entries(path):
             if part.size or part.is_folder:
-                return "readable" if storage.can_read(part.path) else "unreadable"
+                storage.try_reading(part.path)
+                return "readable"
             has_parts = True
         return "missing" if has_parts or not storage.exists(path) else "unreadable"
-    except Py4JJavaError:
+    except Py4JJavaError as error:
+        log.warning("cannot open %s: %s", path, error.java_exception.toString())
         return "unreadable"

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,35 +48,23 @@ class Storage:
         found = (status.getPath().getName() for status in self._statuses(folder))
         return sorted(filter(_is_visible, found))
 
-    def can_read(self, path: str) -> bool:
-        """Whether a file opens and yields its first byte."""
+    def try_reading(self, path: str) -> None:
+        """Open a file and read its first byte, raising whatever error that gives."""
         system, target = self._resolve(path)
-        try:
-            stream = system.open(target)
-            try:
-                return stream.read() >= 0
-            finally:
-                stream.close()
-        except Py4JJavaError:
-            return False
+        with closing(system.open(target)) as stream:
+            stream.read()
 
     def read_text(self, path: str) -> str:
         system, target = self._resolve(path)
-        stream = system.open(target)
-        try:
+        with closing(system.open(target)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that appears either complete or not at all."""
         draft = f"{path.rsplit('/', 1)[0]}/.{uuid4().hex}"
         system, target = self._resolve(draft)
-        stream = system.create(target, False)
-        try:
+        with closing(system.create(target, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, path)
 
     def make_folder(self, path: str) -> None:

@@ -7,6 +7,7 @@ import random
 import re
 from contextlib import redirect_stdout
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -113,10 +114,10 @@ def test_range_questions_open_only_the_months_they_need(spark, warehouse):
     warehouse.adopt({EXPORTS: frame(spark, "stored_exports", [item(day=day) for day in days])})
     warehouse.build_models()
     # Reading one of these months would now fail.
-    for path in warehouse.facts.read([(2024, 6), (2025, 9)]).inputFiles():
-        with open(path.removeprefix("file://"), "r+b") as damaged:
-            damaged.write(bytes(len(damaged.read())))
-            damaged.truncate(8)
+    for uri in warehouse.facts.read([(2024, 6), (2025, 9)]).inputFiles():
+        part = Path(uri.removeprefix("file://"))
+        part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+        part.write_bytes(b"made-up damage")
     assert len(warehouse.weekly_ranking("2025-04-01", "2025-04-30").collect()) == 1
     assert_rows(warehouse.daily_trend("2025-04-01", "2025-04-30"), [("2025-04-02", 1.0, 0.0)])
 
