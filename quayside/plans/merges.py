@@ -9,11 +9,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.calendar import Month, days_of, months_of
+from quayside.functions.calendar import Month, clock_literal, days_of, months_of
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators.curation import MONTH_COLUMNS
 from quayside.operators.facts import in_months
@@ -57,8 +58,9 @@ def upsert_by_month(warehouse: Warehouse, raw_exports: DataFrame) -> None:
     arrival = F.col("received_at")
     months = raw_exports.select(F.trunc(arrival.cast("date"), "month")).distinct().collect()
     for (first_day,) in sorted(months):
-        start, end = (F.add_months(F.lit(first_day), n).cast("timestamp_ntz") for n in (0, 1))
-        upsert_declarations(warehouse, raw_exports.where((arrival >= start) & (arrival < end)))
+        start = clock_literal(datetime.combine(first_day, time.min))
+        in_month = (arrival >= start) & (arrival < start + F.expr("INTERVAL 1 MONTH"))
+        upsert_declarations(warehouse, raw_exports.where(in_month))
 
 
 def append_new_packages(warehouse: Warehouse, raw_packages: DataFrame) -> int:

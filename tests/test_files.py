@@ -14,7 +14,6 @@ from quayside.queries.files import extract_multiline_exports
 from quayside.sources.archive import LineArchive
 from quayside.sources.files import NoReadableFilesError, check_files, extract
 from quayside.sources.multiline import extract_multiline
-from quayside.sources.storage import Storage
 from tests import brute_force
 from tests.compare import assert_rows, duckdb_over
 from tests.rows import ARRIVAL, frame, write_lines

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -61,6 +61,13 @@ def test_an_older_delivery_never_undoes_a_newer_one(spark, stocked):
     assert merges.upsert_declarations(stocked, frame(spark, "raw_exports", [raw_item()])) == []
 
 
+def test_monthly_merges_reach_both_ends_of_the_calendar(spark, warehouse):
+    warehouse.adopt({EXPORTS: frame(spark, "stored_exports", [])})
+    rows = [raw_item("1", at=datetime.min), raw_item("2", at=datetime.max)]
+    merges.upsert_by_month(warehouse, frame(spark, "raw_exports", rows))
+    assert_rows(warehouse.table(EXPORTS).read().select("numeroident"), [(1,), (2,)])
+
+
 def test_a_reload_replaces_only_the_named_months_that_have_rows(spark, stocked):
     rows = [raw_item("8", fob="4"), raw_item("9", "01062024"), raw_item("?")]
     untouched = files_of_june(stocked)
