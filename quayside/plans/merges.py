@@ -9,12 +9,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.calendar import Month, clock_literal, days_of, months_of
+from quayside.functions.calendar import Month, date_literal, days_of, months_of
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators.curation import MONTH_COLUMNS
 from quayside.operators.facts import in_months
@@ -40,27 +39,18 @@ def upsert_declarations(warehouse: Warehouse, raw_exports: DataFrame) -> list[Mo
     A declaration's latest version replaces all of its stored rows, whatever their dates. Merged
     rows keep their ``received_at``, so an older delivery can never undo a newer one.
     """
-    table = warehouse.table(EXPORTS)
     with curate_source(raw_exports, EXPORTS, within=["received_at"]) as curated:
         curated.merge_rejects_into(warehouse.quarantine)
-        delivered = curated.valid.withColumn("origin", F.lit("delivery"))
-        with _newer_versions(with_provenance(table.read()), delivered) as newer:
-            days = newer.figures["days"]
-            stored = with_provenance(table.read(months_of(days)))
-            kept = lookup_join(stored, newer, ["numeroident"], "left_anti")
-            added = lookup_join(delivered, newer, ["numeroident", "received_at"], "left_semi")
-            warehouse.change_exports(kept.unionByName(added).select(*stored.columns), days)
-    return months_of(days)
+        return _upsert(warehouse, curated.valid)
 
 
 def upsert_by_month(warehouse: Warehouse, raw_exports: DataFrame) -> None:
-    """Merge deliveries one calendar month of arrival at a time, oldest first."""
-    arrival = F.col("received_at")
-    months = raw_exports.select(F.trunc(arrival.cast("date"), "month")).distinct().collect()
-    for (first_day,) in sorted(months):
-        start = clock_literal(datetime.combine(first_day, time.min))
-        in_month = (arrival >= start) & (arrival < start + F.expr("INTERVAL 1 MONTH"))
-        upsert_declarations(warehouse, raw_exports.where(in_month))
+    """Like ``upsert_declarations``, but one calendar month of arrival at a time, oldest first."""
+    month = F.trunc(F.col("received_at").cast("date"), "month")
+    with curate_source(raw_exports, EXPORTS, within=["received_at"]) as curated:
+        curated.merge_rejects_into(warehouse.quarantine)
+        for (first_day,) in sorted(curated.valid.select(month).distinct().collect()):
+            _upsert(warehouse, curated.valid.where(month == date_literal(first_day)))
 
 
 def append_new_packages(warehouse: Warehouse, raw_packages: DataFrame) -> int:
@@ -104,6 +94,18 @@ def with_provenance(rows: DataFrame) -> DataFrame:
     return rows.fillna({"origin": "stored"})
 
 
+def _upsert(warehouse: Warehouse, delivered: DataFrame) -> list[Month]:
+    table = warehouse.table(EXPORTS)
+    with _newer_versions(with_provenance(table.read()), delivered) as newer:
+        days = newer.figures["days"]
+        stored = with_provenance(table.read(months_of(days)))
+        kept = lookup_join(stored, newer, ["numeroident"], "left_anti")
+        added = lookup_join(delivered, newer, ["numeroident", "received_at"], "left_semi")
+        rows = kept.unionByName(added.withColumn("origin", F.lit("delivery")))
+        warehouse.change_exports(rows.select(*stored.columns), days)
+    return months_of(days)
+
+
 def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
     """The latest versions that the table lacks, with all ``days`` that gain or lose rows.
 
