@@ -15,6 +15,12 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _SPAN_LEVELS = 22
 
 
+def is_small(staged: Staged) -> bool:
+    """Whether any one task may hold all the rows. Never so if the session forbids broadcasts."""
+    threshold = staged.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return staged.size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -35,7 +41,7 @@ def lookup_join(
     rows: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast a measured lookup table if it is small; else fall back on ``spread_join``."""
-    if _can_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     return spread_join(rows, lookup.rows.hint("merge"), keys, how)
 
@@ -45,7 +51,7 @@ def thin_out(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
 
     Use it to spare a following aggregation the groups that its caller will discard anyway.
     """
-    return lookup_join(rows, wanted, keys, "left_semi") if _can_broadcast(wanted) else rows
+    return lookup_join(rows, wanted, keys, "left_semi") if is_small(wanted) else rows
 
 
 def join_days_in_range(ranges: DataFrame, days: DataFrame, day: str) -> DataFrame:
@@ -90,12 +96,6 @@ def covering_spans(ranges: DataFrame) -> DataFrame:
     return inside.select(*ranges.columns, F.explode(unpaired).alias("span")).dropna(subset="span")
 
 
-def _can_broadcast(lookup: Staged) -> bool:
-    """Nothing is broadcast in a session that has switched Spark's own broadcasts off."""
-    threshold = lookup.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return lookup.size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
-
-
 def _day_number(day: str) -> Column:
     return F.expr(f"datediff(`{day}`, DATE '0001-01-01')")
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup_join, spread_join
+from quayside.operators.joins import is_small, lookup_join, spread_join
 from quayside.sources.scratch import Staged, stage
 
 # Bands are about 0.4 percent wide, so even the whole range of doubles has under 400,000.
@@ -69,10 +69,14 @@ def with_preceding(
 def with_rank(staged: Staged, keys: Sequence[str], score: Column) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows in the group with a greater score.
 
-    Only distinct scores are ranked, so even a tie among most of a group's rows is spread out.
-    The ranks are joined back by score, which is why the rows must be staged: a floating-point sum
-    that is computed twice can differ in its last digits, and its row would find no partner.
+    A small table takes a plain window. Otherwise only the distinct scores are ranked, so that even
+    a tie among most of a group's rows is spread out, and the ranks are joined back by score. That
+    is why the rows must be staged: a floating-point sum that is computed twice can differ in its
+    last digits, and its row would find no partner.
     """
+    if is_small(staged):
+        best_first = Window.partitionBy(*keys).orderBy(score.desc())
+        return staged.rows.withColumn("rank", F.rank().over(best_first).cast("long"))
     scored = staged.rows.withColumn("_score", score)
     levels = scored.groupBy(*keys, "_score").agg(F.count("*").alias("_tied"))
     falling = -F.col("_score")
@@ -80,7 +84,7 @@ def with_rank(staged: Staged, keys: Sequence[str], score: Column) -> DataFrame:
         levels, keys, falling, value_band(falling), sums={"_ahead": F.col("_tied")}
     )
     ranks = levels.select(*keys, "_score", (F.col("_ahead") + 1).alias("rank"))
-    return spread_join(scored, ranks, [*keys, "_score"]).drop("_score")
+    return spread_join(scored, ranks, [*keys, "_score"]).select(*staged.rows.columns, "rank")
 
 
 def order_statistics(
