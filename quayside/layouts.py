@@ -31,15 +31,13 @@ class Field:
 class Layout:
     """The file format of one source, and the table that it fills.
 
-    ``width`` is the number of fields in a complete record and ``description_position`` the
-    position of its free text. Only record repair needs them.
+    ``width`` is the number of fields in a complete record. Only record repair needs it.
     """
 
     source_name: str
     table_name: str
     fields: tuple[Field, ...]
     width: int
-    description_position: int
     separator: str = ";"
     decimal_mark: str = "."
     encoding: str = "ISO-8859-1"
@@ -115,7 +113,6 @@ EXPORTS = Layout(
         Field("codigoarancel", 64, Kind.CODE),
     ),
     width=80,
-    description_position=63,
     decimal_mark=",",
 )
 
@@ -129,7 +126,6 @@ PACKAGES = Layout(
         Field("cantidadbulto", 4, Kind.AMOUNT),
     ),
     width=6,
-    description_position=3,
 )
 
 LAYOUTS = (EXPORTS, PACKAGES)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import ends_inside_quotes, is_blank, split_fields, unquote
-from quayside.functions.parsing import parse_amount, trim_padding
+from quayside.functions.delimited import ends_inside_quotes, is_blank, split_fields
 from quayside.layouts import Layout
 from quayside.operators.curation import is_valid, parsed_once, type_rows
 from quayside.operators.joins import lookup_join, spread_join
@@ -15,6 +17,11 @@ from quayside.sources.files import named_fields
 from quayside.sources.scratch import stage
 
 _LINE_BLOCK_BITS = 16
+_CONTENT_KINDS = 4
+_SOUND = "surplus = 0 AND closed AND has_keys"
+
+# Fields are moved only if that makes the line this many times as likely.
+_MIN_ODDS = 20
 
 
 def repair_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -28,38 +35,30 @@ def repair_records(lines: DataFrame, layout: Layout) -> DataFrame:
     ``rejoined``
         The line was incomplete, and the next one made it a full record with a valid date and id.
     ``realigned``
-        Unquoted separators in the description had pushed the later fields to the right.
+        Stray separators in one field had pushed the later ones to the right. Which field it was is
+        told from what each position holds in the intact lines: nothing, integers, decimals or text.
     ``short``, ``long``
         The line has too few or too many fields for no such reason and is read as it stands.
 
     A line with a valid date and id of its own is never attached to the one before, even where the
     two would fit: guessing wrong would corrupt a good record.
     """
-    line = F.col("line_text")
-    lines = lines.where(~is_blank(line))
-    breaks = stage(_line_breaks(lines, layout))
-    mended = lookup_join(lines, breaks, ["line_id"], "left").where("part IS DISTINCT FROM 'tail'")
-    records = mended.withColumn(
-        "fields", split_fields(F.coalesce("whole_text", line), layout.separator)
-    )
+    lines = lines.where(~is_blank(F.col("line_text")))
+    outlines = stage(_outlines(lines, layout)).rows
+    pairs = _broken_records(outlines, layout)
+    paired = stage(pairs.select(F.explode(F.array("line_id", "tail_id")).alias("line_id")))
+    single = lookup_join(outlines, paired, ["line_id"], "left_anti")
 
-    surplus = F.size("fields") - layout.width
-    repair = (
-        F.when(F.isnotnull("whole_text"), "rejoined")
-        .when(surplus == 0, "intact")
-        .when(surplus < 0, "short")
-        .when(_spilled_from_description(layout, surplus), "realigned")
-        .otherwise("long")
-    )
-    kept = layout.description_position + 1
-    closed_up = F.concat(
-        F.slice("fields", 1, kept), F.slice("fields", surplus + kept + 1, layout.width)
-    )
-    records = records.withColumn("repair", repair).withColumn(
-        "fields", F.when(F.col("repair") == "realigned", closed_up).otherwise(F.col("fields"))
+    def records(rows: DataFrame, repair: str) -> DataFrame:
+        source = F.lit(layout.source_name).alias("source_name")
+        return rows.select(source, "file_name", "line_id", F.expr(repair).alias("repair"), "raw.*")
+
+    long = _realigned(single.where("surplus > 0"), _content_log_shares(lines, layout), layout)
+    return (
+        records(single.where("surplus <= 0"), "if(surplus = 0, 'intact', 'short')")
+        .union(records(long, "if(cut IS NULL, 'long', 'realigned')"))
+        .union(records(pairs, "'rejoined'"))
     )
-    rows = named_fields(records, layout, ["file_name", "line_id", "repair"])
-    return rows.select(F.lit(layout.source_name).alias("source_name"), "*")
 
 
 def with_package_dates(exports: DataFrame, packages: DataFrame) -> DataFrame:
@@ -76,63 +75,109 @@ def with_package_dates(exports: DataFrame, packages: DataFrame) -> DataFrame:
     )
 
 
-def _line_breaks(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Both lines of each broken record, as ``part`` head or tail; the head has the whole text."""
+def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add what can be told from a line by itself.
+
+    That is its ``fields``, their ``surplus``, the named ones as ``raw``, whether all its quotes are
+    ``closed``, and whether it ``has_keys``: a valid date and id.
+    """
+    line = F.col("line_text")
+    split = (
+        lines.withColumn("fields", split_fields(line, layout.separator))
+        .withColumn("surplus", F.size("fields") - layout.width)
+        .withColumn("closed", ~ends_inside_quotes(line, layout.separator))
+    )
+    named = named_fields(split, layout, split.columns).withColumn("raw", F.struct(*layout.columns))
+    typed = type_rows(named, layout)
+    return typed.select(*split.columns, "raw", is_valid(layout).alias("has_keys"))
+
+
+def _outlines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The judged lines. The sound ones, which are nearly all, no longer need their text."""
+    text = F.expr(f"if({_SOUND}, NULL, line_text)")
+    return _judged(lines, layout).withColumn("line_text", text).drop("fields")
+
+
+def _broken_records(outlines: DataFrame, layout: Layout) -> DataFrame:
+    """The judged records that run from an incomplete ``line_id`` to the next line, ``tail_id``."""
+    head = F.expr("if(surplus < 0 OR NOT closed, line_text, NULL)").alias("head")
     neighbours = with_preceding(
-        stage(_possible_halves(lines, layout)).rows,
+        outlines,
         ["file_name"],
         F.col("line_id"),
         F.shiftright("line_id", _LINE_BLOCK_BITS),
-        latest={"previous": F.struct("line_id", "head")},
+        latest={"previous": F.struct("line_id", head)},
     )
+    head, tail = F.col("previous.head"), F.expr("if(has_keys, NULL, line_text)")
     # A line break inside quotes is text; one outside them was never part of the record.
-    head = F.col("previous.head")
     line_break = F.when(ends_inside_quotes(head, layout.separator), "\n").otherwise("")
     joined = neighbours.select(
-        F.col("previous.line_id").alias("head_id"),
+        "file_name",
+        F.col("previous.line_id"),
         F.col("line_id").alias("tail_id"),
-        F.concat(head, line_break, "tail").alias("line_text"),
-    )
-    pairs = _judged(stage(joined.dropna()).rows, layout)
-    pairs = pairs.where("surplus = 0 AND closed AND has_keys")
-    unambiguous = pairs.join(pairs.selectExpr("tail_id AS head_id"), "head_id", "left_anti")
-    return unambiguous.selectExpr(
-        "stack(2, head_id, 'head', line_text, tail_id, 'tail', NULL) AS (line_id, part, whole_text)"
+        F.concat(head, line_break, tail).alias("line_text"),
     )
+    pairs = parsed_once(_judged(stage(joined.dropna()).rows, layout)).where(_SOUND)
+    # A line that completes one record cannot also start another.
+    return pairs.join(pairs.selectExpr("tail_id AS line_id"), "line_id", "left_anti")
 
 
-def _possible_halves(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Each line's text as ``head`` if it is incomplete, and as ``tail`` if it has no keys.
-
-    Nearly all lines are neither, and go on to the shuffle without their text.
-    """
-    return _judged(lines, layout).selectExpr(
-        "file_name",
-        "line_id",
-        "if(surplus < 0 OR NOT closed, line_text, NULL) AS head",
-        "if(has_keys, NULL, line_text) AS tail",
+def _realigned(long: DataFrame, log_shares: list[float], layout: Layout) -> DataFrame:
+    """Read long lines anew, without the surplus fields from ``cut`` on if there is such a place."""
+    cut, fields = F.col("cut"), F.col("fields")
+    closed_up = F.concat(
+        F.slice(fields, 1, cut), F.slice(fields, cut + F.col("surplus") + 1, layout.width)
     )
+    split = (
+        long.withColumn("fields", split_fields(F.col("line_text"), layout.separator))
+        .withColumn("cut", _first_surplus_field(F.lit(log_shares), layout))
+        .withColumn("fields", F.coalesce(closed_up, fields))
+    )
+    named = named_fields(split, layout, ["file_name", "line_id", "cut"])
+    return named.withColumn("raw", F.struct(*layout.columns))
 
 
-def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add a line's ``surplus`` of fields, and whether it is ``closed`` and ``has_keys``."""
-    line = F.col("line_text")
-    shape = {
-        "surplus": F.size("fields") - layout.width,
-        "closed": ~ends_inside_quotes(line, layout.separator),
-    }
-    split = lines.withColumn("fields", split_fields(line, layout.separator)).withColumns(shape)
-    keep = [*lines.columns, *shape]
-    typed = type_rows(named_fields(split, layout, keep), layout)
-    return parsed_once(typed.select(*keep, is_valid(layout).alias("has_keys")))
-
+def _content(field: Column, layout: Layout) -> Column:
+    """A rough but cheap reading of a field: empty (0), text (1), decimal (2) or integer (3)."""
+    return (
+        F.when(field == "", 0)
+        .when(F.ltrim(field) >= ":", 1)
+        .when(field.contains(layout.decimal_mark), 2)
+        .otherwise(3)
+    )
 
-def _spilled_from_description(layout: Layout, surplus: Column) -> Column:
-    """Whether a long line has words where numbers should follow the description, then numbers."""
 
-    def is_number(field: Column) -> Column:
-        return parse_amount(trim_padding(unquote(field)), layout.decimal_mark).isNotNull()
+def _first_surplus_field(log_shares: Column, layout: Layout) -> Column:
+    """Where in a long line's ``fields`` the surplus ones begin; null if they are simply appended.
 
-    following = layout.description_position + 1
-    spilled = F.slice("fields", following + 1, surplus)
-    return ~F.exists(spilled, is_number) & is_number(F.get("fields", surplus + following))
+    Going from the last position to the first, it adds up how much likelier the line becomes when
+    the position takes the shifted field, and picks the point at which that sum is greatest.
+    """
+    surplus = F.col("surplus")
+
+    def fit(position: Column, index: Column) -> Column:
+        content = _content(F.col("fields")[index], layout)
+        return log_shares[position * _CONTENT_KINDS + content]
+
+    def search(gain: Column, best: Column, cut: Column) -> Column:
+        return F.struct(gain.alias("gain"), best.alias("best"), cut.alias("cut"))
+
+    def step(so_far: Column, position: Column) -> Column:
+        gain = so_far["gain"] + fit(position, position + surplus) - fit(position, position)
+        cut = F.when(gain > so_far["best"], position).otherwise(so_far["cut"])
+        return search(gain, F.greatest(gain, so_far["best"]), cut)
+
+    start = search(F.lit(0.0), F.lit(math.log(_MIN_ODDS)), F.lit(None).cast("int"))
+    return F.aggregate(F.sequence(F.lit(layout.width - 1), F.lit(0)), start, step)["cut"]
+
+
+def _content_log_shares(lines: DataFrame, layout: Layout) -> list[float]:
+    """For each position in turn, the logarithm of each content's share of the intact lines."""
+    split = lines.select(split_fields(F.col("line_text"), layout.separator).alias("fields"))
+    intact = F.when(F.size("fields") == layout.width, F.col("fields"))
+    tally = split.select(F.posexplode(intact)).groupBy("pos", _content(F.col("col"), layout))
+    # Starting at 1 keeps a content that never occurs from being impossible.
+    counts = np.ones((layout.width, _CONTENT_KINDS))
+    for position, content, count in tally.count().collect():
+        counts[position, content] += count
+    return np.log(counts / counts.sum(axis=1, keepdims=True)).ravel().tolist()

@@ -15,6 +15,8 @@ from quayside.sources.dataset import SCHEMAS
 
 ARRIVAL = datetime(2025, 5, 1, 12)
 
+_DESCRIPTION_POSITIONS = {"exportaciones": 63, "bultos": 3}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -72,7 +74,7 @@ def raw_package(ident="1", count="1", day="01042025", at=ARRIVAL) -> tuple:
 def line(values: Sequence, layout: Layout = EXPORTS, description: str = "GOODS") -> str:
     """A complete line of a source's files that holds a raw row's values."""
     fields = ["0"] * layout.width
-    fields[layout.description_position] = description
+    fields[_DESCRIPTION_POSITIONS[layout.source_name]] = description
     for field, value in zip(layout.fields, values):
         fields[field.position] = value or ""
     return layout.separator.join(fields)

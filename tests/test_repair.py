@@ -48,6 +48,20 @@ def test_damaged_records_come_back_exactly(spark, layout, make_row):
     assert_rows(repaired(spark, layout, lines), expected)
 
 
+def test_a_stray_separator_is_found_in_any_text_field(spark):
+    text_positions = (4, 10, 25, 26, 52, 63, 73)
+    values = ("01042025", "7", "71222", "488,2", "4,56", "12,5", "45378120")
+    fields = line(values).split(";")
+    for position in text_positions:
+        fields[position] = "WORD"
+    damaged = [[*fields[:at], "TWO; WORDS", *fields[at + 1 :]] for at in text_positions]
+    lines = [(n, "a", ";".join(each)) for n, each in enumerate(damaged + [fields] * 50)]
+    assert_rows(
+        repaired(spark, EXPORTS, lines).drop("line_id"),
+        [("realigned", *values)] * len(damaged) + [("intact", *values)] * 50,
+    )
+
+
 def test_lines_that_only_seem_to_fit_are_left_alone(spark):
     lines = [
         (1, "a", "1;01042025;x"),
