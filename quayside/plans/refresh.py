@@ -109,9 +109,9 @@ def replace_sources(
         warehouse.spark, lambda layout: curate_source(sources[layout], layout), sources
     )
     loads = []
-    with ExitStack() as scratch_space:
+    with ExitStack() as cleanup:
         for curated in curated_sources:
-            scratch_space.enter_context(curated)
+            cleanup.enter_context(curated)
         warehouse.quarantine.reset()
         for curated in curated_sources:
             loads.append(curated.store(warehouse))

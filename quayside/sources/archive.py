@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from quayside.layouts import Layout
 from quayside.sources.storage import Storage
 
+# When lines are spread over tasks, a large file is cut into runs of 2**14 line ids.
+_PART_BITS = 14
+
 
 @dataclass(frozen=True)
 class LineArchive:
@@ -42,7 +45,7 @@ class LineArchive:
             lines = lines.orderBy("file", "line_id")
         elif self.lines.rdd.getNumPartitions() < cores:
             # So small an archive would be written by a few tasks, one file after the other.
-            lines = lines.repartition(cores, "file")
+            lines = lines.repartition(cores, "file", F.shiftright("line_id", _PART_BITS))
         # The text sink writes a string's bytes as they are.
         content = F.encode("line_text", self.layout.encoding).cast("string")
         lines.select("file", content.alias("value")).write.partitionBy("file").text(folder)
