@@ -120,9 +120,11 @@ class Table:
 
         While a write is under way, its folder is among them.
         """
-        used = _loads(self._current().folders)
-        unused = (name for name in self._storage.names(self.path) if name not in used)
-        return [f"{self.path}/{name}" for name in unused]
+        used = set(self._current().folders)
+        used_loads, unused = _loads(used), []
+        for load in self._storage.names(self.path):
+            unused += sorted(set(self._folders_of(load)) - used) if load in used_loads else [load]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _current(self) -> _Version:
         """The versions are listed only once; after that, newer ones are looked for by number."""
@@ -140,6 +142,17 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
+    def _folders_of(self, load: str) -> list[str]:
+        """A load's partition folders, or the load itself if the table has no partitions."""
+        folders = [load]
+        for _ in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in self._storage.names(f"{self.path}/{folder}")
+            ]
+        return folders
+
     def _belongs_to(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
         keys = ([key] if isinstance(key, int) else key for key in partitions)
         wanted = {
@@ -163,13 +176,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         load = OwnFolder(self._storage, self.path, f"load={datetime.now():%Y%m%dT%H%M%S}")
         rows.write.partitionBy(*self.partition_by).save(load.path, self._format, **self._options)
-        written = [load.name]
-        for _ in self.partition_by:
-            written = [
-                f"{folder}/{name}"
-                for folder in written
-                for name in self._storage.names(f"{self.path}/{folder}")
-            ]
+        written = self._folders_of(load.name)
         with self._publishing:
             version = self._current()
             kept = [folder for folder in version.folders if not supersedes(folder)]

@@ -33,6 +33,7 @@ def test_partitions_are_replaced_or_emptied_and_the_rest_left_alone(spark, table
     assert_rows(table.read(), [(1, "new"), (12, "c")])
     assert table.read([[12]]).inputFiles() == untouched
     assert table.read([[2]]).dtypes == table.read().dtypes
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=1", "part=2"]
 
 
 def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(table):
