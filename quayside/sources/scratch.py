@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.session import runs_locally
 from quayside.sources.storage import OwnFolder, Storage
@@ -28,8 +29,8 @@ _application_folders: dict[tuple[str, str], str] = {}
 class Staged:
     """Rows in scratch space, with what was measured while writing them.
 
-    ``size`` is their uncompressed size in bytes; it is infinite if they have nested columns. They
-    last until the application ends, or until the end of a ``with`` block over this object.
+    ``size`` is their uncompressed size in bytes. They last until the application ends, or until
+    the end of a ``with`` block over this object.
     """
 
     rows: DataFrame
@@ -87,13 +88,23 @@ def stage(rows: DataFrame, **figures: Column) -> Staged:
 
 
 def _uncompressed_size(rows: DataFrame) -> Column:
-    if any(kind.startswith(("array", "map", "struct")) for _, kind in rows.dtypes):
-        return F.lit(float("inf"))
-    sizes = [f"count(*) * {8 * (len(rows.columns) + 1)}"]
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(sum(octet_length(`{name}`)), 0)")
-    return F.expr(" + ".join(sizes))
+    sizes = (_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({' + '.join(['8L', *sizes])}), 0)")
+
+
+def _size_of(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join(["16", *(_size_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, T.ArrayType):
+        item = _size_of("item", kind.elementType)
+        return f"16 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _size_of(f"map_entries({value})", T.ArrayType(entry))
+    return "8"
 
 
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:

@@ -60,11 +60,14 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears either complete or not at all."""
         draft = f"{path.rsplit('/', 1)[0]}/.{uuid4().hex}"
         system, target = self._resolve(draft)
         with closing(system.create(target, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
 
     def make_folder(self, path: str) -> None:
