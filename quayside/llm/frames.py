@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -17,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import quayside
 from quayside.llm.kernels.arrays import bounds_of, changes, signed, tally
 from quayside.llm.kernels.text import Texts
 from quayside.operators.joins import lookup_join
 from quayside.session import set_defaults
-from quayside.sources.scratch import Staged, scratch_folder, stage
-from quayside.sources.storage import Storage
+from quayside.sources.code import supply_package
+from quayside.sources.scratch import Staged, stage
 
 Columns = Mapping[str, Any]
 
@@ -32,8 +28,6 @@ BLOCK_BYTES = 1 << 19
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_supplied_applications: set[str] = set()
-
 
 def block_function(
     spark: SparkSession, compute: Callable[..., Columns], schema: str
@@ -43,7 +37,7 @@ def block_function(
     ``compute`` gets one Arrow array per argument and returns one value per row for each field.
     The rows are cut into ``blocks`` by the first argument.
     """
-    _supply_package(spark)
+    supply_package(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -59,7 +53,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's stream of Arrow batches into any number of rows."""
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -150,21 +144,3 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         values = signed(values) if isinstance(values, np.ndarray) else values
         arrays.append(pa.array(values, field.type))
     return pa.record_batch(arrays, schema=schema)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package = Path(quayside.__file__).parent
-    # A package that is no folder came from an archive that the application was started with.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/quayside-tasks.zip"
-        Storage(spark).publish_bytes(path, content.getvalue())
-        context.addPyFile(next(Storage(spark).entries(path)).path)
-    _supplied_applications.add(context.applicationId)
