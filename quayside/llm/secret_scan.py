@@ -3,7 +3,7 @@
 Every long run of key characters is put through a battery of randomness tests for its encoding.
 Short strings pass such tests easily, so the cut-off is set per encoding and length by target-decoy
 control of the false discovery rate (Elias and Gygi, 2007). Beside each candidate, a decoy of the
-same length and alphabet is cut from the ordinary text around it. The share of the corpus's decoys
+same length and alphabet is made from the ordinary words around it. The share of the corpus's decoys
 that reach a cut-off estimates how many of the candidates reach it without being random.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -175,8 +176,18 @@ def _trials(text: str) -> Iterator[tuple[str, str, bool]]:
         length = len(run[0])
         reach = _DECOY_CONTEXT * length
         around = prose[place : place + reach] + prose[max(place - reach, 0) : place]
-        if len(decoy := _FOREIGN[encoding].sub("", around)) >= length:
-            yield decoy[:length], encoding, True
+        if len(decoy := _as_name(around, run[0], encoding)) == length:
+            yield decoy, encoding, True
+
+
+def _as_name(words: str, candidate: str, encoding: str) -> str:
+    """Run words together as a name is written, since names are what most resembles a key.
+
+    The name takes the capitals that the encoding allows, and any number that ends the candidate.
+    """
+    alphabet, stem = ENCODINGS[encoding], candidate.rstrip(string.digits)
+    case = str.upper if alphabet.isupper() else str.lower if alphabet.islower() else str.title
+    return _FOREIGN[encoding].sub("", case(words))[: len(stem)] + candidate[len(stem) :]
 
 
 def _band(value: str) -> int:
