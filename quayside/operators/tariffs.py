@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import order_statistics
-from quayside.sources.scratch import stage
+from quayside.sources.scratch import frees_scratch, stage
 
 # Differences of logarithms below this size are rounding noise.
 _NOISE = 1e-9
@@ -69,6 +69,7 @@ def price_trends(facts: DataFrame, min_rows: int = 10) -> DataFrame:
     )
 
 
+@frees_scratch
 def clipped_values(facts: DataFrame, deviations: float = 3) -> DataFrame:
     """Per code, the geometric mean of the values that survive repeated sigma clipping.
 

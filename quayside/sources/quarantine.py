@@ -50,6 +50,10 @@ class Quarantine(Table):
         # Rejects are spread thinly over many tasks; rebalancing avoids one tiny file for each.
         super().append(self._in_all_columns(rows).hint("rebalance"), **marks)
 
+    def append_compacting(self, rows: DataFrame, **marks: Any) -> None:
+        """Like ``append``, for a job that adds rejects again and again."""
+        super().append_compacting(self._in_all_columns(rows).hint("rebalance"), **marks)
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add those rejected rows that are not there yet, so that a repeated job adds none."""
         if self.exists():

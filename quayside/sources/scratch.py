@@ -7,10 +7,12 @@ unlike a cache it survives the loss of executors.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The folder of each application under each shared folder.
 _application_folders: dict[tuple[str, str], str] = {}
 
+# What the innermost running ``frees_scratch`` function of this thread has staged so far.
+_working_folders: ContextVar[list[OwnFolder]] = ContextVar("working_folders")
+
+Arguments = ParamSpec("Arguments")
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -77,6 +84,7 @@ def stage(rows: DataFrame, **figures: Column) -> Staged:
     """Write rows to scratch space, measuring them and taking any aggregates in the same pass."""
     spark = rows.sparkSession
     folder = _new_folder(spark, "stage")
+    _working_folders.get([]).append(folder)
     measures = {**figures, "_count": F.count("*"), "_size": _uncompressed_size(rows)}
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
@@ -87,6 +95,26 @@ def stage(rows: DataFrame, **figures: Column) -> Staged:
     return Staged(stored, count, size, observed, folder)
 
 
+def frees_scratch(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function stage its result, and release all that it staged on the way there."""
+
+    @wraps(compute)
+    def compute_and_free(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        working: list[OwnFolder] = []
+        outer = _working_folders.get([])
+        token = _working_folders.set(working)
+        try:
+            result = stage(compute(*arguments, **options))
+            outer.append(working.pop())
+            return result.rows
+        finally:
+            _working_folders.reset(token)
+            for folder in working:
+                folder.remove()
+
+    return compute_and_free
+
+
 def _uncompressed_size(rows: DataFrame) -> Column:
     sizes = (_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     return F.expr(f"coalesce(sum({' + '.join(['8L', *sizes])}), 0)")

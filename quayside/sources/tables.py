@@ -4,10 +4,13 @@ Spark's overwrite mode deletes a table before it writes the new rows, so a job t
 loses the table, and a job cannot read the table that it replaces. Here each write goes to a new
 folder, and a small version file written last names the folders that make up the table::
 
-    exportaciones/load=<time>-<id>/anio=2025/mes=3/part-....parquet
-    exportaciones/load=<time>-<id>/anio=2025/mes=4/part-....parquet
+    exportaciones/_loads/load=<time>-<id>/anio=2025/mes=3/part-....parquet
+    exportaciones/_loads/load=<time>-<id>/anio=2025/mes=4/part-....parquet
     exportaciones/_versions/0000000002.json
 
+Spark skips folders that start with an underscore, so a plain read of the table's folder finds
+nothing, rather than the rows of old and new loads together.
+
 Only one ``Table`` object may write to a table at a time, though it may do so from several threads.
 """
 
@@ -29,6 +32,9 @@ from quayside.sources.storage import OwnFolder, Storage
 # A writer keeps its superseded folders for this many further versions, for readers under way.
 GRACE_VERSIONS = 10
 
+# ``append_compacting`` makes one load of every so many loads of the same generation.
+MERGED_LOADS = 4
+
 # The values of the partition columns, or the bare value if there is only one.
 Partition = int | Sequence[int]
 
@@ -64,6 +70,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
+        self._root = f"{self.path}/_loads"
         self._format = file_format
         self._options = dict(options or {})
         self._storage = Storage(spark)
@@ -78,43 +85,77 @@ class Table:
         """The latest value of every mark."""
         return dict(self._current().marks)
 
+    def types(self) -> dict[str, str]:
+        """The type of each column; nothing before the first write."""
+        schema = self._current().schema
+        columns = StructType.fromJson(schema) if schema else []
+        return {column.name: column.dataType.simpleString() for column in columns}
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
         version = self._current()
         if not version.number:
             raise MissingTableError(f"no table has been written to {self.path} yet")
-        schema = StructType.fromJson(version.schema)
-        folders = version.folders
-        if partitions is not None:
-            folders = list(filter(self._belongs_to(partitions), folders))
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self._options)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, self._format).select(*schema.names)
+        if partitions is None:
+            return self._scan(version, version.folders)
+        return self._scan(version, list(filter(self._belongs_to(partitions), version.folders)))
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, lambda folder: True, marks)
 
-    def append(self, rows: DataFrame, **marks: Any) -> None:
-        """Add ``rows``. They may bring new columns, which are null in the older rows."""
+    def append(self, rows: DataFrame, *, rebalance: bool = True, **marks: Any) -> None:
+        """Add ``rows``. They may bring new columns, which are null in the older rows.
+
+        Without ``rebalance``, each task of ``rows`` writes its own file into each partition.
+        """
+        self._require_stored_columns(rows)
+        self._write(rows, lambda folder: False, marks, rebalance)
+
+    def append_compacting(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+        **marks: Any,
+    ) -> None:
+        """Append, merging recent loads into the new one as a counter carries its digits.
+
+        After ``n`` such appends the table has about ``log n`` loads, and each row has been
+        rewritten about ``log n`` times. ``combine`` may reduce the rows that are merged.
+        """
         self._require_stored_columns(rows)
-        self._write(rows, lambda folder: False, marks)
+        version = self._current()
+        count = carried = version.marks.get("appends", 0) + 1
+        loads = list(dict.fromkeys(map(_load_of, version.folders)))
+        kept = len(loads)
+        while carried % MERGED_LOADS == 0:
+            carried, kept = carried // MERGED_LOADS, max(kept - MERGED_LOADS + 1, 0)
+        merged = [folder for folder in version.folders if _load_of(folder) in loads[kept:]]
+        if merged:
+            rows = combine(rows.unionByName(self._scan(version, merged), allowMissingColumns=True))
+        self._write(rows, set(merged).__contains__, {**marks, "appends": count})
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition], **marks: Any
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        *,
+        rebalance: bool = True,
+        **marks: Any,
     ) -> None:
         """Swap ``partitions`` for ``rows``, leaving the files of all other partitions alone."""
         self._require_stored_columns(rows)
-        self._write(rows, self._belongs_to(partitions), marks)
+        self._write(rows, self._belongs_to(partitions), marks, rebalance)
 
     def clear(self, schema: StructType) -> None:
         """Make the table empty, creating it if need be."""
         with self._publishing:
             self._publish(self._current(), schema, [], {})
 
+    def current_folders(self) -> list[str]:
+        """The folders that hold the table's rows, for tools that read files directly."""
+        return [f"{self._root}/{folder}" for folder in self._current().folders]
+
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention job to expire.
 
@@ -122,9 +163,18 @@ class Table:
         """
         used = set(self._current().folders)
         used_loads, unused = _loads(used), []
-        for load in self._storage.names(self.path):
+        for load in self._storage.names(self._root):
             unused += sorted(set(self._folders_of(load)) - used) if load in used_loads else [load]
-        return [f"{self.path}/{folder}" for folder in unused]
+        return [f"{self._root}/{folder}" for folder in unused]
+
+    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(schema).options(basePath=self._root, **self._options)
+        paths = [f"{self._root}/{folder}" for folder in folders]
+        return reader.load(paths, self._format).select(*schema.names)
 
     def _current(self) -> _Version:
         """The versions are listed only once; after that, newer ones are looked for by number."""
@@ -149,7 +199,7 @@ class Table:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
-                for name in self._storage.names(f"{self.path}/{folder}")
+                for name in self._storage.names(f"{self._root}/{folder}")
             ]
         return folders
 
@@ -162,19 +212,21 @@ class Table:
         return lambda folder: folder.partition("/")[2] in wanted
 
     def _require_stored_columns(self, rows: DataFrame) -> None:
-        version = self._current()
-        stored = StructType.fromJson(version.schema) if version.folders else []
-        lacking = {(each.name, each.dataType.simpleString()) for each in stored} - set(rows.dtypes)
+        lacking = self._current().folders and self.types().items() - set(rows.dtypes)
         if lacking:
             raise ValueError(f"new rows of {self.path} lack the stored columns {sorted(lacking)}")
 
     def _write(
-        self, rows: DataFrame, supersedes: Callable[[str], bool], marks: Mapping[str, Any]
+        self,
+        rows: DataFrame,
+        supersedes: Callable[[str], bool],
+        marks: Mapping[str, Any],
+        rebalance: bool = True,
     ) -> None:
-        if self.partition_by:
+        if self.partition_by and rebalance:
             # Rebalancing merges small partitions and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        load = OwnFolder(self._storage, self.path, f"load={datetime.now():%Y%m%dT%H%M%S}")
+        load = OwnFolder(self._storage, self._root, f"load={datetime.now():%Y%m%dT%H%M%S}")
         rows.write.partitionBy(*self.partition_by).save(load.path, self._format, **self._options)
         written = self._folders_of(load.name)
         with self._publishing:
@@ -204,4 +256,8 @@ class Table:
 
 
 def _loads(folders: Iterable[str]) -> set[str]:
-    return {folder.partition("/")[0] for folder in folders}
+    return set(map(_load_of, folders))
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
