@@ -9,7 +9,7 @@ from quayside.functions.calendar import week_number
 from quayside.operators import rankings, weights
 from quayside.operators.components import connected_components
 from quayside.operators.joins import spread_join
-from quayside.sources.scratch import stage
+from quayside.sources.scratch import frees_scratch, stage
 
 _EXPORTER = "nro_exportador"
 
@@ -18,7 +18,7 @@ def scorecard(facts: DataFrame, packages: DataFrame) -> DataFrame:
     """Each exporter's activity, mean value, best weekly rank, main code and weight per package."""
     weeks = facts.groupBy(week_number("fechaacept").alias("week_no"), _EXPORTER).agg(
         F.sum("fobunitario").alias("total_fob"),
-        F.count("*").alias("row_count"),
+        F.count("fobunitario").alias("valued_rows"),
         F.min("fechaacept").alias("first_day"),
         F.max("fechaacept").alias("last_day"),
     )
@@ -28,7 +28,7 @@ def scorecard(facts: DataFrame, packages: DataFrame) -> DataFrame:
         .agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
-            (F.sum("total_fob") / F.sum("row_count")).alias("average_fob"),
+            F.try_divide(F.sum("total_fob"), F.sum("valued_rows")).alias("average_fob"),
             F.count("*").alias("active_weeks"),
             F.min("rank").alias("best_rank"),
         )
@@ -44,7 +44,7 @@ def scorecard(facts: DataFrame, packages: DataFrame) -> DataFrame:
 
     items = weights.item_totals(facts, by=_EXPORTER)
     shipments = (
-        spread_join(items, weights.package_totals(packages), ["numeroident"], "left")
+        items.join(weights.package_totals(packages), "numeroident", "left")
         .groupBy(_EXPORTER)
         .agg(F.count("*").alias("declarations"), *weights.pair_sums())
     )
@@ -66,6 +66,7 @@ def scorecard(facts: DataFrame, packages: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def product_groups(facts: DataFrame, min_rows: int = 3, min_percent: int = 20) -> DataFrame:
     """Group exporters that are connected, however indirectly, by shared main tariff codes.
 

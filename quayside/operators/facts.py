@@ -13,12 +13,20 @@ from quayside.operators.curation import MONTH_COLUMNS
 
 
 def fact_rows(exports: DataFrame) -> DataFrame:
-    """The six analytical columns with fixed types, whichever types the export table has."""
+    """The six analytical columns with fixed types, whichever types the export table has.
+
+    Codes are rounded half to even, and one that does not fit 64 bits becomes 0, for unknown.
+    """
+
+    def code(name: str) -> Column:
+        whole = F.zeroifnull(F.bround(name).try_cast("long"))
+        return F.when(F.isnotnull(name), whole).alias(name)
+
     return exports.select(
         F.col("fechaacept").cast("date"),
         F.col("numeroident").cast("long"),
-        F.bround("nro_exportador").cast("long").alias("nro_exportador"),
-        F.bround("codigoarancel").cast("long").alias("codigoarancel"),
+        code("nro_exportador"),
+        code("codigoarancel"),
         F.col("fobunitario").cast("double"),
         F.col("pesobrutoitem").cast("double"),
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,13 @@ from quayside.sources.scratch import Staged, stage
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+_KEY_RUN_BITS = 10
+_KEY_SLOTS = 1 << 16
+
 # Spans of 2**0 to 2**21 days can cover any range within the years 1 to 9999.
 _SPAN_LEVELS = 22
 
 
-def is_small(staged: Staged) -> bool:
-    """Whether any one task may hold all the rows. Never so if the session forbids broadcasts."""
-    threshold = staged.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return staged.size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
-
-
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -30,28 +29,34 @@ def spread_join(
     the shuffle of a side that was just grouped by the same keys, and then send the whole hot key
     to one task. An extra, derived join key rules that out.
     """
-    spread = F.hash(*keys)
-    joined = rows.withColumn("_spread", spread).join(
-        lookup.withColumn("_spread", spread), [*keys, "_spread"], how
-    )
-    return joined.drop("_spread")
+    name, spread = f"spread_{uuid4().hex[:8]}", F.hash(*keys)
+    joined = rows.withColumn(name, spread).join(lookup.withColumn(name, spread), [*keys, name], how)
+    return joined.drop(name)
 
 
 def lookup_join(
     rows: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a measured lookup table if it is small; else fall back on ``spread_join``."""
-    if is_small(lookup):
+    """Broadcast a measured lookup table if it is small; else fall back on ``spread_join``.
+
+    Nothing is broadcast if the session forbids it.
+    """
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if lookup.size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     return spread_join(rows, lookup.rows.hint("merge"), keys, how)
 
 
-def thin_out(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose keys are not wanted if that needs no shuffle; else keep them all.
+def roughly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose integer key is far from every wanted one.
 
-    Use it to spare a following aggregation the groups that its caller will discard anyway.
+    The filter is a map of fixed size of the runs of keys that are wanted. It lets some other rows
+    through, so an exact join has to follow.
     """
-    return lookup_join(rows, wanted, keys, "left_semi") if is_small(wanted) else rows
+    slot = F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(_KEY_SLOTS)).cast("int")
+    marks = np.zeros(_KEY_SLOTS, np.uint8)
+    marks[wanted.select(F.collect_set(slot)).first()[0]] = 1
+    return rows.where(F.substring(F.lit(marks.tobytes()), slot + 1, 1) == F.lit(b"\x01"))
 
 
 def join_days_in_range(ranges: DataFrame, days: DataFrame, day: str) -> DataFrame:

@@ -6,14 +6,19 @@ blocks, work on the blocks in parallel, and pass only one summary row per block
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import is_small, lookup_join, spread_join
+from quayside.operators.joins import lookup_join
 from quayside.sources.scratch import Staged, stage
 
+# Values are cut into about so many equally full blocks, and a tie is dealt into as many parts.
+_BLOCKS = 256
+
 # Bands are about 0.4 percent wide, so even the whole range of doubles has under 400,000.
 _BANDS_PER_E_FOLD = 256
 
@@ -23,6 +28,17 @@ def value_band(value: Column | str) -> Column:
     return F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
 
+def count_below(value: Column, ascending: Sequence[float]) -> Column:
+    """How many of a short list of numbers are less than the value, by binary search; 0 for null."""
+    numbers = _numbers(ascending)
+    steps = F.lit([1 << bit for bit in range(len(ascending).bit_length(), -1, -1)])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -67,24 +83,23 @@ def with_preceding(
 
 
 def with_rank(staged: Staged, keys: Sequence[str], score: Column) -> DataFrame:
-    """Add ``rank``: 1 plus the number of rows in the group with a greater score.
+    """Add ``rank`` as SQL gives it for descending scores: NaN first, nulls last, gaps after ties.
 
-    A small table takes a plain window. Otherwise only the distinct scores are ranked, so that even
-    a tie among most of a group's rows is spread out, and the ranks are joined back by score. That
-    is why the rows must be staged: a floating-point sum that is computed twice can differ in its
-    last digits, and its row would find no partner.
+    Each block of scores is ranked by itself and offset by the sizes of the blocks above it. A
+    block that holds a single score is dealt further, so even a tie among most rows is spread out.
+    The rows must be staged, since a floating-point sum can come out differently a second time.
     """
-    if is_small(staged):
-        best_first = Window.partitionBy(*keys).orderBy(score.desc())
-        return staged.rows.withColumn("rank", F.rank().over(best_first).cast("long"))
-    scored = staged.rows.withColumn("_score", score)
-    levels = scored.groupBy(*keys, "_score").agg(F.count("*").alias("_tied"))
-    falling = -F.col("_score")
-    levels = with_preceding(
-        levels, keys, falling, value_band(falling), sums={"_ahead": F.col("_tied")}
+    columns = staged.rows.columns
+    rows = staged.rows.withColumns({"_group": F.struct(*keys), "_value": score.cast("double")})
+    rows = _with_even_blocks(rows).withColumn(
+        "_part", F.when(F.col("_block") % 2 != 0, F.pmod(F.hash(*columns), _BLOCKS)).otherwise(0)
     )
-    ranks = levels.select(*keys, "_score", (F.col("_ahead") + 1).alias("rank"))
-    return spread_join(scored, ranks, [*keys, "_score"]).select(*staged.rows.columns, "rank")
+    cell = ["_group", "_block", "_part"]
+    above = Window.partitionBy("_group").orderBy(F.desc("_block"))
+    ahead = F.zeroifnull(F.sum("count").over(above.rangeBetween(Window.unboundedPreceding, -1)))
+    offsets = rows.groupBy(*cell).count().select(*cell, ahead.alias("_ahead"))
+    rank = F.col("_ahead") + F.rank().over(Window.partitionBy(*cell).orderBy(F.desc("_value")))
+    return rows.join(offsets, cell).select(*columns, rank.alias("rank"))
 
 
 def order_statistics(
@@ -93,7 +108,7 @@ def order_statistics(
     """Per group, its ``size`` and the exact values at some places of its ascending values.
 
     A place counts from 0 and is an expression of the column ``size``. A first pass counts the
-    values per band to find the band of each place; a second sorts only those bands.
+    values per band to find the band of each place; a second sorts only those bands, in blocks.
     """
     values = rows.select(*keys, F.col(value).alias("_value"), value_band(value).alias("_band"))
     group = Window.partitionBy(*keys)
@@ -109,12 +124,35 @@ def order_statistics(
     wanted = bands.where(F.array_contains(F.array(*holds.values()), True)).drop("count")
 
     candidates = lookup_join(values, stage(wanted), [*keys, "_band"])
-    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
-    placed = (
-        candidates.groupBy(*keys, "size", "_band", "_first", "_value")
-        .count()
-        .withColumn("_first", first + F.sum(count).over(in_band) - count)
+    band = [*keys, "_band"]
+    counted = candidates.groupBy(*band, "size", "_first", "_value").count()
+    counted = _with_even_blocks(stage(counted).rows)
+    placed = with_preceding(counted, band, F.col("_value"), F.col("_block"), sums={"_less": count})
+    return (
+        placed.withColumn("_first", first + F.col("_less"))
+        .groupBy(*keys, "size")
+        .agg(*(F.max(F.when(held, F.col("_value"))).alias(name) for name, held in holds.items()))
     )
-    return placed.groupBy(*keys, "size").agg(
-        *(F.max(F.when(held, F.col("_value"))).alias(name) for name, held in holds.items())
+
+
+def _with_even_blocks(rows: DataFrame) -> DataFrame:
+    """Add a ``_block`` that rises with ``_value``, cut at its quantiles however they cluster.
+
+    The odd blocks each hold a single value: null, a quantile or NaN.
+    """
+    value = F.col("_value")
+    shares = F.expr(f"array({', '.join(f'{n / _BLOCKS}D' for n in range(1, _BLOCKS))})")
+    quantiles = F.percentile_approx(F.nanvl(value, F.lit(None)), shares, 4 * _BLOCKS)
+    cuts = sorted({*(rows.select(quantiles).first()[0] or ()), math.inf})
+    below = F.col("_block")
+    block = (
+        F.when(value.isNull(), -1)
+        .when(F.isnan(value) | (F.get(_numbers(cuts), below) == value), 2 * below + 1)
+        .otherwise(2 * below)
     )
+    return rows.withColumn("_block", count_below(value, cuts)).withColumn("_block", block)
+
+
+def _numbers(values: Sequence[float]) -> Column:
+    """A constant array, made with one call into the JVM instead of one per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.calendar import date_literal
 from quayside.operators.joins import covering_spans, enclosing_spans, lookup_join, spread_join
+from quayside.operators.ordering import count_below
 from quayside.operators.quality import per_column
 from quayside.operators.requests import RANGE_COLUMNS
 from quayside.sources.scratch import stage
@@ -75,18 +78,33 @@ def daily_summaries(facts: DataFrame) -> DataFrame:
 def range_estimates(requests: DataFrame, summaries: DataFrame) -> DataFrame:
     """For each valid request, its rows, exporters and declarations, from daily summaries alone.
 
-    Days are first merged into spans, so a range of ``n`` days merges about ``log n`` sketches.
+    Only the days that have data are numbered, and each range is narrowed to those, so ranges that
+    cover the same data share their work. Days are merged into spans, so a range of ``n`` days
+    merges about ``log n`` sketches.
     """
+    # The calendar bounds this list.
+    days = sorted(day for (day,) in summaries.select(F.unix_date("fechaacept")).collect())
+
+    def place(day: str, shift: int = 0) -> Column:
+        number = count_below(F.unix_date(day) + shift, days) - shift
+        return F.date_add(date_literal(date.min), number)
+
+    requests = requests.withColumns(
+        {"start_date": place("start_date"), "end_date": place("end_date", 1)}
+    )
+    summaries = summaries.withColumn("fechaacept", place("fechaacept"))
     merged = [
         F.sum("row_count").alias("row_count"),
         F.hll_union_agg("exporters").alias("exporters"),
         F.hll_union_agg("declarations").alias("declarations"),
     ]
-    spans = stage(enclosing_spans(summaries, "fechaacept").groupBy("span").agg(*merged))
     # Ranges are tiny rows that each cause much work. Spreading them before the join keeps all
     # cores busy, and the sketches that they pick up need no shuffle.
     cores = requests.sparkSession.sparkContext.defaultParallelism
     ranges = requests.select(*RANGE_COLUMNS).distinct().repartition(cores, *RANGE_COLUMNS)
+    asked = covering_spans(ranges).select("span").distinct()
+    spans = enclosing_spans(summaries, "fechaacept").join(asked, "span", "left_semi")
+    spans = stage(spans.groupBy("span").agg(*merged))
     estimates = (
         lookup_join(covering_spans(ranges), spans, ["span"])
         .groupBy(*RANGE_COLUMNS)

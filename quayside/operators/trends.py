@@ -25,15 +25,20 @@ _USUAL_GAP_DAYS = 31
 
 
 def daily_totals(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` and ``total_fob`` per day. Totals of separate batches can be added up."""
+    """Per day, ``row_count``, the ``valued_rows`` whose value is not null, and ``total_fob``.
+
+    Totals of separate batches can be added up.
+    """
     return facts.groupBy(*by, "fechaacept").agg(
-        F.count("*").alias("row_count"), F.sum("fobunitario").alias("total_fob")
+        F.count("*").alias("row_count"),
+        F.count("fobunitario").alias("valued_rows"),
+        F.sum("fobunitario").alias("total_fob"),
     )
 
 
 def with_trend(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each day's mean and its change against the latest earlier day that has rows."""
-    mean = without_nan(F.col("total_fob") / F.col("row_count"))
+    mean = without_nan(F.try_divide("total_fob", "valued_rows"))
     previous = F.lag(mean).over(Window.partitionBy(*by).orderBy("fechaacept"))
     return totals.withColumns(
         {
@@ -80,15 +85,15 @@ def moving_averages(facts: DataFrame) -> DataFrame:
     """Per tariff code and day, the mean of that day and of the trailing 7 and 28 calendar days."""
     days = Window.partitionBy("codigoarancel").orderBy("day_number")
     week, four_weeks = days.rangeBetween(-6, 0), days.rangeBetween(-27, 0)
-    total, rows = F.sum("total_fob"), F.sum("row_count")
+    total, valued = F.sum("total_fob"), F.sum("valued_rows")
     totals = daily_totals(facts, ["codigoarancel"])
     return totals.withColumn("day_number", F.unix_date("fechaacept")).select(
         "codigoarancel",
         "fechaacept",
-        (F.col("total_fob") / F.col("row_count")).alias("average_fob"),
-        (total.over(week) / rows.over(week)).alias("average_7d"),
-        (total.over(four_weeks) / rows.over(four_weeks)).alias("average_28d"),
-        rows.over(four_weeks).alias("rows_28d"),
+        F.try_divide("total_fob", "valued_rows").alias("average_fob"),
+        F.try_divide(total.over(week), valued.over(week)).alias("average_7d"),
+        F.try_divide(total.over(four_weeks), valued.over(four_weeks)).alias("average_28d"),
+        F.sum("row_count").over(four_weeks).alias("rows_28d"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.calendar import as_date
 from quayside.functions.measures import without_nan
 from quayside.operators.facts import accepted_between
-from quayside.operators.joins import spread_join
+from quayside.operators.joins import roughly_among
 
 RATIO = "average_weight_per_bulto"
 
@@ -55,7 +55,8 @@ def daily_weight_totals(facts: DataFrame, packages: DataFrame, fanout: bool = Tr
     """
     once = [F.sum("item_weight").alias("total_weight"), F.sum("packages").alias("total_packages")]
     return (
-        spread_join(item_totals(facts), package_totals(packages), ["numeroident"])
+        item_totals(facts)
+        .join(package_totals(packages), "numeroident")
         .groupBy(F.col("fechaacept").alias("fecha_aceptacion"))
         .agg(*(pair_sums() if fanout else once))
         .select("fecha_aceptacion", "total_weight", "total_packages", weight_ratio())
@@ -72,6 +73,8 @@ def average_weight_between(
 ) -> DataFrame:
     """One row with the unweighted mean of the range's daily ratios; null if it has none."""
     in_range = accepted_between(facts, as_date(start), as_date(end))
+    # Ids are issued in order, so few packages of other times get as far as the shuffle.
+    packages = roughly_among(packages, in_range, "numeroident")
     return daily_weight_totals(in_range, packages, fanout).agg(
         without_nan(F.avg(RATIO)).alias(RATIO)
     )

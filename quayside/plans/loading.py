@@ -7,19 +7,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_concurrently
 from quayside.layouts import EXPORTS, PACKAGES, Layout
 from quayside.operators import curation
-from quayside.operators.joins import thin_out
+from quayside.operators.joins import lookup_join
 from quayside.operators.quality import narrowest_types
 from quayside.operators.repair import with_package_dates
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.reports import report_frame
 from quayside.sources.scratch import Staged, stage
+from quayside.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +69,12 @@ class CuratedSource:
         if self.counts.rejected_rows:
             quarantine.append_missing(self.rejected)
 
+    def narrowed(self) -> tuple[CuratedSource, list[Row]]:
+        """The same rows with integers in each number column that allows it, and the choices."""
+        choices = narrowest_types(self.valid, self.layout.number_columns).collect()
+        casts = {row.column_name: F.col(row.column_name).cast(row.stored_type) for row in choices}
+        return replace(self, valid=self.valid.withColumns(casts)), choices
+
     def store(self, warehouse: Warehouse) -> LoadReport:
         """Quarantine the rejects and replace the source's table, unless no row is valid."""
         table, writes = warehouse.table(self.layout), []
@@ -113,12 +120,30 @@ def load_narrowed(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> DataF
     Codes are not rounded here. Returns the type chosen for each column, and why.
     """
     with curate_source(raw, layout.with_unrounded_codes()) as curated:
-        choices = narrowest_types(curated.valid, layout.number_columns).collect()
-        casts = {row.column_name: F.col(row.column_name).cast(row.stored_type) for row in choices}
-        replace(curated, valid=curated.valid.withColumns(casts)).store(warehouse)
+        narrowed, choices = curated.narrowed()
+        narrowed.store(warehouse)
     return report_frame(warehouse.spark, (row.asDict() for row in choices))
 
 
+def in_stored_types(table: Table, rows: DataFrame) -> DataFrame:
+    """Fit curated rows to a table that may have been narrowed.
+
+    Numbers take the stored type. Where an integer column would change one of them, that column of
+    the table is first widened, which rewrites the table once.
+    """
+    offered = dict(rows.dtypes)
+
+    def differing() -> dict[str, str]:
+        return {name: own for name, own in table.types().items() if offered.get(name, own) != own}
+
+    if narrowed := [name for name, own in differing().items() if own == "bigint"]:
+        choices = narrowest_types(rows, narrowed).where("stored_type = 'double'").collect()
+        if wider := {row.column_name: F.col(row.column_name).cast("double") for row in choices}:
+            log.warning("widening %s of %s to hold fractions", sorted(wider), table.path)
+            table.replace(table.read().withColumns(wider))
+    return rows.withColumns({name: F.col(name).cast(own) for name, own in differing().items()})
+
+
 def recover_dates(
     raw_exports: DataFrame, raw_packages: DataFrame, quarantine: Quarantine
 ) -> DataFrame:
@@ -128,7 +153,8 @@ def recover_dates(
     """
     invalid = stage(curation.invalid_rows(raw_exports, EXPORTS)).rows
     wanted = stage(invalid.select("numeroident").distinct())
-    packages = thin_out(curation.accept(raw_packages, PACKAGES), wanted, ["numeroident"])
+    packages = curation.accept(raw_packages, PACKAGES)
+    packages = lookup_join(packages, wanted, ["numeroident"], "left_semi")
     dated = stage(with_package_dates(invalid, packages)).rows
     quarantine.append(curation.rejected_rows(dated, EXPORTS))
     return curation.valid_rows(dated, EXPORTS)

@@ -17,8 +17,8 @@ from quayside.functions.calendar import Month, date_literal, days_of, months_of
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators.curation import MONTH_COLUMNS
 from quayside.operators.facts import in_months
-from quayside.operators.joins import lookup_join, thin_out
-from quayside.plans.loading import curate_source
+from quayside.operators.joins import lookup_join
+from quayside.plans.loading import curate_source, in_stored_types
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.scratch import Staged, stage
 
@@ -58,13 +58,15 @@ def append_new_packages(warehouse: Warehouse, raw_packages: DataFrame) -> int:
     table, keys = warehouse.table(PACKAGES), PACKAGES.columns
     with curate_source(raw_packages, PACKAGES) as curated:
         curated.merge_rejects_into(warehouse.quarantine)
-        offered = stage(curated.valid.distinct(), months=F.collect_set(F.array(*MONTH_COLUMNS)))
+        valid = in_stored_types(table, curated.valid)
+        offered = stage(valid.distinct(), months=F.collect_set(F.array(*MONTH_COLUMNS)))
     with offered:
         stored = table.read(offered.figures["months"]).select(*keys)
-        known = thin_out(stored, offered, keys).distinct()
+        known = lookup_join(stored, offered, keys, "left_semi").distinct()
         with stage(offered.rows.join(known, keys, "left_anti")) as new:
             if new.count:
                 table.append(new.rows.withColumn("origin", F.lit("delivery")))
+    warehouse.renew_models()
     log.info("%d of %d distinct package rows were new", new.count, offered.count)
     return new.count
 
@@ -81,6 +83,7 @@ def reload_months(
         if report.left_out:
             log.warning("valid rows of other months were not loaded: %s", report.left_out)
         reloaded = with_provenance(curated.valid.where(in_months(report.reloaded)))
+        reloaded = in_stored_types(warehouse.table(EXPORTS), reloaded)
         warehouse.change_exports(reloaded, days_of(report.reloaded))
     return report
 
@@ -96,6 +99,7 @@ def with_provenance(rows: DataFrame) -> DataFrame:
 
 def _upsert(warehouse: Warehouse, delivered: DataFrame) -> list[Month]:
     table = warehouse.table(EXPORTS)
+    delivered = in_stored_types(table, delivered)
     with _newer_versions(with_provenance(table.read()), delivered) as newer:
         days = newer.figures["days"]
         stored = with_provenance(table.read(months_of(days)))
@@ -114,7 +118,7 @@ def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
     columns = ["numeroident", "fechaacept", "received_at"]
     declaration = Window.partitionBy("numeroident")
     with stage(delivered.select("numeroident").distinct()) as delivered_ids:
-        stored = thin_out(stored, delivered_ids, ["numeroident"])
+        stored = lookup_join(stored, delivered_ids, ["numeroident"], "left_semi")
         days = (
             stored.select(*columns, F.lit(True).alias("is_stored"))
             .union(delivered.select(*columns, F.lit(False)))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.concurrency import map_concurrently, run_concurrently
+from quayside.concurrency import map_concurrently
 from quayside.functions.calendar import as_date, months_of, week_number_of, whole_weeks
 from quayside.layouts import EXPORTS, LAYOUTS, PACKAGES, Layout
 from quayside.operators import rankings, trends, weights
@@ -17,6 +17,7 @@ from quayside.operators.curation import MONTH_COLUMNS, with_load_columns, with_m
 from quayside.operators.facts import fact_rows
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.scratch import scratch_folder, stage
+from quayside.sources.storage import Storage
 from quayside.sources.tables import MissingTableError, Table
 
 FACTS = "datos_idty"
@@ -24,6 +25,9 @@ DAILY_TREND = "v_tendencias_diarias"
 WEEKLY_RANKING = "v_ranking_semanal"
 DAILY_WEIGHT = "v_peso_promedio_bulto"
 
+# The session setting that tells whose models the names now stand for.
+_REGISTERED_FOLDER = "quayside.models.folder"
+
 
 class Warehouse:
     """All the tables under one folder: rows divided by month, the exporter ranking by week."""
@@ -85,13 +89,14 @@ class Warehouse:
         self.facts.replace(with_month(fact_rows(self.table(EXPORTS).read())))
 
     def build_ranking(self) -> None:
-        """Rebuild the stored ranking of all weeks from the export table."""
-        with stage(rankings.weekly_totals(fact_rows(self.table(EXPORTS).read()))) as totals:
+        """Rebuild the stored ranking of all weeks from the fact table."""
+        with stage(rankings.weekly_totals(self._built(self.facts))) as totals:
             self.ranking.replace(rankings.rank_weeks(totals))
 
     def build_models(self) -> None:
         """Rebuild the fact table and the stored ranking, and define the views over them."""
-        run_concurrently(self.spark, self.build_facts, self.build_ranking)
+        self.build_facts()
+        self.build_ranking()
         self.register_models()
 
     def change_exports(self, rows: DataFrame, days: Collection[date]) -> None:
@@ -107,11 +112,24 @@ class Warehouse:
             labels = sorted(day.isoformat() for day in days)
             exports.replace_partitions(rows, months_of(days), change=number, changed_days=labels)
             self._follow_last_change()
+        self.renew_models()
 
     def register_models(self) -> None:
-        """Let this session's SQL use the ``models``, as they are now, by name."""
+        """Let this session's SQL use the ``models`` by name. Its loads keep the names current."""
         for name, rows in self.models().items():
             rows.createOrReplaceTempView(name)
+        self.spark.conf.set(_REGISTERED_FOLDER, self.folder)
+
+    def renew_models(self) -> None:
+        """If the names stand for this warehouse, point them to its tables' current versions."""
+        if self.spark.conf.get(_REGISTERED_FOLDER, None) == self.folder:
+            self.register_models()
+
+    def tables(self) -> list[Table]:
+        """The curated tables, the rejects, the stored models and the reports that exist."""
+        reports = map(self.report, Storage(self.spark).names(f"{self.folder}/reports"))
+        tables = [*self._curated.values(), self.quarantine, self.facts, self.ranking, *reports]
+        return [table for table in tables if table.exists()]
 
     def models(self) -> dict[str, DataFrame]:
         """The curated tables, the fact table and the three views over all dates, by name."""
@@ -154,8 +172,9 @@ class Warehouse:
             self.facts.replace_partitions(rows, months_of(days), change=change)
         if is_behind(self.ranking):
             weeks = sorted(set(map(week_number_of, days)))
-            around = exports.read(months_of(edge for day in days for edge in whole_weeks(day, day)))
-            totals = rankings.weekly_totals(fact_rows(around)).where(F.col("week_no").isin(weeks))
+            around = months_of(edge for day in days for edge in whole_weeks(day, day))
+            totals = rankings.weekly_totals(self.facts.read(around))
+            totals = totals.where(F.col("week_no").isin(weeks))
             with stage(totals) as staged:
                 self.ranking.replace_partitions(rankings.rank_weeks(staged), weeks, change=change)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import random
 import re
 from contextlib import redirect_stdout
@@ -70,6 +71,26 @@ def test_ranks_equal_those_of_a_plain_window(scores, either_join):
     assert_rows(ranked.select("key", "id", "rank"), scores.select("key", "id", plain))
 
 
+@pytest.mark.parametrize("odd_share", [0.3, 1])
+def test_null_nan_tied_and_clustered_scores_rank_as_in_a_plain_window(spark, odd_share):
+    rng = random.Random(6)
+    odd = [None, math.nan] + [math.inf, -math.inf, 5.0, 5.0] * (odd_share < 1)
+    values = [rng.choice(odd) if rng.random() < odd_share else 9 + n * 1e-9 for n in range(2000)]
+    rows = [(rng.choice([None, 1]), number, value) for number, value in enumerate(values)]
+    scores = frame(spark, "key int, id int, value double", rows)
+    plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    ranked = ordering.with_rank(stage(scores), ["key"], F.col("value"))
+    assert_rows(ranked.select("key", "id", "rank"), scores.select("key", "id", plain))
+
+
+def test_neither_a_tie_nor_a_cluster_is_ranked_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = stage(spark.range(20_000).withColumn("key", F.lit(0)))
+    ranked = ordering.with_rank(rows, ["key"], F.expr("if(id % 2 = 0, 1, 9 + id * 1e-9)"))
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("rank")).collect()
+    assert max(rows for _, rows in tasks) < 5000
+
+
 def test_running_figures_carry_over_between_blocks(scores):
     before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     rare, block = F.expr("if(id % 97 = 0, value, NULL)"), F.expr("id div 40")
@@ -140,6 +161,17 @@ def test_weekly_totals_scan_three_columns_with_their_dates_pushed_down(spark, da
     assert "struct<fechaacept:date,nro_exportador:bigint,fobunitario:double>" in scan
 
 
+def test_packages_are_thinned_at_the_scan_and_shuffled_once(spark, data_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = executed_plan(reports.average_weight_per_package(spark, data_dir))
+    package_side = plan[plan.index("FileScan") :]
+    assert package_side.count("Exchange") == 1
+    assert package_side.index("Exchange") < package_side.index("substring(")
+    ids = spark.range(-50_000, 50_000)
+    near = joins.roughly_among(ids, ids.where("id IN (-7, 30000)"), "id")
+    assert near.where("id IN (-7, 30000)").count() == 2 and near.count() == 2048
+
+
 def test_the_profile_takes_one_scan(spark, data_dir):
     assert executed_plan(audits.quality_recommendations(spark, data_dir)).count("FileScan") == 1
 
