@@ -102,7 +102,8 @@ class MissingPackages(StreamJob):
             known = _condensed(self._still_open().union(batch.rows))
             self.recent.replace(_decide(known, **clocks), batch=batch_id, **clocks)
         if lacks_batch(self.alerts, batch_id):
-            self.alerts.append(_as_alerts(self.recent.read().where("overdue")), batch=batch_id)
+            overdue = _as_alerts(self.recent.read().where("overdue"))
+            self.alerts.append_compacting(overdue, batch=batch_id)
 
     def close(self) -> None:
         """Declare that both streams have ended for good: every waiting arrival gets its alert."""

@@ -2,39 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layouts import EXPORTS
 from quayside.operators.curation import accept
-from quayside.operators.joins import lookup_join
-from quayside.sources.scratch import Staged, stage
-from quayside.streaming.job import StreamJob, first_sightings, id_bucket, lacks_batch
+from quayside.sources.scratch import Staged
+from quayside.streaming.job import StreamJob, first_sightings, lacks_batch
 
 _TOTALS = ("item_rows", "total_fob", "item_weight")
-_TOTALS_SCHEMA = "item_rows bigint, total_fob double, item_weight double, bucket int"
 
 
 class LatestDeclarations(StreamJob):
     """One row per declaration of a stream of raw export rows, with its latest version's totals.
 
-    A delivery may be spread over batches, so each batch logs its part of every version, and the
-    declarations that it touches are worked out again from that log.
+    The stored table is merged on reading. A batch inserts or updates a declaration by writing one
+    row for each version that it adds to, so it costs what arrives, however scattered the ids are.
+    Compaction folds the rows of a version together as the table grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.version_parts = self.open_table(
-            "version_parts",
-            f"numeroident bigint, received_at timestamp_ntz, {_TOTALS_SCHEMA}",
-            ["bucket"],
-        )
         self.declarations = self.open_table(
             "declarations",
-            f"numeroident bigint, versions bigint, last_received timestamp_ntz, {_TOTALS_SCHEMA}",
-            ["bucket"],
+            "numeroident bigint, received_at timestamp_ntz, "
+            "item_rows bigint, total_fob double, item_weight double",
         )
 
     def transform(self, raw_exports: DataFrame) -> DataFrame:
@@ -49,35 +41,21 @@ class LatestDeclarations(StreamJob):
                 F.sum("fobunitario").alias("total_fob"),
                 F.sum("pesobrutoitem").alias("item_weight"),
             )
-            .withColumn("bucket", id_bucket())
         )
 
-    def figures(self) -> Mapping[str, Column]:
-        return {"buckets": F.collect_set("bucket")}
-
     def apply(self, batch: Staged, batch_id: int) -> None:
-        if lacks_batch(self.version_parts, batch_id):
-            self.version_parts.append(batch.rows, batch=batch_id)
-        if not lacks_batch(self.declarations, batch_id):
-            return
-        buckets, key = batch.figures["buckets"], ["numeroident"]
-        with stage(batch.rows.select(*key).distinct()) as changed:
-            parts = lookup_join(self.version_parts.read(buckets), changed, key, "left_semi")
-            kept = lookup_join(self.declarations.read(buckets), changed, key, "left_anti")
-            rows = kept.unionByName(_current_state(parts))
-            self.declarations.replace_partitions(rows, buckets, batch=batch_id)
+        if lacks_batch(self.declarations, batch_id):
+            self.declarations.append_compacting(batch.rows, _whole_versions, batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.declarations.read().drop("bucket")
+        versions = _whole_versions(self.declarations.read())
+        return versions.groupBy("numeroident").agg(
+            F.count("*").alias("versions"),
+            F.max("received_at").alias("last_received"),
+            *(F.max_by(name, "received_at").alias(name) for name in _TOTALS),
+        )
 
 
-def _current_state(parts: DataFrame) -> DataFrame:
-    versions = parts.groupBy("numeroident", "received_at").agg(
-        *(F.sum(name).alias(name) for name in _TOTALS)
-    )
-    declarations = versions.groupBy("numeroident").agg(
-        F.count("*").alias("versions"),
-        F.max("received_at").alias("last_received"),
-        *(F.max_by(name, "received_at").alias(name) for name in _TOTALS),
-    )
-    return declarations.withColumn("bucket", id_bucket())
+def _whole_versions(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _TOTALS)
+    return parts.groupBy("numeroident", "received_at").agg(*sums)

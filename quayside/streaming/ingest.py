@@ -57,9 +57,11 @@ class RowCuration(StreamJob):
         layout, valid = self.layout, batch.figures["valid"]
         if valid and lacks_batch(self.curated, batch_id):
             rows = curation.valid_rows(batch.rows, layout).select(*layout.columns)
-            self.curated.append(curation.with_month(rows, layout.date_column), batch=batch_id)
+            rows = curation.with_month(rows, layout.date_column)
+            self.curated.append_compacting(rows, batch=batch_id)
         if valid < batch.count and lacks_batch(self.quarantine, batch_id):
-            self.quarantine.append(curation.rejected_rows(batch.rows, layout), batch=batch_id)
+            rejected = curation.rejected_rows(batch.rows, layout)
+            self.quarantine.append_compacting(rejected, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.curated.read()
@@ -95,7 +97,7 @@ class FileIngest(RowCuration):
                 F.count_if(valid).alias("valid_rows"),
                 F.count_if(~valid).alias("rejected_rows"),
             )
-            self.ledger.append(entries, batch=batch_id)
+            self.ledger.append_compacting(entries, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

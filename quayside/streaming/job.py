@@ -29,10 +29,6 @@ _STATE_SETTINGS = {
 # A stream copies its settings when it starts, so jobs of one session start one at a time.
 _starting = Lock()
 
-# Changing either number makes the tables of existing jobs unusable.
-_ID_BLOCK_BITS = 16
-_ID_BUCKETS = 256
-
 
 class StreamJob(ABC):
     """A streaming job with its checkpoint and tables in one folder.
@@ -106,6 +102,28 @@ class StreamJob(ABC):
                 self.apply(staged.in_session(self.spark), batch_id)
 
 
+class QueryChain:
+    """Running queries that feed each other. When one ends, all do."""
+
+    def __init__(self, *queries: StreamingQuery) -> None:
+        self.queries = queries
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 def lacks_batch(table: Table, batch_id: int) -> bool:
     """Whether a table still has to take a batch. Write it with the mark ``batch=batch_id``."""
     return table.marks().get("batch", -1) < batch_id
@@ -126,11 +144,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("is_new").drop("is_new")
 
 
-def id_bucket() -> Column:
-    """The partition of a declaration. Ids issued close together share one, so batches touch few."""
-    return F.pmod(F.shiftright("numeroident", _ID_BLOCK_BITS), F.lit(_ID_BUCKETS)).cast("int")
-
-
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a stream starts."""

@@ -6,18 +6,27 @@ and a batch adds only the rows that it is the first to bring.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from quayside.functions.parsing import parse_amount, trim_padding
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators import rankings, trends, weights
 from quayside.operators.curation import accept
-from quayside.operators.joins import lookup_join, spread_join
+from quayside.sources.code import supply_package
 from quayside.sources.scratch import Staged, stage
-from quayside.streaming.job import StreamJob, first_sightings, id_bucket, lacks_batch
+from quayside.sources.storage import OwnFolder, Storage
+from quayside.streaming.ingest import arriving_rows
+from quayside.streaming.job import QueryChain, StreamJob, first_sightings, lacks_batch
+
+# The totals of a declaration's items of one day, or of its packages, which take a day of their own.
+_PART = "numeroident bigint, day int, row_count bigint, amount double"
+_PACKAGES_DAY = -(2**31)
 
 
 class DailyTrend(StreamJob):
@@ -27,7 +36,7 @@ class DailyTrend(StreamJob):
         super().__init__(spark, folder)
         self.trend = self.open_table(
             "trend",
-            "fechaacept date, row_count bigint, total_fob double, "
+            "fechaacept date, row_count bigint, valued_rows bigint, total_fob double, "
             "period string, average_fob double, change_from_previous double",
         )
 
@@ -80,22 +89,27 @@ class WeeklyRanking(StreamJob):
 class WeightPerPackage(StreamJob):
     """The daily weight per package of two streams: raw export rows and raw package rows.
 
-    A stream-to-stream join would keep every row and emit every pair. This job keeps totals per
-    declaration instead, and works out from them what pairs each batch adds.
+    A stream-to-stream join would keep every row and emit every pair. Here a first query drops the
+    repeats and reduces each batch to totals per declaration, so that no declaration is a hot key.
+    It hands those on to a second, ``pairing``, which keeps the declarations' totals in keyed state.
+    A batch thus reads only the state of the declarations that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.totals = self.open_table(
-            "declaration_totals",
-            "numeroident bigint, item_day date, row_count bigint, amount double, bucket int",
-            ["bucket"],
-        )
-        self.daily = self.open_table(
-            "daily_weight",
-            "fecha_aceptacion date, pairs decimal(38), total_weight double, "
-            f"total_packages double, {weights.RATIO} double",
-        )
+        self.pairing = Pairing(spark, f"{self.folder}/pairing")
+        self.daily = self.pairing.daily
+        self._handover = f"{self.folder}/handover"
+        Storage(spark).make_folder(self._handover)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery | QueryChain:
+        """With ``every``, both queries run side by side. Without, the first is awaited here."""
+        reducing = super().start(*streams, every=every)
+        parts = arriving_rows(self.spark, self._handover, _PART)
+        if every:
+            return QueryChain(reducing, self.pairing.start(parts, every=every))
+        reducing.awaitTermination()
+        return self.pairing.start(parts)
 
     def transform(self, raw_exports: DataFrame, raw_packages: DataFrame) -> DataFrame:
         items = raw_exports.select(*EXPORTS.columns, F.lit(True).alias("is_item"))
@@ -103,31 +117,58 @@ class WeightPerPackage(StreamJob):
         return first_sightings(items.unionByName(packages, allowMissingColumns=True))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """Item weights per declaration and day; package counts per declaration, without a day."""
+        """Item weights per declaration and day; package counts per declaration."""
         # Both sources write dates and ids alike, so one pass types both kinds of rows.
         count = parse_amount(trim_padding("cantidadbulto"), PACKAGES.decimal_mark)
         is_item = F.col("is_item")
         amount = F.when(is_item, F.col("pesobrutoitem")).otherwise(F.zeroifnull(count))
+        day = F.when(is_item, F.unix_date("fechaacept")).otherwise(_PACKAGES_DAY)
         return (
             accept(batch, EXPORTS)
-            .groupBy("numeroident", F.when(is_item, F.col("fechaacept")).alias("item_day"))
+            .groupBy("numeroident", day.alias("day"))
             .agg(F.count("*").alias("row_count"), F.sum(amount).alias("amount"))
-            .withColumn("bucket", id_bucket())
         )
 
-    def figures(self) -> Mapping[str, Column]:
-        return {"buckets": F.collect_set("bucket")}
+    def apply(self, batch: Staged, batch_id: int) -> None:
+        storage, target = Storage(self.spark), f"{self._handover}/{batch_id}"
+        if not storage.exists(target):
+            draft = OwnFolder(storage, self.folder, "draft")
+            batch.rows.write.parquet(draft.path)
+            storage.move(draft.path, target)
+
+    def result(self) -> DataFrame:
+        return self.pairing.result()
+
+
+class Pairing(StreamJob):
+    """The sums over each day's pairs, from a stream of item and package totals per declaration."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.daily = self.open_table(
+            "daily_weight",
+            "fecha_aceptacion date, pairs decimal(38), total_weight double, "
+            f"total_packages double, {weights.RATIO} double",
+        )
+
+    def transform(self, parts: DataFrame) -> DataFrame:
+        supply_package(self.spark)
+        return parts.groupBy("numeroident").applyInPandasWithState(
+            _new_pairs,
+            "day int, item_rows bigint, item_weight double, package_rows bigint, packages double",
+            "days array<int>, row_counts array<bigint>, amounts array<double>",
+            self.output_mode,
+            "NoTimeout",
+        )
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        day = F.date_from_unix_date("day").alias("fecha_aceptacion")
+        return batch.groupBy(day).agg(*weights.pair_sums())
 
     def apply(self, batch: Staged, batch_id: int) -> None:
-        # The daily table goes first, because it needs the totals as they were before the batch.
         if lacks_batch(self.daily, batch_id):
-            earlier = self.totals.read(batch.figures["buckets"])
-            earlier = lookup_join(earlier, batch, ["numeroident"], "left_semi")
-            added = _new_pairs(earlier, batch.rows)
-            days = _added_up(self.daily.read(), added, ["fecha_aceptacion"])
+            days = _added_up(self.daily.read(), batch.rows, ["fecha_aceptacion"])
             self.daily.replace(days.select("*", weights.weight_ratio()), batch=batch_id)
-        if lacks_batch(self.totals, batch_id):
-            self.totals.append(batch.rows, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.daily.read().select(
@@ -141,22 +182,19 @@ def _added_up(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataF
     return stored.select(*added.columns).union(added).groupBy(*keys).agg(*sums)
 
 
-def _new_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """Per day, the sums over new items with all packages, and earlier items with new packages."""
-    both = earlier.withColumn("is_new", F.lit(False)).unionByName(
-        added.withColumn("is_new", F.lit(True))
-    )
-    items = both.where("item_day IS NOT NULL").selectExpr(
-        "numeroident", "item_day", "is_new", "row_count AS item_rows", "amount AS item_weight"
-    )
-    packages = (
-        both.where("item_day IS NULL")
-        .withColumn("is_new", F.expr("explode(if(is_new, array(true, false), array(true)))"))
-        .groupBy("numeroident", "is_new")
-        .agg(F.sum("row_count").alias("package_rows"), F.sum("amount").alias("packages"))
-    )
-    return (
-        spread_join(items, packages, ["numeroident", "is_new"])
-        .groupBy(F.col("item_day").alias("fecha_aceptacion"))
-        .agg(*weights.pair_sums())
-    )
+def _new_pairs(
+    declaration: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Pair each arriving part with the declaration's totals of the other kind, then add it in."""
+    days, row_counts, amounts = state.get if state.exists else ((), (), ())
+    totals, pairs = dict(zip(days, zip(row_counts, amounts))), []
+    for chunk in chunks:
+        for day, *part in zip(*(chunk[name].tolist() for name in ("day", "row_count", "amount"))):
+            if day == _PACKAGES_DAY:
+                pairs += [(other, *items, *part) for other, items in totals.items() if other != day]
+            elif _PACKAGES_DAY in totals:
+                pairs.append((day, *part, *totals[_PACKAGES_DAY]))
+            totals[day] = [held + added for held, added in zip(totals.get(day, (0, 0.0)), part)]
+    state.update((list(totals), *map(list, zip(*totals.values()))))
+    if pairs:
+        yield pd.DataFrame(pairs)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.queries import deliveries_sql, streams_sql
 from quayside.sources.dataset import SCHEMAS
+from quayside.sources.scratch import stage
 from quayside.streaming.alerts import CompletenessAlerts, MissingPackages
 from quayside.streaming.declarations import LatestDeclarations
 from quayside.streaming.ingest import FileIngest, RowCuration, arriving_records, arriving_rows
@@ -52,7 +54,7 @@ class Feed:
         (RowCuration, [EXPORTS], ITEMS, "quarantine", deliveries_sql.CURATED_EXPORTS),
         (DailyTrend, [], ITEMS, "trend", streams_sql.DAILY_TREND),
         (WeeklyRanking, [], ITEMS, "ranking", streams_sql.WEEKLY_RANKING),
-        (WeightPerPackage, [], BOTH, "totals", streams_sql.DAILY_WEIGHT),
+        (WeightPerPackage, [], BOTH, "daily", streams_sql.DAILY_WEIGHT),
         (CompletenessAlerts, [EXPORTS], ITEMS, "alerts", streams_sql.COMPLETENESS_ALERTS),
         (LatestDeclarations, [], ITEMS, "declarations", streams_sql.LATEST_DECLARATIONS),
         (MissingPackages, [], BOTH, "alerts", streams_sql.MISSING_PACKAGES),
@@ -99,6 +101,35 @@ def test_crashes_and_batch_cuts_do_not_change_the_result(
         assert_matches_sql(job.quarantine.read(), rejects, odd_dir)
 
 
+def test_a_batch_of_weights_touches_only_its_own_declarations(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, BOTH), WeightPerPackage(spark, str(tmp_path / "job"))
+    running = job.start(*feed.streams, every="50 milliseconds")
+    try:
+        feed.add(raw_exports=[raw_item(str(n << 20), weight="6") for n in range(200)])
+        running.processAllAvailable()
+        for number in range(6):
+            feed.add(raw_packages=[raw_package(str(n << 20), "2") for n in (number, 199 - number)])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.result(), [(date(2025, 4, 1), 12, 3)])
+    batches = [each for each in running.queries[1].recentProgress if each.numInputRows]
+    assert [each.stateOperators[0].numRowsUpdated for each in batches] == [200] + [2] * 6
+
+
+def test_batches_of_versions_write_what_they_bring_into_few_folders(spark, tmp_path):
+    job = LatestDeclarations(spark, str(tmp_path))
+    for number in range(20):
+        arrival = ARRIVAL + timedelta(number // 2)
+        rows = [raw_item(str(n << 20), fob=str(number), at=arrival) for n in (1, 2)]
+        with stage(job.reduce(frame(spark, "raw_exports", rows))) as batch:
+            job.apply(batch, number)
+        *older, newest = job.declarations.current_folders()
+        assert len(older) < 6
+        assert number % 4 == 3 or pq.read_table(newest).num_rows == 2
+    assert_rows(job.result().drop("numeroident"), [(10, ARRIVAL + timedelta(9), 2, 37, 2)] * 2)
+
+
 def test_an_alert_waits_for_the_package_stream_and_old_state_is_dropped(spark, tmp_path):
     feed, job = Feed(spark, tmp_path, BOTH), MissingPackages(spark, str(tmp_path / "job"))
     day, much_later = timedelta(1), ARRIVAL + timedelta(9)
