@@ -3,39 +3,56 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import ends_inside_quotes, is_blank, split_fields
-from quayside.layouts import Layout
+from quayside.layouts import Kind, Layout
 from quayside.operators.curation import is_valid, parsed_once, type_rows
 from quayside.operators.joins import lookup_join, spread_join
 from quayside.operators.ordering import with_preceding
-from quayside.sources.files import named_fields
-from quayside.sources.scratch import stage
+from quayside.sources.files import named_fields, read_lines
+from quayside.sources.scratch import frees_scratch, stage
 
 _LINE_BLOCK_BITS = 16
 _CONTENT_KINDS = 4
 _SOUND = "surplus = 0 AND closed AND has_keys"
 
-# Fields are moved only if that makes the line this many times as likely.
-_MIN_ODDS = 20
+# An unfinished record looks at so many further lines in the first round, and then at ever more.
+_FIRST_REACH, _LONGEST_REACH = 32, 1 << 15
 
+# Likelihoods are whole thousandths of their logarithms, so that equal sums are exactly equal.
+_LOG_SCALE = 1000
 
+# Each stray separator that is assumed has to make the line twenty times as likely.
+_FAULT_COST = round(_LOG_SCALE * math.log(20))
+
+
+@frees_scratch
+def repair_files(
+    spark: SparkSession, folder: str, paths: Sequence[str], layout: Layout
+) -> DataFrame:
+    """Like ``repair_records``, for files of a folder that have been checked already."""
+    return _repaired(read_lines(spark, folder, paths, layout), layout)
+
+
+@frees_scratch
 def repair_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The raw rows of archived lines after mending broken records and shifted fields.
+    """The raw rows of a table of lines after mending broken records and shifted fields.
 
     Every line that is not blank ends up in exactly one row. ``line_id`` is the record's first
-    line, and ``repair`` tells what was done:
+    line, ``line_count`` the number of its lines, and ``repair`` tells what was done:
 
     ``intact``
         The line has the layout's number of fields.
     ``rejoined``
-        The line was incomplete, and the next one made it a full record with a valid date and id.
+        The line was incomplete, and the next ones made it a full record with a valid date and id.
     ``realigned``
-        Stray separators in one field had pushed the later ones to the right. Which field it was is
+        Stray separators in some fields had pushed the later ones to the right. Which fields is
         told from what each position holds in the intact lines: nothing, integers, decimals or text.
     ``short``, ``long``
         The line has too few or too many fields for no such reason and is read as it stands.
@@ -43,22 +60,7 @@ def repair_records(lines: DataFrame, layout: Layout) -> DataFrame:
     A line with a valid date and id of its own is never attached to the one before, even where the
     two would fit: guessing wrong would corrupt a good record.
     """
-    lines = lines.where(~is_blank(F.col("line_text")))
-    outlines = stage(_outlines(lines, layout)).rows
-    pairs = _broken_records(outlines, layout)
-    paired = stage(pairs.select(F.explode(F.array("line_id", "tail_id")).alias("line_id")))
-    single = lookup_join(outlines, paired, ["line_id"], "left_anti")
-
-    def records(rows: DataFrame, repair: str) -> DataFrame:
-        source = F.lit(layout.source_name).alias("source_name")
-        return rows.select(source, "file_name", "line_id", F.expr(repair).alias("repair"), "raw.*")
-
-    long = _realigned(single.where("surplus > 0"), _content_log_shares(lines, layout), layout)
-    return (
-        records(single.where("surplus <= 0"), "if(surplus = 0, 'intact', 'short')")
-        .union(records(long, "if(cut IS NULL, 'long', 'realigned')"))
-        .union(records(pairs, "'rejoined'"))
-    )
+    return _repaired(lines, layout)
 
 
 def with_package_dates(exports: DataFrame, packages: DataFrame) -> DataFrame:
@@ -75,6 +77,26 @@ def with_package_dates(exports: DataFrame, packages: DataFrame) -> DataFrame:
     )
 
 
+def _repaired(lines: DataFrame, layout: Layout) -> DataFrame:
+    lines = lines.where(~is_blank(F.col("line_text")))
+    outlines = stage(_outlines(lines, layout)).rows
+    rejoined = _broken_records(outlines, layout)
+    used = stage(rejoined.select(F.explode("line_ids").alias("line_id")))
+    single = lookup_join(outlines, used, ["line_id"], "left_anti")
+
+    def records(rows: DataFrame, repair: str, line_count: str = "1") -> DataFrame:
+        source = F.lit(layout.source_name).alias("source_name")
+        done = F.expr(line_count).alias("line_count"), F.expr(repair).alias("repair")
+        return rows.select(source, "file_name", "line_id", *done, "raw.*")
+
+    long = _realigned(single.where("surplus > 0"), _content_log_shares(lines, layout), layout)
+    return (
+        records(single.where("surplus <= 0"), "if(surplus = 0, 'intact', 'short')")
+        .union(records(long, "if(shifted, 'realigned', 'long')"))
+        .union(records(rejoined, "'rejoined'", "size(line_ids)"))
+    )
+
+
 def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add what can be told from a line by itself.
 
@@ -99,41 +121,111 @@ def _outlines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _broken_records(outlines: DataFrame, layout: Layout) -> DataFrame:
-    """The judged records that run from an incomplete ``line_id`` to the next line, ``tail_id``."""
-    head = F.expr("if(surplus < 0 OR NOT closed, line_text, NULL)").alias("head")
-    neighbours = with_preceding(
-        outlines,
-        ["file_name"],
-        F.col("line_id"),
-        F.shiftright("line_id", _LINE_BLOCK_BITS),
-        latest={"previous": F.struct("line_id", head)},
-    )
-    head, tail = F.col("previous.head"), F.expr("if(has_keys, NULL, line_text)")
-    # A line break inside quotes is text; one outside them was never part of the record.
-    line_break = F.when(ends_inside_quotes(head, layout.separator), "\n").otherwise("")
-    joined = neighbours.select(
+    """The sound records that run from an incomplete ``line_id`` over several ``line_ids``."""
+    pieces = stage(_pieces(outlines, layout)).rows
+    members = _record_ends(pieces, layout)
+    members = members.withColumn("line_no", F.explode(F.sequence("head", "last")))
+    gathered = members.join(pieces, ["file_name", "line_no"]).groupBy("file_name", "head")
+    piece = F.struct("line_id", "line_text", "from_outside", "from_inside")
+    gathered = gathered.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+
+    def attach(so_far: Column, piece: Column) -> Column:
+        # A line break inside quotes is text; one outside them was never part of the record.
+        line_break = F.when(so_far["inside"], "\n").otherwise("")
+        text = F.concat(so_far["text"], line_break, piece["line_text"])
+        return F.struct(text.alias("text"), _reading(so_far, piece)["inside"].alias("inside"))
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(False).alias("inside"))
+    joined = gathered.select(
         "file_name",
-        F.col("previous.line_id"),
-        F.col("line_id").alias("tail_id"),
-        F.concat(head, line_break, tail).alias("line_text"),
+        F.array_min("pieces.line_id").alias("line_id"),
+        F.col("pieces.line_id").alias("line_ids"),
+        F.aggregate("pieces", nothing, attach)["text"].alias("line_text"),
     )
-    pairs = parsed_once(_judged(stage(joined.dropna()).rows, layout)).where(_SOUND)
-    # A line that completes one record cannot also start another.
-    return pairs.join(pairs.selectExpr("tail_id AS line_id"), "line_id", "left_anti")
+    records = stage(parsed_once(_judged(stage(joined).rows, layout)).where(_SOUND)).rows
+    # A line that continues one record cannot also start another.
+    continued = records.selectExpr("explode(array_remove(line_ids, line_id)) AS line_id")
+    return records.join(continued, "line_id", "left_anti")
+
 
+def _pieces(outlines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that are not sound, with their ``line_no`` among all lines of their file.
 
-def _realigned(long: DataFrame, log_shares: list[float], layout: Layout) -> DataFrame:
-    """Read long lines anew, without the surplus fields from ``cut`` on if there is such a place."""
-    cut, fields = F.col("cut"), F.col("fields")
-    closed_up = F.concat(
-        F.slice(fields, 1, cut), F.slice(fields, cut + F.col("surplus") + 1, layout.width)
+    ``from_outside`` and ``from_inside`` tell, for either way that a line may start, how many
+    ``separators`` it has and whether it ends ``inside`` quotes.
+    """
+
+    def read(text: Column) -> Column:
+        separators = F.size(split_fields(text, layout.separator)) - 1
+        inside = ends_inside_quotes(text, layout.separator)
+        return F.struct(separators.alias("separators"), inside.alias("inside"))
+
+    line, block = F.col("line_text"), F.shiftright("line_id", _LINE_BLOCK_BITS)
+    lines = outlines.select("file_name", "line_id", "line_text", "has_keys")
+    numbering = {"line_no": F.lit(1)}
+    lines = with_preceding(lines, ["file_name"], F.col("line_id"), block, sums=numbering)
+    return lines.where(line.isNotNull()).withColumns(
+        {"from_outside": read(line), "from_inside": read(F.concat(F.lit('"'), line))}
     )
+
+
+def _reading(so_far: Column, piece: Column) -> Column:
+    return F.when(so_far["inside"], piece["from_inside"]).otherwise(piece["from_outside"])
+
+
+def _record_ends(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """For each incomplete line ``head``, the ``last`` line that brings it to full width, if any.
+
+    Only counts are followed, not text, and a bounded number of lines in each round.
+    """
+    last_key = max(field.position for field in layout.fields if field.kind in (Kind.DATE, Kind.ID))
+    state, complete = F.col("state"), layout.width - 1
+
+    def unfinished(so_far: Column) -> Column:
+        return so_far["separators"] < complete + so_far["inside"].cast("int")
+
+    def advance(so_far: Column, piece: Column) -> Column:
+        reading = _reading(so_far, piece)
+        further = reading.withField("separators", so_far["separators"] + reading["separators"])
+        is_next = unfinished(so_far) & (piece["line_no"] == so_far["last"] + 1)
+        return F.when(is_next, further.withField("last", piece["line_no"])).otherwise(so_far)
+
+    start = F.col("from_outside").withField("last", F.col("line_no")).alias("state")
+    may_start = F.col("has_keys") | (F.col("from_outside.separators") <= last_key)
+    growing = pieces.where(may_start).select("file_name", F.col("line_no").alias("head"), start)
+    growing, tails = growing.where(unfinished(state)), pieces.where("NOT has_keys")
+    ahead = F.sort_array(F.collect_list(F.struct("line_no", "from_outside", "from_inside")))
+    rounds, reach = [], _FIRST_REACH
+    while True:
+        following = F.explode(F.sequence(state["last"] + 1, state["last"] + reach))
+        met = growing.withColumn("line_no", following).join(tails, ["file_name", "line_no"])
+        met = met.groupBy("file_name", "head", "state").agg(ahead.alias("ahead"))
+        met = met.withColumns(
+            {"limit": state["last"] + reach, "state": F.aggregate("ahead", state, advance)}
+        )
+        # A record that has not reached its date and id after so many lines never will.
+        goes_on = unfinished(state) & (state["last"] == F.col("limit"))
+        goes_on &= state["separators"] >= last_key
+        rounds.append(stage(met.drop("ahead"), going_on=F.count_if(goes_on)))
+        if not rounds[-1].figures["going_on"]:
+            break
+        growing = rounds[-1].rows.where(goes_on)
+        reach = min(reach * _FIRST_REACH, _LONGEST_REACH)
+    ended = reduce(DataFrame.union, (each.rows for each in rounds))
+    ended = ended.where((state["separators"] == complete) & ~state["inside"])
+    return ended.select("file_name", "head", "state.last")
+
+
+def _realigned(long: DataFrame, log_shares: list[int], layout: Layout) -> DataFrame:
+    """Read long lines anew, each position from the field that most likely belongs there."""
+    shares = F.from_json(F.lit(str(log_shares)), "array<int>")
     split = (
         long.withColumn("fields", split_fields(F.col("line_text"), layout.separator))
-        .withColumn("cut", _first_surplus_field(F.lit(log_shares), layout))
-        .withColumn("fields", F.coalesce(closed_up, fields))
+        .withColumn("shifts", _likeliest_shifts(shares, layout))
+        .withColumn("fields", F.transform("shifts", lambda by, at: F.col("fields")[at + by]))
+        .withColumn("shifted", F.array_max("shifts") > 0)
     )
-    named = named_fields(split, layout, ["file_name", "line_id", "cut"])
+    named = named_fields(split, layout, ["file_name", "line_id", "shifted"])
     return named.withColumn("raw", F.struct(*layout.columns))
 
 
@@ -147,31 +239,48 @@ def _content(field: Column, layout: Layout) -> Column:
     )
 
 
-def _first_surplus_field(log_shares: Column, layout: Layout) -> Column:
-    """Where in a long line's ``fields`` the surplus ones begin; null if they are simply appended.
+def _likeliest_shifts(log_shares: Column, layout: Layout) -> Column:
+    """For each position of a long line, how far to the right in ``fields`` its value lies.
 
-    Going from the last position to the first, it adds up how much likelier the line becomes when
-    the position takes the shifted field, and picks the point at which that sum is greatest.
+    This is the Viterbi algorithm. The shift never falls from one position to the next, and each
+    rise is a fault. After each position, the best path to every possible shift is kept. Paths hold
+    their shifts negated, so that of equally likely ones the greatest is the one that shifts last.
     """
     surplus = F.col("surplus")
 
-    def fit(position: Column, index: Column) -> Column:
-        content = _content(F.col("fields")[index], layout)
-        return log_shares[position * _CONTENT_KINDS + content]
+    def path(score: Column, shifts: Column) -> Column:
+        return F.struct(score.alias("score"), shifts.alias("shifts"))
+
+    def faulted(so_far: Column, faults: Column | int = 1) -> Column:
+        return path(so_far["score"] - _FAULT_COST * faults, so_far["shifts"])
+
+    def widen(best: Column, level: Column) -> Column:
+        back = F.pow(F.lit(2), level).cast("int")
+        return F.transform(best, lambda own, shift: F.greatest(own, F.get(best, shift - back)))
+
+    def step(paths: Column, position: Column) -> Column:
+        def extend(so_far: Column, shift: Column) -> Column:
+            content = _content(F.col("fields")[position + shift], layout)
+            fit = log_shares[position * _CONTENT_KINDS + content]
+            return path(so_far["score"] + fit, F.array_append(so_far["shifts"], -shift))
+
+        best_up_to = F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(surplus))), paths, widen)
+        entries = F.zip_with(paths, best_up_to, lambda own, best: F.greatest(own, faulted(best)))
+        return F.transform(entries, extend)
 
-    def search(gain: Column, best: Column, cut: Column) -> Column:
-        return F.struct(gain.alias("gain"), best.alias("best"), cut.alias("cut"))
+    def start(shift: Column) -> Column:
+        return faulted(path(F.lit(0), F.array().cast("array<int>")), (shift > 0).cast("int"))
 
-    def step(so_far: Column, position: Column) -> Column:
-        gain = so_far["gain"] + fit(position, position + surplus) - fit(position, position)
-        cut = F.when(gain > so_far["best"], position).otherwise(so_far["cut"])
-        return search(gain, F.greatest(gain, so_far["best"]), cut)
+    def finish(whole: Column, shift: Column) -> Column:
+        """Fields that are merely appended are no fault, unless the line has shifted too."""
+        return faulted(whole, ((shift > 0) & (shift < surplus)).cast("int"))
 
-    start = search(F.lit(0.0), F.lit(math.log(_MIN_ODDS)), F.lit(None).cast("int"))
-    return F.aggregate(F.sequence(F.lit(layout.width - 1), F.lit(0)), start, step)["cut"]
+    starts = F.transform(F.sequence(F.lit(0), surplus), start)
+    paths = F.aggregate(F.sequence(F.lit(0), F.lit(layout.width - 1)), starts, step)
+    return F.transform(F.array_max(F.transform(paths, finish))["shifts"], lambda shift: -shift)
 
 
-def _content_log_shares(lines: DataFrame, layout: Layout) -> list[float]:
+def _content_log_shares(lines: DataFrame, layout: Layout) -> list[int]:
     """For each position in turn, the logarithm of each content's share of the intact lines."""
     split = lines.select(split_fields(F.col("line_text"), layout.separator).alias("fields"))
     intact = F.when(F.size("fields") == layout.width, F.col("fields"))
@@ -180,4 +289,5 @@ def _content_log_shares(lines: DataFrame, layout: Layout) -> list[float]:
     counts = np.ones((layout.width, _CONTENT_KINDS))
     for position, content, count in tally.count().collect():
         counts[position, content] += count
-    return np.log(counts / counts.sum(axis=1, keepdims=True)).ravel().tolist()
+    log_shares = np.log(counts / counts.sum(axis=1, keepdims=True))
+    return np.rint(_LOG_SCALE * log_shares).astype(int).ravel().tolist()

@@ -6,21 +6,27 @@ An input path names a file, or a folder that holds one large file cut into parts
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.concurrency import map_concurrently
 from quayside.functions.delimited import is_blank, split_fields, unquote, without_null_words
 from quayside.layouts import Layout
+from quayside.operators.joins import lookup_join
+from quayside.sources.scratch import stage
 from quayside.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
+SPLIT = ("file_name", "part", "offset")
+
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
 
@@ -45,12 +51,24 @@ def check_files(spark: SparkSession, paths: Iterable[str], layout: Layout) -> Fi
     """Find and log the files to skip; fail if none is left.
 
     Files are tried before the read, rather than read with ``ignoreCorruptFiles``, because that
-    option also hides a failure in the middle of a file and would load only a part of it.
+    option also hides a failure in the middle of a file and would load only a part of it. Spark
+    tasks do the trying. Only a file that fails there is looked at again here, to learn why.
     """
     paths = list(paths)
-    states = map_concurrently(spark, partial(_file_state, Storage(spark)), paths)
+    names_by_folder = defaultdict(set)
+    for folder, _, name in (path.rpartition("/") for path in paths):
+        names_by_folder[folder].add(name)
+    opened = {
+        f"{folder}/{name}"
+        for folder, names in names_by_folder.items()
+        for name in _open_in_tasks(spark, folder or ".", names)
+    }
+    doubtful = [path for path in paths if path not in opened]
+    states = map_concurrently(spark, partial(_file_state, Storage(spark)), doubtful)
+    states = dict(zip(doubtful, states))
     by_state = {"readable": [], "missing": [], "unreadable": []}
-    for path, state in zip(paths, states):
+    for path in paths:
+        state = states.get(path, "readable")
         by_state[state].append(path)
         if state != "readable":
             log.warning("%s: skipping %s file %s", layout.source_name, state, path)
@@ -91,6 +109,42 @@ def decoded_line(layout: Layout) -> Column:
     return F.decode(F.col("value").cast("binary"), layout.encoding)
 
 
+def split_lines(
+    spark: SparkSession, folder: str, paths: Sequence[str], layout: Layout
+) -> DataFrame:
+    """Each ``line_text`` of some files of a folder, with its split and a ``line_no`` rising in it.
+
+    A split is named by the ``SPLIT`` columns. Stage the result before using it twice: another scan
+    need not cut or number the same way.
+    """
+    return read_text(spark, paths).select(
+        entry_name(spark, folder).alias("file_name"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line_no"),
+        decoded_line(layout).alias("line_text"),
+    )
+
+
+def split_order() -> list[Column | str]:
+    """The order of a file's splits: parts by their numbered names, then by offset."""
+    return [F.length("part"), "part", "offset"]
+
+
+def read_lines(spark: SparkSession, folder: str, paths: Sequence[str], layout: Layout) -> DataFrame:
+    """Files as a table of ``line_id``, ``file_name`` and ``line_text``, for audits and repair.
+
+    Ids are unique, and ascend in the order of each file's lines.
+    """
+    lines = stage(split_lines(spark, folder, paths, layout)).rows
+    splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
+    # This window sees one row per split.
+    shift = F.sum("lines").over(Window.orderBy("file_name", *split_order())) - F.col("last")
+    shifts = stage(splits.select(*SPLIT, shift.alias("shift")))
+    line_id = (F.col("line_no") + F.col("shift")).alias("line_id")
+    return lookup_join(lines, shifts, SPLIT).select(line_id, "file_name", "line_text")
+
+
 def records_from_text(text: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """Turn a batch or streaming text source into one raw row per line that is not blank."""
     lines = text.where(~is_blank(F.col("value"))).withColumn("line_text", decoded_line(layout))
@@ -115,6 +169,30 @@ def field_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: without_null_words(name) for name in columns})
 
 
+def _open_in_tasks(spark: SparkSession, folder: str, names: set[str]) -> set[str]:
+    """Those of a folder's named entries from which a task could read a first block.
+
+    In whole-file mode, the JSON reader gives up at a file's first token and yields one empty row.
+    No other built-in source opens a file without reading it to its end.
+    """
+    present = names.intersection(Storage(spark).names(folder))
+    if not present:
+        return set()
+    paths = [f"{folder}/{name}".translate(_GLOB_ESCAPES) for name in present]
+    reader = spark.read.schema("unused int").options(
+        multiLine=True,
+        encoding="ISO-8859-1",
+        ignoreCorruptFiles=True,
+        ignoreMissingFiles=True,
+        recursiveFileLookup=True,
+    )
+    try:
+        return {name for (name,) in reader.json(paths).select(entry_name(spark, folder)).collect()}
+    except (Py4JJavaError, PySparkException):
+        # Spark lets no option ignore some failures, such as denied access.
+        return set()
+
+
 def _file_state(storage: Storage, path: str) -> str:
     """The first part with content decides. If a later one fails, so does the load."""
     try:

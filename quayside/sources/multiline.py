@@ -3,9 +3,10 @@
 Spark's own multi-line mode reads each file in a single task. Here files are split as usual:
 
 1. Each line is reduced to whether it ends inside quotes, once supposing that it starts outside
-   them and once inside. Chaining those answers, first within each split and then across a file's
-   splits, tells how every line really starts.
-2. A line that starts and ends outside quotes is a record by itself.
+   them and once inside. Most lines keep the state. Chaining the answers of the others, first
+   within each split and then across a file's splits, gives the stretches of quoted lines.
+2. A line that starts and ends outside quotes is a record by itself. It is cut down to the named
+   fields where it is read.
 3. Of the other lines, only the pieces of the named fields are gathered, so a quote that is never
    closed in some other field does not pull the rest of its file into one task.
 """
@@ -27,10 +28,10 @@ from quayside.functions.delimited import (
 from quayside.layouts import Layout
 from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import with_preceding
-from quayside.sources.files import check_files, decoded_line, entry_name, pick_fields, read_text
-from quayside.sources.scratch import stage
+from quayside.sources.files import SPLIT, check_files, pick_fields, split_lines, split_order
+from quayside.sources.scratch import frees_scratch, stage
 
-_SPLIT = ("file_name", "part", "offset")
+_KEEPS_STATE = "from_inside > from_outside"
 
 
 def extract_multiline(
@@ -44,57 +45,68 @@ def extract_multiline(
     return read_multiline_records(spark, folder, check.readable, layout)
 
 
+@frees_scratch
 def read_multiline_records(
     spark: SparkSession, folder: str, paths: Sequence[str], layout: Layout
 ) -> DataFrame:
     """Like ``extract_multiline``, for paths in the folder that have been checked already."""
-    part, line = F.col("_metadata.file_name"), F.col("line_text")
-    lines = read_text(spark, paths).select(
-        entry_name(spark, folder).alias("file_name"),
-        part.alias("part"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line_no"),
-        decoded_line(layout).alias("line_text"),
-    )
+    line = F.col("line_text")
     outcomes = {
         "from_outside": ends_inside_quotes(line, layout.separator),
         "from_inside": ~line.contains('"') | ends_inside_quotes(_reopened(line), layout.separator),
     }
-    # Staging fixes the splits and the line numbers, which another scan need not repeat.
-    lines = stage(lines.withColumns(outcomes)).rows
-    broken = stage(_broken_lines(lines.drop("line_text")))
-
-    whole = lookup_join(lines.where(~is_blank(line)), broken, ["line_no"], "left_anti")
-    assembled = _assemble(lookup_join(lines, broken, ["line_no"]), layout)
-    return pick_fields(whole, layout, ["file_name"]).union(assembled)
-
-
-def _broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines that start or end inside quotes, with the number of their split in its file."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    in_file = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "offset")
-
-    # Most lines keep the state as it is. A split's are collapsed into one row before the shuffle.
-    changes = lines.withColumn("line_no", F.expr("if(from_inside > from_outside, -1, line_no)"))
-    splits = (
-        _chained(changes.distinct(), in_split)
-        .groupBy(*_SPLIT)
-        .agg(*(F.max_by(name, "line_no").alias(name) for name in ("from_outside", "from_inside")))
+    lines = stage(split_lines(spark, folder, paths, layout).withColumns(outcomes)).rows
+    turns = stage(_turns(lines.drop("line_text"))).rows
+    states = ["line_no", "split_no", "starts_inside", "ends_inside"]
+    edges = turns.where("is_line AND (starts_inside OR ends_inside)").select(*states)
+    inner = turns.where("ends_inside AND line_no < holds_until").selectExpr(
+        "explode(sequence(line_no + 1, holds_until))", "split_no", "true", "true"
+    )
+    inner = stage(inner.toDF(*states))
+
+    # Only a record of three or more lines makes it necessary to look for text among all lines.
+    broken = lines.where(f"NOT {_KEEPS_STATE}").join(edges, "line_no")
+    if inner.count:
+        broken = broken.unionByName(lookup_join(lines, inner, ["line_no"]))
+    whole = pick_fields(lines.where(~is_blank(line)), layout, ["line_no", "file_name"])
+    whole = whole.join(edges.union(inner.rows), "line_no", "left_anti").drop("line_no")
+    return whole.union(_assemble(broken, layout))
+
+
+def _turns(lines: DataFrame) -> DataFrame:
+    """The state around each line that may change it, and the last line that it ``holds_until``.
+
+    The start of each split is among them, as a step that ``is_line`` is false for, which keeps the
+    state and is numbered just before the split's first line.
+    """
+    in_split = Window.partitionBy(*SPLIT).orderBy("line_no")
+    in_file = Window.partitionBy("file_name").orderBy(*split_order())
+    starts = lines.groupBy(*SPLIT).agg(
+        (F.min("line_no") - 1).alias("line_no"), F.max("line_no").alias("last_line")
+    )
+    neutral = {"from_outside": F.lit(False), "from_inside": F.lit(True), "is_line": F.lit(False)}
+    changes = lines.where(f"NOT {_KEEPS_STATE}").withColumn("is_line", F.lit(True))
+    steps = starts.withColumns(neutral).unionByName(changes, allowMissingColumns=True)
+    steps = stage(_chained(steps, in_split)).rows
+
+    splits = steps.groupBy(*SPLIT).agg(
+        *(F.max_by(name, "line_no").alias(name) for name in ("from_outside", "from_inside"))
     )
     splits = _chained(splits, in_file).select(
-        *_SPLIT,
+        *SPLIT,
         F.row_number().over(in_file).alias("split_no"),
         F.lag("from_outside", default=False).over(in_file).alias("entered_inside"),
     )
-
     ends_inside = F.expr("if(entered_inside, from_inside, from_outside)")
-    states = _chained(lookup_join(lines, stage(splits), _SPLIT), in_split).select(
+    until = F.coalesce(F.lead("line_no").over(in_split) - 1, F.max("last_line").over(in_split))
+    return steps.join(splits, list(SPLIT)).select(
         "line_no",
         "split_no",
-        F.coalesce(F.lag(ends_inside).over(in_split), "entered_inside").alias("starts_inside"),
+        "is_line",
+        F.lag(ends_inside).over(in_split).alias("starts_inside"),
         ends_inside.alias("ends_inside"),
+        until.alias("holds_until"),
     )
-    return states.where("starts_inside OR ends_inside")
 
 
 def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

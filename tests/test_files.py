@@ -14,6 +14,7 @@ from quayside.queries.files import extract_multiline_exports
 from quayside.sources.archive import LineArchive
 from quayside.sources.files import NoReadableFilesError, check_files, extract
 from quayside.sources.multiline import extract_multiline
+from quayside.sources.storage import Storage
 from tests import brute_force
 from tests.compare import assert_rows, duckdb_over
 from tests.rows import ARRIVAL, frame, write_lines
@@ -65,6 +66,15 @@ def test_missing_and_unreadable_files_are_skipped_and_reported(spark, tmp_path,
         extract(spark, paths[1:], PACKAGES)
 
 
+def test_sound_files_are_opened_only_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Storage, "try_reading", lambda storage, path: pytest.fail(path))
+    lines = {"a b+%.txt": "01042025;1", "c": "1;01042025", "d": '"open', "e/part-0": "ÿþ"}
+    for name, text in lines.items():
+        write_lines(tmp_path / name, [text] * 3)
+    paths = [str(tmp_path / name.split("/")[0]) for name in lines]
+    assert check_files(spark, paths, PACKAGES).readable == paths
+
+
 def test_a_file_that_fails_to_open_is_skipped_with_the_cause(spark, tmp_path, caplog):
     (tmp_path / "damaged.txt" / "part-0").mkdir(parents=True)
     paths = [write_lines(tmp_path / "a.txt", ["1"]), str(tmp_path / "damaged.txt")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -48,13 +49,15 @@ def test_damaged_records_come_back_exactly(spark, layout, make_row):
     assert_rows(repaired(spark, layout, lines), expected)
 
 
-def test_a_stray_separator_is_found_in_any_text_field(spark):
+def test_stray_separators_are_found_in_any_text_fields(spark):
     text_positions = (4, 10, 25, 26, 52, 63, 73)
     values = ("01042025", "7", "71222", "488,2", "4,56", "12,5", "45378120")
     fields = line(values).split(";")
     for position in text_positions:
         fields[position] = "WORD"
     damaged = [[*fields[:at], "TWO; WORDS", *fields[at + 1 :]] for at in text_positions]
+    for several in [(4, 63), (10, 26, 52), (25, 73)]:
+        damaged.append([own + "; MORE;TEXT" * (at in several) for at, own in enumerate(fields)])
     lines = [(n, "a", ";".join(each)) for n, each in enumerate(damaged + [fields] * 50)]
     assert_rows(
         repaired(spark, EXPORTS, lines).drop("line_id"),
@@ -62,6 +65,21 @@ def test_a_stray_separator_is_found_in_any_text_field(spark):
     )
 
 
+def test_a_record_is_rejoined_over_any_number_of_lines(spark):
+    rng, texts, expected = random.Random(4), [], []
+    for count in (3, 4, 7, 60):
+        values = raw_item(str(1000 + count), fob="12,5")[:-1]
+        whole = line(values)
+        cuts = sorted(rng.sample(range(2, whole.rindex(";") + 1), count - 1))
+        quoted = line(values, description='"' + "A;B\n" * (count - 1) + '"')
+        for pieces in ([whole[a:b] for a, b in pairwise([0, *cuts, None])], quoted.split("\n")):
+            expected.append((len(texts), "rejoined", *values))
+            texts += pieces
+    lines = [(number, "a", text) for number, text in enumerate([*texts, "END OF FILE"])]
+    expected.append((len(texts), "short", "END OF FILE", *[None] * 6))
+    assert_rows(repaired(spark, EXPORTS, lines), expected)
+
+
 def test_lines_that_only_seem_to_fit_are_left_alone(spark):
     lines = [
         (1, "a", "1;01042025;x"),
@@ -82,5 +100,5 @@ def test_every_line_ends_up_in_exactly_one_record(request, spark, tables):
     records = files.repair_shifted_records(spark, folder).collect()
     extracts = files_sql.EXTRACTED_EXPORTS, files_sql.EXTRACTED_PACKAGES
     lines = sum(len(duckdb_over(folder).sql(sql)) for sql in extracts)
-    assert sum(2 if record.repair == "rejoined" else 1 for record in records) == lines
+    assert sum(record.line_count for record in records) == lines
     assert len({(record.source_name, record.line_id) for record in records}) == len(records)
