@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ ASPECTS = ("unit_value", "item_weight", "weight_per_package")
 _MAX_USUAL_DEVIATION = 2.0
 _MIN_SPREAD = 0.05
 
+# Deviations alone never score more than this, and an impossible value always does.
+_IMPOSSIBLE_SCORE = 1000.0
+
 
 def anomaly_scores(facts: DataFrame, packages: DataFrame) -> DataFrame:
     """One row per declaration with its ``anomaly_score``, and the reasons for it.
@@ -28,7 +31,11 @@ def anomaly_scores(facts: DataFrame, packages: DataFrame) -> DataFrame:
     product. ``<aspect>_z`` gives it in units of the usual spread, and is null if the declaration
     has no figure above 0 to judge. The score is the Mahalanobis length of the three, so deviations
     that normally go together count for less than ones that do not. Ordinary declarations score
-    about 1.5. ``main_reason`` names the aspect that deviates most.
+    about 1.5, also where fewer than three ``aspects_judged`` are known; with none it is null.
+
+    ``impossible_rows`` counts its items and package rows with a negative value, weight or count.
+    A declaration that has any scores above all that are merely unusual. ``main_reason`` is then
+    ``impossible_value``; otherwise it names the aspect that deviates most.
     """
     declarations = stage(_with_item_deviations(facts, packages)).rows
     packing = F.log("weight") - F.log("actual_packages")
@@ -40,7 +47,7 @@ def anomaly_scores(facts: DataFrame, packages: DataFrame) -> DataFrame:
     usual = [clamp(F.col(name), _MAX_USUAL_DEVIATION) for name in ASPECTS]
     cells = list(combinations_with_replacement(range(len(ASPECTS)), 2))
     deviations = stage(
-        deviations.select("numeroident", *PAIR, *ASPECTS),
+        deviations.select("numeroident", *PAIR, *ASPECTS, "impossible_rows"),
         **{f"moment_{i}_{j}": F.avg(F.zeroifnull(usual[i] * usual[j])) for i, j in cells},
     )
     covariance = np.zeros((len(ASPECTS), len(ASPECTS)))
@@ -61,23 +68,42 @@ def _with_item_deviations(facts: DataFrame, packages: DataFrame) -> DataFrame:
         expected_growth = F.sqrt(1 + F.log(F.count(deviation)))
         return (F.when(high >= -low, high).otherwise(low) / expected_growth).alias(name)
 
-    return shipments(items, packages, *map(most_unusual, logarithms))
+    negative = F.expr("count_if(fobunitario < 0 OR pesobrutoitem < 0)").alias("negative_items")
+    negative_packages = packages.where("cantidadbulto < 0").groupBy("numeroident").count()
+    return (
+        shipments(items, packages, negative, *map(most_unusual, logarithms))
+        .join(negative_packages, "numeroident", "left")
+        .withColumn("impossible_rows", F.col("negative_items") + F.zeroifnull("count"))
+    )
 
 
 def _scored(deviations: DataFrame, covariance: np.ndarray) -> DataFrame:
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    independent = [
-        sum(F.zeroifnull(name) * float(weight) for name, weight in zip(ASPECTS, row))
-        for row in whitening
-    ]
     spreads = np.sqrt(np.diag(covariance))
     z_scores = {name: F.col(name) / float(spread) for name, spread in zip(ASPECTS, spreads)}
     largest = F.greatest(*map(F.abs, z_scores.values()))
     reason = F.coalesce(*(F.when(F.abs(z) == largest, name) for name, z in z_scores.items()))
-    return deviations.select(
+    # The length over some aspects is null if one is unknown, so the first is over all known ones.
+    places = range(len(ASPECTS))
+    subsets = (known for size in reversed(places) for known in combinations(places, size + 1))
+    length = F.coalesce(*(_length(list(known), covariance) for known in subsets))
+    unusual, impossible = clamp(F.col("length"), _IMPOSSIBLE_SCORE), F.col("impossible_rows")
+    above_all = _IMPOSSIBLE_SCORE + F.log1p(impossible) + F.zeroifnull(unusual)
+    return deviations.withColumn("length", length).select(
         "numeroident",
         *PAIR,
         *(z.alias(f"{name}_z") for name, z in z_scores.items()),
-        F.sqrt(sum(part * part for part in independent)).alias("anomaly_score"),
-        reason.alias("main_reason"),
+        sum(F.isnotnull(name).cast("int") for name in ASPECTS).alias("aspects_judged"),
+        impossible,
+        F.when(impossible > 0, above_all).otherwise(unusual).alias("anomaly_score"),
+        F.when(impossible > 0, "impossible_value").otherwise(reason).alias("main_reason"),
+    )
+
+
+def _length(known: list[int], covariance: np.ndarray) -> Column:
+    """The Mahalanobis length of some aspects, scaled to what is usual for all of them."""
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance[np.ix_(known, known)]))
+    independent = (
+        sum(F.col(ASPECTS[place]) * float(weight) for place, weight in zip(known, row))
+        for row in whitening
     )
+    return F.sqrt(sum(part**2 for part in independent) * (len(ASPECTS) / len(known)))

@@ -14,6 +14,7 @@ from quayside.operators import rankings, trends, weights
 from quayside.operators.joins import join_days_in_range, spread_join
 
 RANGE_COLUMNS = ("start_date", "end_date")
+ENDPOINTS = ("daily_trend", "weekly_ranking", "average_weight")
 
 
 def split_requests(requests: DataFrame, endpoint: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -23,12 +24,18 @@ def split_requests(requests: DataFrame, endpoint: str | None = None) -> tuple[Da
     """
     if endpoint is not None:
         requests = requests.where(F.col("endpoint") == endpoint)
-    start, end = (parse_iso_date(F.col(name)) for name in RANGE_COLUMNS)
-    reason = F.when(start.isNull(), "bad_start_date").when(end.isNull(), "bad_end_date")
-    judged = requests.withColumn("reason", reason)
-    valid = judged.where("reason IS NULL")
-    valid = valid.select("request_id", start.alias("start_date"), end.alias("end_date"))
-    return valid, judged.where("reason IS NOT NULL")
+    dates = (parse_iso_date(F.col(name)).alias(name) for name in RANGE_COLUMNS)
+    return requests.select("request_id", *dates).dropna(subset=RANGE_COLUMNS), _faulty(requests)
+
+
+def unanswerable(requests: DataFrame) -> DataFrame:
+    """The requests that none of the ``ENDPOINTS`` accepts, unchanged and with a ``reason``.
+
+    It lists, with commas, which of ``unknown_endpoint``, ``bad_start_date`` and ``bad_end_date``
+    apply.
+    """
+    known = F.col("endpoint").isin(*ENDPOINTS).eqNullSafe(True)
+    return _faulty(requests, F.when(~known, "unknown_endpoint"))
 
 
 def answer_trends(requests: DataFrame, facts: DataFrame) -> DataFrame:
@@ -62,3 +69,9 @@ def answer_weights(requests: DataFrame, facts: DataFrame, packages: DataFrame) -
     return spread_join(requests, answers, RANGE_COLUMNS, "left").select(
         "request_id", F.zeroifnull("days_used").alias("days_used"), weights.RATIO
     )
+
+
+def _faulty(requests: DataFrame, *other_faults: Column) -> DataFrame:
+    dates = (F.when(parse_iso_date(F.col(name)).isNull(), f"bad_{name}") for name in RANGE_COLUMNS)
+    reason = F.concat_ws(",", *other_faults, *dates)
+    return requests.withColumn("reason", reason).where("reason != ''")

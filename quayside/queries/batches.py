@@ -29,9 +29,8 @@ def batch_weight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that cannot be answered, unchanged and with the first date that is at fault."""
-    _, invalid = requests.split_requests(read_table(spark, data_dir, "range_requests"))
-    return invalid
+    """The requests that no endpoint can answer, unchanged and with everything that is at fault."""
+    return requests.unanswerable(read_table(spark, data_dir, "range_requests"))
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:

@@ -30,7 +30,12 @@ WEIGHT_ANSWERS = f"""
     ON fecha_aceptacion BETWEEN first_day AND last_day
     WHERE endpoint = 'average_weight' GROUP BY ALL"""
 
-INVALID_REQUESTS = f"""
-    SELECT *, if(TRY_CAST(start_date AS DATE)::VARCHAR = start_date AND length(start_date) = 10,
-        'bad_end_date', 'bad_start_date') AS reason
-    FROM range_requests ANTI JOIN ({VALID_REQUESTS}) USING (request_id)"""
+INVALID_REQUESTS = """
+    SELECT *, concat_ws(',',
+        if(endpoint IN ('daily_trend', 'weekly_ranking', 'average_weight'),
+            NULL, 'unknown_endpoint'),
+        if(TRY_CAST(start_date AS DATE)::VARCHAR = start_date AND length(start_date) = 10,
+            NULL, 'bad_start_date'),
+        if(TRY_CAST(end_date AS DATE)::VARCHAR = end_date AND length(end_date) = 10,
+            NULL, 'bad_end_date')) AS reason
+    FROM range_requests WHERE reason <> ''"""

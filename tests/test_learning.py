@@ -189,20 +189,26 @@ def test_planted_faults_get_the_highest_scores_for_the_right_reasons(spark):
         items.append(item(ident, exporter=ident % 7, fob=fob, weight=weight, code=code))
         packages.append(package(ident, weight / per_package))
     items += [item(999, fob=0, weight=0), *[item(4, exporter=4, code=1_000_000)] * 5]
+    items += [item(10, exporter=3, fob=-1, code=1_000_000), item(700, fob=0, weight=-1)]
+    packages.append(package(12, -0.001))
 
     scores = anomaly_scores(
         frame(spark, "stored_exports", items), frame(spark, "stored_packages", packages)
     )
-    ranked = sorted(scores.collect(), key=lambda row: -row.anomaly_score)
-    assert {row.numeroident: row.main_reason for row in ranked[:4]} == faults
+    ranked = sorted(scores.collect(), key=lambda row: -(row.anomaly_score or 0))
+    reasons = [(row.numeroident, row.main_reason) for row in ranked]
+    assert dict(reasons[:3]) == dict.fromkeys((10, 12, 700), "impossible_value")
+    assert dict(reasons[3:7]) == faults
     last = ranked[-1]
-    assert (last.numeroident, last.anomaly_score, last.main_reason) == (999, 0, None)
+    assert (last.numeroident, last.aspects_judged, last.anomaly_score) == (999, 0, None)
 
 
 @every_folder
-def test_every_declaration_gets_one_finite_score(request, spark, tables):
+def test_every_declaration_gets_a_finite_score_if_anything_is_known(request, spark, tables):
     folder = request.getfixturevalue(tables)
     rows = estimates.declaration_anomaly_scores(spark, folder).collect()
     ids = duckdb_over(folder).sql("SELECT DISTINCT numeroident FROM stored_exports")
     assert_rows([row[:1] for row in rows], ids.fetchall())
-    assert all(0 <= row.anomaly_score < math.inf for row in rows)
+    for row in rows:
+        known = row.aspects_judged or row.impossible_rows
+        assert 0 <= row.anomaly_score < math.inf if known else row.anomaly_score is None
