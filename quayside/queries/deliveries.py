@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.layouts import EXPORTS, LAYOUTS, PACKAGES, Layout
-from quayside.operators import curation, rankings, versions
+from quayside.operators import curation, versions
 from quayside.plans import loading, merges
+from quayside.plans.ranking_ledger import RankingLedger
 from quayside.plans.warehouse import Warehouse
 from quayside.queries.shared import for_both_sources, stocked_warehouse
 from quayside.sources.dataset import read_raw, read_stored
+from quayside.sources.scratch import scratch_folder
 
 
 def curate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +69,10 @@ def append_new_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly ranking after being kept current through each month's deliveries."""
-    warehouse = stocked_warehouse(spark, data_dir, EXPORTS)
-    warehouse.build_ranking()
-    merges.upsert_by_month(warehouse, read_raw(spark, data_dir, EXPORTS))
-    return rankings.labelled(warehouse.ranking.read())
+    ledger = RankingLedger(spark, scratch_folder(spark, "ranking"))
+    ledger.start(read_stored(spark, data_dir, EXPORTS))
+    ledger.apply_by_month(read_raw(spark, data_dir, EXPORTS))
+    return ledger.result()
 
 
 def delivery_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,11 @@ from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators import curation, rankings, versions
 from quayside.operators.facts import fact_rows
 from quayside.plans import merges
-from tests.compare import assert_rows
+from quayside.plans.loading import load_narrowed
+from quayside.plans.ranking_ledger import RankingLedger
+from quayside.plans.warehouse import Warehouse
+from quayside.sources.scratch import stage
+from tests.compare import assert_rows, executed_plan
 from tests.rows import ARRIVAL, frame, item, package, raw_item, raw_package
 
 LATER = ARRIVAL + timedelta(40)
@@ -61,6 +65,65 @@ def test_an_older_delivery_never_undoes_a_newer_one(spark, stocked):
     assert merges.upsert_declarations(stocked, frame(spark, "raw_exports", [raw_item()])) == []
 
 
+def test_the_named_models_follow_their_own_warehouse_only(spark, stocked, tmp_path):
+    def figures():
+        return spark.sql(
+            "SELECT (SELECT max(fobunitario) FROM datos_idty), "
+            "(SELECT max(average_fob) FROM v_tendencias_diarias), "
+            "(SELECT max(total_fob) FROM v_ranking_semanal)"
+        )
+
+    reopened = Warehouse(spark, stocked.folder)
+    merges.upsert_declarations(reopened, frame(spark, "raw_exports", [raw_item(fob="99")]))
+    assert_rows(figures(), [(99, 99, 99)])
+    other = Warehouse(spark, str(tmp_path / "other"))
+    other.adopt({EXPORTS: frame(spark, "stored_exports", [])})
+    merges.upsert_declarations(other, frame(spark, "raw_exports", [raw_item(fob="500")]))
+    assert_rows(figures(), [(99, 99, 99)])
+
+
+def test_only_delivered_ids_reach_the_first_aggregation(spark, stocked, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans = []
+
+    def recording(rows, **figures):
+        plans.append(executed_plan(rows))
+        return stage(rows, **figures)
+
+    monkeypatch.setattr(merges, "stage", recording)
+    merges.upsert_declarations(stocked, frame(spark, "raw_exports", [raw_item()]))
+    assert plans[-1].index("partial_max") < plans[-1].index("LeftSemi")
+
+
+@pytest.mark.parametrize(("fob", "stored_type"), [("7,0", "bigint"), ("7,5", "double")])
+def test_a_narrowed_table_widens_for_a_merge_only_if_it_must(spark, warehouse, fob, stored_type):
+    rows = [raw_item("1", fob="2"), raw_item("2", "01062024", fob="3", exporter="2,5")]
+    load_narrowed(warehouse, frame(spark, "raw_exports", rows), EXPORTS)
+    merges.upsert_declarations(warehouse, frame(spark, "raw_exports", [raw_item("1", fob=fob)]))
+    table = warehouse.table(EXPORTS)
+    assert (table.types()["fobunitario"], table.types()["pesobrutoitem"]) == (stored_type, "bigint")
+    expected = [(1, 10, float(fob.replace(",", "."))), (2, 2.5, 3)]
+    assert_rows(table.read().select("numeroident", "nro_exportador", "fobunitario"), expected)
+
+
+@pytest.mark.parametrize("crashing", ["entries", "ranking"])
+def test_a_ledger_that_stopped_ends_right_when_repeated(spark, tmp_path, crash_once, crashing):
+    ledger = RankingLedger(spark, str(tmp_path))
+    stored = [item(1, "2025-01-15"), item(1, fob=1e300), item(2, fob=3), item(3, "2024-06-05")]
+    ledger.start(frame(spark, "stored_exports", stored))
+    untouched = ledger.ranking.read([202423]).inputFiles()
+    rows = [raw_item("1", "05052025"), raw_item("1", exporter="20", fob="7", at=LATER)]
+    crash_once(getattr(ledger, crashing))
+    with pytest.raises(OSError, match="simulated"):
+        ledger.apply_by_month(frame(spark, "raw_exports", rows))
+    for _ in range(2):
+        ledger.apply_by_month(frame(spark, "raw_exports", rows))
+    expected = [("2024-23", 1, 10, 1), ("2025-13", 1, 20, 7), ("2025-13", 2, 10, 3)]
+    assert_rows(ledger.result(), expected)
+    assert ledger.entries.marks()["change"] == 2
+    assert untouched and ledger.ranking.read([202423]).inputFiles() == untouched
+
+
 def test_monthly_merges_reach_both_ends_of_the_calendar(spark, warehouse):
     warehouse.adopt({EXPORTS: frame(spark, "stored_exports", [])})
     rows = [raw_item("1", at=datetime.min), raw_item("2", at=datetime.max)]
