@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.calendar import Month
-from quayside.layouts import EXPORTS, LAYOUTS, LEGACY_EXPORTS, PACKAGES
+from quayside.layouts import EXPORTS, LAYOUTS, LEGACY_EXPORTS, PACKAGES, Layout
 from quayside.operators import quality
-from quayside.plans import merges
+from quayside.plans import compaction, merges
 from quayside.plans.refresh import find_files, refresh
 from quayside.plans.warehouse import Warehouse
 from quayside.queries import audits, batches, deliveries, estimates, files, reports, streams
 from quayside.session import build_session
 from quayside.sources.files import NoReadableFilesError, read_records
+from quayside.sources.reports import report_frame
 from quayside.sources.tables import MissingTableError
 from quayside.streaming.ingest import FileIngest, arriving_records
 
@@ -58,13 +61,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the warehouse from delimited files and account for every row."""
+    layouts, file_names = _configured_sources(options)
     report = refresh(
         spark,
         options.input,
         options.warehouse,
-        {EXPORTS.source_name: options.exports, PACKAGES.source_name: options.packages},
-        layouts=(LEGACY_EXPORTS, PACKAGES) if options.legacy else LAYOUTS,
+        file_names,
+        layouts=layouts,
+        flat=options.flat,
         multiline=options.multiline,
+        repair=options.repair,
+        narrow=options.narrow,
         expected_year=options.year,
     )
     return report.row_accounts()
@@ -116,11 +123,35 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
 def _reload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace some months of the export table with the rows of the export files."""
     warehouse = Warehouse(spark, options.warehouse)
-    found = find_files(spark, options.input, EXPORTS, options.exports)
-    merges.reload_months(warehouse, read_records(spark, found.readable, EXPORTS), options.months)
+    (layout, _), file_names = _configured_sources(options)
+    found = find_files(spark, options.input, layout, file_names[layout.source_name], options.flat)
+    merges.reload_months(warehouse, read_records(spark, found.readable, layout), options.months)
     return warehouse.stored_counts()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the small files of a curated table, and list the files that it no longer uses."""
+    table = Warehouse(spark, options.warehouse).table(_SOURCES[options.source])
+    return compaction.compact(table, options.target_mb << 20).superseded_files
+
+
+def _folders(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The folders that hold each table's current rows, and the superseded ones."""
+    warehouse = Warehouse(spark, options.warehouse)
+    listed = [
+        {"table": table.path.removeprefix(f"{warehouse.folder}/"), "state": state, "folder": folder}
+        for table in warehouse.tables()
+        for state, folders in [
+            ("current", table.current_folders()),
+            ("superseded", table.superseded_folders()),
+        ]
+        for folder in folders
+    ]
+    if not listed:
+        raise MissingTableError(f"no rows have been written to {warehouse.folder} yet")
+    return report_frame(spark, listed)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the files that have arrived in a folder since the last run, and show the ledger."""
     job = FileIngest(spark, options.landing, _SOURCES[options.source])
@@ -134,6 +165,21 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return QUERIES[options.name](spark, options.data)
 
 
+def _configured_sources(options: Namespace) -> tuple[list[Layout], dict[str, list[str] | None]]:
+    """Each source's layout and files: the defaults, then the configuration, then the options."""
+    configuration = json.loads(Path(options.config).read_text("utf-8")) if options.config else {}
+    if unknown := configuration.keys() - _SOURCES.keys():
+        raise ValueError(f"{options.config} names unknown sources {sorted(unknown)}")
+    exports = LEGACY_EXPORTS if options.legacy else EXPORTS
+    layouts, file_names = [], {}
+    for layout, named in ((exports, options.exports), (PACKAGES, options.packages)):
+        settings = dict(configuration.get(layout.source_name, {}))
+        listed = settings.pop("files", None)
+        file_names[layout.source_name] = named or listed
+        layouts.append(layout.configured(**settings))
+    return layouts, file_names
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("quayside", description="Load and analyse export declarations.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -155,10 +201,16 @@ def _parser() -> ArgumentParser:
     for sub in (refreshing, reloading):
         sub.add_argument("--input", required=True, help="folder with one subfolder per source")
         sub.add_argument("--exports", nargs="+", help="expected export files; default: all")
+        sub.add_argument("--flat", action="store_true", help="the files lie directly in --input")
+        sub.add_argument("--config", help="JSON file with each source's files and format")
+        sub.add_argument("--legacy", action="store_true", help="read exports as old loaders did")
+    reloading.set_defaults(packages=None)
     refreshing.add_argument("--packages", nargs="+", help="expected package files; default: all")
     refreshing.add_argument("--year", type=int, default=quality.EXPECTED_YEAR, help="expected year")
-    refreshing.add_argument("--legacy", action="store_true", help="read exports as old loaders did")
-    refreshing.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
+    refreshing.add_argument("--narrow", action="store_true", help="store whole numbers as integers")
+    reading = refreshing.add_mutually_exclusive_group()
+    reading.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
+    reading.add_argument("--repair", action="store_true", help="mend broken and shifted records")
     reloading.add_argument("--months", type=_month, nargs="+", required=True, help="as yyyy-MM")
 
     trend, ranking, weight = command(_trend), command(_ranking), command(_weight)
@@ -171,6 +223,11 @@ def _parser() -> ArgumentParser:
     command(_rejects)
     command(_sql).add_argument("statement")
 
+    command(_folders)
+    compacting = command(_compact)
+    compacting.add_argument("source", choices=_SOURCES)
+    compacting.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20)
+
     merging = command(_merge)
     merging.add_argument("--exports", nargs="+", help="Parquet paths of delivered item rows")
     merging.add_argument("--packages", nargs="+", help="Parquet paths of delivered package rows")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
+from typing import Any
 
 
 class Kind(Enum):
@@ -80,6 +82,15 @@ class Layout:
         """Accept ``mark`` as a decimal mark. The dot is always accepted."""
         return replace(self, decimal_mark=mark)
 
+    def configured(self, positions: Mapping[str, int] | None = None, **settings: Any) -> Layout:
+        """Move some fields, or set ``separator``, ``decimal_mark``, ``encoding`` or ``width``."""
+        positions = positions or {}
+        known = {"separator", "decimal_mark", "encoding", "width"}
+        if unknown := (positions.keys() - self.columns) | (settings.keys() - known):
+            raise ValueError(f"{self.source_name} has no field or setting {sorted(unknown)}")
+        fields = (replace(f, position=positions.get(f.name, f.position)) for f in self.fields)
+        return replace(self, fields=tuple(fields), **settings)
+
     def with_ascending_positions(self) -> Layout:
         """Bind the names, in order, to the sorted positions."""
         positions = sorted(field.position for field in self.fields)

@@ -79,22 +79,25 @@ def position_profile(lines: DataFrame, layout: Layout) -> DataFrame:
 def layout_differences(lines: DataFrame, old: Layout, new: Layout) -> DataFrame:
     """Per number column, what changes when the same lines are read with another layout.
 
-    Counts the lines that both accept, those whose filled value differs, and each one's zeros.
-    Both layouts must use the same separator and column names.
+    It counts the rows that the loads would store: the valid ones, once repeats are removed. Of
+    those, it gives the rows whose filled value differs, each layout's zeros, and the rows that
+    cease or come to be zero. Both layouts must use the same separator and column names.
     """
-    line = F.col("line_text")
-    split = lines.select(split_fields(line, new.separator).alias("fields"))
-    before = accept(named_fields(split, old, ["fields"]), old)
-    before = before.select("fields", F.struct(*old.columns).alias("old"))
-    both = accept(named_fields(before, new, ["old"]), new)
+    split = lines.select(split_fields(F.col("line_text"), new.separator).alias("fields"))
+    texts = named_fields(split, new, ["fields"])
+    texts = texts.select("fields", F.struct(*new.columns).alias("new"))
+    before = accept(named_fields(texts, old, ["new"]).distinct(), old)
+    both = accept(before.select(F.struct(*old.columns).alias("old"), "new.*"), new)
 
     def measures(name: str) -> list[Column]:
-        old_value, new_value = F.col("old")[name], F.col(name)
+        was_zero, is_zero = F.col("old")[name] == 0, F.col(name) == 0
         return [
             F.count("*").alias("total_rows"),
-            F.count_if(old_value != new_value).alias("changed_rows"),
-            F.count_if(old_value == 0).alias("old_zero_rows"),
-            F.count_if(new_value == 0).alias("new_zero_rows"),
+            F.count_if(F.col("old")[name] != F.col(name)).alias("changed_rows"),
+            F.count_if(was_zero).alias("old_zero_rows"),
+            F.count_if(is_zero).alias("new_zero_rows"),
+            F.count_if(was_zero & ~is_zero).alias("zero_to_value_rows"),
+            F.count_if(~was_zero & is_zero).alias("value_to_zero_rows"),
         ]
 
     return per_column(both, new.number_columns, measures).where("total_rows > 0")

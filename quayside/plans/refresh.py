@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.concurrency import map_concurrently
 from quayside.layouts import EXPORTS, LAYOUTS, Layout
 from quayside.operators import quality
-from quayside.plans.loading import LoadReport, curate_source
+from quayside.operators.repair import repair_files
+from quayside.plans.loading import CuratedSource, LoadReport, curate_source
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.files import FileCheck, check_files, read_records
 from quayside.sources.multiline import read_multiline_records
@@ -58,29 +59,41 @@ def refresh(
     file_names: Mapping[str, Sequence[str] | None] | None = None,
     *,
     layouts: Sequence[Layout] = LAYOUTS,
+    flat: bool = False,
     multiline: bool = False,
+    repair: bool = False,
+    narrow: bool = False,
     expected_year: int = quality.EXPECTED_YEAR,
     on_loaded: Callable[[LoadReport], None] | None = None,
 ) -> RefreshReport:
     """Rebuild the warehouse in ``output_dir`` from the files in ``input_dir/<source name>``.
 
-    ``file_names`` lists the files expected of each source; by default, all that are there. Nothing
-    is written if a source has no readable file. ``multiline`` lets quoted fields run over line
-    ends, at the cost of another pass. ``on_loaded`` hears of each source once it is stored.
+    ``layouts`` give each source's positions, separator and decimal mark, and ``file_names`` the
+    files expected of it; by default, all that are there. With ``flat``, all files lie directly in
+    ``input_dir`` and must be named. Nothing is written if a source has no readable file.
+
+    ``multiline`` lets quoted fields run over line ends. ``repair`` instead mends broken records and
+    shifted fields. Either costs further passes. ``narrow`` stores a number column as integers if
+    all its values are whole. ``on_loaded`` hears of each source once it is stored.
     """
+    if multiline and repair:
+        raise ValueError("choose either multiline or repair")
     files, sources = {}, {}
     for layout in layouts:
         source = layout.source_name
-        files[source] = find_files(spark, input_dir, layout, (file_names or {}).get(source))
+        folder = input_dir if flat else f"{input_dir}/{source}"
+        files[source] = find_files(spark, input_dir, layout, (file_names or {}).get(source), flat)
         paths = files[source].readable
         if multiline:
-            sources[layout] = read_multiline_records(spark, f"{input_dir}/{source}", paths, layout)
+            sources[layout] = read_multiline_records(spark, folder, paths, layout)
+        elif repair:
+            sources[layout] = repair_files(spark, folder, paths, layout)
         else:
             sources[layout] = read_records(spark, paths, layout)
 
     warehouse = Warehouse(spark, output_dir)
     try:
-        loads = replace_sources(warehouse, sources, on_loaded)
+        loads = replace_sources(warehouse, sources, on_loaded, narrow=narrow)
         warehouse.build_models()
         profile = report_quality(warehouse, expected_year)
     except Exception as error:
@@ -90,10 +103,16 @@ def refresh(
 
 
 def find_files(
-    spark: SparkSession, input_dir: str, layout: Layout, names: Sequence[str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    layout: Layout,
+    names: Sequence[str] | None = None,
+    flat: bool = False,
 ) -> FileCheck:
     """Check the named files in a source's input folder, or all that are there."""
-    folder = f"{input_dir}/{layout.source_name}"
+    if flat and names is None:
+        raise ValueError(f"name the files of {layout.source_name}: sources share a flat folder")
+    folder = input_dir if flat else f"{input_dir}/{layout.source_name}"
     if names is None:
         names = Storage(spark).names(folder)
     return check_files(spark, [f"{folder}/{name}" for name in names], layout)
@@ -103,11 +122,17 @@ def replace_sources(
     warehouse: Warehouse,
     sources: Mapping[Layout, DataFrame],
     on_loaded: Callable[[LoadReport], None] | None = None,
+    *,
+    narrow: bool = False,
 ) -> list[LoadReport]:
     """Curate all sources; only then discard the previous rejects and store each source in turn."""
-    curated_sources = map_concurrently(
-        warehouse.spark, lambda layout: curate_source(sources[layout], layout), sources
-    )
+
+    def curate(layout: Layout) -> CuratedSource:
+        if narrow:
+            return curate_source(sources[layout], layout.with_unrounded_codes()).narrowed()[0]
+        return curate_source(sources[layout], layout)
+
+    curated_sources = map_concurrently(warehouse.spark, curate, sources)
     loads = []
     with ExitStack() as cleanup:
         for curated in curated_sources:

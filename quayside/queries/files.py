@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.concurrency import map_concurrently
@@ -16,14 +17,16 @@ from quayside.operators.curation import MONTH_COLUMNS
 from quayside.operators.facts import in_months
 from quayside.plans import merges
 from quayside.plans.refresh import refresh, replace_sources, report_quality
-from quayside.plans.warehouse import Warehouse
+from quayside.plans.warehouse import FACTS, Warehouse
 from quayside.queries.reports import END, START
-from quayside.queries.shared import for_both_sources, restore_files, stocked_warehouse
-from quayside.sources.archive import archived_name
-from quayside.sources.dataset import read_archive
+from quayside.queries.shared import for_both_sources, model_sizes, restore_files, stocked_warehouse
+from quayside.sources.archive import archived_name, restore_together
+from quayside.sources.dataset import read_archive, read_raw
 from quayside.sources.files import extract
 from quayside.sources.multiline import extract_multiline
-from quayside.sources.scratch import scratch_folder, scratch_space
+from quayside.sources.scratch import scratch_folder, scratch_space, stage
+
+RELOADED_MONTHS = ((2025, 3), (2025, 4))
 
 
 def extract_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,33 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.row_accounts()
 
 
+def configured_folder_refresh(
+    spark: SparkSession, data_dir: str, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """Refresh from one flat folder, storing whole numbers as integers; describe what is stored."""
+    with scratch_space(spark, "input") as folder:
+        names = restore_together([read_archive(spark, data_dir, each) for each in layouts], folder)
+        output_dir = scratch_folder(spark, "warehouse")
+        report = refresh(spark, folder, output_dir, names, layouts=layouts, flat=True, narrow=True)
+    tables = {each.table_name: report.warehouse.table(each) for each in layouts}
+    numbers = {name for layout in layouts for name in layout.number_columns}
+
+    def described(table_name: str, rows: DataFrame) -> DataFrame:
+        def measures(name: str) -> list[Column]:
+            return [
+                F.lit(dict(rows.dtypes)[name]).alias("stored_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col(name) == 0).alias("zero_rows"),
+                F.sum(F.col(name).cast("double")).alias("amount"),
+            ]
+
+        columns = quality.per_column(rows, sorted(numbers.intersection(rows.columns)), measures)
+        return columns.where("row_count > 0").select(F.lit(table_name).alias("table_name"), "*")
+
+    tables[FACTS] = report.warehouse.facts
+    return reduce(DataFrame.union, (described(name, each.read()) for name, each in tables.items()))
+
+
 def files_to_daily_trend(
     spark: SparkSession, data_dir: str, start: date | str = START, end: date | str = END
 ) -> DataFrame:
@@ -97,7 +127,7 @@ def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_months(
-    spark: SparkSession, data_dir: str, months: Collection[Month] = ((2025, 3), (2025, 4))
+    spark: SparkSession, data_dir: str, months: Collection[Month] = RELOADED_MONTHS
 ) -> DataFrame:
     """Reload some months of the stored exports from the files; summarise the table by month."""
     warehouse = stocked_warehouse(spark, data_dir, EXPORTS)
@@ -117,6 +147,25 @@ def reload_months(
     )
 
 
+def models_stay_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each named model's size and sum: at first, and after a reload, a merge and an append."""
+    warehouse, sizes = stocked_warehouse(spark, data_dir, *LAYOUTS), []
+
+    def read_models() -> None:
+        sizes.append(stage(model_sizes(spark).select(F.lit(len(sizes)).alias("stage"), "*")).rows)
+
+    warehouse.build_models()
+    read_models()
+    with scratch_space(spark, "input") as folder:
+        merges.reload_months(warehouse, _extract(spark, data_dir, EXPORTS, folder), RELOADED_MONTHS)
+    read_models()
+    merges.upsert_declarations(warehouse, read_raw(spark, data_dir, EXPORTS))
+    read_models()
+    merges.append_new_packages(warehouse, read_raw(spark, data_dir, PACKAGES))
+    read_models()
+    return reduce(DataFrame.union, sizes)
+
+
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files were read, missing, unreadable or unexpected, and how ragged their lines are."""
 

@@ -95,11 +95,15 @@ MIGRATION_DIFFERENCES = sql.union_all(
     f"""
     SELECT '{name}' AS column_name, count(*) AS total_rows,
         count(*) FILTER (was <> now) AS changed_rows, count(*) FILTER (was = 0) AS old_zero_rows,
-        count(*) FILTER (now = 0) AS new_zero_rows
+        count(*) FILTER (now = 0) AS new_zero_rows,
+        count(*) FILTER (was = 0 AND now <> 0) AS zero_to_value_rows,
+        count(*) FILTER (was <> 0 AND now = 0) AS value_to_zero_rows
     FROM (
         SELECT coalesce({read(f"replace(fields[{old + 1}], ',', '?')")}, 0) AS was,
             coalesce({read(f"fields[{new + 1}]")}, 0) AS now
-        FROM ({_ITEM_VALUES})
+        FROM (
+            SELECT DISTINCT ON (list_select(fields, [1, 2, 25, 29, 65, 66, 67])) fields
+            FROM ({_ITEM_VALUES}))
         WHERE {sql.as_date("fields[1]")} IS NOT NULL AND {sql.as_id("fields[2]")} IS NOT NULL)
     HAVING count(*) > 0"""
     for name, read, old, new in [
@@ -123,6 +127,60 @@ RELOADED_MONTHS = f"""
         WHERE last_day(fechaacept) NOT IN (SELECT last_day(fechaacept) FROM fresh))
     GROUP BY ALL"""
 
+_SIZES_BY_STAGE = sql.union_all(
+    f"SELECT {stage} AS stage, * FROM ({sql.model_sizes(f'FROM {items}', f'FROM {packages}')})"
+    for stage, items, packages in [
+        (0, "stored_exports", "stored_packages"),
+        (1, "reloaded", "stored_packages"),
+        (2, "merged", "stored_packages"),
+        (3, "merged", "extended"),
+    ]
+)
+
+MODEL_SIZES_AFTER_EACH_LOAD = f"""
+    WITH fresh AS MATERIALIZED (
+        FROM ({LOADED_ITEMS}) WHERE fechaacept BETWEEN '2025-03-01' AND '2025-04-30'),
+    reloaded AS MATERIALIZED (
+        FROM fresh UNION ALL BY NAME FROM stored_exports
+        WHERE last_day(fechaacept) NOT IN (SELECT last_day(fechaacept) FROM fresh)),
+    latest AS MATERIALIZED (SELECT {sql.ITEM} FROM ({sql.LATEST_ITEMS})),
+    merged AS MATERIALIZED (
+        FROM latest UNION ALL BY NAME FROM reloaded ANTI JOIN latest USING (numeroident)),
+    extended AS (
+        FROM stored_packages UNION ALL (({sql.CURATED_PACKAGES}) EXCEPT FROM stored_packages))
+    {_SIZES_BY_STAGE}"""
+
+_NARROWEST = """if(every(value = floor(value)) AND count(TRY_CAST(value AS BIGINT)) = count(*),
+    'bigint', 'double')"""
+
+
+def _stored_column(table: str, name: str, value: str, typed: str, kind: str = _NARROWEST) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, '{name}' AS column_name, {kind} AS stored_type,
+            count(*) AS row_count, count(*) FILTER (value = 0) AS zero_rows,
+            sum(value::DOUBLE) AS amount
+        FROM (SELECT coalesce({value}, 0) AS value FROM {typed} WHERE {sql.VALID})
+        HAVING count(*) > 0"""
+
+
+_STORED_COLUMNS = sql.union_all(
+    [
+        *(
+            _stored_column("exportaciones", name, sql.as_amount(f"raw.{name}"), "items")
+            for name in sql.ITEM_COLUMNS[2:]
+        ),
+        _stored_column("bultos_exportaciones", "cantidadbulto", "cantidadbulto", "packages"),
+        _stored_column("datos_idty", "nro_exportador", "nro_exportador", "items", "'bigint'"),
+        _stored_column("datos_idty", "codigoarancel", "codigoarancel", "items", "'bigint'"),
+        _stored_column("datos_idty", "fobunitario", "fobunitario", "items", "'double'"),
+        _stored_column("datos_idty", "pesobrutoitem", "pesobrutoitem", "items", "'double'"),
+    ]
+)
+
+NARROWED_COLUMNS = f"""
+    WITH items AS MATERIALIZED ({TYPED_ITEMS}), packages AS MATERIALIZED ({TYPED_PACKAGES})
+    {_STORED_COLUMNS}"""
+
 FILE_STATES = sql.union_all(
     [_file_states("export_lines", "exportaciones", 67), _file_states("package_lines", "bultos", 5)]
 )

@@ -8,20 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.layouts import EXPORTS, LAYOUTS
 from quayside.operators import exporters, rankings, rollup, tariffs, trends, weights
-from quayside.plans import warehouse as models
-from quayside.queries.shared import stocked_warehouse
+from quayside.queries.shared import model_sizes, stocked_warehouse
 from quayside.sources.dataset import read_stored, stored_tables
 
 START = date(2025, 4, 1)
 END = date(2025, 4, 30)
 
-_MODEL_AMOUNTS = {
-    models.FACTS: "fobunitario",
-    models.DAILY_TREND: "average_fob",
-    models.WEEKLY_RANKING: "total_fob",
-    models.DAILY_WEIGHT: weights.RATIO,
-}
-
 
 def daily_fob_trend(
     spark: SparkSession, data_dir: str, start: date | str = START, end: date | str = END
@@ -64,13 +56,7 @@ def daily_weight_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_analytical_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table and the three views, then query each by name for its size and sum."""
     stocked_warehouse(spark, data_dir, *LAYOUTS).build_models()
-    return spark.sql(
-        " UNION ALL ".join(
-            f"SELECT '{name}' AS model_name, count(*) AS row_count, sum({amount}) AS amount "
-            f"FROM {name}"
-            for name, amount in _MODEL_AMOUNTS.items()
-        )
-    )
+    return model_sizes(spark)
 
 
 def weekly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,15 +32,7 @@ AVERAGE_WEIGHT_NO_FANOUT = f"""
     SELECT avg(average_weight_per_bulto) AS average_weight_per_bulto
     FROM ({DAILY_WEIGHT_NO_FANOUT}) WHERE fecha_aceptacion {sql.APRIL}"""
 
-MODEL_SIZES = sql.union_all(
-    f"SELECT '{name}' AS model_name, count(*) AS row_count, sum({amount}) AS amount FROM ({rows})"
-    for name, amount, rows in [
-        ("datos_idty", "fobunitario", sql.STORED_ITEMS),
-        ("v_tendencias_diarias", "average_fob", FULL_TREND),
-        ("v_ranking_semanal", "total_fob", FULL_RANKING),
-        ("v_peso_promedio_bulto", "average_weight_per_bulto", DAILY_WEIGHT),
-    ]
-)
+MODEL_SIZES = sql.model_sizes(sql.STORED_ITEMS, sql.STORED_PACKAGES)
 
 RANK_MOVEMENT = f"""
     WITH ranked AS (SELECT *, dense_rank() OVER (ORDER BY week) AS week_no FROM ({FULL_RANKING}))

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.concurrency import map_concurrently
 from quayside.layouts import LAYOUTS, Layout
-from quayside.plans.warehouse import Warehouse
+from quayside.operators import weights
+from quayside.plans.warehouse import DAILY_TREND, DAILY_WEIGHT, FACTS, WEEKLY_RANKING, Warehouse
 from quayside.sources.dataset import read_archive, read_stored
 
+_MODEL_AMOUNTS = {
+    FACTS: "fobunitario",
+    DAILY_TREND: "average_fob",
+    WEEKLY_RANKING: "total_fob",
+    DAILY_WEIGHT: weights.RATIO,
+}
+
 
 def for_both_sources(spark: SparkSession, rows_of: Callable[[Layout], DataFrame]) -> DataFrame:
     """One table from a result for the exports and one for the packages."""
@@ -33,3 +41,14 @@ def stocked_warehouse(spark: SparkSession, data_dir: str, *layouts: Layout) -> W
     warehouse = Warehouse.temporary(spark)
     warehouse.adopt({layout: read_stored(spark, data_dir, layout) for layout in layouts})
     return warehouse
+
+
+def model_sizes(spark: SparkSession) -> DataFrame:
+    """Query the fact table and each view by name, for its rows and the sum of its main figure."""
+    return spark.sql(
+        " UNION ALL ".join(
+            f"SELECT '{name}' AS model_name, count(*) AS row_count, sum({amount}) AS amount "
+            f"FROM {name}"
+            for name, amount in _MODEL_AMOUNTS.items()
+        )
+    )

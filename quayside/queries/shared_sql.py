@@ -123,6 +123,18 @@ def pair_weights(items: str, packages: str) -> str:
         GROUP BY ALL"""
 
 
+def model_sizes(items: str, packages: str) -> str:
+    return union_all(
+        f"SELECT '{name}' AS model_name, count(*) AS row_count, sum({of}) AS amount FROM ({rows})"
+        for name, of, rows in [
+            ("datos_idty", "fobunitario", items),
+            ("v_tendencias_diarias", "average_fob", trend(items)),
+            ("v_ranking_semanal", "total_fob", ranking(items)),
+            ("v_peso_promedio_bulto", "average_weight_per_bulto", pair_weights(items, packages)),
+        ]
+    )
+
+
 def april_weight(items: str, packages: str) -> str:
     return f"""
         SELECT avg(average_weight_per_bulto) AS average_weight_per_bulto

@@ -6,7 +6,9 @@ file is restored as a folder of parts, because one file may be too large for a s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,21 +39,20 @@ class LineArchive:
         A file that has no lines stays missing, and one that could not be opened comes back as an
         entry that cannot be read. Line order costs a sort, so it is kept only on request.
         """
-        spark = self.lines.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        listed = self._listed().withColumn("file", _encoded(F.col("file_name")))
-        lines = self.lines.join(listed.where("readable"), "file_name")
-        if keep_order:
-            lines = lines.orderBy("file", "line_id")
-        elif self.lines.rdd.getNumPartitions() < cores:
-            # So small an archive would be written by a few tasks, one file after the other.
-            lines = lines.repartition(cores, "file", F.shiftright("line_id", _PART_BITS))
+        _write_files(self._contents(self.readable_lines()), [self], folder, keep_order)
+        return self._complete(folder)
+
+    def _contents(self, lines: DataFrame) -> DataFrame:
         # The text sink writes a string's bytes as they are.
         content = F.encode("line_text", self.layout.encoding).cast("string")
-        lines.select("file", content.alias("value")).write.partitionBy("file").text(folder)
-
-        storage, names = Storage(spark), []
-        for _, file, readable in sorted(listed.select("due_at", "file", "readable").collect()):
+        file = _encoded(F.col("file_name"))
+        return lines.select(file.alias("file"), "line_id", content.alias("value"))
+
+    def _complete(self, folder: str) -> list[str]:
+        """Add the entries that cannot be read, and name all listed files."""
+        storage, names = Storage(self.lines.sparkSession), []
+        listed = self._listed().select("due_at", _encoded(F.col("file_name")), "readable")
+        for _, file, readable in sorted(listed.collect()):
             names.append(f"file={file}")
             if not readable:
                 storage.make_folder(f"{folder}/{names[-1]}")
@@ -61,12 +62,37 @@ class LineArchive:
         return self.catalog.where(F.col("source_name") == self.layout.source_name)
 
 
+def restore_together(archives: Sequence[LineArchive], folder: str) -> dict[str, list[str]]:
+    """Recreate the files of several sources, unlisted ones too, side by side in one new folder.
+
+    Returns the names of each source's listed files.
+    """
+    contents = []
+    for archive in archives:
+        unlisted = archive.lines.join(archive.catalog, "file_name", "left_anti")
+        contents.append(archive._contents(archive.readable_lines().unionByName(unlisted)))
+    _write_files(reduce(DataFrame.union, contents), archives, folder)
+    return {archive.layout.source_name: archive._complete(folder) for archive in archives}
+
+
 def archived_name(restored_name: Column | str) -> Column:
     """The name that a restored file has in the catalog."""
     encoded = F.regexp_replace(restored_name, "^file=", "")
     return F.url_decode(F.translate(encoded, "~", "%"))
 
 
+def _write_files(
+    lines: DataFrame, archives: Sequence[LineArchive], folder: str, keep_order: bool = False
+) -> None:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if keep_order:
+        lines = lines.orderBy("file", "line_id")
+    elif sum(archive.lines.rdd.getNumPartitions() for archive in archives) < cores:
+        # So small an archive would be written by a few tasks, one file after the other.
+        lines = lines.repartition(cores, "file", F.shiftright("line_id", _PART_BITS))
+    lines.drop("line_id").write.partitionBy("file").text(folder)
+
+
 def _encoded(file_name: Column) -> Column:
     """URL encoding with ``~`` for ``%``: no file system or path pattern gives it a meaning."""
     return F.translate(F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A")), "%", "~")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -44,6 +45,34 @@ def test_from_files_to_answers(run, tmp_path):
     assert run("sql", *warehouse, "SELECT fobunitario FROM exportaciones") == [{"fobunitario": 2.5}]
 
 
+def test_a_configured_refresh_from_a_flat_folder(run, tmp_path):
+    piped = replace(PACKAGES.configured({"cantidadbulto": 5}), separator="|")
+    write_lines(tmp_path / "items.txt", [line(raw_item(weight="6,0", exporter="1e30"))])
+    write_lines(tmp_path / "packages.txt", [line(raw_package(count="1,5"), piped)])
+    write_lines(tmp_path / "unlisted.txt", [line(raw_item("2"))])
+    packages = {"separator": "|", "decimal_mark": ",", "positions": {"cantidadbulto": 5}}
+    sources = {
+        "exportaciones": {"files": ["items.txt"]},
+        "bultos": {"files": ["packages.txt"], **packages},
+    }
+    (tmp_path / "sources.json").write_text(json.dumps(sources))
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    options = ("--flat", "--narrow", "--config", tmp_path / "sources.json")
+
+    run("refresh", "--input", tmp_path, *options, *warehouse)
+    statement = """
+        SELECT typeof(e.pesobrutoitem) AS narrow, f.nro_exportador AS exporter,
+            average_weight_per_bulto AS ratio
+        FROM exportaciones e, datos_idty f, v_peso_promedio_bulto"""
+    assert run("sql", *warehouse, statement) == [{"narrow": "bigint", "exporter": 0, "ratio": 4}]
+
+    write_parquet(tmp_path / "delivery.parquet", "raw_packages", [raw_package("2")])
+    run("merge", *warehouse, "--packages", tmp_path / "delivery.parquet")
+    assert len(run("compact", "bultos", *warehouse)) == 2
+    folders = [row for row in run("folders", *warehouse) if row["table"] == PACKAGES.table_name]
+    assert sorted(row["state"] for row in folders) == ["current", "superseded", "superseded"]
+
+
 def test_ingest_and_ready_made_queries(run, tmp_path, data_dir):
     write_lines(tmp_path / "inbox" / "a.txt", [line(raw_package(), PACKAGES)])
     folders = ("--inbox", tmp_path / "inbox", "--landing", tmp_path / "landing")

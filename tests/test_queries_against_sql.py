@@ -30,6 +30,8 @@ EQUIVALENT_SQL = {
     files.extract_exports: files_sql.EXTRACTED_EXPORTS,
     files.extract_packages: files_sql.EXTRACTED_PACKAGES,
     files.full_refresh: files_sql.ROW_ACCOUNTS,
+    files.configured_folder_refresh: files_sql.NARROWED_COLUMNS,
+    files.models_stay_current: files_sql.MODEL_SIZES_AFTER_EACH_LOAD,
     files.files_to_daily_trend: files_sql.DAILY_TREND,
     files.files_to_weekly_ranking: files_sql.WEEKLY_RANKING,
     files.files_to_average_weight: files_sql.AVERAGE_WEIGHT,

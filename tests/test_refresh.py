@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from quayside.layouts import EXPORTS, PACKAGES
-from quayside.operators import curation
+from quayside.operators import curation, rankings, trends
 from quayside.plans.loading import RowCounts, load_narrowed, load_source, recover_dates
 from quayside.plans.refresh import refresh, replace_sources
 from quayside.sources.files import NoReadableFilesError
@@ -59,6 +59,15 @@ def test_unreadable_numbers_can_be_left_null(spark):
     assert_rows(kept.select("fobunitario", "nro_exportador"), [(None, None)])
 
 
+def test_means_and_ranks_pass_over_values_that_were_left_null(spark):
+    rows = [raw_item(fob="10"), raw_item(fob="?"), raw_item(day="02042025", fob="?", exporter="2")]
+    facts = curation.curate(frame(spark, "raw_exports", rows), EXPORTS, fill=None)
+    assert_rows(trends.daily_trend(facts), [("2025-04-01", 10, None), ("2025-04-02", None, None)])
+    smoothed = trends.moving_averages(facts).select("average_fob", "average_7d", "rows_28d")
+    assert_rows(smoothed, [(10, 10, 2), (None, 10, 3)])
+    assert_rows(rankings.weekly_ranking(facts), [("2025-13", 1, 10, 10), ("2025-13", 2, 2, None)])
+
+
 def test_curated_rows_can_be_used_twice_in_one_query(spark):
     raw = frame(spark, "raw_exports", [raw_item("1"), raw_item("2")])
     curated = curation.curate(raw, EXPORTS)
@@ -117,6 +126,17 @@ def test_line_breaks_in_quotes_are_optional(spark, warehouse, tmp_path, multilin
     assert warehouse.quarantine.read().count() == rejects
 
 
+def test_a_refresh_can_repair_records_across_splits(spark, warehouse, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    descriptions = ["GOODS"] * 30 + ["ONE\nTWO\nTHREE", "NUTS;BOLTS"] * 3
+    lines = [line(raw_item(str(n), fob="7,5"), description=d) for n, d in enumerate(descriptions)]
+    write_lines(tmp_path / "exportaciones" / "a.txt", lines)
+    refresh(spark, str(tmp_path), warehouse.folder, layouts=[EXPORTS], repair=True)
+    facts = warehouse.facts.read().select("numeroident", "fobunitario")
+    assert_rows(facts, [(number, 7.5) for number in range(36)])
+    assert warehouse.quarantine.read().isEmpty()
+
+
 def test_a_refresh_that_stopped_can_be_run_again(spark, warehouse, input_dir, crash_once, caplog):
     old_items = frame(spark, "stored_exports", [item(99, "2020-01-01")])
     warehouse.adopt({EXPORTS: old_items, PACKAGES: frame(spark, "stored_packages", [package(99)])})

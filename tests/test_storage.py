@@ -4,8 +4,10 @@ import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from quayside.plans import compaction
 from quayside.sources import scratch, tables
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.tables import MissingTableError, Table
@@ -63,15 +65,71 @@ def test_appended_rows_may_add_columns_but_not_drop_or_retype_them(spark, table)
 
 def test_a_writer_removes_only_its_own_superseded_folders(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "GRACE_VERSIONS", 1)
-    (from_earlier_run,) = Path(table.path).glob("load=*")
+    (from_earlier_run,) = Path(table.path).glob("_loads/*")
     writer = Table(spark, table.path, ["part"])
     for value in "wxyz":
         writer.replace(frame(spark, SCHEMA, [(1, value)]))
     assert from_earlier_run.exists()
-    assert len(list(Path(table.path).glob("load=*"))) == 3
+    assert len(list(Path(table.path).glob("_loads/*"))) == 3
     assert_rows(table.read(), [(1, "z")])
 
 
+def test_a_plain_read_of_the_folder_cannot_mix_old_and_new_loads(spark, table):
+    table.replace(table.read())
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+    assert spark.read.schema(SCHEMA).parquet(table.path, recursiveFileLookup=True).isEmpty()
+    assert spark.read.parquet(*table.current_folders()).count() == 3
+
+
+def test_compacting_appends_keep_few_loads_and_every_row(spark, tmp_path):
+    table, loads = Table(spark, str(tmp_path)), []
+    for number in range(17):
+        table.append_compacting(spark.range(number, number + 1, 1, 1))
+        loads.append(len(table.current_folders()))
+    assert loads == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
+    assert_rows(table.read(), zip(range(17)))
+
+
+def test_a_compaction_that_stopped_is_repeated_without_changing_a_row(spark, table, crash_once):
+    table.append(frame(spark, SCHEMA, [(1, "a")] * 6).repartition(3), rebalance=False)
+    rows, crowded = table.read().collect(), table.read([1]).inputFiles()
+    untouched = set(table.read([2, 12]).inputFiles())
+    crash_once(table)
+    with pytest.raises(OSError, match="simulated"):
+        compaction.compact(table)
+    assert_rows(table.read(), rows)
+
+    superseded = compaction.compact(table).superseded_files.collect()
+    assert_rows(table.read(), rows)
+    assert {Path(file.path).name for file in superseded} == {Path(uri).name for uri in crowded}
+    assert len(table.read([1]).inputFiles()) == 1
+    assert set(table.read([2, 12]).inputFiles()) == untouched
+    assert compaction.compact(table).superseded_files.isEmpty()
+
+
+def test_a_large_partition_is_compacted_into_files_of_the_target_size(spark, table):
+    many = spark.range(0, 800, 1, 8).selectExpr("7 AS part", "'same' AS value")
+    table.append(many, rebalance=False)
+    size = compaction.data_files(table).where("part = 7").agg(F.sum("length")).first()[0]
+    compaction.compact(table, size // 3 + 1)
+    assert len(table.read([7]).inputFiles()) == 3 and table.read([7]).count() == 800
+
+
+def test_a_function_can_free_all_that_it_staged_but_its_result(spark):
+    folders = []
+
+    @scratch.frees_scratch
+    def doubled(rows):
+        staged = scratch.stage(rows)
+        folders.append(Path(staged.folder.path.removeprefix("file:")))
+        return staged.rows.selectExpr("id * 2")
+
+    outside = scratch.stage(spark.range(3))
+    assert_rows(doubled(outside.rows), [(0,), (2,), (4,)])
+    assert not folders[0].exists() and outside.rows.count() == 3
+
+
 def test_the_quarantine_returns_any_text_unchanged(spark, tmp_path):
     # Made-up text with every character that delimited files give a meaning.
     alphabet = ['"', ";", "\n", "\r", "\\", " ", "Ñ", "\0", "#"]
