@@ -17,7 +17,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's labelled languages, or have no letters."""
+    """Drop the documents that have no letters or are in none of the corpus's languages."""
     model = language.train(read_table(spark, sf_dir))
     return language.accepted_documents(docs.select(*COLUMNS), model)
 
