@@ -106,7 +106,7 @@ def _count_bits(counted: DataFrame, table_size: int) -> np.ndarray:
 
 
 def _train_mixer(counted: Staged, table: np.ndarray) -> Mixer:
-    """Learn from all events. A frequent one comes up in several turns, each of at most mean weight."""
+    """Learn from all events. A frequent one comes up in several turns of at most mean weight."""
     mean = counted.figures["total"] / counted.count
     shards = math.ceil(counted.count / _EVENTS_PER_SHARD)
     shared = counted.rows.sparkSession.sparkContext.broadcast(table)

@@ -163,13 +163,12 @@ def _scan(shard: DataFrame, window: int, earlier: Column) -> Column:
         for row, span in shared.value.occurrences(words.hashes()):
             found[row].append(span)
         found = [_merged(spans) for spans in found]
-        cuts = [[words.span(row, *span[:2]) for span in spans] for row, spans in enumerate(found)]
         return {
             "n_words": words.counts,
             "n_hit": [sum(span.stop - span.first for span in spans) for spans in found],
             "item_ids": [sorted({item for s in spans for item in s.item_ids}) for spans in found],
             "spans": found,
-            "clean_text": [texts.without(row, cut) if cut else None for row, cut in enumerate(cuts)],
+            "clean_text": texts.without(words, found),
         }
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.

@@ -125,7 +125,7 @@ def settle(rows: DataFrame, **figures: Column) -> Staged:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key: leave out rows without one, and keep one row of a repeated id.
 
-    That is the greatest row, comparing column by column. Only repeated ids have their rows compared.
+    That is the row with the greatest text; of several, always the same one.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     repeated = settle(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
@@ -133,8 +133,15 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         repeated.release()
         return docs
     rivals = lookup_join(docs, repeated, ["doc_id"], "left_semi")
-    chosen = rivals.groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row"))
-    return chosen.select("row.*").unionByName(lookup_join(docs, repeated, ["doc_id"], "left_anti"))
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
+    chosen = rivals.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+    return chosen.union(without_ids(docs, repeated))
+
+
+def without_ids(docs: DataFrame, ids: Staged) -> DataFrame:
+    """The rows whose ``doc_id`` is not among the ids, with their columns in the same order."""
+    kept = lookup_join(docs, ids, ["doc_id"], "left_anti")
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -6,7 +6,7 @@ Words are compared by 64-bit hashes, so two different words are confused once in
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,11 +74,20 @@ class Texts:
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> Slices:
         return Slices(self.data, starts, ends, np.searchsorted(starts, self.bounds))
 
-    def without(self, row: int, spans: Iterable[tuple[int, int]]) -> str:
-        """One text with a mark of omission in place of each of some ascending byte ranges."""
-        edges = [self.bounds[row], *(edge for span in spans for edge in span), self.bounds[row + 1]]
-        kept = (self.data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        return OMISSION.encode().join(kept).decode(errors="replace")
+    def without(self, words: Slices, spans: Iterable[Sequence[Sequence]]) -> list[str | None]:
+        """Each text with a mark in place of each of its ascending ``(first, stop)`` spans of words.
+
+        A text without spans gives None, which spares copying it.
+        """
+        remainders = []
+        for row, own in enumerate(spans):
+            parts, done, offset = [], self.bounds[row], words.bounds[row]
+            for first, stop, *_ in own:
+                parts += [self.data[done : words.starts[offset + first]], OMISSION.encode()]
+                done = words.ends[offset + stop - 1]
+            parts.append(self.data[done : self.bounds[row + 1]])
+            remainders.append(b"".join(parts).decode(errors="replace") if own else None)
+        return remainders
 
 
 @dataclass(frozen=True)
@@ -98,10 +107,6 @@ class Slices:
         spans = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())
         return [self.data[start:end] for start, end in spans]
 
-    def span(self, row: int, first: int, stop: int) -> tuple[int, int]:
-        """The byte range from one text's slice ``first`` to the slice before ``stop``."""
-        return self.starts[self.bounds[row] + first], self.ends[self.bounds[row] + stop - 1]
-
     def hashes(self) -> Ragged:
         """A 64-bit hash of each slice, read eight bytes at a time."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))

@@ -108,7 +108,7 @@ def identify(
     min_confidence: float = 0.65,
     smoothing: float = 10.0,
 ) -> DataFrame:
-    """The language of each row of ``evidence``, which has a ``text``, ``host`` and ``declared`` tag.
+    """The language of each row, from its ``text``, its ``host`` and its ``declared`` tag.
 
     Returns the ``ids`` columns, the most probable ``language``, its probability ``confidence``,
     ``text_language`` (from the text alone) and ``accepted``. A text without letters, or one more

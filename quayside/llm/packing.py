@@ -63,8 +63,8 @@ def pack(
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
     A document is its token ids followed by ``end_id``; ``doc_tokens`` counts both, and a null or
-    empty text is that id alone. A piece holds ``length`` of them from ``start`` on, as little-endian
-    32-bit integers in ``ids``, and lies at ``offset`` in the sequence ``sequence_id``.
+    empty text is that id alone. A piece holds ``length`` of them from ``start`` on, as
+    little-endian 32-bit integers in ``ids``, and lies at ``offset`` in sequence ``sequence_id``.
 
     Reading the sequences by ascending id gives the documents by ascending ``doc_id``. Every row is
     packed: those without an id come first, and those that share one are ordered by their text.

@@ -299,11 +299,10 @@ def _cut(column: pa.Array, found: pa.ListArray) -> frames.Columns:
     spans: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
     for row, first, stop in zip(rows, begins - words.bounds[rows], ends - words.bounds[rows]):
         spans[row].append((int(first), int(stop)))
-    cuts = [[words.span(row, *span) for span in own] for row, own in enumerate(spans)]
     return {
         "n_words": words.counts,
         "n_removed": [sum(stop - first for first, stop in own) for own in spans],
         "spans": spans,
         "source_ids": [sorted(set(own.tolist())) for own in sources],
-        "clean_text": [texts.without(row, cut) if cut else None for row, cut in enumerate(cuts)],
+        "clean_text": texts.without(words, spans),
     }

@@ -1,7 +1,7 @@
 """Mergeable quantile sketches with a relative error bound (DDSketch; Masson et al., VLDB 2019).
 
 A sketch is a table of counts per logarithmic ``bucket``. Sketches merge by adding counts, so the
-result does not depend on how the rows were partitioned, and yesterday's sketches merge with today's.
+result does not depend on how the rows were partitioned, and stored sketches merge with new ones.
 Values from ``SMALLEST`` to a billion need fewer than 2,000 buckets.
 """
 

@@ -164,7 +164,7 @@ def _candidates(text: str) -> Iterator[tuple[re.Match, str]]:
 
 
 def _trials(text: str) -> Iterator[tuple[str, str, bool]]:
-    """``(string, encoding, is decoy)`` for each candidate, and for a decoy if there is enough text."""
+    """``(string, encoding, is decoy)`` for each candidate and, given enough text, its decoy."""
     candidates, parts, places, done, kept = list(_candidates(text)), [], [], 0, 0
     for run, _ in candidates:
         parts.append(text[done : run.start()])

@@ -28,7 +28,7 @@ _FAN_IN = 64
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Broadcast a ``tokenizers`` JSON file: a URI, a local path, or a name in ``$TOKENIZER_DIR``."""
+    """Broadcast a ``tokenizers`` JSON file: a URI, a path, or a name in ``$TOKENIZER_DIR``."""
     if "://" in path:
         definition = Storage(spark).read_text(path)
     else:
@@ -86,7 +86,8 @@ def _frequent_lengths(docs: DataFrame, definition: Broadcast[str], entries: int)
     while width > 1:
         summaries = frames.map_partitions(summaries.repartition(width), merge, _SUMMARY)
         width //= _FAN_IN
-    found = frames.map_partitions(summaries.repartition(1), encode, "key long, length int").toArrow()
+    found = frames.map_partitions(summaries.repartition(1), encode, "key long, length int")
+    found = found.toArrow()
     return SlotTable.of(found["key"].to_numpy()[::-1], found["length"].to_numpy()[::-1])
 
 

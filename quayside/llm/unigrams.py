@@ -28,16 +28,16 @@ def score(
 ) -> DataFrame:
     """Score each row of ``docs`` by the token counts of all ``training`` texts.
 
-    Tokens are the runs between ASCII white space, with A to Z lower-cased, and then one for the end;
-    a null or empty text has only that. Returns the columns ``keep``, ``n_tokens``, ``n_known``
-    (those seen in training), ``train_tokens`` and ``log10_probability``. All unseen tokens share
-    one further entry of the vocabulary. ``broadcast_words`` affects only the speed.
+    Tokens are the runs between ASCII white space, with A to Z lower-cased, and one for the end; a
+    null or empty text has only that. Returns the columns ``keep``, ``n_tokens``, ``n_known`` (those
+    seen in training), ``train_tokens`` and ``log10_probability``. All unseen tokens share one
+    further entry of the vocabulary. ``broadcast_words`` affects only the speed.
     """
     spark = docs.sparkSession
     counts = frames.key_counts(training, lambda texts: _tokens(texts).values)
     with frames.settle(counts, total=F.zeroifnull(F.sum("count"))) as vocabulary:
-        top = vocabulary.rows.where(F.col("count") >= _least_count(vocabulary.rows, broadcast_words))
-        top = top.toArrow().sort_by("count")
+        least = _least_count(vocabulary.rows, broadcast_words)
+        top = vocabulary.rows.where(F.col("count") >= least).toArrow().sort_by("count")
         table = SlotTable.of(top["key"].to_numpy(), np.log10(top["count"].to_numpy() + 1.0))
         frequent = spark.sparkContext.broadcast(table)
 

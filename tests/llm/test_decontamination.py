@@ -99,9 +99,9 @@ def test_the_query_equals_brute_force(spark, tmp_path):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 30])
 def test_spans_are_cut_out_however_the_benchmark_is_sharded(spark, shard_bytes):
     items = [(1, "one two three four"), (2, "three four five six"), (3, "seven eight nine")]
-    texts = ["Ä b c d e f g h. One two three four five; i j seven eight nine!", "one two three", None]
+    text = "Ä b c d e f g h. One two three four five; i j seven eight nine!"
     marked = mark_contamination(
-        documents(spark, [*texts, texts[0]]),
+        documents(spark, [text, "one two three", None, text]),
         frame(spark, "benchmark", items),
         window=3,
         max_coverage=0.5,

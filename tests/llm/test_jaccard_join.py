@@ -41,7 +41,8 @@ def difficult_texts(seed):
     draw, texts = random.Random(seed), []
     for size in (3, 8, 17, 33, 66, 70, 131, 260):
         original = words(size, (seed, size))
-        texts += [edited(original, draw.randint(0, 1 + size // 30), draw.random()) for _ in range(9)]
+        for _ in range(9):
+            texts.append(edited(original, draw.randint(0, 1 + size // 30), draw.random()))
         texts += [original[: size - cut] for cut in range(0, size // 3, 1 + size // 20)]
     river, opening = words(400, (seed, "river")), words(60, (seed, "opening"))
     texts += [river[start : start + 100] for start in range(0, 300, 7)]

@@ -59,14 +59,14 @@ def test_origin_settles_a_doubtful_text_but_not_a_clear_one(spark, model):
 def test_the_posterior_follows_from_the_other_texts_level_by_level(spark, model):
     hosts = ["a.x.org", "a.x.org", "a.x.org", "b.x.org", "c.y.org", "d.z.net", "d.z.net"]
     texts = [AMBIGUOUS, *(prose(3, i, lang) for i, lang in enumerate(["de", "fr", "en"] * 2))]
-    docs = frame(spark, "documents", [(i, t, None, h) for i, (t, h) in enumerate(zip(texts, hosts))])
+    docs = frame(spark, "documents", [(i, texts[i], None, host) for i, host in enumerate(hosts)])
     found = language.identify(language.document_evidence(docs), model, ["doc_id"], smoothing=2.0)
     shares = model.shares(pa.array(texts))
     for row in found.collect():
         prior, labels = np.full(4, 1 / 4), hosts[row.doc_id].split(".")
         for depth in range(4):
             ending = ".".join(labels[3 - depth :])
-            others = [i for i, host in enumerate(hosts) if host.endswith(ending) and i != row.doc_id]
+            others = [i for i, h in enumerate(hosts) if h.endswith(ending) and i != row.doc_id]
             prior = (shares[others].sum(axis=0) + 2 * prior) / (len(others) + 2)
         posterior = shares[row.doc_id] * prior
         assert row.confidence == pytest.approx(posterior.max() / posterior.sum())

@@ -81,7 +81,8 @@ def test_near_copies_are_cut_and_the_first_copy_and_clean_texts_stay(spark, tmp_
         " ".join(words(80, "refrain") * 3),
         None,
     ]
-    result = by_id(queries.repeated_passages(spark, write_tables(tmp_path, documents=rows_of(texts))))
+    data_dir = write_tables(tmp_path, documents=rows_of(texts))
+    result = by_id(queries.repeated_passages(spark, data_dir))
     first, quoting, near, clean = result[0], result[1], result[2:12], result[12:]
     assert (first.n_removed, first.clean_text) == (0, texts[0])
     assert quoting[1:] == (54, 51, [(2, 53)], [0], "Before É: […]! After.")

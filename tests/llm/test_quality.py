@@ -48,7 +48,8 @@ def test_the_measures_equal_brute_force(spark, tmp_path):
         " ".join(distinct[:45] + distinct[:15]),
         " ".join(distinct[:44] + distinct[:15]),
     ]
-    result = by_id(queries.quality_verdicts(spark, write_tables(tmp_path, documents=rows_of(texts))))
+    data_dir = write_tables(tmp_path, documents=rows_of(texts))
+    result = by_id(queries.quality_verdicts(spark, data_dir))
     assert [row[1:7] for row in result] == list(map(plain_measures, texts))
     assert [row.base_failed for row in result[-4:]] == [True, False, False, True]
     assert not any(row.kept and row.base_failed for row in result)

@@ -78,7 +78,8 @@ def test_random_strings_are_seldom_rejected(encoding, length):
 
 def test_each_test_rejects_its_own_kind_of_order():
     assert randomness.symbol_uniformity([1, 9, 4] * 10, 16) < 1e-6
-    assert randomness.class_uniformity("someordinarylowercasewords", randomness.ENCODINGS["base62"]) < 1e-6
+    alphabet = randomness.ENCODINGS["base62"]
+    assert randomness.class_uniformity("someordinarylowercasewords", alphabet) < 1e-6
     assert randomness.runs([0, 15, 1, 14, 2, 13] * 6, 16) < 1e-6
     assert randomness.serial_correlation(list(range(62))) < 1e-6
     assert randomness.infer_encoding("00ff") == "hex" and randomness.infer_encoding("a+-") is None

@@ -18,7 +18,8 @@ FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0   　'.,!?:é×ß漢😀²_\x00",
     *("  ", "'s", "'ll", "the", "A", "42", "<|endoftext|>", "<|", "é"),
 ]
-tricky = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
+fragments = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+tricky = st.lists(fragments, max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
