@@ -8,7 +8,8 @@ The signatures are those of ``kernels.partitions``. The join has five steps:
    lengths of the posting lists.
 3. Verify each set against its hub, the most central set on the lists that it probes. Sets that are
    linked to the same hub are connected already, so a group of n near copies costs n comparisons.
-4. Verify all other candidates, block against block, so that no task holds a whole group.
+4. Pool the sets whose hubs lead to the same place into blocks of bounded size, and verify all
+   other candidates block against block, so that no task holds a whole group.
 5. Label the connected components of the links.
 
 No list or candidate is ever dropped: the components are those of comparing all pairs.
@@ -39,8 +40,8 @@ from quayside.sources.scratch import Staged
 BLOCK_SHINGLES = 1 << 16
 
 _FINGERPRINT = ["sum", "mixed_sum"]
-_FAMILY = ["hub", "linked"]
-_BLOCK = [*_FAMILY, "part"]
+_POOL = ["pool", "connected"]
+_BLOCK = ["weight", *_POOL, "part"]
 
 
 def near_duplicate_groups(
@@ -151,8 +152,9 @@ def _links(sets: DataFrame, scheme: Scheme) -> Staged:
 
         lookups = scratch.enter_context(_plan_lookups(sets, scheme)).rows
         members = keep(_verify_hubs(sets, lookups, scheme)).rows
-        placed = keep(_into_blocks(members))
-        by_block = lookup_join(lookups, placed, ["node"]).groupBy("list", *_BLOCK)
+        roots = smallest_reachable(keep(members.selectExpr("node AS a", "hub AS b")))
+        placed = keep(_into_blocks(keep(members.join(roots, "node")).rows))
+        by_block = lookups.join(placed.rows, "node").groupBy("list", *_BLOCK)
         by_block = keep(by_block.agg(*(F.bool_or(n).alias(n) for n in ("probes", "indexed"))))
         tiles = keep(_candidate_tiles(by_block.rows)).rows
         spokes = members.where("linked AND node != hub").selectExpr("node AS a", "hub AS b")
@@ -175,7 +177,7 @@ def _plan_lookups(sets: DataFrame, scheme: Scheme) -> Staged:
     )
     with frames.settle(lists.where("useful").drop("useful")) as lengths:
         entry = F.struct("signature", "segment", "deleted", "subsets", "deletions")
-        priced = lookup_join(entries, lengths, ["signature"]).groupBy("node", "size", "band")
+        priced = entries.join(lengths.rows, "signature").groupBy("node", "size", "band")
         priced = priced.agg(F.collect_list(entry).alias("entries"))
         schema = "node long, list long, probes boolean, indexed boolean, centrality long"
         return frames.settle(frames.map_partitions(priced, partial(_lookups, scheme), schema))
@@ -256,23 +258,45 @@ def _verify_hubs(sets: DataFrame, lookups: DataFrame, scheme: Scheme) -> DataFra
 
 
 def _into_blocks(members: DataFrame) -> DataFrame:
-    """Deal each family, the sets with the same hub and verdict, into parts of bounded size."""
-    parts = F.ceil(F.sum(F.greatest("size", F.lit(64))) / BLOCK_SHINGLES).alias("parts")
-    sized = spread_join(members, members.groupBy(*_FAMILY).agg(parts), _FAMILY)
-    return sized.select("node", *_FAMILY, F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
+    """Give each set a ``pool`` and a ``part`` of it, with the ``weight`` of such a part.
+
+    The sets that are linked to one hub form a ``connected`` pool if they fill half a block or are
+    all there is in their ``component`` of hubs. The component's other sets share one pool.
+    """
+    weight = F.sum(F.greatest("size", F.lit(64))).alias("weight")
+    families = members.groupBy("component", "hub", "linked").agg(weight)
+    large = F.col("linked") & (2 * F.col("weight") >= BLOCK_SHINGLES)
+    components = families.groupBy("component").agg(
+        F.count("*").alias("families"), F.sum(F.when(~large, F.col("weight"))).alias("rest")
+    )
+    connected = large | (F.col("linked") & (F.col("families") == 1))
+    pools = spread_join(families, components, ["component"]).select(
+        "hub",
+        "linked",
+        connected.alias("connected"),
+        F.when(connected, F.col("hub")).otherwise(F.col("component")).alias("pool"),
+        F.when(connected, F.col("weight")).otherwise(F.col("rest")).alias("total"),
+    )
+    parts = F.ceil(F.col("total") / BLOCK_SHINGLES)
+    return spread_join(members, pools, ["hub", "linked"]).select(
+        "node",
+        F.ceil(F.col("total") / parts).alias("weight"),
+        *_POOL,
+        F.pmod(F.xxhash64("node"), parts).alias("part"),
+    )
 
 
 def _candidate_tiles(lookups: DataFrame) -> DataFrame:
-    """The pairs of blocks, ``left`` and ``right``, that hold a candidate not yet connected.
+    """The pairs of blocks that hold a candidate not yet connected. ``left`` is the lighter one.
 
-    Probes meet whole families first, so the blocks of one linked family are never paired up.
+    Probes meet whole pools first, so the blocks of one connected pool are never paired up.
     """
-    block, family = F.struct(*_BLOCK), F.struct(*_FAMILY)
+    block, pool = F.struct(*_BLOCK), F.struct(*_POOL)
     probes = lookups.where("probes").select("list", block.alias("own"))
-    postings = lookups.where("indexed").select("list", family.alias("family"), block.alias("other"))
-    met = spread_join(probes, postings.select("list", "family").distinct(), ["list"])
-    apart = met.where("NOT (own.linked AND family.linked AND own.hub = family.hub)")
-    tiles = spread_join(apart, postings, ["list", "family"])
+    postings = lookups.where("indexed").select("list", pool.alias("met"), block.alias("other"))
+    met = spread_join(probes, postings.select("list", "met").distinct(), ["list"])
+    apart = met.where("NOT (own.connected AND met.connected AND own.pool = met.pool)")
+    tiles = spread_join(apart, postings, ["list", "met"])
     return tiles.selectExpr("least(own, other) AS left", "greatest(own, other) AS right").distinct()
 
 
@@ -281,8 +305,9 @@ def _verify_tiles(tiles: DataFrame, placed: DataFrame, sets: DataFrame, scheme:
     members = placed.select("node", F.struct(*_BLOCK).alias("block")).join(wanted, "block")
     blocks = members.join(sets, "node").groupBy("block")
     blocks = blocks.agg(F.collect_list(F.struct("node", "shingles")))
+    # Only the lighter block is shuffled once per tile. A merge join hands the tiles on one by one.
     for side in ("left", "right"):
-        tiles = spread_join(tiles, blocks.toDF(side, f"{side}_sets"), [side])
+        tiles = spread_join(tiles, blocks.toDF(side, f"{side}_sets").hint("merge"), [side])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         for batch in batches:
