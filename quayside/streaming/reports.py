@@ -27,6 +27,7 @@ from quayside.streaming.job import QueryChain, StreamJob, first_sightings, lacks
 # The totals of a declaration's items of one day, or of its packages, which take a day of their own.
 _PART = "numeroident bigint, day int, row_count bigint, amount double"
 _PACKAGES_DAY = -(2**31)
+_PAIRS = "day int, item_rows bigint, item_weight double, package_rows bigint, packages double"
 
 
 class DailyTrend(StreamJob):
@@ -155,7 +156,7 @@ class Pairing(StreamJob):
         supply_package(self.spark)
         return parts.groupBy("numeroident").applyInPandasWithState(
             _new_pairs,
-            "day int, item_rows bigint, item_weight double, package_rows bigint, packages double",
+            _PAIRS,
             "days array<int>, row_counts array<bigint>, amounts array<double>",
             self.output_mode,
             "NoTimeout",
@@ -197,4 +198,4 @@ def _new_pairs(
             totals[day] = [held + added for held, added in zip(totals.get(day, (0, 0.0)), part)]
     state.update((list(totals), *map(list, zip(*totals.values()))))
     if pairs:
-        yield pd.DataFrame(pairs)
+        yield pd.DataFrame(pairs, columns=[column.split()[0] for column in _PAIRS.split(",")])

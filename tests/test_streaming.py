@@ -19,7 +19,7 @@ from quayside.streaming.ingest import FileIngest, RowCuration, arriving_records,
 from quayside.streaming.reports import DailyTrend, WeeklyRanking, WeightPerPackage
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_tables
-from tests.rows import ARRIVAL, line, raw_item, raw_package, write_lines, write_parquet
+from tests.rows import ARRIVAL, frame, line, raw_item, raw_package, write_lines, write_parquet
 
 ITEMS, BOTH = ["raw_exports"], ["raw_exports", "raw_packages"]
 
