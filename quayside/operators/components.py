@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import spread_join
-from quayside.sources.scratch import stage
+from quayside.sources.scratch import frees_scratch, stage
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` the label of its ``component``.
 

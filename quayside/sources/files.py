@@ -61,7 +61,8 @@ def check_files(spark: SparkSession, paths: Iterable[str], layout: Layout) -> Fi
     opened = {
         f"{folder}/{name}"
         for folder, names in names_by_folder.items()
-        for name in _open_in_tasks(spark, folder or ".", names)
+        if folder
+        for name in _open_in_tasks(spark, folder, names)
     }
     doubtful = [path for path in paths if path not in opened]
     states = map_concurrently(spark, partial(_file_state, Storage(spark)), doubtful)
