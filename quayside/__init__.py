@@ -1,3 +1,3 @@
 """Load, curate and analyse customs export declarations on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
