@@ -31,7 +31,7 @@ def data_files(table: Table) -> DataFrame:
     if folders:
         files = table.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
     else:
-        files = table.spark.range(0).selectExpr("'' AS path", "id AS length")
+        files = table.spark.range(0).selectExpr("string(NULL) AS path", "id AS length")
     values = (F.regexp_extract("path", f".*/{key}=(-?[0-9]+)/", 1).cast("int") for key in keys)
     return files.select(*values, "path", "length").toDF(*keys, "path", "length")
 

@@ -150,7 +150,7 @@ MODEL_SIZES_AFTER_EACH_LOAD = f"""
         FROM stored_packages UNION ALL (({sql.CURATED_PACKAGES}) EXCEPT FROM stored_packages))
     {_SIZES_BY_STAGE}"""
 
-_NARROWEST = """if(every(value = floor(value)) AND count(TRY_CAST(value AS BIGINT)) = count(*),
+_NARROWEST = """if(bool_and(value = floor(value)) AND count(TRY_CAST(value AS BIGINT)) = count(*),
     'bigint', 'double')"""
 
 
