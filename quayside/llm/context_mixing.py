@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -44,10 +44,11 @@ class MixingModel:
 
     table: np.ndarray
     mixer: Mixer
+    lower_case: bool = False
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits that each text takes, its end included."""
-        found = events(texts)
+        found = _events(texts, self.lower_case)
         lengths, known = self._memo.get(found.values)
         new, kinds = np.unique(found.values[~known], return_inverse=True)
         computed = np.empty(len(new), np.float32)
@@ -62,15 +63,17 @@ class MixingModel:
         return SlotTable(_MEMO_BITS, np.float32)
 
 
-def train(docs: DataFrame, *, table_bits: int = 22) -> MixingModel:
+def train(docs: DataFrame, *, table_bits: int = 22, lower_case: bool = False) -> MixingModel:
     """Learn from every byte of every text. The model takes ``8 * 2**table_bits`` bytes.
 
-    Without any text, the model gives each byte 8 bits.
+    With ``lower_case``, it reads A to Z as small letters, also when it scores. Without any text,
+    the model gives each byte 8 bits.
     """
-    counts = frames.key_counts(docs, lambda texts: events(texts).values)
+    counts = frames.key_counts(docs, lambda texts: _events(texts, lower_case).values)
     with frames.settle(counts, total=F.sum("count")) as counted:
         table = _count_bits(counted.rows, 1 << table_bits)
-        return MixingModel(table, _train_mixer(counted, table) if counted.count else Mixer())
+        mixer = _train_mixer(counted, table) if counted.count else Mixer()
+    return MixingModel(table, mixer, lower_case)
 
 
 def score(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -79,7 +82,7 @@ def score(docs: DataFrame, model: MixingModel) -> DataFrame:
     A null or empty text costs the bits of its end, and its ``bits_per_byte`` is null.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(MixingModel(model.table, model.mixer))
+    shared = spark.sparkContext.broadcast(replace(model))
 
     def measure(column: pa.Array) -> frames.Columns:
         texts = Texts.of(column)
@@ -91,6 +94,10 @@ def score(docs: DataFrame, model: MixingModel) -> DataFrame:
     return frames.with_fields(docs, lengths(frames.whole_text()))
 
 
+def _events(texts: Texts, lower_case: bool) -> Ragged:
+    return events(texts.lower() if lower_case else texts)
+
+
 def _count_bits(counted: DataFrame, table_size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         table = np.zeros((table_size, 2))

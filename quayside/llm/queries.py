@@ -91,12 +91,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log10 probability under a unigram and a context-mixing model.
 
-    A seventh of the documents, chosen by a checksum of the id, is held out from both models.
+    Both ignore the case of A to Z. A seventh of the documents, chosen by a checksum of the id, is
+    held out from both.
     """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     docs = read_table(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     training = docs.where(~F.col("held_out"))
-    mixed = context_mixing.score(docs, context_mixing.train(training))
+    mixed = context_mixing.score(docs, context_mixing.train(training, lower_case=True))
     return unigrams.score(mixed, training, ["doc_id", "held_out", "bits", "bits_per_byte"]).select(
         "doc_id",
         "held_out",
