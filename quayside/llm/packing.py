@@ -33,7 +33,7 @@ _PIECES = (
 _SENTENCE_ENDS = (".", "!", "?", '."', '!"', '?"', ".)")
 _HARD_ENDS = ("\n", "。", "！", "？")
 
-# The ids that are drawn to place the shards' bounds take 8 MB at most.
+# The ids that are drawn to place the shards' bounds take 16 MB at most.
 _MAX_SHARDS = 1 << 17
 _DRAWS_PER_SHARD = 8
 
@@ -148,9 +148,11 @@ def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> np.n
 def _shard(docs: DataFrame, shard_bytes: int) -> Column:
     """Number ranges of ids with about ``shard_bytes`` of text, bounded by ids drawn by hash."""
     spark = docs.sparkSession
-    total = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    draws = _DRAWS_PER_SHARD * min(math.ceil(total / shard_bytes), _MAX_SHARDS)
-    drawn = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id")).limit(draws).toArrow()
+    rows, size = docs.agg(F.count("*") + 1, F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    draws = _DRAWS_PER_SHARD * min(math.ceil((size + 8 * rows) / shard_bytes), _MAX_SHARDS)
+    lot = F.xxhash64("doc_id")
+    drawn = docs.select("doc_id").dropna().where(F.pmod(lot, F.lit(rows)) < draws).distinct()
+    drawn = drawn.orderBy(lot).limit(2 * draws).toArrow()
     bounds = np.sort(drawn["doc_id"].to_numpy())[_DRAWS_PER_SHARD::_DRAWS_PER_SHARD]
     shared = spark.sparkContext.broadcast(bounds)
 
