@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,13 +51,32 @@ def write_odd_tables(folder) -> str:
     return data_dir
 
 
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory):
+    """Run all cases side by side: each is too small to keep more than one core busy."""
+    folders = {
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+    def run(query, tables):
+        rows = query(spark.newSession(), folders[tables])
+        return rows.dtypes, rows.collect()
+
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in product(PER_ID + PER_ROW, folders)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", PER_ROW + PER_ID)
-def test_odd_rows_get_one_result_each_and_no_rows_none(spark, tmp_path_factory, query):
-    odd = query(spark, write_odd_tables(tmp_path_factory.mktemp("odd")))
+def test_odd_rows_get_one_result_each(results, query):
+    _, rows = results[query, "odd"].result()
     ids = [row[0] for row in ROWS]
-    firsts = odd.where("start = 0") if query is queries.packed_pieces else odd
-    found = Counter(row.doc_id for row in firsts.collect())
+    found = Counter(row.doc_id for row in rows if not row.asDict().get("start"))
     assert found == Counter(set(ids) - {None} if query in PER_ID else ids)
 
-    empty = query(spark, write_tables(tmp_path_factory.mktemp("empty")))
-    assert empty.dtypes == odd.dtypes and not empty.collect()
+
+@pytest.mark.parametrize("query", PER_ROW + PER_ID)
+def test_an_empty_table_gives_the_usual_columns_and_no_rows(results, query):
+    columns, _ = results[query, "odd"].result()
+    assert results[query, "empty"].result() == (columns, [])
