@@ -58,18 +58,18 @@ def read_multiline_records(
     lines = stage(split_lines(spark, folder, paths, layout).withColumns(outcomes)).rows
     turns = stage(_turns(lines.drop("line_text"))).rows
     states = ["line_no", "split_no", "starts_inside", "ends_inside"]
-    edges = turns.where("is_line AND (starts_inside OR ends_inside)").select(*states)
+    edges = stage(turns.where("is_line AND (starts_inside OR ends_inside)").select(*states))
     inner = turns.where("ends_inside AND line_no < holds_until").selectExpr(
         "explode(sequence(line_no + 1, holds_until))", "split_no", "true", "true"
     )
     inner = stage(inner.toDF(*states))
 
     # Only a record of three or more lines makes it necessary to look for text among all lines.
-    broken = lines.where(f"NOT {_KEEPS_STATE}").join(edges, "line_no")
+    broken = lookup_join(lines.where(f"NOT {_KEEPS_STATE}"), edges, ["line_no"])
     if inner.count:
         broken = broken.unionByName(lookup_join(lines, inner, ["line_no"]))
     whole = pick_fields(lines.where(~is_blank(line)), layout, ["line_no", "file_name"])
-    whole = whole.join(edges.union(inner.rows), "line_no", "left_anti").drop("line_no")
+    whole = whole.join(edges.rows.union(inner.rows), "line_no", "left_anti").drop("line_no")
     return whole.union(_assemble(broken, layout))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import itertools
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -13,7 +14,7 @@ from quayside.layouts import EXPORTS, LEGACY_EXPORTS, PACKAGES
 from quayside.queries.files import extract_multiline_exports
 from quayside.sources.archive import LineArchive
 from quayside.sources.files import NoReadableFilesError, check_files, extract
-from quayside.sources.multiline import extract_multiline
+from quayside.sources.multiline import extract_multiline, read_multiline_records
 from quayside.sources.storage import Storage
 from tests import brute_force
 from tests.compare import assert_rows, duckdb_over
@@ -137,6 +138,14 @@ def test_records_survive_being_cut_by_splits_and_parts(spark, tmp_path, configur
     assert_rows(extract_multiline(spark, str(tmp_path), files, PACKAGES), expected)
 
 
+def test_whole_lines_are_cut_to_their_fields_before_any_shuffle(spark, tmp_path, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    paths = [write_lines(tmp_path / "a.txt", ["1;2", '3;"x', 'y"'])]
+    read_multiline_records.__wrapped__(spark, str(tmp_path), paths, PACKAGES).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("line_text" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_multiline_query_matches_the_csv_module(request, spark, tables):
     folder = request.getfixturevalue(tables)
