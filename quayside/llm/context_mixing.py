@@ -79,7 +79,8 @@ def train(docs: DataFrame, *, table_bits: int = 22, lower_case: bool = False) ->
 def score(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add the ``bits`` of each text and its end, and ``bits_per_byte``.
 
-    A null or empty text costs the bits of its end, and its ``bits_per_byte`` is null.
+    A null or empty text costs the bits of its end, and its ``bits_per_byte`` is null. Equal texts
+    of any length get equal scores, and the added columns replace any of the same name.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(replace(model))

@@ -56,9 +56,11 @@ def mark_contamination(
     ``contaminated`` (the hit words are a share of ``max_coverage`` or more) and ``clean_text``.
     That is the text with its spans cut out, or null if the document is contaminated.
 
-    A null text has no words and stays null. Items without words hit nothing; an item without an id
-    hits words but is not listed, and a repeated id is listed once. Each automaton covers about
-    ``shard_bytes`` of item text and takes about a hundred times as much memory.
+    Every row is scanned whole, whatever its id, and the added columns replace any of the same name.
+    A null or empty text has no words and stays as it is. An empty benchmark, or an item without
+    words, hits nothing. An item without an id hits words but is not listed, and a repeated id is
+    listed once. Each automaton covers about ``shard_bytes`` of item text and takes about a hundred
+    times as much memory.
     """
     *others, last = _shards(items, shard_bytes)
     nothing = F.array().cast(_SPANS)

@@ -115,6 +115,7 @@ def identify(
     like noise than like any known language, is ``und`` and is not accepted; nor is one below
     ``min_confidence``. Ties go to the first language in alphabetical order. A null tag is no
     evidence, and rows without a host share one prior. A parent's prior weighs ``smoothing`` texts.
+    Every row is read whole and counts toward the priors, even if it repeats another.
     """
     spark, names = evidence.sparkSession, [*model.languages, UNDETERMINED]
     shared = spark.sparkContext.broadcast(model)
@@ -179,7 +180,7 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame, model: LanguageModel, **options: float) -> DataFrame:
-    """The rows of ``docs`` that ``identify`` accepts, unchanged."""
+    """The rows of ``docs`` that ``identify`` accepts, unchanged, whatever their id or ``lang``."""
     key = frames.unused_name(docs)
     keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text"), "source"))
     verdicts = identify(document_evidence(keyed), model, [key], **options)

@@ -91,7 +91,9 @@ def scan_licenses(
     or more of a template's distinct tokens, with the ``label`` and that ``containment``.
 
     Blocks are twice as long as ``block_stride`` and overlap by half, so a notice lies within one
-    however its lines are wrapped. A null or empty text has no words and two empty lists.
+    however its lines are wrapped. A null or empty text has no words and two empty lists. Rows with
+    a null or repeated id keep their own results, both lists are sorted, and other columns are
+    ignored.
     """
     token_sets = [(label, _tokens(text)) for label, text in templates]
     if not templates or not all(tokens for _, tokens in token_sets):

@@ -69,6 +69,7 @@ def pack(
     Reading the sequences by ascending id gives the documents by ascending ``doc_id``. Every row is
     packed: those without an id come first, and those that share one are ordered by their text.
     Sequence ids have gaps. They depend only on the rows, so a repeated task gives the same result.
+    A long text runs over as many sequences as it needs, and other columns are ignored.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     docs = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))

@@ -82,6 +82,7 @@ def judge(
     ``base_failed`` marks texts that are too short or repetitive in any language; they do not shape
     the limits. ``broken_rules`` names the ``adaptive_limits`` that a text lies beyond; a value on a
     limit passes. ``kept`` means neither. A null language or source is a group like any other.
+    A null or empty text is too short, repeated rows count each time, and other columns are ignored.
     """
     too_repetitive = F.col("n_repeat_words") > max_repeat_share * F.col("n_words")
     measured = frames.settle(

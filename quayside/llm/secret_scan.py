@@ -78,7 +78,8 @@ def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> Data
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. The leftmost
     non-overlapping matches of each of the ``FORMS`` are always spans. A candidate that the tests
     accept is added with the kind ``random``, unless such a match holds it. Spans are ordered by
-    start and then by kind, as listed. A null text has no spans and stays null.
+    start and then by kind, as listed. A null or empty text has no spans and stays as it is. Every
+    row is scanned whole, whatever its id, and the added columns replace any of the same name.
     """
     cutoffs = fit_cutoffs(docs, false_discovery_rate)
 

@@ -43,7 +43,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, table_entries: int = 100_00
 
     ``tokenizer`` is the file of a byte-level BPE tokenizer. No special tokens are added, and one
     that is spelled out in a text counts as one token. The broadcast table has ``table_entries``
-    pre-tokens at most, in 48 bytes each or fewer.
+    pre-tokens at most, in 48 bytes each or fewer. Every row is counted whole, whatever its id, and
+    the added columns replace any of the same name.
     """
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer)
