@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables that
 ``quayside.llm.queries`` describes. All but the last return the ``COLUMNS`` of documents and no
-others. An empty table passes through every stage as an empty table.
+others, so extra columns are dropped, whatever their names. Texts of any length are read whole, and
+an empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or are in none of the corpus's languages."""
+    """Drop the documents that have no letters or are in none of the corpus's languages.
+
+    Null and empty texts go. Each row is judged by its text and source, whatever its id or ``lang``.
+    """
     model = language.train(read_table(spark, sf_dir))
     return language.accepted_documents(docs.select(*COLUMNS), model)
 
@@ -31,19 +35,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut benchmark passages out of the rest. Null texts stay."""
+    """Drop contaminated documents, and cut benchmark passages out of the rest.
+
+    Each row is judged by its text alone. Null and empty texts stay.
+    """
     items = read_table(spark, sf_dir, "benchmark")
     marked = decontamination.mark_contamination(docs.select(*COLUMNS), items)
     return _with_clean_text(marked.where(~F.col("contaminated")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All rows stay."""
+    """Replace every secret by a placeholder. All rows stay, repeated ones and null texts too."""
     return _with_clean_text(secret_scan.find_secrets(docs.select(*COLUMNS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and place its pieces in sequences of 2048 tokens."""
+    """Tokenise every row, and place its pieces in sequences of 2048 tokens.
+
+    A null or empty text is the end-of-document id alone. Repeated rows are packed each time.
+    """
     pieces = packing.pack(docs, TOKENIZER, end_id=END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
