@@ -23,7 +23,7 @@ def scorecard(facts: DataFrame, packages: DataFrame) -> DataFrame:
         F.max("fechaacept").alias("last_day"),
     )
     activity = (
-        rankings.rank_weeks(stage(weeks))
+        rankings.rank_weeks(rankings.stage_totals(weeks))
         .groupBy(_EXPORTER)
         .agg(
             F.min("first_day").alias("first_day"),

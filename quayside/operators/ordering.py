@@ -39,6 +39,12 @@ def count_below(value: Column, ascending: Sequence[float]) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def even_cuts(value: Column) -> Column:
+    """An aggregate: the quantiles that cut some values into equally full blocks."""
+    shares = F.expr(f"array({', '.join(f'{n / _BLOCKS}D' for n in range(1, _BLOCKS))})")
+    return F.percentile_approx(F.nanvl(value.cast("double"), F.lit(None)), shares, 4 * _BLOCKS)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -88,10 +94,12 @@ def with_rank(staged: Staged, keys: Sequence[str], score: Column) -> DataFrame:
     Each block of scores is ranked by itself and offset by the sizes of the blocks above it. A
     block that holds a single score is dealt further, so even a tie among most rows is spread out.
     The rows must be staged, since a floating-point sum can come out differently a second time.
+    Staging them with the scores' ``even_cuts`` as the figure ``cuts`` saves a pass.
     """
     columns = staged.rows.columns
     rows = staged.rows.withColumns({"_group": F.struct(*keys), "_value": score.cast("double")})
-    rows = _with_even_blocks(rows).withColumn(
+    cuts = staged.figures.get("cuts") or rows.select(even_cuts(score)).first()[0]
+    rows = _with_blocks(rows, cuts).withColumn(
         "_part", F.when(F.col("_block") % 2 != 0, F.pmod(F.hash(*columns), _BLOCKS)).otherwise(0)
     )
     cell = ["_group", "_block", "_part"]
@@ -126,7 +134,8 @@ def order_statistics(
     candidates = lookup_join(values, stage(wanted), [*keys, "_band"])
     band = [*keys, "_band"]
     counted = candidates.groupBy(*band, "size", "_first", "_value").count()
-    counted = _with_even_blocks(stage(counted).rows)
+    counted = stage(counted, cuts=even_cuts(F.col("_value")))
+    counted = _with_blocks(counted.rows, counted.figures["cuts"])
     placed = with_preceding(counted, band, F.col("_value"), F.col("_block"), sums={"_less": count})
     return (
         placed.withColumn("_first", first + F.col("_less"))
@@ -135,15 +144,12 @@ def order_statistics(
     )
 
 
-def _with_even_blocks(rows: DataFrame) -> DataFrame:
+def _with_blocks(rows: DataFrame, quantiles: Sequence[float] | None) -> DataFrame:
     """Add a ``_block`` that rises with ``_value``, cut at its quantiles however they cluster.
 
     The odd blocks each hold a single value: null, a quantile or NaN.
     """
-    value = F.col("_value")
-    shares = F.expr(f"array({', '.join(f'{n / _BLOCKS}D' for n in range(1, _BLOCKS))})")
-    quantiles = F.percentile_approx(F.nanvl(value, F.lit(None)), shares, 4 * _BLOCKS)
-    cuts = sorted({*(rows.select(quantiles).first()[0] or ()), math.inf})
+    value, cuts = F.col("_value"), sorted({*(quantiles or ()), math.inf})
     below = F.col("_block")
     block = (
         F.when(value.isNull(), -1)

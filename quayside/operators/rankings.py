@@ -12,7 +12,7 @@ from quayside.functions.calendar import week_label, week_number, whole_weeks
 from quayside.functions.measures import TOTAL_DECIMALS, without_nan
 from quayside.operators.curation import with_month
 from quayside.operators.facts import accepted_between
-from quayside.operators.ordering import with_rank
+from quayside.operators.ordering import even_cuts, with_rank
 from quayside.sources.scratch import Staged, stage
 
 
@@ -23,6 +23,11 @@ def weekly_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def stage_totals(totals: DataFrame) -> Staged:
+    """Stage ``weekly_totals`` for ``rank_weeks``."""
+    return stage(totals, cuts=even_cuts(_comparable_total()))
+
+
 def rank_weeks(totals: Staged) -> DataFrame:
     """Add each exporter's ``rank`` within its week to ``weekly_totals``."""
     return with_rank(totals, ["week_no"], _comparable_total())
@@ -52,7 +57,7 @@ def labelled(ranked: DataFrame, *more: str | Column) -> DataFrame:
 
 def weekly_ranking(facts: DataFrame) -> DataFrame:
     """All exporters of all weeks."""
-    return labelled(rank_weeks(stage(weekly_totals(facts))))
+    return labelled(rank_weeks(stage_totals(weekly_totals(facts))))
 
 
 def weekly_ranking_between(facts: DataFrame, start: date | str, end: date | str) -> DataFrame:
@@ -62,7 +67,7 @@ def weekly_ranking_between(facts: DataFrame, start: date | str, end: date | str)
 
 def rank_movement(facts: DataFrame) -> DataFrame:
     """The full ranking, with each exporter's rank in the latest earlier week that has any rows."""
-    totals = stage(weekly_totals(facts))
+    totals = stage_totals(weekly_totals(facts))
     # The calendar bounds the broadcast table and both windows to 54 rows a year.
     weeks = totals.rows.select("week_no").distinct()
     weeks = weeks.withColumn("week_before", F.lag("week_no").over(Window.orderBy("week_no")))

@@ -36,7 +36,7 @@ class RankingLedger:
         """Begin anew with typed rows, which any delivery replaces."""
         rows = exports.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
         self.entries.replace(_contributions(rows).sortWithinPartitions("week_no"), change=0)
-        with stage(_totals(self.entries.read())) as totals:
+        with rankings.stage_totals(_totals(self.entries.read())) as totals:
             self.ranking.replace(rankings.rank_weeks(totals), change=0)
 
     def apply_by_month(self, raw_exports: DataFrame) -> None:
@@ -63,8 +63,8 @@ class RankingLedger:
         return rankings.labelled(self.ranking.read())
 
     def _enter(self, delivered: Staged) -> None:
-        """Only the entries of the delivered declarations are shuffled."""
-        held = _netted(lookup_join(self.entries.read(), delivered, ["numeroident"], "left_semi"))
+        """Only the delivered declarations' entries are shuffled. Their latest ones still stand."""
+        held = lookup_join(self.entries.read(), delivered, ["numeroident"], "left_semi")
         both = held.withColumn("sign", F.lit(-1)).unionByName(delivered.rows)
         newer = both.groupBy("numeroident").agg(
             F.expr("max(received_at) FILTER (WHERE sign > 0)").alias("offered"),
@@ -72,7 +72,7 @@ class RankingLedger:
         )
         newer = newer.where("held IS NULL OR held < offered")
         changes = spread_join(both, newer, ["numeroident"])
-        changes = changes.where("sign < 0 OR received_at = offered").select(*both.columns)
+        changes = changes.where("received_at <=> if(sign < 0, held, offered)").select(*both.columns)
         with stage(changes, weeks=F.collect_set("week_no")) as staged:
             if staged.count:
                 self.entries.append_compacting(
@@ -87,7 +87,7 @@ class RankingLedger:
         if self.ranking.marks()["change"] < marks["change"]:
             weeks = marks["changed_weeks"]
             entries = self.entries.read().where(F.col("week_no").isin(weeks))
-            with stage(_totals(_netted(entries))) as totals:
+            with rankings.stage_totals(_totals(_netted(entries))) as totals:
                 ranked = rankings.rank_weeks(totals)
                 self.ranking.replace_partitions(ranked, weeks, change=marks["change"])
 

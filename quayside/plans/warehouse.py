@@ -16,7 +16,7 @@ from quayside.operators import rankings, trends, weights
 from quayside.operators.curation import MONTH_COLUMNS, with_load_columns, with_month
 from quayside.operators.facts import fact_rows
 from quayside.sources.quarantine import Quarantine
-from quayside.sources.scratch import scratch_folder, stage
+from quayside.sources.scratch import scratch_folder
 from quayside.sources.storage import Storage
 from quayside.sources.tables import MissingTableError, Table
 
@@ -90,7 +90,7 @@ class Warehouse:
 
     def build_ranking(self) -> None:
         """Rebuild the stored ranking of all weeks from the fact table."""
-        with stage(rankings.weekly_totals(self._built(self.facts))) as totals:
+        with rankings.stage_totals(rankings.weekly_totals(self._built(self.facts))) as totals:
             self.ranking.replace(rankings.rank_weeks(totals))
 
     def build_models(self) -> None:
@@ -175,7 +175,7 @@ class Warehouse:
             around = months_of(edge for day in days for edge in whole_weeks(day, day))
             totals = rankings.weekly_totals(self.facts.read(around))
             totals = totals.where(F.col("week_no").isin(weeks))
-            with stage(totals) as staged:
+            with rankings.stage_totals(totals) as staged:
                 self.ranking.replace_partitions(rankings.rank_weeks(staged), weeks, change=change)
 
     def _built(self, model: Table) -> DataFrame:

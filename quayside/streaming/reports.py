@@ -19,7 +19,7 @@ from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators import rankings, trends, weights
 from quayside.operators.curation import accept
 from quayside.sources.code import supply_package
-from quayside.sources.scratch import Staged, stage
+from quayside.sources.scratch import Staged
 from quayside.sources.storage import OwnFolder, Storage
 from quayside.streaming.ingest import arriving_rows
 from quayside.streaming.job import QueryChain, StreamJob, first_sightings, lacks_batch
@@ -80,7 +80,7 @@ class WeeklyRanking(StreamJob):
         if lacks_batch(self.ranking, batch_id):
             weeks = batch.figures["weeks"]
             totals = _added_up(self.ranking.read(weeks), batch.rows, ["week_no", "nro_exportador"])
-            with stage(totals) as staged:
+            with rankings.stage_totals(totals) as staged:
                 self.ranking.replace_partitions(rankings.rank_weeks(staged), weeks, batch=batch_id)
 
     def result(self) -> DataFrame:
