@@ -128,6 +128,8 @@ def _size_of(value: str, kind: T.DataType) -> str:
         return " + ".join(["16", *(_size_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, T.ArrayType):
         item = _size_of("item", kind.elementType)
+        if "item" not in item:
+            return f"16 + bigint(coalesce(array_size({value}), 0)) * ({item})"
         return f"16 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     if isinstance(kind, T.MapType):
         entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)

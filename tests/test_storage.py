@@ -159,6 +159,13 @@ def test_staging_uses_the_configured_folder_and_frees_only_its_own_part(spark, t
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
 
 
+def test_nested_columns_are_measured_by_their_contents(spark):
+    values = "array(1, 2), array('abc', NULL), map('k', struct(1)), NULL::array<int>"
+    rows = spark.sql(f"SELECT {values}")
+    with scratch.stage(rows.toDF("numbers", "texts", "pairs", "nothing")) as staged:
+        assert staged.size == 8 + (16 + 16) + (16 + 11 + 8) + (16 + 16 + 9 + 24) + 16
+
+
 def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
