@@ -1,16 +1,13 @@
 """Group near-duplicate documents by an exact Jaccard self-join of their word shingles.
 
-The signatures are those of ``kernels.partitions``. The join has five steps:
+The signatures are those of ``kernels.partitions``. The join has four steps:
 
 1. Count the segment subsets of all documents. A set with enough subsets of its own has an
    allocation that costs nothing, and so has no partner. Of the others, equal sets become one.
 2. Index their subsets and one-deletion neighbourhoods, and let each set allocate its units by the
    lengths of the posting lists.
-3. Verify each set against its hub, the most central set on the lists that it probes. Sets that are
-   linked to the same hub are connected already, so a group of n near copies costs n comparisons.
-4. Pool the sets whose hubs lead to the same place into blocks of bounded size, and verify all
-   other candidates block against block, so that no task holds a whole group.
-5. Label the connected components of the links.
+3. Verify the candidates exactly (``jaccard_verify``).
+4. Label the connected components of the links.
 
 No list or candidate is ever dropped: the components are those of comparing all pairs.
 """
@@ -18,7 +15,6 @@ No list or candidate is ever dropped: the components are those of comparing all
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -30,22 +26,22 @@ from pyspark.sql import functions as F
 
 from quayside.llm import frames
 from quayside.llm.components import smallest_reachable
+from quayside.llm.jaccard_verify import verified_links
 from quayside.llm.kernels.arrays import Ragged, bounds_of, mix
 from quayside.llm.kernels.partitions import Scheme, allocate, shingle_sets
 from quayside.llm.kernels.text import Texts
-from quayside.operators.joins import lookup_join, spread_join
+from quayside.operators.joins import lookup_join
 from quayside.sources.scratch import Staged
 
-# A block of sets holds about so many shingles, counting a small set as 64.
-BLOCK_SHINGLES = 1 << 16
-
+_DESCRIPTION = (
+    "n_shingles long, sum long, mixed_sum long, needs array<struct<band: int, units: long>>"
+)
+_LOOKUPS = "node long, list long, probes boolean, indexed boolean, centrality long"
 _FINGERPRINT = ["sum", "mixed_sum"]
-_POOL = ["pool", "connected"]
-_BLOCK = ["weight", *_POOL, "part"]
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -53,9 +49,14 @@ def near_duplicate_groups(
     distinct shingles of ``shingle_words`` words; fewer words make one shingle. Two documents link
     if their sets' Jaccard similarity is ``threshold`` or more, and ``component_id`` is the smallest
     id that links reach. A null text, or one without words, has an empty set and links with nothing.
-    Null and repeated ids are treated as by ``frames.one_row_per_id``.
+    Null and repeated ids are treated as by ``frames.one_row_per_id``; other columns are ignored.
+
+    ``count_links`` adds each document's ``n_links``. That means verifying connected sets too, at a
+    cost that grows with the square of the number of different texts in a group.
     """
-    return _groups(frames.one_row_per_id(docs.select("doc_id", "text")), shingle_words, threshold)
+    docs = frames.one_row_per_id(docs.select("doc_id", "text"))
+    groups = _groups(docs, shingle_words, threshold, count_links)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -63,18 +64,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, the row with the smallest id of each of the ``near_duplicate_groups``."""
     docs = frames.one_row_per_id(docs)
-    groups = _groups(docs, shingle_words, threshold)
-    surplus = frames.settle(groups.where("doc_id != component_id").select("doc_id"))
-    return lookup_join(docs, surplus, ["doc_id"], "left_anti").select(*docs.columns)
+    surplus = _groups(docs, shingle_words, threshold, False).where("doc_id != component_id")
+    return frames.without_ids(docs, frames.settle(surplus.select("doc_id")))
 
 
-def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+def _groups(docs: DataFrame, width: int, threshold: float, exhaustive: bool) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     spark, scheme = docs.sparkSession, Scheme(Fraction(threshold).limit_denominator(10**6))
     docs = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-    schema = "n_shingles long, sum long, mixed_sum long, needs array<struct<band: int, units: long>>"
-    describe = frames.block_function(spark, partial(_describe, width, scheme), schema)
+    describe = frames.block_function(spark, partial(_describe, width, scheme), _DESCRIPTION)
     described = frames.settle(frames.with_fields(docs, describe("text")).drop("text")).rows
 
     def shingle(column: pa.Array) -> frames.Columns:
@@ -82,16 +81,25 @@ def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 
     shingles = frames.block_function(spark, shingle, "shingles array<long>")("text")["shingles"]
     with frames.settle(_contested_sets(docs, described, width, scheme)) as contested:
-        chosen = lookup_join(docs.toDF("node", "text"), contested, ["node"], "left_semi")
+        chosen = lookup_join(docs.toDF("node", "text"), contested, ["node"])
         with (
-            frames.settle(chosen.select("node", shingles.alias("shingles"))) as sets,
-            _links(sets.rows, scheme) as links,
+            frames.settle(chosen.select("node", "copies", shingles.alias("shingles"))) as sets,
+            _plan_lookups(sets.rows, scheme) as lookups,
+            verified_links(sets.rows, lookups.rows, scheme, exhaustive) as links,
         ):
+            partners = links.rows.groupBy("a").agg(F.sum("partners")).toDF("node", "partners")
             labels = contested.rows.join(smallest_reachable(links), "node", "left")
-            least = F.coalesce("component", "node").alias("least")
-            labels = frames.settle(labels.select(*_FINGERPRINT, least))
+            labels = labels.join(partners, "node", "left").select(
+                *_FINGERPRINT,
+                F.coalesce("component", "node").alias("least"),
+                (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
+            )
+            labels = frames.settle(labels)
     return lookup_join(described, labels, _FINGERPRINT, "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("least", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
 
 
@@ -111,7 +119,7 @@ def _describe(width: int, scheme: Scheme, column: pa.Array) -> frames.Columns:
 
 
 def _contested_sets(docs: DataFrame, described: DataFrame, width: int, scheme: Scheme) -> DataFrame:
-    """The fingerprint and least document, its ``node``, of each set that may have a partner."""
+    """Each set that may have a partner: its fingerprint, ``copies`` and least id, its ``node``."""
 
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         for block in frames.blocks(batches):
@@ -139,33 +147,15 @@ def _contested_sets(docs: DataFrame, described: DataFrame, width: int, scheme: S
         .agg(F.sum("spare").alias("spare"), *(F.max(name).alias(name) for name in _FINGERPRINT))
         .where("spare < 0")
         .groupBy(*_FINGERPRINT)
-        .agg(F.min("doc_id").alias("node"))
+        .agg(F.min("doc_id").alias("node"), F.count_distinct("doc_id").alias("copies"))
     )
 
 
-def _links(sets: DataFrame, scheme: Scheme) -> Staged:
-    """Verified links ``(a, b)`` among distinct sets, enough to connect all that are similar."""
-    with ExitStack() as scratch:
-
-        def keep(rows: DataFrame) -> Staged:
-            return scratch.enter_context(frames.settle(rows))
-
-        lookups = scratch.enter_context(_plan_lookups(sets, scheme)).rows
-        members = keep(_verify_hubs(sets, lookups, scheme)).rows
-        roots = smallest_reachable(keep(members.selectExpr("node AS a", "hub AS b")))
-        placed = keep(_into_blocks(keep(members.join(roots, "node")).rows))
-        by_block = lookups.join(placed.rows, "node").groupBy("list", *_BLOCK)
-        by_block = keep(by_block.agg(*(F.bool_or(n).alias(n) for n in ("probes", "indexed"))))
-        tiles = keep(_candidate_tiles(by_block.rows)).rows
-        spokes = members.where("linked AND node != hub").selectExpr("node AS a", "hub AS b")
-        return frames.settle(spokes.union(_verify_tiles(tiles, placed.rows, sets, scheme)))
-
-
 def _plan_lookups(sets: DataFrame, scheme: Scheme) -> Staged:
     """Per ``node`` and posting ``list``: whether it ``probes`` the list or is ``indexed`` on it.
 
-    ``centrality`` is given where the set has the list's signature, and is high for a set whose
-    subsets many others share.
+    ``centrality`` is given where the set has the list's
+    signature, and is high for a set whose subsets many others share.
     """
     schema = "signature long, node long, size int, band int, segment int, deleted boolean"
     entries = frames.map_partitions(sets, partial(_entries, scheme), schema)
@@ -179,8 +169,7 @@ def _plan_lookups(sets: DataFrame, scheme: Scheme) -> Staged:
         entry = F.struct("signature", "segment", "deleted", "subsets", "deletions")
         priced = entries.join(lengths.rows, "signature").groupBy("node", "size", "band")
         priced = priced.agg(F.collect_list(entry).alias("entries"))
-        schema = "node long, list long, probes boolean, indexed boolean, centrality long"
-        return frames.settle(frames.map_partitions(priced, partial(_lookups, scheme), schema))
+        return frames.settle(frames.map_partitions(priced, partial(_lookups, scheme), _LOOKUPS))
 
 
 def _entries(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
@@ -205,7 +194,8 @@ def _lookups(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[fram
     for block in frames.blocks(batches, "entries"):
         nodes, sizes, bands = (block[name].to_numpy() for name in ("node", "size", "band"))
         counts = block["entries"].value_lengths().to_numpy()
-        signatures, segments, deleted, subsets, deletions = frames.fields_of(block["entries"]).values()
+        entries = frames.fields_of(block["entries"])
+        signatures, segments, deleted, subsets, deletions = entries.values()
         indexed = np.repeat(sizes >> bands == 1, counts)
         equal = np.where(deleted, 0, subsets - indexed)
         one_apart = np.where(deleted, subsets, deletions)
@@ -219,7 +209,8 @@ def _lookups(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[fram
             units[start:end] = allocate(*costs, scheme.units(int(sizes[row]), band))[own]
             centrality[row] = popularity[start:end].sum() // count
         tie_break = (mix(nodes) >> np.uint64(24)).astype(np.int64)
-        centrality, nodes = np.repeat(centrality << 40 | tie_break, counts), np.repeat(nodes, counts)
+        centrality = np.repeat(centrality << 40 | tie_break, counts)
+        nodes = np.repeat(nodes, counts)
 
         # A signature has two lists: the sets with that subset, and those with it after a deletion.
         for lists, holds, probes in (
@@ -234,103 +225,3 @@ def _lookups(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[fram
                 "indexed": (holds & indexed)[used],
                 "centrality": pa.array(centrality[used], mask=~holds[used]),
             }
-
-
-def _verify_hubs(sets: DataFrame, lookups: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each set's ``size`` and ``hub``, itself if it probes nothing, and whether they are ``linked``."""
-    leaders = lookups.where("centrality IS NOT NULL").groupBy("list")
-    leaders = leaders.agg(F.max_by("node", "centrality").alias("hub"), F.max("centrality").alias("top"))
-    met = spread_join(lookups.where("probes").select("node", "list"), leaders, ["list"])
-    hubs = met.groupBy("node").agg(F.max_by("hub", "top").alias("hub"))
-    members = sets.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
-    pairs = spread_join(members, sets.toDF("hub", "hub_shingles"), ["hub"])
-    size = F.size("shingles").cast("long")
-    shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    counted = pairs.select(
-        "node",
-        "hub",
-        size.alias("size"),
-        shared.alias("shared"),
-        (size + F.size("hub_shingles")).alias("total"),
-    )
-    linked = scheme.similar(F.col("shared"), F.col("total"))
-    return counted.select("node", "size", "hub", linked.alias("linked"))
-
-
-def _into_blocks(members: DataFrame) -> DataFrame:
-    """Give each set a ``pool`` and a ``part`` of it, with the ``weight`` of such a part.
-
-    The sets that are linked to one hub form a ``connected`` pool if they fill half a block or are
-    all there is in their ``component`` of hubs. The component's other sets share one pool.
-    """
-    weight = F.sum(F.greatest("size", F.lit(64))).alias("weight")
-    families = members.groupBy("component", "hub", "linked").agg(weight)
-    large = F.col("linked") & (2 * F.col("weight") >= BLOCK_SHINGLES)
-    components = families.groupBy("component").agg(
-        F.count("*").alias("families"), F.sum(F.when(~large, F.col("weight"))).alias("rest")
-    )
-    connected = large | (F.col("linked") & (F.col("families") == 1))
-    pools = spread_join(families, components, ["component"]).select(
-        "hub",
-        "linked",
-        connected.alias("connected"),
-        F.when(connected, F.col("hub")).otherwise(F.col("component")).alias("pool"),
-        F.when(connected, F.col("weight")).otherwise(F.col("rest")).alias("total"),
-    )
-    parts = F.ceil(F.col("total") / BLOCK_SHINGLES)
-    return spread_join(members, pools, ["hub", "linked"]).select(
-        "node",
-        F.ceil(F.col("total") / parts).alias("weight"),
-        *_POOL,
-        F.pmod(F.xxhash64("node"), parts).alias("part"),
-    )
-
-
-def _candidate_tiles(lookups: DataFrame) -> DataFrame:
-    """The pairs of blocks that hold a candidate not yet connected. ``left`` is the lighter one.
-
-    Probes meet whole pools first, so the blocks of one connected pool are never paired up.
-    """
-    block, pool = F.struct(*_BLOCK), F.struct(*_POOL)
-    probes = lookups.where("probes").select("list", block.alias("own"))
-    postings = lookups.where("indexed").select("list", pool.alias("met"), block.alias("other"))
-    met = spread_join(probes, postings.select("list", "met").distinct(), ["list"])
-    apart = met.where("NOT (own.connected AND met.connected AND own.pool = met.pool)")
-    tiles = spread_join(apart, postings, ["list", "met"])
-    return tiles.selectExpr("least(own, other) AS left", "greatest(own, other) AS right").distinct()
-
-
-def _verify_tiles(tiles: DataFrame, placed: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
-    wanted = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
-    members = placed.select("node", F.struct(*_BLOCK).alias("block")).join(wanted, "block")
-    blocks = members.join(sets, "node").groupBy("block")
-    blocks = blocks.agg(F.collect_list(F.struct("node", "shingles")))
-    # Only the lighter block is shuffled once per tile. A merge join hands the tiles on one by one.
-    for side in ("left", "right"):
-        tiles = spread_join(tiles, blocks.toDF(side, f"{side}_sets").hint("merge"), [side])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-        for batch in batches:
-            tiles = zip(batch["left_sets"], batch["right_sets"])
-            links = [link for a, b in tiles for link in _spanning_links(a.values, b.values, scheme)]
-            yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
-
-    return frames.map_partitions(tiles.select("left_sets", "right_sets"), verify, "a long, b long")
-
-
-def _spanning_links(
-    left: pa.StructArray, right: pa.StructArray, scheme: Scheme
-) -> Iterator[tuple[int, int]]:
-    """Count the exact overlaps of two blocks, and give just enough links to connect similar sets."""
-    ours, theirs = (Ragged.from_arrow(side.field("shingles")) for side in (left, right))
-    tokens, numbers = np.unique(np.concatenate([ours.values, theirs.values]), return_inverse=True)
-    our_numbers, their_numbers = np.split(numbers, [len(ours.values)])
-    labels, sizes = right.field("node").to_numpy().copy(), theirs.counts
-    marked = np.zeros(len(tokens), bool)
-    for node, own in zip(left.field("node").to_pylist(), Ragged(our_numbers, ours.bounds)):
-        marked[own] = True
-        shared = Ragged(marked[their_numbers], theirs.bounds).sums()
-        marked[own] = False
-        if len(reached := np.unique(labels[scheme.similar(shared, sizes + len(own))])):
-            labels[np.isin(labels, reached)] = reached[0]
-            yield from ((node, other) for other in reached.tolist() if other != node)

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayside.llm import components, frames, jaccard_join, queries
+from quayside.llm import components, frames, jaccard_join, jaccard_verify, queries
 from quayside.llm.kernels.partitions import Scheme, allocate
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -29,11 +29,13 @@ def all_pairs_groups(texts, width, threshold):
     split = [blank_separated(ascii_lower(text)) for text in texts]
     sets = [set(runs_of(own, min(width, len(own)))) if own else set() for own in split]
     labels, least = list(range(len(texts))), Fraction(str(threshold))
+    links = [0] * len(texts)
     for (i, left), (j, right) in combinations(enumerate(sets), 2):
         if (shared := len(left & right)) and shared >= least * (len(left) + len(right) - shared):
+            links[i], links[j] = links[i] + 1, links[j] + 1
             low, high = sorted((labels[i], labels[j]))
             labels = [low if label == high else label for label in labels]
-    return [(i, len(own), label) for i, (own, label) in enumerate(zip(sets, labels))]
+    return [(i, len(own), labels[i], links[i]) for i, own in enumerate(sets)]
 
 
 def difficult_texts(seed):
@@ -56,18 +58,22 @@ def test_the_query_equals_all_pairs(spark, tmp_path):
     exactly = [f"w{number}" for number in range(23)]
     texts = [" ".join(exactly), " ".join(exactly[:20]), *difficult_texts(0)]
     result = by_id(queries.near_duplicates(spark, write_tables(tmp_path, documents=rows_of(texts))))
-    assert list(map(tuple, result)) == all_pairs_groups(texts, 4, 0.85)
+    assert list(map(tuple, result)) == [row[:3] for row in all_pairs_groups(texts, 4, 0.85)]
     assert tuple(result[1]) == (1, 17, 0)
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (2, 0.45), (3, 1.0)])
-def test_other_settings_and_tiny_blocks_equal_all_pairs(spark, monkeypatch, width, threshold):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 200)
+@pytest.mark.parametrize(
+    ("width", "threshold", "count"),
+    [(5, 0.8, False), (2, 0.45, False), (3, 1, True), (3, 0.7, True)],
+)
+def test_other_settings_in_tiny_blocks_equal_all_pairs(spark, monkeypatch, width, threshold, count):
+    monkeypatch.setattr(jaccard_verify, "BLOCK_SHINGLES", 200)
     texts = difficult_texts(width)
     groups = jaccard_join.near_duplicate_groups(
-        documents(spark, texts), shingle_words=width, threshold=threshold
+        documents(spark, texts), shingle_words=width, threshold=threshold, count_links=count
     )
-    assert list(map(tuple, by_id(groups))) == all_pairs_groups(texts, width, threshold)
+    expected = [row[: 3 + count] for row in all_pairs_groups(texts, width, threshold)]
+    assert list(map(tuple, by_id(groups))) == expected
 
 
 def test_a_large_group_of_near_copies_needs_one_link_each(spark, monkeypatch):
@@ -78,7 +84,7 @@ def test_a_large_group_of_near_copies_needs_one_link_each(spark, monkeypatch):
         return components.smallest_reachable(links)
 
     monkeypatch.setattr(jaccard_join, "smallest_reachable", counting)
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(jaccard_verify, "BLOCK_SHINGLES", 1000)
     original = words(132, "original")
     texts = [" ".join(edited(original, 1, seed)) for seed in range(600)]
     kept = jaccard_join.drop_near_duplicates(documents(spark, texts * 2)).collect()
