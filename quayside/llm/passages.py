@@ -97,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         span = F.struct("first", "stop", "source")
         found = frames.settle(spans.agg(F.collect_list(span).alias("found")))
     cut = frames.block_function(docs.sparkSession, _cut, _RESULT)
-    result = frames.with_fields(lookup_join(docs, found, ["doc_id"], "left"), cut("text", "found"))
+    result = frames.with_fields(docs.join(found.rows, "doc_id", "left"), cut("text", "found"))
     return result.withColumn("clean_text", F.coalesce("clean_text", "text")).drop("text", "found")
 
 
@@ -120,10 +120,12 @@ def _candidates(docs: DataFrame, rule: PassageRule) -> Staged:
     with ExitStack() as scratch:
         windows = scratch.enter_context(frames.settle(windows)).rows
         earliest = F.min(F.struct(F.col("doc_id").alias("source"), F.col("centre").alias("at")))
-        origins = windows.groupBy("signature").agg(earliest.alias("origin"), F.count("*").alias("n"))
+        origins = windows.groupBy("signature").agg(
+            earliest.alias("origin"), F.count("*").alias("n")
+        )
         origins = frames.settle(origins.where("n > 1").select("signature", "origin.*"))
         collisions = (
-            lookup_join(windows, scratch.enter_context(origins), ["signature"])
+            windows.join(scratch.enter_context(origins).rows, "signature")
             .where("doc_id != source OR centre != at")
             .withColumn("shift", F.col("at") - F.col("centre"))
         )
