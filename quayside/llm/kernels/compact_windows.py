@@ -71,6 +71,11 @@ def similar_windows(
     """Whether the sets of ``width`` tokens from each position of two sequences are similar."""
     if np.array_equal(ours, theirs):
         return np.ones(len(ours) - width + 1, bool)
+    # A window lacks no more distinct tokens than the whole sequence does.
+    own = set(ours.tolist())
+    fewest, common = width - (len(ours) - len(own)), len(own.intersection(theirs.tolist()))
+    if common * threshold.denominator < fewest * threshold.numerator:
+        return np.zeros(len(ours) - width + 1, bool)
     sides = [sliding_window_view(tokens, width) for tokens in (ours, theirs)]
     union = _distinct_counts(np.hstack(sides))
     shared = _distinct_counts(sides[0]) + _distinct_counts(sides[1]) - union
