@@ -36,7 +36,7 @@ from quayside.sources.scratch import Staged
 _DESCRIPTION = (
     "n_shingles long, sum long, mixed_sum long, needs array<struct<band: int, units: long>>"
 )
-_LOOKUPS = "node long, list long, probes boolean, indexed boolean, centrality long"
+_LOOKUPS = "node long, list long, probes boolean, guest boolean, indexed boolean, centrality long"
 _FINGERPRINT = ["sum", "mixed_sum"]
 
 
@@ -154,7 +154,7 @@ def _contested_sets(docs: DataFrame, described: DataFrame, width: int, scheme: S
 def _plan_lookups(sets: DataFrame, scheme: Scheme) -> Staged:
     """Per ``node`` and posting ``list``: whether it ``probes`` the list or is ``indexed`` on it.
 
-    ``centrality`` is given where the set has the list's
+    A ``guest`` probes from a higher band. ``centrality`` is given where the set has the list's
     signature, and is high for a set whose subsets many others share.
     """
     schema = "signature long, node long, size int, band int, segment int, deleted boolean"
@@ -222,6 +222,7 @@ def _lookups(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[fram
                 "node": nodes[used],
                 "list": lists[used],
                 "probes": probes[used],
+                "guest": (probes & ~indexed)[used],
                 "indexed": (holds & indexed)[used],
                 "centrality": pa.array(centrality[used], mask=~holds[used]),
             }

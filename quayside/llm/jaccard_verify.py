@@ -45,7 +45,7 @@ def verified_links(sets: DataFrame, lookups: DataFrame, scheme: Scheme, exhausti
         roots = smallest_reachable(keep(members.selectExpr("node AS a", "hub AS b")))
         placed = keep(_into_blocks(keep(members.join(roots, "node")).rows))
         by_block = lookups.join(placed.rows, "node").groupBy("list", *_BLOCK)
-        flags = (F.bool_or(name).alias(name) for name in ("probes", "indexed"))
+        flags = (F.bool_or(name).alias(name) for name in ("probes", "guest", "indexed"))
         tiles = keep(_candidate_tiles(keep(by_block.agg(*flags)).rows, exhaustive)).rows
         spokes = members.where("linked AND node != hub").select("node", "hub", F.lit(0))
         return frames.settle(_verify_tiles(tiles, placed.rows, sets, scheme).union(spokes))
@@ -78,11 +78,13 @@ def _into_blocks(members: DataFrame) -> DataFrame:
     """Give each set a ``pool`` and a ``part`` of it, with the ``weight`` of such a part.
 
     The sets that are linked to one hub form a ``connected`` pool if they fill half a block or are
-    all there is in their ``component`` of hubs. The component's other sets share one pool.
+    all there is in their ``component`` of hubs. The component's other sets share one pool, in which
+    those of one hub stay together if they are few.
     """
     weight = F.sum(F.greatest("size", F.lit(64))).alias("weight")
     families = members.groupBy("component", "hub", "linked").agg(weight)
-    large = F.col("linked") & (2 * F.col("weight") >= BLOCK_SHINGLES)
+    light = 2 * F.col("weight") < BLOCK_SHINGLES
+    large = F.col("linked") & ~light
     components = families.groupBy("component").agg(
         F.count("*").alias("families"), F.sum(F.when(~large, F.col("weight"))).alias("rest")
     )
@@ -90,6 +92,7 @@ def _into_blocks(members: DataFrame) -> DataFrame:
     pools = spread_join(families, components, ["component"]).select(
         "hub",
         "linked",
+        light.alias("light"),
         connected.alias("connected"),
         F.when(connected, F.col("hub")).otherwise(F.col("component")).alias("pool"),
         F.when(connected, F.col("weight")).otherwise(F.col("rest")).alias("total"),
@@ -99,29 +102,35 @@ def _into_blocks(members: DataFrame) -> DataFrame:
         "node",
         F.ceil(F.col("total") / parts).alias("weight"),
         *_POOL,
-        F.pmod(F.xxhash64("node"), parts).alias("part"),
+        F.pmod(F.xxhash64(F.expr("if(light, hub, node)")), parts).alias("part"),
     )
 
 
 def _candidate_tiles(lookups: DataFrame, exhaustive: bool) -> DataFrame:
     """The pairs of blocks that hold a candidate not yet connected. ``left`` is the lighter one.
 
-    Probes meet whole pools first, so the blocks of one connected pool are never paired up.
+    Probes meet whole pools first, so the blocks of one connected pool are never paired up. Similar
+    sets of one band each find the other, so only a guest's finds count without being returned.
     """
     block, pool = F.struct(*_BLOCK), F.struct(*_POOL)
-    probes = lookups.where("probes").select("list", block.alias("own"))
+    probes = lookups.where("probes").select("list", "guest", block.alias("own"))
     postings = lookups.where("indexed").select("list", pool.alias("met"), block.alias("other"))
     met = spread_join(probes, postings.select("list", "met").distinct(), ["list"])
     if not exhaustive:
         met = met.where("NOT (own.connected AND met.connected AND own.pool = met.pool)")
-    tiles = spread_join(met, postings, ["list", "met"])
-    return tiles.selectExpr("least(own, other) AS left", "greatest(own, other) AS right").distinct()
+    return (
+        spread_join(met, postings, ["list", "met"])
+        .groupBy(F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+        .agg(F.expr("any(guest) OR any(own <= other) AND any(own >= other)").alias("needed"))
+        .where("needed")
+        .drop("needed")
+    )
 
 
 def _verify_tiles(
     tiles: DataFrame, placed: DataFrame, sets: DataFrame, scheme: Scheme
 ) -> DataFrame:
-    """Send the lighter blocks to the heavier ones."""
+    """Send the lighter blocks to the heavier ones, in bundles of about one block's weight."""
     wanted = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
     members = placed.select("node", F.struct(*_BLOCK).alias("block")).join(wanted, "block")
     blocks = members.join(sets, "node").groupBy("block")
@@ -131,6 +140,13 @@ def _verify_tiles(
         # A merge join hands on its rows one by one, however often a block is wanted.
         return spread_join(rows, blocks.toDF(side, f"{side}_sets").hint("merge"), [side])
 
+    counts = tiles.groupBy("right").agg(F.ceil(F.sum("left.weight") / BLOCK_SHINGLES).alias("n"))
+    bundles = (
+        with_sets(spread_join(tiles, counts, ["right"]), "left")
+        .groupBy("right", F.pmod(F.xxhash64("left"), F.col("n")))
+        .agg(F.flatten(F.collect_list("left_sets")).alias("left_sets"))
+    )
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         for batch in batches:
             sides = zip(batch["left_sets"], batch["right_sets"])
@@ -138,7 +154,7 @@ def _verify_tiles(
             if links:
                 yield dict(zip(("a", "b", "partners"), zip(*links)))
 
-    contents = with_sets(with_sets(tiles, "left"), "right").select("left_sets", "right_sets")
+    contents = with_sets(bundles, "right").select("left_sets", "right_sets")
     return frames.map_partitions(contents, verify, "a long, b long, partners long")
 
 
