@@ -13,7 +13,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm import frames
@@ -53,8 +53,10 @@ def verified_links(sets: DataFrame, lookups: DataFrame, scheme: Scheme, exhausti
 
 def _verify_hubs(sets: DataFrame, lookups: DataFrame, scheme: Scheme) -> DataFrame:
     """Each set's ``size``, its ``hub`` or else itself, and whether the two are ``linked``."""
-    leaders = lookups.where("centrality IS NOT NULL").groupBy("list")
-    leaders = leaders.agg(
+    # A set has one centrality in all its bands, so that a group at a band's edge gets one hub.
+    overall = F.max("centrality").over(Window.partitionBy("node"))
+    holders = lookups.where("centrality IS NOT NULL").withColumn("centrality", overall)
+    leaders = holders.groupBy("list").agg(
         F.max_by("node", "centrality").alias("hub"), F.max("centrality").alias("top")
     )
     met = spread_join(lookups.where("probes").select("node", "list"), leaders, ["list"])
