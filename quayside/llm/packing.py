@@ -7,7 +7,6 @@ cut is a sliding-window minimum, so a monotone queue makes the search linear.
 
 from __future__ import annotations
 
-import math
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -33,10 +32,13 @@ _PIECES = (
 _SENTENCE_ENDS = (".", "!", "?", '."', '!"', '?"', ".)")
 _HARD_ENDS = ("\n", "。", "！", "？")
 
-# The ids that are drawn to place the shards' bounds take 16 MB at most.
+# The keys that are drawn to place the shards' bounds take 40 MB at most.
 _MAX_SHARDS = 1 << 17
 _DRAWS_PER_SHARD = 8
 
+# What a row weighs besides its text, so that empty texts fill shards too.
+_ROW_BYTES = 8
+
 
 @dataclass(frozen=True)
 class CutCosts:
@@ -67,12 +69,13 @@ def pack(
     little-endian 32-bit integers in ``ids``, and lies at ``offset`` in sequence ``sequence_id``.
 
     Reading the sequences by ascending id gives the documents by ascending ``doc_id``. Every row is
-    packed: those without an id come first, and those that share one are ordered by their text.
-    Sequence ids have gaps. They depend only on the rows, so a repeated task gives the same result.
-    A long text runs over as many sequences as it needs, and other columns are ignored.
+    packed: those without an id come first, and those that share one are ordered by a hash of their
+    text. Sequence ids have gaps. They depend only on the rows, so a repeated task gives the same
+    result. A long text runs over as many sequences as it needs, and other columns are ignored.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     docs = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
+    docs = docs.withColumn("digest", F.xxhash64("text"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         for shard, runs in groupby(_runs(batches, 2 * shard_bytes), lambda run: run["shard"][0]):
@@ -85,7 +88,7 @@ def pack(
                 first_sequence += len(cuts) - 1
 
     sharded = docs.withColumn("shard", _shard(docs, shard_bytes)).repartition("shard")
-    ordered = sharded.sortWithinPartitions("shard", "doc_id", "text")
+    ordered = sharded.sortWithinPartitions("shard", "doc_id", "digest")
     return frames.map_partitions(ordered, place, _PIECES)
 
 
@@ -147,21 +150,38 @@ def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> np.n
 
 
 def _shard(docs: DataFrame, shard_bytes: int) -> Column:
-    """Number ranges of ids with about ``shard_bytes`` of text, bounded by ids drawn by hash."""
-    spark = docs.sparkSession
-    rows, size = docs.agg(F.count("*") + 1, F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    draws = _DRAWS_PER_SHARD * min(math.ceil((size + 8 * rows) / shard_bytes), _MAX_SHARDS)
-    lot = F.xxhash64("doc_id")
-    drawn = docs.select("doc_id").dropna().where(F.pmod(lot, F.lit(rows)) < draws).distinct()
-    drawn = drawn.orderBy(lot).limit(2 * draws).toArrow()
-    bounds = np.sort(drawn["doc_id"].to_numpy())[_DRAWS_PER_SHARD::_DRAWS_PER_SHARD]
-    shared = spark.sparkContext.broadcast(bounds)
+    """Number the ranges of ``doc_id`` and ``digest`` that hold about ``shard_bytes`` of text.
+
+    The digest lets a bound fall among the rows that share an id, or have none.
+    """
+    place = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place")
+    sizes = docs.select(place, "digest", (F.octet_length("text") + _ROW_BYTES).alias("size"))
+    shared = docs.sparkSession.sparkContext.broadcast(_shard_bounds(sizes, shard_bytes))
 
     @F.arrow_udf("long")
-    def shard_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shared.value, ids.fill_null(-(1 << 63)).to_numpy()))
+    def shard_of(places: pa.Array, digests: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(shared.value, _order_keys(places, digests)))
+
+    return shard_of(place, "digest")
+
+
+def _shard_bounds(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The last key of each shard, from rows drawn by hash in proportion to their ``size``."""
+    with frames.settle(sizes, total=F.zeroifnull(F.sum("size"))) as measured:
+        total = measured.figures["total"]
+        draws = _DRAWS_PER_SHARD * min(total // shard_bytes + 1, _MAX_SHARDS)
+        step, lot = total // draws + 1, F.xxhash64("place", "digest")
+        drawn = measured.rows.where(F.pmod(lot, F.lit(step)) < F.col("size")).distinct()
+        drawn = drawn.orderBy(lot).limit(2 * draws).toArrow()
+    drawn = drawn.sort_by([("place", "ascending"), ("digest", "ascending")])
+    # A drawn row stands for ``step`` bytes, unless it is larger and so was certain to be drawn.
+    filled = np.cumsum(np.maximum(drawn["size"].to_numpy().astype(np.int64), step))
+    closes = np.diff(filled // (_DRAWS_PER_SHARD * step), prepend=0) > 0
+    return _order_keys(drawn["place"], drawn["digest"])[closes]
+
 
-    return shard_of("doc_id")
+def _order_keys(places: pa.Array, digests: pa.Array) -> np.ndarray:
+    return np.rec.fromarrays([places.to_numpy(), digests.to_numpy()])
 
 
 def _runs(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -176,7 +196,7 @@ def _runs(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBa
                 if shard != current or filled >= limit:
                     starts.append(row)
                     current, filled = shard, 0
-                filled += size + 8
+                filled += size + _ROW_BYTES
             for step, (start, end) in enumerate(pairwise([0, *starts, len(batch)])):
                 if end > start:
                     yield number + step, batch.slice(start, end - start)

@@ -27,6 +27,7 @@ ROWS = [
 CLASHING = (
     *("n_words", "N_HIT", "spans", "clean_text", "n_tokens", "bits", "found", "host", "shard"),
     *("row", "words", "count", "key", "node", "origin", "_spread", "held_out", "odd.name"),
+    *("digest", "place", "size"),
 )
 
 PER_ROW = (

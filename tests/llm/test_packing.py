@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -62,6 +63,18 @@ def test_shards_keep_the_order_and_do_not_depend_on_the_partitioning(spark, toke
     assert packed(frame(spark, "documents", rows[::-1]).repartition(3)) == sequences
 
 
+@pytest.mark.parametrize("heavy_ids", [[None] * 100, [7] * 100, range(100)])
+def test_the_ids_that_hold_most_text_are_spread_over_shards(spark, tokenizer, heavy_ids):
+    rows = [(doc_id, prose(150, seed)) for seed, doc_id in enumerate(heavy_ids)]
+    rows += [(doc_id, "Short.") for doc_id in range(100, 2100)]
+    docs = frame(spark, "documents", rows)
+    tokens = Counter()
+    for piece in packing.pack(docs, queries.TOKENIZER, end_id=1, shard_bytes=6000).collect():
+        tokens[piece.sequence_id >> 32] += piece.length
+    assert tokens.total() == sum(len(ids_of(tokenizer, text)) for _, text in rows)
+    assert max(tokens.values()) < tokens.total() / 6
+
+
 def test_cuts_fall_between_sentences_where_that_costs_little(spark, tokenizer):
     text = "This sentence costs 3.50 in all. " * 40
     pieces = packing.pack(documents(spark, [text]), queries.TOKENIZER, end_id=1, capacity=50)
