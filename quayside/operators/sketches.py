@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.calendar import date_literal
-from quayside.operators.joins import covering_spans, enclosing_spans, lookup_join, spread_join
+from quayside.operators.joins import covering_spans, enclosing_spans, spread_join
 from quayside.operators.ordering import count_below
 from quayside.operators.quality import per_column
 from quayside.operators.requests import RANGE_COLUMNS
@@ -18,6 +19,11 @@ from quayside.sources.scratch import stage
 
 # 2**14 HyperLogLog registers take 8 to 16 kB and give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
+_SKETCHES = ("exporters", "declarations")
+
+# Ranges that start within so many days of each other, and end likewise, form a tile. It has 1024
+# ranges at most, and they need about a hundred summaries between them.
+_TILE_DAYS = 32
 
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1_000
@@ -80,7 +86,8 @@ def range_estimates(requests: DataFrame, summaries: DataFrame) -> DataFrame:
 
     Only the days that have data are numbered, and each range is narrowed to those, so ranges that
     cover the same data share their work. Days are merged into spans, so a range of ``n`` days
-    merges about ``log n`` sketches.
+    merges about ``log n`` sketches. Similar ranges are answered together, so the sketches that are
+    shuffled are bounded by the calendar, however many requests there are.
     """
     # The calendar bounds this list.
     days = sorted(day for (day,) in summaries.select(F.unix_date("fechaacept")).collect())
@@ -93,27 +100,44 @@ def range_estimates(requests: DataFrame, summaries: DataFrame) -> DataFrame:
         {"start_date": place("start_date"), "end_date": place("end_date", 1)}
     )
     summaries = summaries.withColumn("fechaacept", place("fechaacept"))
-    merged = [
-        F.sum("row_count").alias("row_count"),
-        F.hll_union_agg("exporters").alias("exporters"),
-        F.hll_union_agg("declarations").alias("declarations"),
-    ]
-    # Ranges are tiny rows that each cause much work. Spreading them before the join keeps all
-    # cores busy, and the sketches that they pick up need no shuffle.
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    ranges = requests.select(*RANGE_COLUMNS).distinct().repartition(cores, *RANGE_COLUMNS)
-    asked = covering_spans(ranges).select("span").distinct()
-    spans = enclosing_spans(summaries, "fechaacept").join(asked, "span", "left_semi")
-    spans = stage(spans.groupBy("span").agg(*merged))
-    estimates = (
-        lookup_join(covering_spans(ranges), spans, ["span"])
-        .groupBy(*RANGE_COLUMNS)
-        .agg(*merged)
-        .select(
-            *RANGE_COLUMNS,
-            "row_count",
-            F.hll_sketch_estimate("exporters").alias("exporters_estimate"),
-            F.hll_sketch_estimate("declarations").alias("declarations_estimate"),
-        )
+    tile = F.array(*(F.floor(F.unix_date(name) / _TILE_DAYS) for name in RANGE_COLUMNS))
+    ranges = requests.select(*RANGE_COLUMNS).distinct().withColumn("tile", tile)
+    covers = stage(covering_spans(ranges)).rows
+    spans = enclosing_spans(summaries, "fechaacept")
+    spans = spans.join(covers.select("span").distinct(), "span", "left_semi").groupBy("span")
+    spans = spans.agg(
+        F.struct(
+            F.sum("row_count").alias("row_count"),
+            *(F.hll_union_agg(name).alias(name) for name in _SKETCHES),
+        ).alias("summary")
     )
+    estimates = _answer_by_tile(covers, spans)
     return spread_join(requests, estimates, RANGE_COLUMNS, "left").drop(*RANGE_COLUMNS).fillna(0)
+
+
+def _answer_by_tile(covers: DataFrame, spans: DataFrame) -> DataFrame:
+    """Merge the ``summary`` of each range's spans, fetching it only once per ``tile``."""
+    ranges = covers.groupBy("tile", *RANGE_COLUMNS).agg(F.sort_array(F.collect_list("span")))
+    ranges = ranges.toDF("tile", *RANGE_COLUMNS, "spans").groupBy("tile")
+    ranges = ranges.agg(F.collect_list(F.struct(*RANGE_COLUMNS, "spans")).alias("ranges"))
+    fetched = covers.select("tile", "span").distinct().join(spans.hint("merge"), "span")
+    by_span = F.map_from_entries(F.collect_list(F.struct("span", "summary"))).alias("by_span")
+
+    def answer(asked: Column) -> Column:
+        def merged(name: str, merge: Callable[[Column, Column], Column]) -> Column:
+            parts = F.transform(asked["spans"], lambda span: F.col("by_span")[span][name])
+            others = F.slice(parts, 2, F.size(asked["spans"]))
+            first = F.col("by_span")[asked["spans"][0]][name]
+            return F.aggregate(others, first, lambda done, part: merge(done, part))
+
+        return F.struct(
+            *(asked[name].alias(name) for name in RANGE_COLUMNS),
+            merged("row_count", operator.add).alias("row_count"),
+            *(
+                F.hll_sketch_estimate(merged(name, F.hll_union)).alias(f"{name}_estimate")
+                for name in _SKETCHES
+            ),
+        )
+
+    tiles = ranges.join(fetched.groupBy("tile").agg(by_span).hint("merge"), "tile")
+    return tiles.select(F.inline(F.transform("ranges", answer)))

@@ -6,7 +6,7 @@ import pytest
 
 from quayside.operators import sketches
 from quayside.queries import audits_sql, batches_sql, estimates
-from tests.compare import duckdb_over
+from tests.compare import assert_rows, duckdb_over, executed_plan
 
 
 @pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
@@ -66,6 +66,24 @@ def test_sketches_hold_up_when_they_overflow(spark):
     assert is_close(varied.distinct_estimate, 394_402) and never.distinct_estimate == 0
 
 
+def test_every_range_is_answered_and_no_sketch_is_shuffled_per_range(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    first, days = "DATE '2024-12-01'", 70
+    facts = spark.range(days).selectExpr(
+        f"{first} + int(2 * id) AS fechaacept", "id % 3 AS nro_exportador", "id AS numeroident"
+    )
+    requests = spark.range(days * days).selectExpr(
+        "id",
+        f"{first} + int(2 * (id div {days}) - 1) AS start_date",
+        f"{first} + int(2 * (id % {days})) AS end_date",
+    )
+    answers = sketches.range_estimates(requests, sketches.daily_summaries(facts))
+    counts = (max(end - start + 1, 0) for start in range(days) for end in range(days))
+    assert_rows(answers, [(number, n, min(n, 3), n) for number, n in enumerate(counts)])
+    merges = [line for line in executed_plan(answers).splitlines() if "hll_union_agg" in line]
+    assert merges and not any("start_date" in line for line in merges)
+
+
 def test_ranges(spark, folder):
     exact = duckdb_over(folder).sql(
         f"""SELECT request_id, (count(numeroident), count(DISTINCT nro_exportador),
