@@ -8,6 +8,10 @@ no rounding error builds up.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +39,8 @@ class RankingLedger:
     def start(self, exports: DataFrame) -> None:
         """Begin anew with typed rows, which any delivery replaces."""
         rows = exports.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        self.entries.replace(_contributions(rows).sortWithinPartitions("week_no"), change=0)
+        entries = _contributions(rows).sortWithinPartitions("week_no")
+        self.entries.replace(entries, change=0, last_changes={})
         with rankings.stage_totals(_totals(self.entries.read())) as totals:
             self.ranking.replace(rankings.rank_weeks(totals), change=0)
 
@@ -43,20 +48,24 @@ class RankingLedger:
         """Apply deliveries one calendar month of arrival at a time, oldest first.
 
         A declaration's latest version replaces all its earlier rows. A version that is not newer
-        than the ledger's changes nothing, so a job that stopped can simply be repeated.
+        than the ledger's changes nothing, so a job that stopped can simply be repeated. One month's
+        weeks are ranked while the next month is entered.
         """
-        month = F.trunc(F.col("received_at").cast("date"), "month")
+        spark, month = raw_exports.sparkSession, F.trunc(F.col("received_at").cast("date"), "month")
         with curate_source(raw_exports, EXPORTS, within=["received_at"]) as curated:
             delivered, _ = run_concurrently(
-                raw_exports.sparkSession,
+                spark,
                 lambda: stage(_contributions(curated.valid), months=F.collect_set(month)),
                 lambda: curated.merge_rejects_into(self.quarantine),
             )
         with delivered:
-            self._rank_changed_weeks()
             for first_day in sorted(delivered.figures["months"]):
-                self._enter(delivered.where(month == date_literal(first_day)))
-                self._rank_changed_weeks()
+                run_concurrently(
+                    spark,
+                    partial(self._rank_changed_weeks, self.entries.read(), self.entries.marks()),
+                    partial(self._enter, delivered.where(month == date_literal(first_day))),
+                )
+        self._rank_changed_weeks(self.entries.read(), self.entries.marks())
 
     def result(self) -> DataFrame:
         """The ranking of all weeks, as stored."""
@@ -75,18 +84,22 @@ class RankingLedger:
         changes = changes.where("received_at <=> if(sign < 0, held, offered)").select(*both.columns)
         with stage(changes, weeks=F.collect_set("week_no")) as staged:
             if staged.count:
+                marks = self.entries.marks()
+                change = marks["change"] + 1
+                changed = {str(week): change for week in staged.figures["weeks"]}
                 self.entries.append_compacting(
                     staged.rows.sortWithinPartitions("week_no"),
                     lambda merged: _netted(merged).sortWithinPartitions("week_no"),
-                    change=self.entries.marks()["change"] + 1,
-                    changed_weeks=sorted(staged.figures["weeks"]),
+                    change=change,
+                    last_changes=marks["last_changes"] | changed,
                 )
 
-    def _rank_changed_weeks(self) -> None:
-        marks = self.entries.marks()
-        if self.ranking.marks()["change"] < marks["change"]:
-            weeks = marks["changed_weeks"]
-            entries = self.entries.read().where(F.col("week_no").isin(weeks))
+    def _rank_changed_weeks(self, entries: DataFrame, marks: Mapping[str, Any]) -> None:
+        """Bring the ranking up to one version of the ledger, however many changes it is behind."""
+        ranked_up_to = self.ranking.marks()["change"]
+        weeks = [int(week) for week, last in marks["last_changes"].items() if last > ranked_up_to]
+        if weeks:
+            entries = entries.where(F.col("week_no").isin(weeks))
             with rankings.stage_totals(_totals(_netted(entries))) as totals:
                 ranked = rankings.rank_weeks(totals)
                 self.ranking.replace_partitions(ranked, weeks, change=marks["change"])

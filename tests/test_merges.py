@@ -124,6 +124,18 @@ def test_a_ledger_that_stopped_ends_right_when_repeated(spark, tmp_path, crash_o
     assert untouched and ledger.ranking.read([202423]).inputFiles() == untouched
 
 
+def test_a_ranking_that_fell_two_months_behind_catches_up(spark, tmp_path, crash_once):
+    ledger = RankingLedger(spark, str(tmp_path))
+    ledger.start(frame(spark, "stored_exports", []))
+    raw = frame(spark, "raw_exports", [raw_item("1", "05052025", fob="2"), raw_item("2", at=LATER)])
+    crash_once(ledger.ranking)
+    with pytest.raises(OSError, match="simulated"):
+        ledger.apply_by_month(raw)
+    assert (ledger.entries.marks()["change"], ledger.ranking.marks()["change"]) == (2, 0)
+    ledger.apply_by_month(raw.limit(0))
+    assert_rows(ledger.result().select("week", "rank"), [("2025-13", 1), ("2025-18", 1)])
+
+
 def test_monthly_merges_reach_both_ends_of_the_calendar(spark, warehouse):
     warehouse.adopt({EXPORTS: frame(spark, "stored_exports", [])})
     rows = [raw_item("1", at=datetime.min), raw_item("2", at=datetime.max)]
