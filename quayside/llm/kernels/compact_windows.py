@@ -8,12 +8,13 @@ more, and together they give the min-hash of every passage that long.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from quayside.llm.kernels.arrays import Ragged, changes, ranges
+from quayside.llm.kernels.arrays import Ragged, bounds_of, changes, ranges
 
 
 def compact_windows(hashes: Ragged, width: int) -> tuple[np.ndarray, ...]:
@@ -82,6 +83,77 @@ def similar_windows(
     return shared * threshold.denominator >= union * threshold.numerator
 
 
+def equal_windows(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
+    """Whether the ``width`` tokens from each position of two sequences are the same."""
+    differences = bounds_of(ours != theirs)
+    return differences[width:] == differences[:-width]
+
+
+def window_sizes(tokens: np.ndarray, width: int) -> np.ndarray:
+    """The number of distinct tokens among the ``width`` from each position."""
+    order = np.argsort(tokens, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    repeats = (tokens[earlier] == tokens[later]) & (later - earlier < width)
+    enters = np.bincount(np.maximum(later[repeats] - width + 1, 0), None, len(tokens))
+    leaves = np.bincount(earlier[repeats] + 1, None, len(tokens))
+    return width - np.cumsum(enters - leaves)[: max(len(tokens) - width + 1, 0)]
+
+
+def prefix_probes(
+    tokens: np.ndarray,
+    starts: np.ndarray,
+    costs: np.ndarray,
+    smallest: np.ndarray,
+    width: int,
+    threshold: Fraction,
+) -> Iterator[tuple[int, list[int]]]:
+    """Positions of tokens and the ``starts`` that use them: a similar window has one of a start's.
+
+    A window's tokens are taken cheapest first. Each is needed if a partner that lacks all before
+    it can still be similar, given the ``smallest`` size of a window with that token. No partner
+    has a token that costs nothing.
+    """
+    order = np.lexsort((tokens, costs))
+    distinct = changes(tokens[order])
+    ranks = np.empty(len(tokens), np.int32)
+    ranks[order] = np.cumsum(distinct) - 1
+    places = order[distinct][np.sort(ranks[starts[:, None] + np.arange(width)], axis=1)]
+    new = np.diff(places, axis=1, prepend=-1) != 0
+    taken = np.cumsum(new, axis=1)
+    shared = taken[:, -1:] - taken + 1
+    union = taken[:, -1:] + np.maximum(smallest[places] - shared, 0)
+    possible = shared * threshold.denominator >= union * threshold.numerator
+    needed = new & possible & (costs[places] > 0)
+    users, places = starts[np.nonzero(needed)[0]], places[needed]
+    return ((place, users[places == place].tolist()) for place in set(places.tolist()))
+
+
+def best_matches(
+    ours: np.ndarray, starts: np.ndarray, theirs: np.ndarray, width: int, threshold: Fraction
+) -> np.ndarray:
+    """Compare our windows at ``starts`` with all windows of theirs.
+
+    Returns three rows: the starts that have a similar window, and the positions of the first and
+    last token that each shares with its most similar one.
+    """
+    low = starts.min()
+    ours, steps = ours[low : starts.max() + width], np.arange(width)
+    tokens, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    begins = np.concatenate([starts - low, np.arange(len(ours), len(numbers) - width + 1)])
+    windows, count = numbers[begins[:, None] + steps], len(starts)
+    holds = np.zeros((len(windows), len(tokens)), np.float32)
+    holds[np.arange(len(windows))[:, None], windows] = 1
+    sizes = holds.sum(axis=1).astype(np.int64)
+    shared = (holds[:count] @ holds[count:].T).astype(np.int64)
+    union = sizes[:count, None] + sizes[count:] - shared
+    similar = shared * threshold.denominator >= union * threshold.numerator
+    rows = np.flatnonzero(similar.any(axis=1))
+    best = (shared[rows] / union[rows]).argmax(axis=1)
+    common, found = holds[count + best[:, None], windows[rows]], starts[rows]
+    last = found + width - 1 - common[:, ::-1].argmax(axis=1)
+    return np.stack([found, found + common.argmax(axis=1), last])
+
+
 def _distinct_counts(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)

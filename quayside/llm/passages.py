@@ -8,9 +8,10 @@
    to the same place in an earlier document.
 4. Those candidates are verified by their exact Jaccard similarity.
 
-The first window of a min-hash can lie in a mere fragment of a passage, and so hide the passage's
-real source. Passages to which that may have happened are also compared by fingerprint, so no
-verbatim repeat is ever missed. All work is cut into chunks of a document, which bounds each group.
+The first window of a min-hash can lie in a fragment or another variant of a passage, and so hide
+its real source. A passage is therefore called crowded if enough of its min-hashes occur in other
+documents, and one that is still unverified is searched for among all earlier crowded passages
+(``passage_search``). All work is cut into chunks of a document, which bounds each group.
 """
 
 from __future__ import annotations
@@ -29,26 +30,22 @@ from pyspark.sql import functions as F
 
 from quayside.llm import frames
 from quayside.llm.kernels import compact_windows as kernel
-from quayside.llm.kernels.arrays import (
-    Ragged,
-    bounds_of,
-    changes,
-    mix,
-    ranges,
-    true_runs,
-    window_hashes,
-)
+from quayside.llm.kernels.arrays import Ragged, bounds_of, changes, mix, ranges, true_runs
 from quayside.llm.kernels.text import ALPHANUMERIC, Slices, Texts
+from quayside.llm.passage_search import earlier_matches
 from quayside.operators.joins import lookup_join, spread_join
 from quayside.sources.scratch import Staged
 
 # The number of consecutive passage starts that are handled together.
 CHUNK = 256
 
+# What is known of a crowded passage: no source yet, a similar one, or an equal one.
+_OPEN, _SIMILAR, _EQUAL = 1, 2, 3
+
 _SPAN = "struct<first: int, stop: int, source: long>"
-_VERDICTS = (
-    f"doc_id long, spans array<{_SPAN}>, open_starts array<int>, open_fingerprints array<long>"
-)
+_RUN = "struct<first: int, stop: int, state: int>"
+_VERDICTS = f"doc_id long, spans array<{_SPAN}>, verified array<{_RUN}>"
+_STRETCHES = "doc_id long, base int, tokens array<long>, open array<boolean>, fewest int"
 _RESULT = (
     "n_words long, n_removed long, spans array<struct<first: long, stop: long>>, "
     "source_ids array<long>, clean_text string"
@@ -79,6 +76,11 @@ class PassageRule:
         """The shingles in a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, for comparisons without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row per document, with the passages cut out that repeat a document with a smaller id.
@@ -91,9 +93,15 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = frames.one_row_per_id(docs)
-    with _candidates(docs, rule) as candidates, _verify(docs, candidates.rows, rule) as verdicts:
-        spans = verdicts.rows.select("doc_id", F.inline("spans"))
-        spans = spans.union(_hidden_repeats(verdicts.rows, rule)).groupBy("doc_id")
+    with (
+        _candidates(docs, rule) as candidates,
+        _verify(docs, candidates.rows, rule) as verdicts,
+        _crowded_stretches(docs, candidates.rows, verdicts.rows, rule) as stretches,
+        earlier_matches(stretches.rows, rule.width, rule.ratio) as matches,
+    ):
+        stop = F.col("last") + rule.shingle_words
+        hidden = matches.rows.select("doc_id", "first", stop, "source")
+        spans = verdicts.rows.select("doc_id", F.inline("spans")).union(hidden).groupBy("doc_id")
         span = F.struct("first", "stop", "source")
         found = frames.settle(spans.agg(F.collect_list(span).alias("found")))
     cut = frames.block_function(docs.sparkSession, _cut, _RESULT)
@@ -113,7 +121,7 @@ def _candidates(docs: DataFrame, rule: PassageRule) -> Staged:
     """Runs of passage starts, ``first`` to before ``stop``, within one ``chunk`` of a document.
 
     A run with a ``source`` is to be compared with that document, ``shift`` words further on. A run
-    without one has so many collisions that its passages might be hidden from their later copies.
+    without one is crowded: it shares ``votes`` min-hashes or more with any other documents.
     """
     schema = "signature long, doc_id long, hash int, centre int, first int, stop int"
     windows = frames.map_partitions(docs, partial(_windows, rule), schema)
@@ -121,14 +129,11 @@ def _candidates(docs: DataFrame, rule: PassageRule) -> Staged:
         windows = scratch.enter_context(frames.settle(windows)).rows
         earliest = F.min(F.struct(F.col("doc_id").alias("source"), F.col("centre").alias("at")))
         origins = windows.groupBy("signature").agg(
-            earliest.alias("origin"), F.count("*").alias("n")
-        )
-        origins = frames.settle(origins.where("n > 1").select("signature", "origin.*"))
-        collisions = (
-            windows.join(scratch.enter_context(origins).rows, "signature")
-            .where("doc_id != source OR centre != at")
-            .withColumn("shift", F.col("at") - F.col("centre"))
+            earliest.alias("origin"), F.max("doc_id").alias("latest")
         )
+        origins = origins.where("origin.source < latest").select("signature", "origin.*")
+        collisions = windows.join(scratch.enter_context(frames.settle(origins)).rows, "signature")
+        collisions = collisions.withColumn("shift", F.col("at") - F.col("centre"))
         collision = F.struct("hash", "first", "stop", "source", "shift")
         chunks = _by_chunk(collisions, "chunk", "0").groupBy("doc_id", "chunk")
         chunks = chunks.agg(F.collect_list(collision).alias("collisions"))
@@ -177,8 +182,7 @@ def _vote(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[fram
         )
         rows = edges[:-1] // CHUNK
         backed = (votes >= rule.votes) & (sources[cover] != ids[rows])
-        # A passage that is the origin for ``votes`` hashes is found by all its copies.
-        crowded = np.flatnonzero((cover >= 0).sum(axis=0) > rule.hashes - rule.votes)
+        crowded = np.flatnonzero((cover >= 0).sum(axis=0) >= rule.votes)
         for has_source, stretches, source, shift in (
             (True, np.nonzero(backed)[1], sources[cover[backed]], shifts[cover[backed]]),
             (False, crowded, np.zeros_like(crowded), np.zeros_like(crowded)),
@@ -199,9 +203,9 @@ def _vote(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[fram
 
 
 def _verify(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> Staged:
-    """Per chunk, the verified ``spans`` and the crowded passages that are still open."""
+    """Per chunk, the verified ``spans`` and the runs of passage starts that are ``verified``."""
     sourced = _by_chunk(candidates.where("source IS NOT NULL"), "source_chunk", "shift")
-    wanted = candidates.select("doc_id", "chunk").union(sourced.select("source", "source_chunk"))
+    wanted = sourced.select("doc_id", "chunk").union(sourced.select("source", "source_chunk"))
     wanted = wanted.distinct().groupBy("doc_id").agg(F.collect_list("chunk").alias("chunks"))
     with frames.settle(wanted) as requests:
         texts = lookup_join(docs, requests, ["doc_id"])
@@ -212,9 +216,8 @@ def _verify(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> Staged
         start, length = f"(first + shift) % {CHUNK} + 1", f"stop - first + {rule.width - 1}"
         fetched = spread_join(sourced, theirs, ["source", "source_chunk"])
         fetched = fetched.withColumn("theirs", F.expr(f"slice(theirs, {start}, {length})"))
-        runs = fetched.unionByName(candidates.where("source IS NULL"), allowMissingColumns=True)
         run = F.struct("first", "stop", "source", "theirs")
-        runs = runs.groupBy("doc_id", "chunk").agg(F.collect_list(run).alias("runs"))
+        runs = fetched.groupBy("doc_id", "chunk").agg(F.collect_list(run).alias("runs"))
         both = runs.join(chunks.rows, ["doc_id", "chunk"])
         return frames.settle(frames.map_partitions(both, partial(_compare, rule), _VERDICTS))
 
@@ -235,34 +238,28 @@ def _chunk_tokens(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _compare(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-    threshold = Fraction(rule.threshold).limit_denominator(10**6)
+    threshold = rule.ratio
     for block in frames.blocks(batches, "tokens"):
         tokens, flat = Ragged.from_arrow(block["tokens"]), block["runs"].flatten()
-        plain = (flat.field(name).to_pylist() for name in ("first", "stop", "source"))
+        plain = (flat.field(name).to_pylist() for name in ("first", "source"))
         runs = zip(*plain, Ragged.from_arrow(flat.field("theirs")))
         moves = tokens.bounds[:-1] - block["chunk"].to_numpy() * CHUNK
-        crowded, verified = np.zeros((2, len(tokens.values)), bool)
         spans: list[list[tuple[int, int, int]]] = []
+        verified: list[list[tuple[int, int, int]]] = []
         for move, count in zip(moves.tolist(), block["runs"].value_lengths().to_pylist()):
             spans.append([])
-            for first, stop, source, theirs in islice(runs, count):
-                if source is None:
-                    crowded[first + move : stop + move] = True
-                elif len(theirs) >= rule.width:
+            verified.append([])
+            for first, source, theirs in islice(runs, count):
+                if len(theirs) >= rule.width:
                     ours = tokens.values[first + move :][: len(theirs)]
                     similar = kernel.similar_windows(ours, theirs, rule.width, threshold)
-                    verified[first + move :][: len(similar)] |= similar
+                    equal = kernel.equal_windows(ours, theirs, rule.width)
+                    for state, flags in ((_SIMILAR, similar), (_EQUAL, equal)):
+                        ends = ((first + edge).tolist() for edge in true_runs(flags))
+                        verified[-1] += [(start, end, state) for start, end in zip(*ends)]
                     found = _shared_words(ours, theirs, similar, rule)
                     spans[-1] += [(first + start, first + end, source) for start, end in found]
-        still_open = Ragged(np.arange(len(crowded)), tokens.bounds).where(crowded & ~verified)
-        starts = (still_open.values - moves[still_open.owners]).astype(np.int32)
-        fingerprints = window_hashes(mix(tokens.values), rule.width)[still_open.values]
-        yield {
-            "doc_id": block["doc_id"],
-            "spans": spans,
-            "open_starts": Ragged(starts, still_open.bounds).to_arrow(),
-            "open_fingerprints": Ragged(fingerprints, still_open.bounds).to_arrow(),
-        }
+        yield {"doc_id": block["doc_id"], "spans": spans, "verified": verified}
 
 
 def _shared_words(
@@ -279,14 +276,40 @@ def _shared_words(
         yield first, last + rule.shingle_words
 
 
-def _hidden_repeats(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The open passages that equal an open passage of an earlier document."""
-    passages = verdicts.select("doc_id", F.inline(F.arrays_zip("open_starts", "open_fingerprints")))
-    passages = passages.toDF("doc_id", "first", "fingerprint")
-    holders = F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")
-    origins = passages.groupBy("fingerprint").agg(*holders).where("source < latest")
-    repeats = spread_join(passages, origins, ["fingerprint"]).where("source < doc_id")
-    return repeats.select("doc_id", "first", (F.col("first") + rule.words).alias("stop"), "source")
+def _crowded_stretches(
+    docs: DataFrame, candidates: DataFrame, verdicts: DataFrame, rule: PassageRule
+) -> Staged:
+    """The crowded passages, but for those that an equal, earlier one is known to stand for."""
+    crowded = candidates.where("source IS NULL").select("doc_id", "first", "stop", F.lit(_OPEN))
+    runs = verdicts.select("doc_id", F.inline("verified")).union(crowded).groupBy("doc_id")
+    runs = runs.agg(F.collect_list(F.struct("first", "stop", "state")).alias("runs"))
+    with frames.settle(runs) as requests:
+        texts = lookup_join(docs, requests, ["doc_id"])
+        return frames.settle(frames.map_partitions(texts, partial(_stretches, rule), _STRETCHES))
+
+
+def _stretches(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    for block in frames.blocks(batches):
+        shingles = _shingles(block, rule)
+        firsts, stops, states = frames.fields_of(block["runs"]).values()
+        starts = firsts + np.repeat(shingles.bounds[:-1], block["runs"].value_lengths().to_numpy())
+        known = np.zeros(len(shingles.values), np.int32)
+        np.maximum.at(known, ranges(starts, stops - firsts), np.repeat(states, stops - firsts))
+        places = ranges(0, shingles.counts)
+        wanted = (known == _OPEN) | (known == _SIMILAR)
+        begins, ends = true_runs(wanted, np.flatnonzero(places % CHUNK == 0))
+        if not len(begins):
+            continue
+        counts, lengths = ends - begins, ends - begins + rule.width - 1
+        tokens = Ragged(shingles.values[ranges(begins, lengths)], bounds_of(lengths))
+        sizes = kernel.window_sizes(tokens.values, rule.width)[ranges(tokens.bounds[:-1], counts)]
+        yield {
+            "doc_id": block["doc_id"].to_numpy()[shingles.owners[begins]],
+            "base": places[begins],
+            "tokens": tokens.to_arrow(),
+            "open": Ragged(known[wanted] == _OPEN, bounds_of(counts)).to_arrow(),
+            "fewest": np.minimum.reduceat(sizes, bounds_of(counts)[:-1]),
+        }
 
 
 def _cut(column: pa.Array, found: pa.ListArray) -> frames.Columns:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm import queries
+from quayside.llm.kernels import compact_windows as kernel
 from quayside.llm.kernels.arrays import Ragged, bounds_of
 from quayside.llm.kernels.compact_windows import compact_windows
 from quayside.llm.passages import PassageRule, remove_repeated_passages
@@ -38,6 +41,50 @@ def verbatim_repeats(texts, length):
         seen.update(windows)
 
 
+def near_repeats(texts):
+    """Per text, the starts of the 50 words that are 0.8-similar to 50 words of an earlier text."""
+    holders = defaultdict(set)
+    for text in texts:
+        windows = list(map(frozenset, runs_of(runs_of(normalised_words(text), 5), 46)))
+        yield [
+            at
+            for at, own in enumerate(windows)
+            if any(
+                5 * len(own & other) >= 4 * len(own | other)
+                for other in set().union(*(holders[shingle] for shingle in own))
+            )
+        ]
+        for window in windows:
+            for shingle in window:
+                holders[shingle].add(window)
+
+
+def changed(passage, *places):
+    return [f"changed{at}" if at in places else word for at, word in enumerate(passage)]
+
+
+def fragments_and_variants(families):
+    """Per passage: each of its five-word phrases alone, then variants that drift away from it."""
+    for family in range(families):
+        passage = words(90, f"family {family}")
+        for at, phrase in enumerate(runs_of(passage, 5)):
+            yield " ".join([*words(25, (family, at)), *phrase, *words(25, (at, family, 1))])
+        for step in range(8):
+            yield " ".join(passage)
+            passage = edited(passage, 1, (family, step))
+
+
+def cut_and_expected(spark, texts):
+    """How many near repeats are cut, but for ends that the source lacks, and how many there are."""
+    result = map(removed_words, by_id(remove_repeated_passages(documents(spark, texts))))
+    cut = [
+        len(removed.intersection(range(at, at + 50))) >= 45
+        for removed, starts in zip(result, near_repeats(texts), strict=True)
+        for at in starts
+    ]
+    return sum(cut), len(cut)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), max_size=4), st.integers(1, 6))
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(rows, width):
@@ -90,3 +137,53 @@ def test_near_copies_are_cut_and_the_first_copy_and_clean_texts_stay(spark, tmp_
     exact = list(verbatim_repeats(texts, 50))[2:12]
     assert sum(row.n_removed for row in near) > sum(map(len, exact))
     assert [(row.n_removed, row.clean_text) for row in clean] == [(0, text) for text in texts[12:]]
+
+
+def test_a_near_copy_is_cut_though_earlier_texts_hold_each_of_its_phrases(spark):
+    passage = words(60, "passage")
+    phrases = [[*phrase, *[f"filler{at}"] * 45] for at, phrase in enumerate(runs_of(passage, 5))]
+    texts = map(" ".join, [*phrases, passage, changed(passage, 30), changed(passage, 20, 40)])
+    *earlier, near, distant = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert (near.spans, near.source_ids) == ([(0, 60)], [len(phrases)])
+    assert not any(row.n_removed for row in [*earlier, distant])
+
+
+def test_the_one_source_is_found_among_many_holders_that_are_not_similar(spark):
+    passage = words(50, "passage")
+    heads = [passage[:40] + [f"head{number}"] + words(9, number) for number in range(100)]
+    tails = [words(9, -number) + [f"tail{number}"] + passage[10:] for number in range(100)]
+    texts = map(" ".join, [*heads, *tails, passage, changed(passage, 25)])
+    *earlier, near = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert (near.spans, near.source_ids) == ([(0, 50)], [200])
+    assert not any(row.n_removed for row in earlier)
+
+
+def test_near_repeats_behind_fragments_and_variants_are_found_at_the_promised_rate(spark):
+    cut, expected = cut_and_expected(spark, list(fragments_and_variants(10)))
+    assert cut >= 0.97 * expected > 0
+
+
+TOKENS = st.lists(st.integers(0, 9), min_size=6, max_size=16)
+
+
+@settings(deadline=None)
+@given(TOKENS, TOKENS, st.integers(1, 6), st.integers(1, 10))
+def test_probes_and_matches_miss_no_similar_window(ours, theirs, width, tenths):
+    threshold = Fraction(tenths, 10)
+    own, others = (list(map(set, runs_of(tokens, width))) for tokens in (ours, theirs))
+    pairs = [
+        (at, other)
+        for at, window in enumerate(own)
+        for other in others
+        if len(window & other) >= threshold * len(window | other)
+    ]
+    costs = np.array([theirs.count(token) for token in ours])
+    ours, theirs, starts = np.array(ours), np.array(theirs), np.arange(len(own))
+    sizes = kernel.window_sizes(theirs, width)
+    assert sizes.tolist() == list(map(len, others))
+    smallest = np.full(len(ours), sizes.min())
+    probes = list(kernel.prefix_probes(ours, starts, costs, smallest, width, threshold))
+    for start, other in pairs:
+        assert any(start in users and ours[at] in other for at, users in probes)
+    matched = kernel.best_matches(ours, starts, theirs, width, threshold)[0]
+    assert set(matched.tolist()) == {start for start, _ in pairs}
