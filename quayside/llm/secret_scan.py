@@ -57,6 +57,10 @@ RANDOM = "random"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _KEY_BYTES = byte_class(_KEY_CHARACTER.encode())
 _LONG_RUN = re.compile(f"{_KEY_CHARACTER}{{{MIN_LENGTH},}}")
+_BASE64URL_RUN, _BASE64_RUN, _BASE62_RUN = (
+    re.compile(f"[{re.escape(ENCODINGS[name])}]{{{MIN_LENGTH},}}")
+    for name in ("base64url", "base64", "base62")
+)
 # Plain words and numbers, alone or joined by separators, and UUIDs, which are random but public.
 _ORDINARY = re.compile(
     r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?(?:[+/_-]|$))++"
@@ -160,8 +164,24 @@ def _has_candidate(column: pa.Array) -> np.ndarray:
 
 def _candidates(text: str) -> Iterator[tuple[re.Match, str]]:
     for run in _LONG_RUN.finditer(text):
-        if not _ORDINARY.fullmatch(run[0]) and (encoding := infer_encoding(run[0])):
-            yield run, encoding
+        for part in [run] if infer_encoding(run[0]) else _parts(run):
+            if not _ORDINARY.fullmatch(part[0]):
+                yield part, infer_encoding(part[0])
+
+
+def _parts(run: re.Match) -> list[re.Match]:
+    """The long parts of a run that fits no encoding, such as a path, by start and longest first.
+
+    A key may have separators of its own, so the run is split at either kind and at both. Slashes
+    that only join plain words to a long part are taken for those of a path.
+    """
+    within = run.string, *run.span()
+    parts = [*_BASE64URL_RUN.finditer(*within), *_BASE62_RUN.finditer(*within)]
+    for part in _BASE64_RUN.finditer(*within):
+        if not _ORDINARY.fullmatch(_BASE62_RUN.sub("", part[0], count=1)):
+            parts.append(part)
+    distinct = {(part.start(), -part.end()): part for part in parts}
+    return [distinct[place] for place in sorted(distinct)]
 
 
 def _trials(text: str) -> Iterator[tuple[str, str, bool]]:
@@ -169,7 +189,7 @@ def _trials(text: str) -> Iterator[tuple[str, str, bool]]:
     candidates, parts, places, done, kept = list(_candidates(text)), [], [], 0, 0
     for run, _ in candidates:
         parts.append(text[done : run.start()])
-        done, kept = run.end(), kept + len(parts[-1])
+        done, kept = max(done, run.end()), kept + len(parts[-1])
         places.append(kept)
     prose = "".join([*parts, text[done:]])
     for (run, encoding), place in zip(candidates, places):
@@ -216,6 +236,7 @@ def _spans(text: str, cutoffs: Cutoffs) -> list[tuple[str, int, int]]:
         cutoff = cutoffs.get((encoding, _band(run[0])), -1)
         if not known[run.start() : run.end()].all() and _doubt(run[0], encoding) <= cutoff:
             spans.append((RANDOM, *run.span()))
+            known[run.start() : run.end()] = True
     return sorted(spans, key=lambda span: span[1])
 
 

@@ -62,6 +62,29 @@ def test_bare_keys_are_found_and_long_names_are_left_alone(spark):
     assert len(set(found) - set(keys)) <= 0.05 * len(found)
 
 
+def test_keys_are_found_in_paths_that_fit_no_encoding(spark):
+    # The keys and addresses are made up for the test.
+    pieces = [key("base62", 12, seed) for seed in range(3)]
+    places = {
+        key("base62", 32, 2): "GET /api/my-app/{} now",
+        "-".join(pieces): "https://example.test/my_app/{}/list",
+        "/".join(pieces): "sent as signed-{}_copy",
+        "550e8400-e29b-41d4-a716-446655440000": "GET /api/my-long-application-name/{}",
+    }
+    texts = [place.format(value) for value, place in places.items()]
+    *keyed, plain = by_id(secret_scan.find_secrets(documents(spark, texts)))
+    found = [[row.text[span.start : span.end] for span in row.spans] for row in keyed]
+    bare, dashed, slashed, _ = places
+    # The third text can also be read as a path between two keys, so both readings are redacted.
+    assert found == [[bare], [dashed], [f"signed-{pieces[0]}", slashed, f"{pieces[2]}_copy"]]
+    assert [row.clean_text for row in keyed] == [
+        "GET /api/my-app/[REDACTED] now",
+        "https://example.test/my_app/[REDACTED]/list",
+        "sent as [REDACTED]",
+    ]
+    assert (plain.spans, plain.clean_text) == ([], texts[-1])
+
+
 def test_overlapping_spans_are_redacted_together(spark):
     texts = [f"é token={key('hex', 32, 1)}, then {key('base62', 32, 2)}.", "nothing here", None]
     result = by_id(secret_scan.find_secrets(documents(spark, texts)))
