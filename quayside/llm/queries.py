@@ -111,9 +111,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its group under a Jaccard similarity of 0.85 on four-word shingles."""
+    """Per document, its group and links at a Jaccard similarity of 0.85 on four-word shingles."""
     docs = read_table(spark, data_dir)
-    return jaccard_join.near_duplicate_groups(docs, shingle_words=4, threshold=0.85)
+    return jaccard_join.near_duplicate_groups(docs, shingle_words=4, threshold=0.85, count_links=True)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

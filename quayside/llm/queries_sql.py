@@ -80,7 +80,8 @@ links AS MATERIALIZED (
     WHERE 100 * shared >= 85 * (x.n + y.n - shared)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id
+SELECT doc_id, n AS n_shingles, min(other) AS component_id,
+    (SELECT count(*) FROM links WHERE a = doc_id AND b != a) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 

@@ -58,8 +58,8 @@ def test_the_query_equals_all_pairs(spark, tmp_path):
     exactly = [f"w{number}" for number in range(23)]
     texts = [" ".join(exactly), " ".join(exactly[:20]), *difficult_texts(0)]
     result = by_id(queries.near_duplicates(spark, write_tables(tmp_path, documents=rows_of(texts))))
-    assert list(map(tuple, result)) == [row[:3] for row in all_pairs_groups(texts, 4, 0.85)]
-    assert tuple(result[1]) == (1, 17, 0)
+    assert list(map(tuple, result)) == list(all_pairs_groups(texts, 4, 0.85))
+    assert tuple(result[1]) == (1, 17, 0, 1)
 
 
 @pytest.mark.parametrize(
