@@ -21,13 +21,11 @@ LINKS_PER_TASK = 1_000_000
 def smallest_reachable(links: Staged) -> DataFrame:
     """Each ``node`` of the undirected links ``(a, b)``, with the least node of its ``component``.
 
-    Tasks first reduce bounded parts of the links to stars. If there are several parts, their stars
-    are then merged by distributed contraction.
+    Tasks first reduce bounded parts of the links to stars, in two parts at least. Their stars are
+    then merged by distributed contraction, so one path serves every size.
     """
-    parts = links.count // LINKS_PER_TASK + 1
+    parts = max(links.count // LINKS_PER_TASK + 1, 2)
     stars = frames.map_partitions(links.rows.repartition(parts), _stars, "a long, b long")
-    if parts == 1:
-        return stars.toDF("node", "component")
     labels = connected_components(stars)
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
     return spread_join(labels, least, ["component"]).selectExpr("node", "least AS component")

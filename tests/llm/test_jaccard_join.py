@@ -109,10 +109,23 @@ def test_similar_sets_share_a_band_with_more_units_than_differences(threshold):
 
 
 @pytest.mark.parametrize("per_task", [1000, 25])
-def test_components_are_the_same_in_one_part_or_many(spark, monkeypatch, per_task):
+def test_components_are_the_same_in_few_parts_or_many(spark, monkeypatch, per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", per_task)
     chain = random.Random(0).sample(range(-5, 45), 50)
     edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(90, 99))]
     with frames.settle(spark.createDataFrame(edges, "a long, b long")) as links:
         labels = dict(components.smallest_reachable(links).collect())
     assert labels == dict.fromkeys(chain, -5) | dict.fromkeys(range(90, 100), 90)
+
+
+def test_even_a_few_links_are_reduced_in_several_tasks_and_merged(spark, monkeypatch):
+    merge, parts = components.connected_components, []
+
+    def recording(stars):
+        parts.append(stars.rdd.getNumPartitions())
+        return merge(stars)
+
+    monkeypatch.setattr(components, "connected_components", recording)
+    with frames.settle(spark.createDataFrame([(3, 2), (2, 1), (7, 7)], "a long, b long")) as links:
+        labels = dict(components.smallest_reachable(links).collect())
+    assert (labels, parts) == ({1: 1, 2: 1, 3: 1, 7: 7}, [2])
