@@ -6,19 +6,16 @@ and a batch adds only the rows that it is the first to bring.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from quayside.functions.parsing import parse_amount, trim_padding
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators import rankings, trends, weights
 from quayside.operators.curation import accept
-from quayside.sources.code import supply_package
 from quayside.sources.scratch import Staged
 from quayside.sources.storage import OwnFolder, Storage
 from quayside.streaming.ingest import arriving_rows
@@ -27,7 +24,6 @@ from quayside.streaming.job import QueryChain, StreamJob, first_sightings, lacks
 # The totals of a declaration's items of one day, or of its packages, which take a day of their own.
 _PART = "numeroident bigint, day int, row_count bigint, amount double"
 _PACKAGES_DAY = -(2**31)
-_PAIRS = "day int, item_rows bigint, item_weight double, package_rows bigint, packages double"
 
 
 class DailyTrend(StreamJob):
@@ -153,13 +149,26 @@ class Pairing(StreamJob):
         )
 
     def transform(self, parts: DataFrame) -> DataFrame:
-        supply_package(self.spark)
-        return parts.groupBy("numeroident").applyInPandasWithState(
-            _new_pairs,
-            _PAIRS,
-            "days array<int>, row_counts array<bigint>, amounts array<double>",
-            self.output_mode,
-            "NoTimeout",
+        """The pairs that a batch adds: new items with all packages, older items with new ones.
+
+        The state lists a declaration's parts. As in ``first_sightings``, the new ones are those
+        stamped with the batch's time.
+        """
+        part = F.struct("day", "row_count", "amount", "seen_at")
+        declarations = (
+            parts.withColumn("seen_at", F.current_timestamp())
+            .groupBy("numeroident")
+            .agg(F.collect_list(part).alias("parts"))
+            .withColumn("now", F.current_timestamp())
+            .withColumn("all_packages", _package_totals("true"))
+            .withColumn("new_packages", _package_totals("part.seen_at = now"))
+        )
+        partners = F.expr("if(seen_at = now, all_packages, new_packages)")
+        return (
+            declarations.select("now", "all_packages", "new_packages", F.inline("parts"))
+            .withColumn("partners", partners)
+            .where(f"day != {_PACKAGES_DAY} AND partners.package_rows > 0")
+            .selectExpr("day", "row_count AS item_rows", "amount AS item_weight", "partners.*")
         )
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -183,19 +192,9 @@ def _added_up(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataF
     return stored.select(*added.columns).union(added).groupBy(*keys).agg(*sums)
 
 
-def _new_pairs(
-    declaration: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Pair each arriving part with the declaration's totals of the other kind, then add it in."""
-    days, row_counts, amounts = state.get if state.exists else ((), (), ())
-    totals, pairs = dict(zip(days, zip(row_counts, amounts))), []
-    for chunk in chunks:
-        for day, *part in zip(*(chunk[name].tolist() for name in ("day", "row_count", "amount"))):
-            if day == _PACKAGES_DAY:
-                pairs += [(other, *items, *part) for other, items in totals.items() if other != day]
-            elif _PACKAGES_DAY in totals:
-                pairs.append((day, *part, *totals[_PACKAGES_DAY]))
-            totals[day] = [held + added for held, added in zip(totals.get(day, (0, 0.0)), part)]
-    state.update((list(totals), *map(list, zip(*totals.values()))))
-    if pairs:
-        yield pd.DataFrame(pairs, columns=[column.split()[0] for column in _PAIRS.split(",")])
+def _package_totals(condition: str) -> Column:
+    """``package_rows`` and ``packages`` over each ``part`` of ``parts`` that meets a condition."""
+    chosen = f"filter(parts, part -> part.day = {_PACKAGES_DAY} AND {condition})"
+    totals = "named_struct('package_rows', {}, 'packages', {})".format
+    added = totals("total.package_rows + part.row_count", "total.packages + part.amount")
+    return F.expr(f"aggregate({chosen}, {totals('0L', '0D')}, (total, part) -> {added})")

@@ -117,6 +117,18 @@ def test_a_batch_of_weights_touches_only_its_own_declarations(spark, tmp_path):
     assert [each.stateOperators[0].numRowsUpdated for each in batches] == [200] + [2] * 6
 
 
+def test_pairs_are_added_once_and_without_a_python_call_per_declaration(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, BOTH), WeightPerPackage(spark, str(tmp_path / "job"))
+    feed.add(raw_exports=[raw_item("1", weight="6")], raw_packages=[raw_package("1", "2")])
+    feed.run(job)
+    feed.add(raw_exports=[raw_item("1", weight="10"), raw_item("1", day="02042025", weight="12")])
+    feed.add(raw_packages=[raw_package("1", "6")])
+    pairing = job.start(*feed.streams)
+    pairing.awaitTermination()
+    assert_rows(job.result(), [(date(2025, 4, 1), 4, 2), (date(2025, 4, 2), 2, 3)])
+    assert [each.operatorName for each in pairing.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_batches_of_versions_write_what_they_bring_into_few_folders(spark, tmp_path):
     job = LatestDeclarations(spark, str(tmp_path))
     for number in range(20):
