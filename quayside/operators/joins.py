@@ -15,6 +15,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _KEY_RUN_BITS = 10
 _KEY_SLOTS = 1 << 16
+_FILTER_WORDS = 1 << 19
 
 # Spans of 2**0 to 2**21 days can cover any range within the years 1 to 9999.
 _SPAN_LEVELS = 22
@@ -41,12 +42,28 @@ def lookup_join(
 
     Nothing is broadcast if the session forbids it.
     """
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if lookup.size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
+    if lookup.size <= BROADCAST_LIMIT_BYTES and _may_broadcast(rows):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     return spread_join(rows, lookup.rows.hint("merge"), keys, how)
 
 
+def sparse_join(rows: DataFrame, lookup: Staged, key: str, how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` ``lookup_join`` in which few rows have a match.
+
+    If the lookup table is large, a bitmap of fixed size of its keys' hashes is broadcast instead.
+    The rows that it rules out go round the shuffle, at the price of a second scan.
+    """
+    if lookup.size <= BROADCAST_LIMIT_BYTES or not _may_broadcast(rows):
+        return lookup_join(rows, lookup, [key], how)
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    bitmap = lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    possible = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    near, far = (marked.where(side).drop("_word", "_bits") for side in (possible, ~possible))
+    return lookup_join(near, lookup, [key], how).unionByName(far, allowMissingColumns=True)
+
+
 def roughly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, most rows whose integer key is far from every wanted one.
 
@@ -101,6 +118,10 @@ def covering_spans(ranges: DataFrame) -> DataFrame:
     return inside.select(*ranges.columns, F.explode(unpaired).alias("span")).dropna(subset="span")
 
 
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _day_number(day: str) -> Column:
     return F.expr(f"datediff(`{day}`, DATE '0001-01-01')")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from quayside.functions.calendar import Month, date_literal, days_of, months_of
 from quayside.layouts import EXPORTS, PACKAGES
 from quayside.operators.curation import MONTH_COLUMNS
 from quayside.operators.facts import in_months
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, sparse_join
 from quayside.plans.loading import curate_source, in_stored_types
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.scratch import Staged, stage
@@ -100,20 +100,25 @@ def with_provenance(rows: DataFrame) -> DataFrame:
 def _upsert(warehouse: Warehouse, delivered: DataFrame) -> list[Month]:
     table = warehouse.table(EXPORTS)
     delivered = in_stored_types(table, delivered)
-    with _newer_versions(with_provenance(table.read()), delivered) as newer:
-        days = newer.figures["days"]
+    with _contested_declarations(with_provenance(table.read()), delivered) as contested:
+        days = contested.figures["days"]
         stored = with_provenance(table.read(months_of(days)))
-        kept = lookup_join(stored, newer, ["numeroident"], "left_anti")
-        added = lookup_join(delivered, newer, ["numeroident", "received_at"], "left_semi")
+        replaced = contested.where("winner IS NOT NULL")
+        kept = sparse_join(stored, replaced, "numeroident", "left_anti")
+        added = sparse_join(delivered, contested, "numeroident", "left")
+        added = added.where("if(contested, received_at = winner, received_at IS NOT NULL)")
+        added = added.drop("contested", "winner")
         rows = kept.unionByName(added.withColumn("origin", F.lit("delivery")))
         warehouse.change_exports(rows.select(*stored.columns), days)
     return months_of(days)
 
 
-def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
-    """The latest versions that the table lacks, with all ``days`` that gain or lose rows.
+def _contested_declarations(stored: DataFrame, delivered: DataFrame) -> Staged:
+    """The delivered declarations that are stored already or come in several versions.
 
-    A declaration has one row per such day, so the calendar bounds its window.
+    The ``winner`` is the time of the latest version, if the table lacks it. All other declarations
+    are simply added, so they do not weigh on the joins. ``days`` are all that gain or lose rows.
+    A declaration is judged on one row per day, so the calendar bounds its window.
     """
     columns = ["numeroident", "fechaacept", "received_at"]
     declaration = Window.partitionBy("numeroident")
@@ -127,12 +132,23 @@ def _newer_versions(stored: DataFrame, delivered: DataFrame) -> Staged:
                 F.expr("any(is_stored)").alias("has_stored_rows"),
                 F.expr("max(received_at) FILTER (WHERE is_stored)").alias("held"),
                 F.expr("max(received_at) FILTER (WHERE NOT is_stored)").alias("offered"),
+                F.expr("min(received_at) FILTER (WHERE NOT is_stored)").alias("oldest"),
             )
         )
-        newer = (
+        rivalled = F.expr("has_stored_rows OR oldest < latest")
+        is_first_day = F.col("fechaacept") == F.min("fechaacept").over(declaration)
+        judged = (
             days.withColumn("held", F.max("held").over(declaration))
-            .withColumn("received_at", F.max("offered").over(declaration))
-            .where("received_at IS NOT NULL AND (held IS NULL OR held < received_at)")
-            .where("has_stored_rows OR offered = received_at")
+            .withColumn("latest", F.max("offered").over(declaration))
+            .withColumn("contested", F.bool_or(rivalled).over(declaration) & is_first_day)
+            .withColumn("wins", F.expr("latest IS NOT NULL AND (held IS NULL OR held < latest)"))
+            .selectExpr(
+                "contested",
+                "if(contested, numeroident, NULL) AS numeroident",
+                "if(contested AND wins, latest, NULL) AS winner",
+                "if(wins AND (has_stored_rows OR offered = latest), fechaacept, NULL) AS day",
+            )
         )
-        return stage(newer.select(*columns), days=F.collect_set("fechaacept"))
+        staged = stage(judged, days=F.collect_set("day"), contested=F.count_if("contested"))
+    rows, count = staged.rows.where("contested").drop("day"), staged.figures["contested"]
+    return replace(staged, rows=rows, count=count, size=8 * (1 + len(rows.columns)) * count)

@@ -85,8 +85,8 @@ class Warehouse:
         )
 
     def build_facts(self) -> None:
-        """Rebuild the fact table from the export table."""
-        self.facts.replace(with_month(fact_rows(self.table(EXPORTS).read())))
+        """Rebuild the fact table from the export table, whose files are by month already."""
+        self.facts.replace(with_month(fact_rows(self.table(EXPORTS).read())), rebalance=False)
 
     def build_ranking(self) -> None:
         """Rebuild the stored ranking of all weeks from the fact table."""
@@ -169,7 +169,7 @@ class Warehouse:
 
         if is_behind(self.facts):
             rows = with_month(fact_rows(exports.read(months_of(days))))
-            self.facts.replace_partitions(rows, months_of(days), change=change)
+            self.facts.replace_partitions(rows, months_of(days), rebalance=False, change=change)
         if is_behind(self.ranking):
             weeks = sorted(set(map(week_number_of, days)))
             around = months_of(edge for day in days for edge in whole_weeks(day, day))

@@ -19,6 +19,9 @@ from quayside.sources.storage import Storage
 # When lines are spread over tasks, a large file is cut into runs of 2**14 line ids.
 _PART_BITS = 14
 
+# A compressed part cannot be split among tasks, so its length is bounded.
+_COMPRESSED_PARTS = {"compression": "lz4", "maxRecordsPerFile": 1 << 17}
+
 
 @dataclass(frozen=True)
 class LineArchive:
@@ -37,7 +40,8 @@ class LineArchive:
         """Recreate the files in a new folder; return the names of all listed ones, as they are due.
 
         A file that has no lines stays missing, and one that could not be opened comes back as an
-        entry that cannot be read. Line order costs a sort, so it is kept only on request.
+        entry that cannot be read. Line order costs a sort, so it is kept only on request, and
+        then in plain text. Otherwise the parts are compressed.
         """
         _write_files(self._contents(self.readable_lines()), [self], folder, keep_order)
         return self._complete(folder)
@@ -90,7 +94,8 @@ def _write_files(
     elif sum(archive.lines.rdd.getNumPartitions() for archive in archives) < cores:
         # So small an archive would be written by a few tasks, one file after the other.
         lines = lines.repartition(cores, "file", F.shiftright("line_id", _PART_BITS))
-    lines.drop("line_id").write.partitionBy("file").text(folder)
+    options = {} if keep_order else _COMPRESSED_PARTS
+    lines.drop("line_id").write.partitionBy("file").options(**options).text(folder)
 
 
 def _encoded(file_name: Column) -> Column:

@@ -100,9 +100,9 @@ class Table:
             return self._scan(version, version.folders)
         return self._scan(version, list(filter(self._belongs_to(partitions), version.folders)))
 
-    def replace(self, rows: DataFrame, **marks: Any) -> None:
+    def replace(self, rows: DataFrame, *, rebalance: bool = True, **marks: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, lambda folder: True, marks)
+        self._write(rows, lambda folder: True, marks, rebalance)
 
     def append(self, rows: DataFrame, *, rebalance: bool = True, **marks: Any) -> None:
         """Add ``rows``. They may bring new columns, which are null in the older rows.

@@ -103,6 +103,18 @@ def test_restored_files_have_the_archived_bytes_in_order(spark, tmp_path, config
     assert content == "\n".join([*texts, ""]).encode("latin-1")
 
 
+def test_files_restored_in_any_order_are_compressed_and_give_every_row(spark, tmp_path):
+    lines = [(number, "a.txt", ";".join([f"ñ{number}"] * 40)) for number in range(500)]
+    catalog = frame(spark, "source_files", [("a.txt", "bultos", ARRIVAL, True)])
+    archive = LineArchive(PACKAGES, catalog, frame(spark, "package_lines", lines))
+
+    (name,) = archive.restore(str(tmp_path / "in"))
+    stored = sum(part.stat().st_size for part in (tmp_path / "in" / name).glob("part-*"))
+    assert stored < sum(len(text) for _, _, text in lines) / 2
+    rows = extract(spark, [str(tmp_path / "in" / name)], PACKAGES)
+    assert_rows(rows, [(f"ñ{number}",) * 3 for number in range(500)])
+
+
 def test_quoted_fields_run_across_lines_but_not_across_files(spark, tmp_path):
     write_lines(tmp_path / "a b+.txt", ['1;"x', "", 'y""";;"p', 'q";5', " ", '2;"open', "3;4"])
     write_lines(tmp_path / "c.txt", ['3";4'])

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayside.layouts import EXPORTS, PACKAGES
-from quayside.operators import curation, rankings, versions
+from quayside.operators import curation, joins, rankings, versions
 from quayside.operators.facts import fact_rows
 from quayside.plans import merges
 from quayside.plans.loading import load_narrowed
@@ -95,6 +96,37 @@ def test_only_delivered_ids_reach_the_first_aggregation(spark, stocked, configur
     assert plans[-1].index("partial_max") < plans[-1].index("LeftSemi")
 
 
+def test_the_fact_table_follows_the_exports_without_a_shuffle(spark, stocked, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def recording(writer, path, *arguments, **options):
+        if path.startswith(stocked.facts.path):
+            plans.append(executed_plan(writer._df))
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    stocked.build_facts()
+    stocked.change_exports(stocked.table(EXPORTS).read([(2024, 6)]), [date(2024, 6, 5)])
+    assert ["Exchange" in plan for plan in plans] == [False, False]
+
+
+def test_only_contested_declarations_are_shuffled_for_a_large_merge(spark, stocked, monkeypatch):
+    shuffled, spread_join = {}, joins.spread_join
+
+    def recording(rows, lookup, keys, how):
+        shuffled[how] = {row.numeroident for row in rows.select("numeroident").collect()}
+        return spread_join(rows, lookup, keys, how)
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "spread_join", recording)
+    rows = [raw_item(fob="5"), raw_item("4"), raw_item("4", fob="7", at=LATER)]
+    raw = frame(spark, "raw_exports", [*rows, raw_item("5", fob="9")])
+    merges.upsert_declarations(stocked, raw)
+    assert (shuffled["left_anti"], shuffled["left"]) == ({1}, {1, 4})
+    merged = stocked.facts.read().select("numeroident", "fobunitario")
+    assert_rows(merged, [(1, 5), (2, 3), (3, 1), (3, 1), (4, 7), (5, 9)])
+
+
 @pytest.mark.parametrize(("fob", "stored_type"), [("7,0", "bigint"), ("7,5", "double")])
 def test_a_narrowed_table_widens_for_a_merge_only_if_it_must(spark, warehouse, fob, stored_type):
     rows = [raw_item("1", fob="2"), raw_item("2", "01062024", fob="3", exporter="2,5")]
