@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -63,6 +63,26 @@ def map_partitions(
     return rows.mapInArrow(apply, fields)
 
 
+def map_groups(
+    tables: Sequence[DataFrame], key: str, compute: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Turn the rows that one or two tables have for each key into any number of rows.
+
+    ``compute`` gets one Arrow batch per table, so the caller has to bound the groups.
+    """
+    supply_package(tables[0].sparkSession)
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def apply(*groups: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_batch(compute(*map(_in_one_batch, groups)), arrow_schema)])
+
+    grouped, *others = (rows.groupBy(key) for rows in tables)
+    if others:
+        return grouped.cogroup(*others).applyInArrow(lambda left, right: apply(left, right), fields)
+    return grouped.applyInArrow(lambda group: apply(group), fields)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text or list column holds ``BLOCK_BYTES``, plus one row at most."""
     for batch in batches:
@@ -82,6 +102,13 @@ def fields_of(lists: pa.ListArray) -> dict[str, np.ndarray]:
     return {f.name: items.field(f.name).to_numpy(zero_copy_only=False) for f in items.type}
 
 
+def lists_of(owners: np.ndarray, count: int, **fields: np.ndarray) -> pa.ListArray:
+    """``count`` lists of structs, from flat fields and the ascending row of each struct."""
+    items = pa.StructArray.from_arrays([signed(values) for values in fields.values()], list(fields))
+    bounds = np.searchsorted(owners, np.arange(count + 1))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), items)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with an empty text for a null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -144,6 +171,11 @@ def without_ids(docs: DataFrame, ids: Staged) -> DataFrame:
     return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
+def _in_one_batch(table: pa.Table) -> pa.RecordBatch:
+    arrays = [column.combine_chunks() for column in table.columns]
+    return pa.record_batch(arrays, table.schema.names)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = []
     for field in schema:

@@ -12,9 +12,8 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from quayside.llm.kernels.arrays import Ragged, bounds_of, changes, ranges
+from quayside.llm.kernels.arrays import Ragged, bounds_of, changes, mix, ranges
 
 
 def compact_windows(hashes: Ragged, width: int) -> tuple[np.ndarray, ...]:
@@ -70,19 +69,26 @@ def similar_windows(
     ours: np.ndarray, theirs: np.ndarray, width: int, threshold: Fraction
 ) -> np.ndarray:
     """Whether the sets of ``width`` tokens from each position of two sequences are similar."""
-    if np.array_equal(ours, theirs):
-        return np.ones(len(ours) - width + 1, bool)
-    # A window lacks no more distinct tokens than the whole sequence does.
-    own = set(ours.tolist())
-    fewest, common = width - (len(ours) - len(own)), len(own.intersection(theirs.tolist()))
-    if common * threshold.denominator < fewest * threshold.numerator:
-        return np.zeros(len(ours) - width + 1, bool)
-    sides = [sliding_window_view(tokens, width) for tokens in (ours, theirs)]
-    union = _distinct_counts(np.hstack(sides))
-    shared = _distinct_counts(sides[0]) + _distinct_counts(sides[1]) - union
+    union = window_sizes(np.column_stack([ours, theirs]).ravel(), 2 * width)[::2]
+    shared = window_sizes(ours, width) + window_sizes(theirs, width) - union
     return shared * threshold.denominator >= union * threshold.numerator
 
 
+def shared_ends(
+    ours: np.ndarray, theirs: np.ndarray, begins: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per range of positions, the first and the last of our tokens that they have in that range."""
+    firsts, lasts = begins.copy(), begins + lengths - 1
+    for ends, step in ((firsts, 1), (lasts, -1)):
+        moving = np.arange(len(ends))
+        while len(moving := moving[ours[ends[moving]] != theirs[ends[moving]]]):
+            counts = lengths[moving]
+            same = theirs[ranges(begins[moving], counts)] == np.repeat(ours[ends[moving]], counts)
+            moving = moving[~np.logical_or.reduceat(same, bounds_of(counts)[:-1])]
+            ends[moving] += step
+    return firsts, lasts
+
+
 def equal_windows(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
     """Whether the ``width`` tokens from each position of two sequences are the same."""
     differences = bounds_of(ours != theirs)
@@ -91,14 +97,22 @@ def equal_windows(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarra
 
 def window_sizes(tokens: np.ndarray, width: int) -> np.ndarray:
     """The number of distinct tokens among the ``width`` from each position."""
-    order = np.argsort(tokens, kind="stable")
+    order, ordered = _stably_sorted(tokens)
     earlier, later = order[:-1], order[1:]
-    repeats = (tokens[earlier] == tokens[later]) & (later - earlier < width)
+    repeats = np.flatnonzero((ordered[:-1] == ordered[1:]) & (later - earlier < width))
     enters = np.bincount(np.maximum(later[repeats] - width + 1, 0), None, len(tokens))
     leaves = np.bincount(earlier[repeats] + 1, None, len(tokens))
     return width - np.cumsum(enters - leaves)[: max(len(tokens) - width + 1, 0)]
 
 
+def least_sizes(tokens: Ragged, width: int) -> np.ndarray:
+    """Per token, the fewest distinct tokens of a window of its row that includes it."""
+    starts = ranges(tokens.bounds[:-1], tokens.counts - width + 1)
+    sizes = np.full(len(tokens.values) + width - 1, width)
+    sizes[starts + width - 1] = window_sizes(tokens.values, width)[starts]
+    return _sliding_minima(sizes, width)
+
+
 def prefix_probes(
     tokens: np.ndarray,
     starts: np.ndarray,
@@ -136,27 +150,68 @@ def best_matches(
     Returns three rows: the starts that have a similar window, and the positions of the first and
     last token that each shares with its most similar one.
     """
-    low = starts.min()
-    ours, steps = ours[low : starts.max() + width], np.arange(width)
-    tokens, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
-    begins = np.concatenate([starts - low, np.arange(len(ours), len(numbers) - width + 1)])
-    windows, count = numbers[begins[:, None] + steps], len(starts)
-    holds = np.zeros((len(windows), len(tokens)), np.float32)
-    holds[np.arange(len(windows))[:, None], windows] = 1
-    sizes = holds.sum(axis=1).astype(np.int64)
-    shared = (holds[:count] @ holds[count:].T).astype(np.int64)
-    union = sizes[:count, None] + sizes[count:] - shared
-    similar = shared * threshold.denominator >= union * threshold.numerator
-    rows = np.flatnonzero(similar.any(axis=1))
-    best = (shared[rows] / union[rows]).argmax(axis=1)
-    common, found = holds[count + best[:, None], windows[rows]], starts[rows]
+    pair = (Ragged(values, np.array([0, len(values)])) for values in (ours, starts, theirs))
+    return pairwise_matches(*pair, width, threshold)[1:]
+
+
+def pairwise_matches(
+    ours: Ragged, starts: Ragged, theirs: Ragged, width: int, threshold: Fraction
+) -> np.ndarray:
+    """The ``best_matches`` of many pairs at once, below a row with the number of each one's pair.
+
+    The working arrays have an entry for every start and every token of its pair.
+    """
+    pairs, steps = starts.owners, np.arange(width)
+    keys = np.concatenate([mix(side.values, side.owners) for side in (ours, theirs)])
+    order, ordered = _stably_sorted(keys)
+    new, count = changes(ordered), len(ours.values)
+    names, gaps = np.empty_like(order), np.empty_like(order)
+    names[order] = order[new][np.cumsum(new) - 1]
+    gaps[order] = np.where(new, width, np.minimum(np.diff(order, prepend=0), width))
+    # A token is named by its first place in our row, from 1, or by 0 if our row lacks it.
+    own_names = names[:count] - ours.bounds[ours.owners] + 1
+    names = np.where(names[count:] < count, names[count:] - ours.bounds[theirs.owners] + 1, 0)
+    # One of their tokens counts in the windows that start at it or up to ``leads`` before it.
+    leads = np.minimum(gaps[count:] - 1, ranges(0, theirs.counts))
+    their_sizes = _cover(np.arange(len(leads)), leads, len(leads))
+
+    slots = bounds_of(ours.counts[pairs] + 1)
+    windows = slots[:-1, None] + own_names[(ours.bounds[pairs] + starts.values)[:, None] + steps]
+    holds = np.zeros(slots[-1], bool)
+    holds[windows] = True
+    lengths = theirs.counts[pairs]
+    places, users = ranges(theirs.bounds[pairs], lengths), np.repeat(np.arange(len(pairs)), lengths)
+    hits = np.flatnonzero(holds[slots[users] + names[places]])
+    shared, sizes = _cover(hits, leads[places[hits]], len(places)), Ragged(holds, slots).sums()
+    near = np.flatnonzero(shared * threshold.denominator >= sizes[users] * threshold.numerator)
+    near = near[places[near] + width <= theirs.bounds[pairs[users[near]] + 1]]
+    shared, places, users = shared[near], places[near], users[near]
+    union = sizes[users] + their_sizes[places] - shared
+    similar = np.flatnonzero(shared * threshold.denominator >= union * threshold.numerator)
+    similar = similar[np.lexsort((-shared[similar] / union[similar], users[similar]))]
+    best = similar[changes(users[similar])]
+
+    rows, holds = users[best], np.zeros_like(holds)
+    holds[slots[rows, None] + names[places[best, None] + steps]] = True
+    common, found = holds[windows[rows]], starts.values[rows]
     last = found + width - 1 - common[:, ::-1].argmax(axis=1)
-    return np.stack([found, found + common.argmax(axis=1), last])
+    return np.stack([pairs[rows], found, found + common.argmax(axis=1), last])
+
+
+def _cover(ends: np.ndarray, leads: np.ndarray, size: int) -> np.ndarray:
+    """How many ranges ``end - lead`` to ``end`` hold each position. The ends must be distinct."""
+    steps = np.bincount(ends - leads, None, size + 1)
+    steps[ends + 1] -= 1
+    return np.cumsum(steps[:-1])
 
 
-def _distinct_counts(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
+def _stably_sorted(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and the tokens. A short token and its position sort faster as one number."""
+    if tokens.itemsize > 4:
+        order = np.argsort(tokens, kind="stable")
+        return order, tokens[order]
+    keys = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens)))
+    return keys & 0xFFFFFFFF, keys >> 32
 
 
 def _sliding_minima(keys: np.ndarray, width: int) -> np.ndarray:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack
+from dataclasses import replace
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +22,27 @@ from pyspark.sql import functions as F
 
 from quayside.llm import frames
 from quayside.llm.kernels import compact_windows as kernel
-from quayside.llm.kernels.arrays import Ragged, bounds_of, ranges, window_hashes
+from quayside.llm.kernels.arrays import Ragged, bounds_of, changes, ranges, window_hashes
+from quayside.llm.token_holders import Figures, map_with_holders
 from quayside.operators.joins import spread_join
 from quayside.sources.scratch import Staged
 
 # Each wave reaches so many times as far into a shingle's holders as the one before it.
 WAVE_GROWTH = 8
 
+# So many combinations of a start and a token are compared at once.
+_CELLS = 1 << 17
+
 _STRETCH = ["doc_id", "base"]
-_PROBES = "doc_id long, base int, token long, holders long, starts array<int>"
+_INDEXED = (
+    "doc_id long, base int, tokens array<long>, turns array<long>, last_turn long, "
+    "sizes array<int>, passages array<struct<start: int, fingerprint: long>>, "
+    "probes array<struct<token: long, holders: long, starts: array<int>, largest: int>>"
+)
 _MATCHES = "doc_id long, base int, start int, source long, first int, last int"
 
 
-def earlier_matches(stretches: DataFrame, width: int, threshold: Fraction) -> Staged:
+def earlier_matches(stretches: Staged, width: int, threshold: Fraction) -> Staged:
     """Per matched passage: ``doc_id``, ``source``, and its ``first`` and ``last`` shared shingle.
 
     A stretch has a document's shingle ``tokens`` from position ``base`` on. Each ``width`` of them
@@ -44,12 +54,14 @@ def earlier_matches(stretches: DataFrame, width: int, threshold: Fraction) -> St
         def keep(rows: DataFrame) -> Staged:
             return scratch.enter_context(frames.settle(rows))
 
-        stretches = keep(_with_shared_tokens(stretches, keep(_shared(stretches)), threshold)).rows
-        found = [keep(_equal_passages(stretches, width)).rows]
-        probes = frames.map_partitions(stretches, partial(_probes, width, threshold), _PROBES)
+        drawn = replace(stretches, rows=stretches.rows.withColumn("draw", F.xxhash64("doc_id")))
+        index = partial(_index, width, threshold)
+        indexed = scratch.enter_context(map_with_holders(drawn, index, _INDEXED)).rows
+        found = [keep(_equal_passages(indexed, width)).rows]
+        probes = indexed.select(*_STRETCH, F.inline("probes"))
         tried, reach = 0, WAVE_GROWTH
         while (waiting := keep(_unanswered(probes, found[-1]))).count:
-            pairs = _pairs(stretches, waiting.rows, tried, reach)
+            pairs = _pairs(indexed, waiting.rows, width, range(tried, reach))
             matches = frames.map_partitions(pairs, partial(_compare, width, threshold), _MATCHES)
             earliest = F.min(F.struct("source", "first", "last")).alias("earliest")
             matches = matches.groupBy(*_STRETCH, "start").agg(earliest)
@@ -60,54 +72,45 @@ def earlier_matches(stretches: DataFrame, width: int, threshold: Fraction) -> St
         return frames.settle(reduce(DataFrame.union, found).selectExpr("doc_id", "source", *ends))
 
 
-def _shared(stretches: DataFrame) -> DataFrame:
-    """Each token of several documents, with the least id and passage size of its ``holders``."""
-    tokens = stretches.select("doc_id", "fewest", F.explode("tokens").alias("token"))
-    counted = tokens.groupBy("token").agg(
-        F.count("*").alias("holders"),
-        F.min("doc_id").alias("origin"),
-        F.max("doc_id").alias("latest"),
-        F.min("fewest").alias("smallest"),
-    )
-    return counted.where("origin < latest").drop("latest")
-
-
-def _with_shared_tokens(stretches: DataFrame, shared: Staged, threshold: Fraction) -> DataFrame:
-    """The stretches that have enough ``shared`` tokens for a passage to be similar to another."""
-    tokens = stretches.select(*_STRETCH, F.posexplode("tokens").alias("at", "token"))
-    entries = spread_join(tokens, shared.rows.hint("merge"), ["token"]).groupBy(*_STRETCH)
-    entry = F.struct("at", "holders", "origin", "smallest")
-    entries = entries.agg(F.collect_list(entry).alias("shared"))
-    count, fewest = F.size("shared").cast("long"), F.col("fewest").cast("long")
-    enough = count * threshold.denominator >= fewest * threshold.numerator
-    return stretches.join(entries.hint("merge"), _STRETCH).where(enough)
-
-
-def _by_position(block: pa.RecordBatch, tokens: Ragged) -> np.ndarray:
-    """The ``holders``, ``origin`` and ``smallest`` of every token; zeros for one not shared."""
-    at, *figures = frames.fields_of(block["shared"]).values()
-    offsets = np.repeat(tokens.bounds[:-1], block["shared"].value_lengths().to_numpy())
-    spread = np.zeros((len(figures), len(tokens.values)), np.int64)
-    spread[:, offsets + at] = figures
-    return spread
-
-
-def _equal_passages(stretches: DataFrame, width: int) -> DataFrame:
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-        for block in frames.blocks(batches, "tokens"):
-            tokens = Ragged.from_arrow(block["tokens"])
-            private = bounds_of(_by_position(block, tokens)[0] == 0)
-            starts = ranges(tokens.bounds[:-1], tokens.counts - width + 1)
-            starts = starts[private[starts] == private[starts + width]]
-            rows = tokens.owners[starts]
-            yield {
-                **{name: block[name].to_numpy()[rows] for name in _STRETCH},
-                "start": starts - tokens.bounds[rows],
-                "fingerprint": window_hashes(tokens.values, width)[starts],
-            }
+def _index(
+    width: int, threshold: Fraction, shard: pa.RecordBatch, figures: Figures
+) -> frames.Columns:
+    """The stretches that have enough shared tokens for a passage to be similar to another.
 
-    schema = "doc_id long, base int, start int, fingerprint long"
-    passages = frames.map_partitions(stretches, fingerprints, schema)
+    Each gets the ``passages`` that hold only shared tokens, its ``probes``, and per token its turn
+    among the holders: -1 if no later document has the token, else 0 for the first holder. The
+    others draw theirs by a hash, so no list has to be sorted. ``sizes`` has the least size of a
+    passage with each token.
+    """
+    tokens, shared = Ragged.from_arrow(shard["tokens"]), figures["holders"] > 0
+    counts, fewest = Ragged(shared, tokens.bounds).sums(), shard["fewest"].to_numpy()
+    enough = counts * threshold.denominator >= fewest.astype(np.int64) * threshold.numerator
+    kept = np.repeat(enough, tokens.counts)
+    shard, figures = shard.filter(enough), {name: own[kept] for name, own in figures.items()}
+    tokens = Ragged.from_arrow(shard["tokens"])
+    owners, begins = tokens.owners, tokens.bounds[:-1]
+    ids, draws = (shard[name].to_numpy()[owners] for name in ("doc_id", "draw"))
+
+    holders, origins = figures["holders"], figures["origin"]
+    turns = np.where(ids == origins, 0, draws % np.maximum(holders, 1))
+    turns[(holders == 0) | (ids == figures["latest"])] = -1
+    private, starts = bounds_of(holders == 0), ranges(begins, tokens.counts - width + 1)
+    starts = starts[private[starts] == private[starts + width]]
+    rows, prints = owners[starts], window_hashes(tokens.values, width)[starts]
+    passages = frames.lists_of(rows, len(shard), start=starts - begins[rows], fingerprint=prints)
+    costs = np.where(origins < ids, holders, 0)
+    return {
+        **{name: shard[name] for name in (*_STRETCH, "tokens")},
+        "turns": Ragged(turns, tokens.bounds).to_arrow(),
+        "last_turn": np.maximum.reduceat(turns, begins),
+        "sizes": Ragged(kernel.least_sizes(tokens, width), tokens.bounds).to_arrow(),
+        "passages": passages,
+        "probes": _probes(width, threshold, shard, costs, figures["smallest"]),
+    }
+
+
+def _equal_passages(indexed: DataFrame, width: int) -> DataFrame:
+    passages = indexed.select(*_STRETCH, F.inline("passages"))
     holders = F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")
     origins = passages.groupBy("fingerprint").agg(*holders).where("source < latest")
     repeats = spread_join(passages, origins, ["fingerprint"]).where("source < doc_id")
@@ -116,26 +119,34 @@ def _equal_passages(stretches: DataFrame, width: int) -> DataFrame:
 
 
 def _probes(
-    width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]
-) -> Iterator[frames.Columns]:
-    """Each token to be looked up, with the ``starts`` of the open passages that need it."""
-    for block in frames.blocks(batches, "tokens"):
-        tokens, ids = Ragged.from_arrow(block["tokens"]), block["doc_id"].to_numpy()
-        holders, origins, smallest = _by_position(block, tokens)
-        costs = Ragged(np.where(origins < ids[tokens.owners], holders, 0), tokens.bounds)
-        columns = tokens, Ragged.from_arrow(block["open"]), costs, Ragged(smallest, tokens.bounds)
-        probes = [
-            (doc_id, base, int(own[at]), int(cost[at]), starts)
-            for doc_id, base, own, flags, cost, sizes in zip(
-                ids.tolist(), block["base"].to_pylist(), *columns
-            )
-            if flags.any() and cost.any()
-            for at, starts in kernel.prefix_probes(
-                own, np.flatnonzero(flags), cost, sizes, width, threshold
-            )
+    width: int, threshold: Fraction, shard: pa.RecordBatch, costs: np.ndarray, smallest: np.ndarray
+) -> list[list[tuple]]:
+    """Per stretch, each token to be looked up, with the ``starts`` of the passages that need it.
+
+    A passage shares at most the tokens that earlier documents have. That gives the ``largest``
+    size of a similar one, which rules out the holders that merely quote the same text.
+    """
+    tokens, flags = Ragged.from_arrow(shard["tokens"]), Ragged.from_arrow(shard["open"])
+    begins, earlier = tokens.bounds[:-1], bounds_of(costs > 0)
+    starts = Ragged(ranges(begins, flags.counts), flags.bounds).where(flags.values)
+    shared = kernel.window_sizes(np.where(costs > 0, tokens.values, 0), width)
+    shared -= earlier[width:] - earlier[:-width] < width
+    union = shared * threshold.denominator // threshold.numerator if threshold else 2 * width
+    largest = np.minimum(union + shared - kernel.window_sizes(tokens.values, width), width)
+    least = np.minimum.reduceat(np.where(costs > 0, smallest, width), begins)[starts.owners]
+    starts = starts.where(largest[starts.values] >= np.maximum(least, shared[starts.values]))
+    probes: list[list[tuple]] = [[] for _ in range(len(shard))]
+    columns = [Ragged(own, tokens.bounds) for own in (tokens.values, costs, smallest, largest)]
+    for row in np.flatnonzero(starts.counts):
+        own, cost, sizes, limits = (column[row] for column in columns)
+        needed = kernel.prefix_probes(own, starts[row] - begins[row], cost, sizes, width, threshold)
+        limit_of = limits.tolist().__getitem__
+        probes[row] = [
+            (int(own[at]), int(cost[at]), list(alike), limit)
+            for at, users in needed
+            for limit, alike in groupby(sorted(users, key=limit_of), limit_of)
         ]
-        if probes:
-            yield dict(zip((*_STRETCH, "token", "holders", "starts"), zip(*probes)))
+    return probes
 
 
 def _unanswered(probes: DataFrame, matches: DataFrame) -> DataFrame:
@@ -145,32 +156,39 @@ def _unanswered(probes: DataFrame, matches: DataFrame) -> DataFrame:
     return probes.where("size(starts) > 0").drop("matched")
 
 
-def _pairs(stretches: DataFrame, probes: DataFrame, tried: int, reach: int) -> DataFrame:
-    """Pair the probes with the earlier holders whose turn is from ``tried`` to before ``reach``.
+def _pairs(indexed: DataFrame, probes: DataFrame, width: int, turns: range) -> DataFrame:
+    """Pair the probes with the earlier holders whose turn it is.
 
-    The first holder has turn 0. The others draw theirs by a hash, so no list has to be sorted.
+    A pair carries only the ``tokens`` of its own passages, which begin at the least of ``starts``.
     """
-    turn = F.expr("if(doc_id = origin, 0, pmod(xxhash64(doc_id), holders))")
-    postings = stretches.select(*_STRETCH, "tokens", F.inline("shared"))
-    postings = postings.where(turn.between(tried, reach - 1))
-    postings = postings.selectExpr("doc_id AS source", "base AS source_base", "tokens[at] AS token")
-    met = spread_join(probes, postings, ["token"]).where("source < doc_id")
+    sources = indexed.where(F.col("last_turn") >= turns.start)
+    postings = sources.select("*", F.posexplode("turns").alias("at", "turn"))
+    postings = postings.where(F.col("turn").between(turns.start, turns.stop - 1)).selectExpr(
+        "doc_id AS source", "base AS source_base", "tokens[at] AS token", "sizes[at] AS size"
+    )
+    met = spread_join(probes, postings, ["token"]).where("source < doc_id AND size <= largest")
     starts = F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts")
     pairs = met.groupBy(*_STRETCH, "source", "source_base").agg(starts)
-    texts = stretches.select(*_STRETCH, "tokens")
-    pairs = spread_join(pairs, texts.hint("merge"), _STRETCH)
-    theirs = texts.toDF("source", "source_base", "theirs")
+    ours = indexed.where("size(probes) > 0").select(*_STRETCH, "tokens")
+    pairs = spread_join(pairs, ours.hint("merge"), _STRETCH)
+    low, high = F.array_min("starts"), F.array_max("starts")
+    pairs = pairs.withColumn("tokens", F.slice("tokens", low + 1, high - low + width))
+    theirs = sources.select(*_STRETCH, "tokens").toDF("source", "source_base", "theirs")
     return spread_join(pairs, theirs.hint("merge"), ["source", "source_base"])
 
 
 def _compare(
     width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[frames.Columns]:
-    for block in frames.blocks(batches, "tokens"):
-        pairs = zip(*(Ragged.from_arrow(block[name]) for name in ("tokens", "starts", "theirs")))
-        matches = [kernel.best_matches(*pair, width, threshold) for pair in pairs]
-        rows = np.repeat(np.arange(len(block)), [match.shape[1] for match in matches])
-        yield {
-            **{name: block[name].to_numpy()[rows] for name in (*_STRETCH, "source")},
-            **dict(zip(("start", "first", "last"), np.hstack(matches))),
-        }
+    for batch in batches:
+        sides = [Ragged.from_arrow(batch[name]) for name in ("tokens", "starts", "theirs")]
+        cells = bounds_of(sides[1].counts * (sides[0].counts + sides[2].counts))[:-1]
+        for begin, end in pairwise([*np.flatnonzero(changes(cells // _CELLS)), len(batch)]):
+            ours, starts, theirs = (side.take(np.arange(begin, end)) for side in sides)
+            lows = np.minimum.reduceat(starts.values, starts.bounds[:-1])
+            starts = Ragged(starts.values - lows[starts.owners], starts.bounds)
+            rows, *matches = kernel.pairwise_matches(ours, starts, theirs, width, threshold)
+            yield {
+                **{name: batch[name].to_numpy()[begin + rows] for name in (*_STRETCH, "source")},
+                **dict(zip(("start", "first", "last"), matches + lows[rows])),
+            }

@@ -10,7 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.llm import queries
+from quayside.llm import passage_search, queries
 from quayside.llm.kernels import compact_windows as kernel
 from quayside.llm.kernels.arrays import Ragged, bounds_of
 from quayside.llm.kernels.compact_windows import compact_windows
@@ -158,6 +158,25 @@ def test_the_one_source_is_found_among_many_holders_that_are_not_similar(spark):
     assert not any(row.n_removed for row in earlier)
 
 
+def test_texts_that_only_quote_the_same_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, pairs_of = [], passage_search._pairs
+
+    def counting(*arguments):
+        pairs = pairs_of(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(passage_search, "_pairs", counting)
+    quote = words(60, "quote")
+    # The refrain gives the quote's shingles a passage with very few distinct ones.
+    texts = [["la"] * 60 + quote + ["la"] * 60]
+    texts += [words(30, number) + quote + words(30, f"after {number}") for number in range(60)]
+    result = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert result[0].n_removed == 0
+    assert all(removed_words(row) >= set(range(30, 90)) for row in result[1:])
+    assert sum(compared) < 15 * len(texts)
+
+
 def test_near_repeats_behind_fragments_and_variants_are_found_at_the_promised_rate(spark):
     cut, expected = cut_and_expected(spark, list(fragments_and_variants(10)))
     assert cut >= 0.97 * expected > 0
@@ -187,3 +206,20 @@ def test_probes_and_matches_miss_no_similar_window(ours, theirs, width, tenths):
         assert any(start in users and ours[at] in other for at, users in probes)
     matched = kernel.best_matches(ours, starts, theirs, width, threshold)[0]
     assert set(matched.tolist()) == {start for start, _ in pairs}
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(TOKENS, TOKENS), min_size=1, max_size=4), st.integers(1, 6))
+def test_pairs_compared_together_each_get_their_most_similar_window(pairs, width):
+    expected, rows = [], []
+    for number, (ours, theirs) in enumerate(pairs):
+        rows.append((ours, range(len(ours) - width + 1), theirs))
+        for start, window in enumerate(runs_of(ours, width)):
+            own, others = set(window), list(map(set, runs_of(theirs, width)))
+            scores = [Fraction(len(own & other), len(own | other)) for other in others]
+            if max(scores) >= Fraction(1, 2):
+                best = others[scores.index(max(scores))]
+                common = [start + at for at, token in enumerate(window) if token in best]
+                expected.append([number, start, common[0], common[-1]])
+    sides = (Ragged(np.concatenate(side), bounds_of([*map(len, side)])) for side in zip(*rows))
+    assert kernel.pairwise_matches(*sides, width, Fraction(1, 2)).T.tolist() == expected
