@@ -50,8 +50,20 @@ def with_trend(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def daily_trend(facts: DataFrame) -> DataFrame:
-    """The trend over all days."""
-    return with_trend(daily_totals(facts)).select(*TREND_COLUMNS)
+    """The trend over all days that have rows. It shares its scan with ``overall_totals``."""
+    return with_trend(daily_totals(facts).where("row_count > 0")).select(*TREND_COLUMNS)
+
+
+def overall_totals(facts: DataFrame) -> DataFrame:
+    """One row with the ``row_count`` and ``total_fob`` of all days together.
+
+    Like ``daily_trend``, it uses all three ``daily_totals``. A query that asks for both thus has
+    the same aggregation twice, and Spark reads and sums the facts only once.
+    """
+    return daily_totals(facts).agg(
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.expr("sum(total_fob) FILTER (WHERE valued_rows > 0)").alias("total_fob"),
+    )
 
 
 def daily_trend_between(facts: DataFrame, start: date | str, end: date | str) -> DataFrame:

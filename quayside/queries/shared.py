@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.concurrency import map_concurrently
 from quayside.layouts import LAYOUTS, Layout
-from quayside.operators import weights
+from quayside.operators import trends, weights
 from quayside.plans.warehouse import DAILY_TREND, DAILY_WEIGHT, FACTS, WEEKLY_RANKING, Warehouse
 from quayside.sources.dataset import read_archive, read_stored
 
-_MODEL_AMOUNTS = {
-    FACTS: "fobunitario",
+_VIEW_AMOUNTS = {
     DAILY_TREND: "average_fob",
     WEEKLY_RANKING: "total_fob",
     DAILY_WEIGHT: weights.RATIO,
@@ -45,10 +44,13 @@ def stocked_warehouse(spark: SparkSession, data_dir: str, *layouts: Layout) -> W
 
 def model_sizes(spark: SparkSession) -> DataFrame:
     """Query the fact table and each view by name, for its rows and the sum of its main figure."""
-    return spark.sql(
+    facts = trends.overall_totals(spark.table(FACTS))
+    facts = facts.selectExpr(f"'{FACTS}' AS model_name", "row_count", "total_fob AS amount")
+    views = spark.sql(
         " UNION ALL ".join(
             f"SELECT '{name}' AS model_name, count(*) AS row_count, sum({amount}) AS amount "
             f"FROM {name}"
-            for name, amount in _MODEL_AMOUNTS.items()
+            for name, amount in _VIEW_AMOUNTS.items()
         )
     )
+    return facts.union(views)

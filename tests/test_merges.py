@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from quayside.plans import merges
 from quayside.plans.loading import load_narrowed
 from quayside.plans.ranking_ledger import RankingLedger
 from quayside.plans.warehouse import Warehouse
+from quayside.queries.shared import model_sizes
 from quayside.sources.scratch import stage
 from tests.compare import assert_rows, executed_plan
 from tests.rows import ARRIVAL, frame, item, package, raw_item, raw_package
@@ -83,6 +85,29 @@ def test_the_named_models_follow_their_own_warehouse_only(spark, stocked, tmp_pa
     assert_rows(figures(), [(99, 99, 99)])
 
 
+def test_the_fact_table_and_the_trend_are_measured_in_one_scan(spark, stocked):
+    stocked.adopt({PACKAGES: frame(spark, "stored_packages", [package(1)])})
+    stocked.register_models()
+    scans = re.findall("FileScan.*", executed_plan(model_sizes(spark)))
+    assert sum("fobunitario" in scan for scan in scans) == 1
+
+
+@pytest.mark.parametrize(
+    ("rows", "facts", "trend"),
+    [
+        ([], (0, None), (0, None)),
+        ([item(fob=None)] * 2, (2, None), (1, None)),
+        ([item(fob=3)] * 2 + [item(None, fob=None), (None, *item(fob=4)[1:])], (4, 10), (2, 7)),
+    ],
+)
+def test_model_sizes_count_repeats_and_rows_with_nulls(spark, warehouse, rows, facts, trend):
+    exports, packages = frame(spark, "stored_exports", rows), frame(spark, "stored_packages", [])
+    warehouse.adopt({EXPORTS: exports, PACKAGES: packages})
+    warehouse.build_models()
+    sizes = {name: (count, amount) for name, count, amount in model_sizes(spark).collect()}
+    assert (sizes["datos_idty"], sizes["v_tendencias_diarias"]) == (facts, trend)
+
+
 def test_only_delivered_ids_reach_the_first_aggregation(spark, stocked, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plans = []
