@@ -8,18 +8,18 @@ no rounding error builds up.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_concurrently
-from quayside.functions.calendar import date_literal, week_number
+from quayside.functions.calendar import week_number
 from quayside.layouts import EXPORTS
 from quayside.operators import rankings
-from quayside.operators.joins import lookup_join, spread_join
+from quayside.operators.joins import lookup_join, roughly_among, spread_join
 from quayside.plans.loading import curate_source
 from quayside.sources.quarantine import Quarantine
 from quayside.sources.scratch import Staged, stage
@@ -51,19 +51,24 @@ class RankingLedger:
         than the ledger's changes nothing, so a job that stopped can simply be repeated. One month's
         weeks are ranked while the next month is entered.
         """
-        spark, month = raw_exports.sparkSession, F.trunc(F.col("received_at").cast("date"), "month")
+        spark = raw_exports.sparkSession
         with curate_source(raw_exports, EXPORTS, within=["received_at"]) as curated:
             delivered, _ = run_concurrently(
                 spark,
-                lambda: stage(_contributions(curated.valid), months=F.collect_set(month)),
+                lambda: stage(_contributions(curated.valid.where("received_at IS NOT NULL"))),
                 lambda: curated.merge_rejects_into(self.quarantine),
             )
         with delivered:
-            for first_day in sorted(delivered.figures["months"]):
+            changes = _monthly_changes(self.entries.read(), delivered.rows)
+        with changes:
+            touched = changes.figures["touched"]
+            for month in sorted({each.month for each in touched}):
+                weeks = {each.week_no for each in touched if each.month == month} - {None}
+                rows = changes.rows.where(F.col("month") == month).drop("month")
                 run_concurrently(
                     spark,
                     partial(self._rank_changed_weeks, self.entries.read(), self.entries.marks()),
-                    partial(self._enter, delivered.where(month == date_literal(first_day))),
+                    partial(self._enter, rows, weeks),
                 )
         self._rank_changed_weeks(self.entries.read(), self.entries.marks())
 
@@ -71,28 +76,16 @@ class RankingLedger:
         """The ranking of all weeks, as stored."""
         return rankings.labelled(self.ranking.read())
 
-    def _enter(self, delivered: Staged) -> None:
-        """Only the delivered declarations' entries are shuffled. Their latest ones still stand."""
-        held = lookup_join(self.entries.read(), delivered, ["numeroident"], "left_semi")
-        both = held.withColumn("sign", F.lit(-1)).unionByName(delivered.rows)
-        newer = both.groupBy("numeroident").agg(
-            F.expr("max(received_at) FILTER (WHERE sign > 0)").alias("offered"),
-            F.expr("max(received_at) FILTER (WHERE sign < 0)").alias("held"),
+    def _enter(self, changes: DataFrame, weeks: Collection[int]) -> None:
+        """Add one month's entries, and note which weeks have to be ranked again."""
+        marks = self.entries.marks()
+        change = marks["change"] + 1
+        self.entries.append_compacting(
+            changes.sortWithinPartitions("week_no"),
+            lambda merged: _netted(merged).sortWithinPartitions("week_no"),
+            change=change,
+            last_changes=marks["last_changes"] | {str(week): change for week in weeks},
         )
-        newer = newer.where("held IS NULL OR held < offered")
-        changes = spread_join(both, newer, ["numeroident"])
-        changes = changes.where("received_at <=> if(sign < 0, held, offered)").select(*both.columns)
-        with stage(changes, weeks=F.collect_set("week_no")) as staged:
-            if staged.count:
-                marks = self.entries.marks()
-                change = marks["change"] + 1
-                changed = {str(week): change for week in staged.figures["weeks"]}
-                self.entries.append_compacting(
-                    staged.rows.sortWithinPartitions("week_no"),
-                    lambda merged: _netted(merged).sortWithinPartitions("week_no"),
-                    change=change,
-                    last_changes=marks["last_changes"] | changed,
-                )
 
     def _rank_changed_weeks(self, entries: DataFrame, marks: Mapping[str, Any]) -> None:
         """Bring the ranking up to one version of the ledger, however many changes it is behind."""
@@ -110,6 +103,52 @@ def _contributions(rows: DataFrame) -> DataFrame:
     return weekly.agg(F.sum("fobunitario").alias("total_fob"), F.lit(1).alias("sign"))
 
 
+def _monthly_changes(entries: DataFrame, delivered: DataFrame) -> Staged:
+    """The entries that each ``month`` of arrival adds to the ledger, for all months in one go.
+
+    ``touched`` lists each month's weeks. The rows lie in order of month, so that reading one month
+    skips the others.
+    """
+    held = roughly_among(entries, delivered, "numeroident")
+    delivered = delivered.withColumn("month", _arrival_month())
+    with stage(_successions(held, delivered)) as versions:
+        replaced = lookup_join(held, versions.where("month IS NULL"), ["numeroident"])
+        entered = spread_join(delivered, versions.rows, ["numeroident", "month"])
+        signed = F.expr("stack(2, 1, month, -1, replaced_in) AS (sign, month)")
+        changes = (
+            replaced.unionByName(entered.hint("rebalance", "month"))
+            .where("received_at <=> latest")
+            .select(*_ENTRY, "total_fob", signed)
+            .where("month IS NOT NULL")
+            .sortWithinPartitions("month")
+        )
+        return stage(changes, touched=F.collect_set(F.struct("month", "week_no")))
+
+
+def _successions(held: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The versions that enter the ledger in a ``month`` or are ``replaced_in`` one.
+
+    Only a declaration's ``latest`` version of each month counts, so the calendar bounds its window.
+    The ledger's own latest version has no month and comes first; its entries still stand.
+    """
+    both = held.unionByName(delivered, allowMissingColumns=True)
+    in_turn = Window.partitionBy("numeroident").orderBy("month")
+    return (
+        both.groupBy("numeroident", "month")
+        .agg(F.max("received_at").alias("latest"))
+        .withColumn("held", F.max(F.expr("if(month IS NULL, latest, NULL)")).over(in_turn))
+        .where("month IS NULL OR held IS NULL OR held < latest")
+        .withColumn("replaced_in", F.lead("month").over(in_turn))
+        .where("month IS NOT NULL OR replaced_in IS NOT NULL")
+        .drop("held")
+    )
+
+
+def _arrival_month() -> Column:
+    day = F.col("received_at").cast("date")
+    return F.year(day) * 100 + F.month(day)
+
+
 def _netted(entries: DataFrame) -> DataFrame:
     """The entries without the pairs that cancel each other."""
     sums = F.max("total_fob").alias("total_fob"), F.sum("sign").cast("int").alias("sign")
