@@ -9,7 +9,7 @@ The signatures are those of ``kernels.partitions``. The join has four steps:
 3. Verify the candidates exactly (``jaccard_verify``).
 4. Label the connected components of the links.
 
-No list or candidate is ever dropped: the components are those of comparing all pairs.
+No probed list or candidate is ever dropped: the components are those of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import frames
@@ -36,6 +36,7 @@ from quayside.sources.scratch import Staged
 _DESCRIPTION = (
     "n_shingles long, sum long, mixed_sum long, needs array<struct<band: int, units: long>>"
 )
+_ENTRIES = "signature long, node long, size int, band int, segment int"
 _LOOKUPS = "node long, list long, probes boolean, guest boolean, indexed boolean, centrality long"
 _FINGERPRINT = ["sum", "mixed_sum"]
 
@@ -155,37 +156,61 @@ def _plan_lookups(sets: DataFrame, scheme: Scheme) -> Staged:
     """Per ``node`` and posting ``list``: whether it ``probes`` the list or is ``indexed`` on it.
 
     A ``guest`` probes from a higher band. ``centrality`` is given where the set has the list's
-    signature, and is high for a set whose subsets many others share.
+    signature, and is high for a set whose subsets many others share. A list that no set probes
+    yields no candidate, and is left out.
     """
-    schema = "signature long, node long, size int, band int, segment int, deleted boolean"
-    entries = frames.map_partitions(sets, partial(_entries, scheme), schema)
-    indexed, deleted = F.expr("shiftright(size, band) = 1"), F.col("deleted")
-    lists = entries.groupBy("signature").agg(
-        F.count_if(indexed & ~deleted).alias("subsets"),
-        F.count_if(indexed & deleted).alias("deletions"),
-        ((F.count("*") > 1) & F.bool_or(~deleted)).alias("useful"),
+    subsets, deletions = (
+        frames.map_partitions(sets, partial(_entries, scheme, deleted), _ENTRIES)
+        for deleted in (False, True)
     )
-    with frames.settle(lists.where("useful").drop("useful")) as lengths:
+    counts = subsets.groupBy("signature").agg(
+        F.count_if(_is_indexed()).alias("subsets"), (F.count("*") > 1).alias("shared")
+    )
+    # Deletions outnumber subsets, but only those that equal a subset go beyond their first shuffle.
+    with (
+        frames.settle(counts) as known,
+        frames.settle(deletions.join(known.rows.drop("shared"), "signature")) as matched,
+        frames.settle(_list_lengths(known.rows, matched.rows)) as lengths,
+    ):
+        whole = subsets.join(lengths.rows, "signature").withColumn("deleted", F.lit(False))
+        shortened = matched.rows.withColumns({"deleted": F.lit(True), "deletions": F.lit(0)})
         entry = F.struct("signature", "segment", "deleted", "subsets", "deletions")
-        priced = entries.join(lengths.rows, "signature").groupBy("node", "size", "band")
+        priced = whole.unionByName(shortened).groupBy("node", "size", "band")
         priced = priced.agg(F.collect_list(entry).alias("entries"))
-        return frames.settle(frames.map_partitions(priced, partial(_lookups, scheme), _LOOKUPS))
+        lookups = frames.settle(frames.map_partitions(priced, partial(_lookups, scheme), _LOOKUPS))
+    with lookups, frames.settle(lookups.rows.where("probes").select("list").distinct()) as probed:
+        return frames.settle(lookups.rows.join(probed.rows, "list", "left_semi"))
+
+
+def _list_lengths(known: DataFrame, matched: DataFrame) -> DataFrame:
+    """The indexed ``subsets`` and ``deletions`` of each subset signature at which two sets meet."""
+    shared = known.where("shared").select("signature", "subsets", F.lit(False).alias("indexed"))
+    return (
+        shared.union(matched.select("signature", "subsets", _is_indexed()))
+        .groupBy("signature")
+        .agg(F.max("subsets").alias("subsets"), F.count_if("indexed").alias("deletions"))
+    )
+
+
+def _is_indexed() -> Column:
+    return F.expr("shiftright(size, band) = 1")
 
 
-def _entries(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-    """The signature of every segment subset, and of every subset with one token deleted."""
+def _entries(
+    scheme: Scheme, deleted: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[frames.Columns]:
+    """The signature of every segment subset, or of every subset with one token ``deleted``."""
     for block in frames.blocks(batches, "shingles"):
         sets = Ragged.from_arrow(block["shingles"])
         for cut in scheme.cut(Ragged(sets.values.view(np.uint64), sets.bounds)):
-            cells = np.concatenate([np.arange(len(cut.signatures)), cut.cells])
+            cells = cut.cells if deleted else np.arange(len(cut.signatures))
             owners, segments = np.divmod(cells, cut.per_set)
             yield {
-                "signature": np.concatenate([cut.signatures, cut.deletions()]),
+                "signature": cut.deletions() if deleted else cut.signatures,
                 "node": block["node"].to_numpy()[cut.rows][owners],
                 "size": sets.counts[cut.rows][owners],
                 "band": np.full(len(cells), cut.band, np.int32),
                 "segment": segments,
-                "deleted": np.arange(len(cells)) >= len(cut.signatures),
             }
 
 

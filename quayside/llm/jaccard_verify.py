@@ -60,19 +60,20 @@ def _verify_hubs(sets: DataFrame, lookups: DataFrame, scheme: Scheme) -> DataFra
         F.max_by("node", "centrality").alias("hub"), F.max("centrality").alias("top")
     )
     met = spread_join(lookups.where("probes").select("node", "list"), leaders, ["list"])
-    hubs = met.groupBy("node").agg(F.max_by("hub", "top").alias("hub"))
-    members = sets.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
+    hubs = met.groupBy("node").agg(F.max_by("hub", "top")).toDF("member", "hub")
+    # Both joins take the same rows by the same key, so Spark shuffles the shingles once for both.
+    sets = sets.where("node IS NOT NULL")
+    members = spread_join(sets.toDF("member", "own"), hubs, ["member"], "left").selectExpr(
+        "member AS node",
+        "coalesce(hub, member) AS hub",
+        "bigint(size(own)) AS size",
+        "if(hub != member, own, NULL) AS shingles",
+    )
     pairs = spread_join(members, sets.toDF("hub", "hub_shingles"), ["hub"])
-    size = F.size("shingles").cast("long")
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    counted = pairs.select(
-        "node",
-        "hub",
-        size.alias("size"),
-        shared.alias("shared"),
-        (size + F.size("hub_shingles")).alias("total"),
-    )
-    linked = scheme.similar(F.col("shared"), F.col("total"))
+    total = F.col("size") + F.size("hub_shingles")
+    counted = pairs.select("node", "hub", "size", shared.alias("shared"), total.alias("total"))
+    linked = F.expr("node = hub") | scheme.similar(F.col("shared"), F.col("total"))
     return counted.select("node", "size", "hub", linked.alias("linked"))
 
 
@@ -132,7 +133,10 @@ def _candidate_tiles(lookups: DataFrame, exhaustive: bool) -> DataFrame:
 def _verify_tiles(
     tiles: DataFrame, placed: DataFrame, sets: DataFrame, scheme: Scheme
 ) -> DataFrame:
-    """Send the lighter blocks to the heavier ones, in bundles of about one block's weight."""
+    """Send the lighter blocks to the heavier ones, in bundles of about one block's weight.
+
+    A block that meets itself is not sent.
+    """
     wanted = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
     members = placed.select("node", F.struct(*_BLOCK).alias("block")).join(wanted, "block")
     blocks = members.join(sets, "node").groupBy("block")
@@ -142,11 +146,14 @@ def _verify_tiles(
         # A merge join hands on its rows one by one, however often a block is wanted.
         return spread_join(rows, blocks.toDF(side, f"{side}_sets").hint("merge"), [side])
 
-    counts = tiles.groupBy("right").agg(F.ceil(F.sum("left.weight") / BLOCK_SHINGLES).alias("n"))
+    apart, alone = tiles.where("left != right"), tiles.where("left = right").select("right")
+    counts = apart.groupBy("right").agg(F.ceil(F.sum("left.weight") / BLOCK_SHINGLES).alias("n"))
     bundles = (
-        with_sets(spread_join(tiles, counts, ["right"]), "left")
+        with_sets(spread_join(apart, counts, ["right"]), "left")
         .groupBy("right", F.pmod(F.xxhash64("left"), F.col("n")))
         .agg(F.flatten(F.collect_list("left_sets")).alias("left_sets"))
+        .select("right", "left_sets")
+        .unionByName(alone, allowMissingColumns=True)
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
@@ -156,7 +163,8 @@ def _verify_tiles(
             if links:
                 yield dict(zip(("a", "b", "partners"), zip(*links)))
 
-    contents = with_sets(bundles, "right").select("left_sets", "right_sets")
+    left_sets = F.coalesce("left_sets", "right_sets").alias("left_sets")
+    contents = with_sets(bundles, "right").select(left_sets, "right_sets")
     return frames.map_partitions(contents, verify, "a long, b long, partners long")
 
 

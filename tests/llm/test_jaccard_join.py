@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import components, frames, jaccard_join, jaccard_verify, queries
 from quayside.llm.kernels.partitions import Scheme, allocate
+from tests.compare import executed_plan
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -91,6 +94,43 @@ def test_a_large_group_of_near_copies_needs_one_link_each(spark, monkeypatch):
     assert [row.doc_id for row in kept] == [0] and counted[0] < 600
 
 
+def test_only_probed_lists_are_verified_and_hubs_share_one_shuffle(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    verify_hubs, seen = jaccard_verify._verify_hubs, {}
+
+    def recording(sets, lookups, scheme):
+        probed = lookups.where("probes").select("list")
+        seen["unprobed"] = lookups.select("list").subtract(probed).count()
+        members = verify_hubs(sets, lookups, scheme)
+        seen["scans"] = len(re.findall("FileScan.*shingles", executed_plan(members)))
+        return members
+
+    monkeypatch.setattr(jaccard_verify, "_verify_hubs", recording)
+    original = words(132, "original")
+    texts = [*(" ".join(edited(original, 2, seed)) for seed in range(6)), " ".join(original)]
+    texts = [*texts, None, "", "word"] * 2
+    docs = documents(spark, texts)
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    groups = jaccard_join.near_duplicate_groups(docs, count_links=True)
+    assert list(map(tuple, by_id(groups))) == all_pairs_groups(texts, 5, 0.8)
+    assert seen == {"unprobed": 0, "scans": 1}
+
+
+def test_deletions_are_not_counted_before_they_match_a_subset(spark, monkeypatch):
+    settle, plans = frames.settle, []
+
+    def recording(rows):
+        plans.append(executed_plan(rows))
+        return settle(rows)
+
+    sets = [(node, list(range(node, 40))) for node in range(3)]
+    monkeypatch.setattr(frames, "settle", recording)
+    sets = spark.createDataFrame(sets, "node long, shingles array<long>")
+    jaccard_join._plan_lookups(sets, Scheme(Fraction(4, 5))).release()
+    counting = [plan for plan in plans if "MapInArrow" in plan and "partial_count" in plan]
+    assert counting and not any("deleted" in plan for plan in counting)
+
+
 def test_units_go_to_the_cheapest_segments():
     equal, one_apart = np.array([0, 900, 0, 5, 0]), np.array([0, 0, 70, 1, 3])
     assert allocate(equal, one_apart, 6).tolist() == [2, 0, 1, 1, 2]
