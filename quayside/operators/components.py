Near duplicates: hand component labels back from the last step

Symptom: connected_components, which near_duplicates calls twice, joined the labels of all nodes once per contraction step, and one task held every step's lookup table at once.
Evidence: On 0.10 GB of documents each of the two labelling jobs peaked at 101 MB in a task, and at 118 MB in a run that needed one more step.
Fix: Compose the steps from the last to the first, so each join has only the nodes left in its step and all nodes are joined once. The labels are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 903 -> 621 s, shuffle 3.25 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 5638 -> 4296 s, shuffle 36.78 -> 20.59 GB, spill 18.73 -> 11.12 GB, read 30.20 -> 26.28 GB, longest task 64 -> 37 s, peak JVM execution memory of a task 1778 -> 839 MB; with hot keys, at 0.6 GB of input CPU 630 -> 703 s, shuffle 1.19 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.93 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 474 -> 195 MB.

@@ -16,19 +16,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are 64-bit integers, and a label is one of the component's nodes. In each step, every
     node merges into the one with the lowest hash among itself and its neighbours. The hash
     changes from step to step, so even a long chain is gone after a logarithmic number of steps.
+    Labels are then handed back from the last step to the first, so that each join has only the
+    nodes that were left in its step.
     """
-    graph = stage(_both_ways(edges))
-    labels = graph.rows.selectExpr("a AS node", "a AS component").distinct()
-    step = 0
+    graph, steps = stage(_both_ways(edges)), []
     while graph.count:
-        step += 1
         around = graph.rows.selectExpr("a AS old", "explode(array(a, b)) AS near")
-        lowest = F.min_by("near", F.xxhash64(F.lit(step), "near"))
+        lowest = F.min_by("near", F.xxhash64(F.lit(len(steps) + 1), "near"))
         merges = around.groupBy("old").agg(lowest.alias("new"))
-        labels = _relabel(labels, "component", merges)
+        steps.append(merges.selectExpr("old", "nvl2(old, coalesce(new, old), NULL) AS component"))
         contracted = _relabel(_relabel(graph.rows, "a", merges), "b", merges)
         graph = stage(contracted.where("a != b").distinct())
-    return labels
+    labels = steps.pop() if steps else graph.rows
+    for earlier in reversed(steps):
+        labels = _relabel(earlier, "component", labels.toDF("old", "new"))
+    return labels.toDF("node", "component")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
