Near duplicates: keep texts with only exact copies out of the index

Symptom: near_duplicates shuffled over four times its input. Exact copies shared each other's segments, so every copied text was indexed and verified even if nothing else resembled it.
Evidence: On 0.51 GB of documents, 31,928 sets were indexed where 21,505 could have a different partner, and the steps after that filter shuffled 1,502 of the 2,189 MB.
Fix: Merge equal sets first and count a segment as a set's own if only its copies hold it. Such copies are grouped by their fingerprint. Groups and link counts are the same, and no broadcast is added.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 903 -> 621 s, shuffle 3.25 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 5638 -> 4296 s, shuffle 36.78 -> 20.59 GB, spill 18.73 -> 11.12 GB, read 30.20 -> 26.28 GB, longest task 64 -> 37 s, peak JVM execution memory of a task 1778 -> 839 MB; with hot keys, at 0.6 GB of input CPU 630 -> 703 s, shuffle 1.19 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.93 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 474 -> 195 MB.

@@ -2,10 +2,10 @@
 
 The signatures are those of ``kernels.partitions``. The join has four steps:
 
-1. Count the segment subsets of all documents. A set with enough subsets of its own has an
-   allocation that costs nothing, and so has no partner. Of the others, equal sets become one.
-2. Index their subsets and one-deletion neighbourhoods, and let each set allocate its units by the
-   lengths of the posting lists.
+1. Let equal sets become one, and count the segment subsets of all documents. A set with enough
+   subsets that only its own copies hold has an allocation that costs nothing, and so no partner.
+2. Index the others' subsets and one-deletion neighbourhoods, and let each set allocate its units
+   by the lengths of the posting lists.
 3. Verify the candidates exactly (``jaccard_verify``).
 4. Label the connected components of the links.
 
@@ -81,7 +81,10 @@ def _groups(docs: DataFrame, width: int, threshold: float, exhaustive: bool) ->
         return {"shingles": shingle_sets(Texts.of(column), width).to_arrow()}
 
     shingles = frames.block_function(spark, shingle, "shingles array<long>")("text")["shingles"]
-    with frames.settle(_contested_sets(docs, described, width, scheme)) as contested:
+    with (
+        frames.settle(_distinct_sets(described)) as distinct,
+        frames.settle(_contested_sets(docs, distinct.rows, width, scheme)) as contested,
+    ):
         chosen = lookup_join(docs.toDF("node", "text"), contested, ["node"])
         with (
             frames.settle(chosen.select("node", "copies", shingles.alias("shingles"))) as sets,
@@ -89,7 +92,8 @@ def _groups(docs: DataFrame, width: int, threshold: float, exhaustive: bool) ->
             verified_links(sets.rows, lookups.rows, scheme, exhaustive) as links,
         ):
             partners = links.rows.groupBy("a").agg(F.sum("partners")).toDF("node", "partners")
-            labels = contested.rows.join(smallest_reachable(links), "node", "left")
+            labels = distinct.rows.join(smallest_reachable(links), "node", "left")
+            labels = labels.where("copies > 1 OR component IS NOT NULL")
             labels = labels.join(partners, "node", "left").select(
                 *_FINGERPRINT,
                 F.coalesce("component", "node").alias("least"),
@@ -119,8 +123,21 @@ def _describe(width: int, scheme: Scheme, column: pa.Array) -> frames.Columns:
     }
 
 
-def _contested_sets(docs: DataFrame, described: DataFrame, width: int, scheme: Scheme) -> DataFrame:
-    """Each set that may have a partner: its fingerprint, ``copies`` and least id, its ``node``."""
+def _distinct_sets(described: DataFrame) -> DataFrame:
+    """Each non-empty set: its fingerprint, ``needs``, ``copies`` and least id, its ``node``."""
+    return (
+        described.where("n_shingles > 0")
+        .groupBy(*_FINGERPRINT, "needs")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    )
+
+
+def _contested_sets(docs: DataFrame, distinct: DataFrame, width: int, scheme: Scheme) -> DataFrame:
+    """The ``node`` and ``copies`` of each set that may be similar to a different one.
+
+    All copies of a set hold all its subsets. So a subset's least holder is a node, and if the
+    holders are just as many as that node's copies, no other set has the subset.
+    """
 
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         for block in frames.blocks(batches):
@@ -132,23 +149,23 @@ def _contested_sets(docs: DataFrame, described: DataFrame, width: int, scheme: S
                     "band": np.full(len(cells), cut.band, np.int32),
                 }
 
-    holders = (F.min(name).alias(name) for name in ("doc_id", "band"))
-    private = (
+    held = (
         frames.map_partitions(docs, subsets, "signature long, doc_id long, band int")
         .groupBy("signature")
-        .agg(F.count("*").alias("spare"), *holders)
-        .where("spare = 1")
-        .drop("signature")
+        .agg(
+            F.count("*").alias("copies"), F.min("doc_id").alias("node"), F.min("band").alias("band")
+        )
+        .select("node", "band", "copies", F.lit(1).alias("spare"))
     )
-    needs = described.select("doc_id", *_FINGERPRINT, F.inline("needs"))
+    needs = distinct.select("node", "copies", F.inline("needs"))
     needs = needs.withColumn("spare", -F.col("units")).drop("units")
     return (
-        needs.unionByName(private, allowMissingColumns=True)
-        .groupBy("doc_id", "band")
-        .agg(F.sum("spare").alias("spare"), *(F.max(name).alias(name) for name in _FINGERPRINT))
+        needs.unionByName(held)
+        .groupBy("node", "band", "copies")
+        .agg(F.sum("spare").alias("spare"))
         .where("spare < 0")
-        .groupBy(*_FINGERPRINT)
-        .agg(F.min("doc_id").alias("node"), F.count_distinct("doc_id").alias("copies"))
+        .select("node", "copies")
+        .distinct()
     )
 
 

@@ -94,6 +94,24 @@ def test_a_large_group_of_near_copies_needs_one_link_each(spark, monkeypatch):
     assert [row.doc_id for row in kept] == [0] and counted[0] < 600
 
 
+def test_texts_with_only_exact_copies_are_grouped_without_being_indexed(spark, monkeypatch):
+    plan_lookups, indexed = jaccard_join._plan_lookups, {}
+
+    def recording(sets, scheme):
+        indexed.update(sets.select("node", "copies").collect())
+        return plan_lookups(sets, scheme)
+
+    monkeypatch.setattr(jaccard_join, "_plan_lookups", recording)
+    original, copied = words(150, "original"), " ".join(words(150, "copied"))
+    texts = [" ".join(original), " ".join(edited(original, 1, 0)), " ".join(original)]
+    texts += [copied, f" {copied}", copied, " ".join(words(150, "alone")), None, None, "", ""]
+    docs = documents(spark, texts)
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    groups = jaccard_join.near_duplicate_groups(docs, count_links=True)
+    assert list(map(tuple, by_id(groups))) == all_pairs_groups(texts, 5, 0.8)
+    assert indexed == {0: 2, 1: 1}
+
+
 def test_only_probed_lists_are_verified_and_hubs_share_one_shuffle(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     verify_hubs, seen = jaccard_verify._verify_hubs, {}
