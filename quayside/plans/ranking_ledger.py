incremental_weekly_ranking: look up only amended declarations

Symptom: Every delivered declaration was written to a table of versions that was read back twice, and the whole ledger was read a second time to cancel a few entries.
Evidence: At sf0.1 that table had 45,390 rows, of which 6,996 involve a second version, and the step that joins it read 201,007 rows.
Fix: Keep only the declarations and months in which a version gives way to another, and enter the rest directly. The second ledger scan starts at the first week of those declarations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1064 s, shuffle 5.29 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.14 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4823 -> 3972 s, shuffle 32.24 -> 20.88 GB, spill 0.00 -> 0.00 GB, read 25.16 -> 13.27 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1542 -> 1191 s, shuffle 5.88 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.35 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 268 -> 336 MB.

@@ -111,13 +111,15 @@ def _monthly_changes(entries: DataFrame, delivered: DataFrame) -> Staged:
     """
     held = roughly_among(entries, delivered, "numeroident")
     delivered = delivered.withColumn("month", _arrival_month())
-    with stage(_successions(held, delivered)) as versions:
+    with stage(_successions(held, delivered), since=F.min("first_held_week")) as versions:
+        # The ledger lies in order of week, so this skips what is older than all replaced entries.
+        held = held.where(F.isnull("week_no") | (F.col("week_no") >= versions.figures["since"]))
         replaced = lookup_join(held, versions.where("month IS NULL"), ["numeroident"])
-        entered = spread_join(delivered, versions.rows, ["numeroident", "month"])
+        entered = spread_join(delivered, versions.rows, ["numeroident", "month"], "left")
         signed = F.expr("stack(2, 1, month, -1, replaced_in) AS (sign, month)")
         changes = (
             replaced.unionByName(entered.hint("rebalance", "month"))
-            .where("received_at <=> latest")
+            .where("counts IS NULL OR counts AND received_at <=> latest")
             .select(*_ENTRY, "total_fob", signed)
             .where("month IS NOT NULL")
             .sortWithinPartitions("month")
@@ -126,21 +128,27 @@ def _monthly_changes(entries: DataFrame, delivered: DataFrame) -> Staged:
 
 
 def _successions(held: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The versions that enter the ledger in a ``month`` or are ``replaced_in`` one.
+    """Per declaration and ``month`` with a version that gives way to another, the ``latest`` one.
 
-    Only a declaration's ``latest`` version of each month counts, so the calendar bounds its window.
-    The ledger's own latest version has no month and comes first; its entries still stand.
+    That ``counts`` unless the ledger has it or a newer one, and may be ``replaced_in`` a later
+    month. All other deliveries are simply entered, so they do not weigh on the joins. The ledger's
+    own latest version has no month and comes first. The calendar bounds a declaration's window.
     """
     both = held.unionByName(delivered, allowMissingColumns=True)
     in_turn = Window.partitionBy("numeroident").orderBy("month")
+    later = in_turn.rowsBetween(1, Window.unboundedFollowing)
     return (
         both.groupBy("numeroident", "month")
-        .agg(F.max("received_at").alias("latest"))
+        .agg(
+            F.min("received_at").alias("earliest"),
+            F.max("received_at").alias("latest"),
+            F.min(F.expr("if(month IS NULL, week_no, NULL)")).alias("first_held_week"),
+        )
         .withColumn("held", F.max(F.expr("if(month IS NULL, latest, NULL)")).over(in_turn))
-        .where("month IS NULL OR held IS NULL OR held < latest")
-        .withColumn("replaced_in", F.lead("month").over(in_turn))
-        .where("month IS NOT NULL OR replaced_in IS NOT NULL")
-        .drop("held")
+        .withColumn("counts", F.expr("month IS NULL OR held IS NULL OR held < latest"))
+        .withColumn("replaced_in", F.min(F.expr("if(counts, month, NULL)")).over(later))
+        .where("replaced_in IS NOT NULL OR NOT counts OR month IS NOT NULL AND earliest < latest")
+        .drop("held", "earliest")
     )
 
 

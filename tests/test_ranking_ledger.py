@@ -29,6 +29,31 @@ def test_the_ledger_is_not_searched_again_for_each_month(spark, tmp_path, config
     assert sum(ledger.entries.path in scan for scan in scans) == 2
 
 
+def test_only_amended_declarations_and_their_weeks_are_looked_up(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.maxMetadataStringLength", 1_000_000)
+    ledger, looked_up, plans = RankingLedger(spark, str(tmp_path)), [], []
+    stored = [item(1), item(1), (None, *item(1)[1:]), item(None), item(2, "2024-06-05")]
+    ledger.start(frame(spark, "stored_exports", stored))
+
+    def recording(rows, **figures):
+        plans.append(executed_plan(rows))
+        if "replaced_in" in rows.columns:
+            looked_up.extend(row.numeroident for row in rows.collect())
+        return stage(rows, **figures)
+
+    monkeypatch.setattr(ranking_ledger, "stage", recording)
+    rows = [raw_item(ident, fob="10") for ident in "1345"] * 2
+    rows += [raw_item("3", fob="100", at=datetime(2025, 5, 2))]
+    ledger.apply_by_month(frame(spark, "raw_exports", rows))
+    dated = ledger.result().where("week IS NOT NULL")
+    assert_rows(dated, [("2024-23", 1, 10, 1), ("2025-13", 1, 10, 131)])
+    assert_rows(ledger.entries.read().where("week_no IS NULL").select("sign"), [(1,), (-1,)])
+    assert sorted(looked_up) == [1, 3]
+    assert "GreaterThanOrEqual(week_no,202513)" in plans[-1]
+
+
 def test_each_month_leaves_the_ranking_of_its_latest_versions(spark, tmp_path, monkeypatch):
     ledger, states = RankingLedger(spark, str(tmp_path)), []
     ledger.start(frame(spark, "stored_exports", [item(1), item(2, exporter=20, fob=2)]))
