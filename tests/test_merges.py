@@ -121,6 +121,31 @@ def test_only_delivered_ids_reach_the_first_aggregation(spark, stocked, configur
     assert plans[-1].index("partial_max") < plans[-1].index("LeftSemi")
 
 
+@pytest.fixture
+def staged_by_merges(monkeypatch):
+    """For each table that a merge stages, the files that it was made from and its row count."""
+    seen = []
+
+    def recording(rows, **figures):
+        staged = stage(rows, **figures)
+        seen.append((set(rows.inputFiles()), staged.count))
+        return staged
+
+    monkeypatch.setattr(merges, "stage", recording)
+    return seen
+
+
+def test_an_upsert_is_judged_in_one_pass_and_keeps_only_conflicts(spark, stocked, staged_by_merges):
+    rows = [raw_item("1", fob="5"), raw_item("4"), raw_item("4", fob="7", at=LATER)]
+    rows += [raw_item("2", at=None), raw_item("5", at=None), raw_item("5", fob="9"), raw_item(None)]
+    months = merges.upsert_declarations(stocked, frame(spark, "raw_exports", rows * 2))
+    assert months == [(2025, 1), (2025, 4)]
+    merged = stocked.facts.read().select("numeroident", "fobunitario")
+    assert_rows(merged, [(1, 5), (2, 3), (3, 1), (3, 1), (4, 7), (5, 9)])
+    (curated, _), (judged_from, conflicts) = staged_by_merges
+    assert curated and not curated & judged_from and conflicts == 3
+
+
 def test_the_fact_table_follows_the_exports_without_a_shuffle(spark, stocked, monkeypatch):
     plans, save = [], DataFrameWriter.save
 
