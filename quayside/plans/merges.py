@@ -62,13 +62,13 @@ def append_new_packages(warehouse: Warehouse, raw_packages: DataFrame) -> int:
         offered = stage(valid.distinct(), months=F.collect_set(F.array(*MONTH_COLUMNS)))
     with offered:
         stored = table.read(offered.figures["months"]).select(*keys)
-        known = lookup_join(stored, offered, keys, "left_semi").distinct()
-        with stage(offered.rows.join(known, keys, "left_anti")) as new:
-            if new.count:
-                table.append(new.rows.withColumn("origin", F.lit("delivery")))
+        with stage(lookup_join(stored, offered, keys, "left_semi").distinct()) as known:
+            if added := offered.count - known.count:
+                new = lookup_join(offered.rows, known, keys, "left_anti")
+                table.append(new.withColumn("origin", F.lit("delivery")))
     warehouse.renew_models()
-    log.info("%d of %d distinct package rows were new", new.count, offered.count)
-    return new.count
+    log.info("%d of %d distinct package rows were new", added, offered.count)
+    return added
 
 
 def reload_months(

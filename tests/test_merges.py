@@ -146,6 +146,18 @@ def test_an_upsert_is_judged_in_one_pass_and_keeps_only_conflicts(spark, stocked
     assert curated and not curated & judged_from and conflicts == 3
 
 
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_new_packages_are_staged_only_once(spark, warehouse, staged_by_merges, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    stored = [package(1, 0.0), package(1, -0.0), package(2, None), package(None)]
+    warehouse.adopt({PACKAGES: frame(spark, "stored_packages", stored)})
+    rows = [raw_package(ident, count) for ident in ("1", "2", "3", None) for count in ("-0", None)]
+    assert merges.append_new_packages(warehouse, frame(spark, "raw_packages", rows * 2)) == 2
+    table = warehouse.table(PACKAGES).read().select(*PACKAGES.columns)
+    assert_rows(table, [*stored, package(2, 0), package(3, 0)])
+    assert [count for _, count in staged_by_merges] == [3, 1]
+
+
 def test_the_fact_table_follows_the_exports_without_a_shuffle(spark, stocked, monkeypatch):
     plans, save = [], DataFrameWriter.save
 
